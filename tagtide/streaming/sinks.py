@@ -1,8 +1,9 @@
 """Starting streaming queries. Every one has a checkpoint and survives a repeated batch."""
 
+import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,6 +30,10 @@ class StreamRun:
     checkpoint: str
     trigger_seconds: int | None = None
 
+    def beside(self, output: str) -> "StreamRun":
+        """The same settings for a further output of one job, which needs its own checkpoint."""
+        return replace(self, checkpoint=posixpath.join(self.checkpoint, f"output-{output}"))
+
 
 def append_to_parquet(rows: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append each final row exactly once to a Parquet table."""
