@@ -4,17 +4,15 @@ import argparse
 import logging
 import shlex
 from collections.abc import Sequence
-from logging.handlers import RotatingFileHandler
+from logging.handlers import WatchedFileHandler
 
 from pyspark.sql import SparkSession
 
 from tagtide.cli import ingest, queries, streams, tables
+from tagtide.streaming.monitoring import ProgressLog
 
 log = logging.getLogger(__name__)
 
-_LOG_FILE_BYTES = 1024 * 1024
-_LOG_FILES_KEPT = 5
-
 
 class _Parser(argparse.ArgumentParser):
     def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
@@ -29,7 +27,8 @@ def build_parser() -> argparse.ArgumentParser:
         description="Tag trends by place and time. @FILE stands for the options in FILE.",
         fromfile_prefix_chars="@",
     )
-    parser.add_argument("--log-file", help="also log to this file, which is rotated as it fills")
+    parser.add_argument("--log-file", metavar="PATH", help="also append the log to this file")
+    parser.add_argument("--log-batches", action="store_true", help="log every batch of a stream")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for group in (ingest, streams, tables, queries):
         group.add_commands(commands)
@@ -41,6 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     _start_logging(args.log_file)
     spark = SparkSession.builder.appName(f"tagtide {args.command}").getOrCreate()
+    if args.log_batches:
+        spark.streams.addListener(ProgressLog())
     try:
         args.run(spark, args)
     except Exception as error:
@@ -51,6 +52,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _start_logging(path: str | None) -> None:
     handlers: list[logging.Handler] = [logging.StreamHandler()]
     if path:
-        handlers.append(RotatingFileHandler(path, "a", _LOG_FILE_BYTES, _LOG_FILES_KEPT))
+        handlers.append(WatchedFileHandler(path))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", handlers=handlers)
     logging.getLogger("tagtide").setLevel(logging.INFO)

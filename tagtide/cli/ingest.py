@@ -1,4 +1,4 @@
-"""Commands that put events on the topic."""
+"""Commands that find new photos and put their events on the topic."""
 
 from argparse import ArgumentParser, Namespace
 
@@ -8,6 +8,8 @@ from tagtide import schemas
 from tagtide.cli import options
 from tagtide.jobs import end_to_end, publishing
 from tagtide.jobs.ingestion import Ingestion
+from tagtide.jobs.seen_filter import CAPACITY, ERROR_RATE, SeenFilter
+from tagtide.operators import pages
 from tagtide.sources import replies
 from tagtide.sources.datasets import read_parquet, stream_parquet
 from tagtide.streaming.first_sightings import start_page_ingestion
@@ -33,6 +35,15 @@ def add_commands(commands: options.Commands) -> None:
     options.add_command(
         commands, "publish", _publish, options.add_topic, events="the event archive"
     ).add_argument("--deliveries", metavar="PATH", help="a new folder for each message's outcome")
+    options.add_command(
+        commands,
+        "new-ids",
+        _new_ids,
+        _add_pages,
+        _add_filter_size,
+        filter="where the filter is kept",
+        output="a new folder for the ids",
+    )
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
@@ -76,9 +87,30 @@ def _ingest_catalog(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish archived events again."""
     events, topic = read_parquet(spark, args.events, schemas.EVENT), options.topic(args)
-    label = publishing.publish_events(events, topic)
     if args.deliveries:
-        publishing.delivery_report(events, topic, label).write.parquet(args.deliveries)
+        publishing.publish_with_report(events, topic).write.parquet(args.deliveries)
+    else:
+        publishing.publish_events(events, topic)
+
+
+def _new_ids(spark: SparkSession, args: Namespace) -> None:
+    """List the fetched photos that a saved Bloom filter has not seen, and add them to it."""
+    seen = SeenFilter(spark, args.filter, args.capacity, args.error_rate)
+    entries = pages.sendable_entries(pages.parse_pages(_pages(spark, args)))
+    seen.unseen(entries.select("photo_id").distinct()).write.parquet(args.output)
+    seen.add(read_parquet(spark, args.output, schemas.SEEN))
+
+
+def _add_filter_size(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--capacity", type=int, default=CAPACITY, help="ids that a new filter holds (%(default)s)"
+    )
+    parser.add_argument(
+        "--error-rate",
+        type=float,
+        default=ERROR_RATE,
+        help="the share of new photos that may be skipped (%(default)s)",
+    )
 
 
 def _add_pages(parser: ArgumentParser) -> None:

@@ -51,12 +51,20 @@ def add_topic(parser: ArgumentParser) -> None:
         default=KafkaTopic.starting_offsets,
         help="where a stream without a checkpoint starts in Kafka (%(default)s)",
     )
+    parser.add_argument(
+        "--min-partitions",
+        type=int,
+        default=KafkaTopic.min_partitions,
+        help="how many tasks read from Kafka at least (%(default)s)",
+    )
 
 
 def topic(args: Namespace) -> Topic:
     if args.kafka is None:
         return FolderTopic(args.topic)
-    return KafkaTopic(args.kafka, args.topic, args.starting_offsets, dict(args.kafka_option))
+    return KafkaTopic(
+        args.kafka, args.topic, args.starting_offsets, dict(args.kafka_option), args.min_partitions
+    )
 
 
 def add_lateness(parser: ArgumentParser) -> None:
@@ -106,7 +114,7 @@ def add_policy(parser: ArgumentParser) -> None:
 
 
 def policy(args: Namespace) -> IngestPolicy:
-    return IngestPolicy(args.max_attempts, args.default_cursor)
+    return IngestPolicy(max_attempts=args.max_attempts, default_cursor=args.default_cursor)
 
 
 def add_top(parser: ArgumentParser) -> None:

@@ -36,9 +36,8 @@ def _count(spark: SparkSession, args: Namespace) -> None:
     if args.console:
         others.append(tag_counts.start_console_counts(events, run.beside("console"), windows))
     if args.running:
-        others.append(
-            tag_counts.start_running_counts(events, args.running, run.beside("running"), windows)
-        )
+        running = tag_counts.RunningCounts(spark, args.running, windows)
+        others.append(running.start(events, run.beside("running")))
     await_all(closed, *others)
     monitoring.report_late_input([closed])
 

@@ -1,24 +1,32 @@
 """Commands that read stored tables and write others, in one batch."""
 
 from argparse import Namespace
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import schemas
 from tagtide.cli import options
 from tagtide.jobs import count_tables, report, triage
+from tagtide.settings import Windows
 from tagtide.sources.datasets import read_parquet
+from tagtide.streaming import activity, boards, first_sightings, monitoring
+from tagtide.streaming.tag_counts import RunningCounts
 
 
 def add_commands(commands: options.Commands) -> None:
     add = partial(options.add_command, commands, output="the folder to write to")
     add("report", _report, options.add_top, counts="the count table")
     add("backfill", _backfill, options.add_windows, events="the event archive")
-    add("compact", _compact, counts="the count table")
+    add("compact", _compact, options.add_windows, counts="the count table")
     add("merge", _merge, options.add_windows, messages="a Parquet table of messages")
     add("downsample", _downsample, options.add_windows, counts="the count table")
     add("quarantine", _quarantine, messages="a Parquet table of messages")
+    show = options.add_command(commands, "show", _show, options.add_windows)
+    show.add_argument("kind", choices=_readers(Windows()), help="what the table holds")
+    show.add_argument("path", help="the folder that another command wrote to")
+    show.add_argument("--rows", type=int, default=20, help="how many rows to print (%(default)s)")
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -35,13 +43,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a count table by day, without the rows that restarts wrote again."""
-    count_tables.compact(count_tables.read_counts(spark, args.counts), args.output)
+    stored = count_tables.read_counts(spark, args.counts)
+    count_tables.CompactedCounts(spark, args.output, options.windows(args)).compact(stored)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Add the counts of late messages to a compacted count table."""
     messages = read_parquet(spark, args.messages, schemas.MESSAGES)
-    count_tables.merge_messages(messages, args.output, options.windows(args))
+    count_tables.CompactedCounts(spark, args.output, options.windows(args)).merge(messages)
 
 
 def _downsample(spark: SparkSession, args: Namespace) -> None:
@@ -54,3 +63,23 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Split messages into accepted events and quarantined messages with a reason."""
     messages = read_parquet(spark, args.messages, schemas.MESSAGES)
     triage.quarantine(messages, args.output).groupBy("reason").count().show()
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Print the first current rows of a table that another command keeps."""
+    read = _readers(options.windows(args))[args.kind]
+    read(spark, args.path).show(args.rows, truncate=False)
+
+
+def _readers(windows: Windows) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return {
+        "counts": count_tables.read_counts,
+        "history": count_tables.read_history,
+        "report": report.read_report,
+        "running": lambda spark, path: RunningCounts(spark, path, windows).read(),
+        "live-board": boards.read_live_board,
+        "rankings": boards.read_rankings,
+        "moods": activity.read_moods,
+        "health": monitoring.read_topic_health,
+        "first-events": first_sightings.read_first_events,
+    }

@@ -24,11 +24,7 @@ def parse_object(text: Column, fields: str) -> Column:
     )
 
     def first_item(frame: Column) -> Column:
-        return F.when(frame["unparsed"].isNull() & (F.size(frame["items"]) == 2), frame["items"][0])
+        items = frame["items"]
+        return F.when(frame["unparsed"].isNull() & (F.size(items) == 2), items[0])
 
     return F.transform(F.array(framed), first_item)[0]
-
-
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a one-row generator, which keeps Spark from copying it into later filters."""
-    return F.explode(F.array(value))

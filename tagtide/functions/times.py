@@ -1,4 +1,4 @@
-"""Camera times. They travel as ``yyyy-MM-dd HH:mm:ss`` text and are computed with as epoch seconds.
+"""Camera times: ``yyyy-MM-dd HH:mm:ss`` text on the wire, epoch seconds in computations.
 
 Nothing here depends on the time zone of the session or the machine.
 """
@@ -15,8 +15,8 @@ _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 def parse_time(text: Column) -> Column:
     """Epoch seconds of a real UTC time in exactly the wire format; null for any other text."""
-    instant = F.concat(text, F.lit("Z")).try_cast("timestamp")
-    return F.when(text.rlike(_TIME_PATTERN), F.unix_seconds(instant))
+    clock = F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    return (clock - _epoch()).cast("long")
 
 
 def time_text(seconds: Column) -> Column:
@@ -50,4 +50,8 @@ def seconds_after(instant: Column, seconds: Column) -> Column:
 
 
 def _utc_clock(seconds: Column) -> Column:
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return _epoch() + seconds.cast("interval second")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")

@@ -1,18 +1,21 @@
 """Jobs that write count tables: backfill, compaction, merging late messages and downsampling."""
 
 import posixpath
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide import schemas
-from tagtide.operators import count_store
+from tagtide.functions.times import utc_day
+from tagtide.operators import count_store, window_counts
+from tagtide.operators.events import countable
+from tagtide.operators.joins import rows_touched_by
 from tagtide.operators.messages import decode_messages
-from tagtide.operators.window_counts import window_tag_counts
 from tagtide.settings import Windows
 from tagtide.sources.datasets import read_parquet
-from tagtide.storage.scratch import materialize, materialize_measured
-from tagtide.storage.tables import VersionedTable, Versions
+from tagtide.storage.scratch import cached
+from tagtide.storage.tables import PartitionedTable, VersionedTable, Versions
 
 _DAILY_COUNTS = f"{schemas.TAG_COUNTS}, copies bigint, added_count bigint, window_day date"
 _HISTORY = (
@@ -23,62 +26,114 @@ _HISTORY = (
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """The window counts at ``path``, whether the stream or a job of this module wrote them."""
-    table = VersionedTable(spark, path, schemas.TAG_COUNTS)
-    if table.versions.latest() is None:
-        return read_parquet(spark, path, schemas.TAG_COUNTS)
-    return table.read()
+    for table in (_daily_table(spark, path), VersionedTable(spark, path, schemas.TAG_COUNTS)):
+        if table.exists():
+            return table.read()
+    return read_parquet(spark, path, schemas.TAG_COUNTS)
 
 
 def backfill(events: DataFrame, path: str, windows: Windows = Windows()) -> DataFrame:
     """Count an event archive into the table at ``path``, replacing the last backfill."""
     table = VersionedTable(events.sparkSession, path, schemas.TAG_COUNTS)
-    table.replace(window_tag_counts(events, windows))
-    return table.read()
-
-
-def compact(stored: DataFrame, path: str) -> DataFrame:
-    """Write ``stored`` without its repeats to the table at ``path``, replacing the days it covers."""
-    table = VersionedTable(stored.sparkSession, path, _DAILY_COUNTS)
-    table.replace_partitions(count_store.compacted(stored), "window_day", "window_start")
+    table.replace(window_counts.window_tag_counts(events, windows))
     return table.read()
 
 
-def merge_messages(messages: DataFrame, path: str, windows: Windows = Windows()) -> DataFrame:
-    """Add to a compacted table the counts of the messages that it has not had yet.
+class CompactedCounts:
+    """A count table by day, with one row per window, location and tag, that takes corrections.
 
-    Only the days with new counts are rewritten. The ids of the messages are recorded first, under
-    the number of the table version to come, and count as applied once that version exists.
+    ``copies`` is how often the stream had stored a row, and ``added_count`` the part of its
+    ``tag_count`` that came from merged messages.
     """
-    spark = messages.sparkSession
-    table = VersionedTable(spark, path, _DAILY_COUNTS)
-    ledger = Versions(spark, posixpath.join(path, "_applied"))
-    versions, recorded = table.versions.numbers(), ledger.numbers()
-    applied = [ledger.folder(number) for number in recorded if number in versions]
-    if applied:
-        ids = spark.read.schema("message_id bigint").parquet(*applied)
-        messages = materialize(messages.join(ids, "message_id", "left_anti"))
-
-    fresh = window_tag_counts(decode_messages(messages), windows)
-    fresh, days = materialize_measured(
-        fresh.withColumn("window_day", count_store.window_day()), F.collect_set("window_day")
-    )
-    if days:
-        version = max([0, *versions, *recorded]) + 1
-        ledger.add(messages.select("message_id").write.parquet, version)
-        merged = count_store.add_counts(table.read().where(F.col("window_day").isin(days)), fresh)
-        table.replace_partitions(merged, "window_day", "window_start", version)
-    return table.read()
+
+    def __init__(self, spark: SparkSession, path: str, windows: Windows = Windows()):
+        self._spark = spark
+        self._windows = windows
+        self._table = _daily_table(spark, path)
+        self._ledger = Versions(spark, posixpath.join(path, "_applied"))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def compact(self, stored: DataFrame) -> None:
+        """Take over the days that ``stored`` covers, without repeats. Merged counts stay added."""
+        settled = count_store.compacted(stored)
+        if not self._ledger.numbers():
+            self._table.replace_partitions(_in_few_files(settled, "window_day", "window_start"))
+            return
+        days = _distinct_days(stored.select(count_store.window_day()))
+        corrections = self._rows_of(days).withColumn("tag_count", F.col("added_count"))
+        corrections = count_store.with_start(corrections.dropna(subset="tag_count"))
+        corrected = count_store.add_counts(settled, corrections, self._windows)
+        undated = settled.where(F.col("window_day").isNull())
+        self._table.replace_partitions(corrected.unionByName(undated, allowMissingColumns=True))
+
+    def merge(self, messages: DataFrame) -> None:
+        """Add the counts of the messages that were not merged before. Other days stay untouched.
+
+        The ids of the messages are recorded first, under the number of the table version to come,
+        and count as applied once that version exists.
+        """
+        with cached(decode_messages(self._not_applied(messages)).drop("value")) as events:
+            dated = countable(events)
+            days = _distinct_days(self._days_reached(dated))
+            if not days:
+                return
+            version = max([0, *self._table.versions.numbers(), *self._ledger.numbers()]) + 1
+            self._ledger.add(events.select("message_id").write.parquet, version)
+            fresh = window_counts.counts_by_start(dated, self._windows)
+            merged = count_store.add_counts(self._rows_of(days), fresh, self._windows)
+            self._table.replace_partitions(merged, version)
+
+    def _not_applied(self, messages: DataFrame) -> DataFrame:
+        versions = set(self._table.versions.numbers()).intersection(self._ledger.numbers())
+        if not versions:
+            return messages
+        reader = self._spark.read.schema("message_id bigint")
+        ids = reader.parquet(*map(self._ledger.folder, versions))
+        applied = rows_touched_by(ids, messages, ["message_id"])
+        return messages.join(applied, "message_id", "left_anti")
+
+    def _days_reached(self, dated: DataFrame) -> DataFrame:
+        taken = F.col("taken")
+        days = F.sequence(utc_day(taken - self._windows.length + 1), utc_day(taken))
+        return dated.select(F.explode(days))
+
+    def _rows_of(self, days: list[date]) -> DataFrame:
+        return self.read().where(F.col("window_day").isin(days))
 
 
 def downsample(stored: DataFrame, path: str, windows: Windows = Windows()) -> DataFrame:
-    """Replace the hours that ``stored`` covers in the history table at ``path``; keep the others."""
-    table = VersionedTable(stored.sparkSession, path, _HISTORY)
+    """Replace the hours that ``stored`` covers in the history table at ``path``; keep the rest."""
+    table = _history_table(stored.sparkSession, path)
     hours = count_store.hourly_history(stored, windows.length)
-    hours = hours.withColumn("hour_day", F.col("hour_start").cast("date"))
-    if table.versions.latest() is not None:
-        hours, days = materialize_measured(hours, F.collect_set("hour_day"))
+    if table.exists():
+        covered = count_store.covered_hours(stored)
+        days = _distinct_days(covered.select("hour_day"))
         same_days = table.read().where(F.col("hour_day").isin(days))
-        covered = hours.select("hour_start").distinct()
         hours = hours.unionByName(same_days.join(covered, "hour_start", "left_anti"))
-    table.replace_partitions(hours, "hour_day", "hour_start")
+    table.replace_partitions(_in_few_files(hours, "hour_day", "hour_start"))
     return table.read()
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly history that ``downsample`` keeps."""
+    return _history_table(spark, path).read()
+
+
+def _history_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, _HISTORY, "hour_day")
+
+
+def _daily_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, _DAILY_COUNTS, "window_day")
+
+
+def _in_few_files(rows: DataFrame, day: str, time: str) -> DataFrame:
+    """Rebalancing gives a small day one file and shares a large one among many tasks."""
+    return rows.hint("rebalance", day).sortWithinPartitions(day, time)
+
+
+def _distinct_days(days: DataFrame) -> list[date]:
+    """The dates in a single column. As literals they prune partitions before any file is read."""
+    return [day for (day,) in days.dropna().distinct().collect()]

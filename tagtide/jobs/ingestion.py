@@ -18,8 +18,9 @@ from tagtide.operators.messages import encode_events
 from tagtide.settings import IngestPolicy
 from tagtide.sources.topics import Topic
 from tagtide.storage import files
-from tagtide.storage.scratch import materialize
-from tagtide.storage.tables import KeyedTable, VersionedTable
+from tagtide.storage.scratch import cached
+from tagtide.storage.tables import VersionedTable
+from tagtide.storage.upserts import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,11 @@ class Ingestion:
     """
 
     def __init__(
-        self, spark: SparkSession, state_path: str, topic: Topic, policy: IngestPolicy = IngestPolicy()
+        self,
+        spark: SparkSession,
+        state_path: str,
+        topic: Topic,
+        policy: IngestPolicy = IngestPolicy(),
     ):
         self._spark = spark
         self._topic = topic
@@ -88,7 +93,7 @@ class Ingestion:
     def ingest_pages(
         self, landed: DataFrame, areas: DataFrame, order: Sequence[str] = pages.FETCH_ORDER
     ) -> int | None:
-        """Run over the pages not handled before. Returns the run's number; None if there are none."""
+        """Run over the pages not handled before, if there are any, and return the run's number."""
         self.finish()
         self.prepare_pages(landed, areas, order)
         return self.finish()
@@ -106,24 +111,26 @@ class Ingestion:
         unhandled = self._unhandled(landed)
         if unhandled is None:
             return
-        parsed = materialize(pages.without_good_bodies(pages.parse_pages(unhandled, self._policy)))
-        entries = pages.sendable_entries(parsed)
-        new = pages.new_photos(entries, self.seen.among(entries), order)
-        self._prepare(
-            events=pages.with_location(new, areas).select(*schemas.EVENT_FIELDS, "page_id"),
-            cursors=self._cursors_after(areas, pages.page_entries(parsed)),
-            pages=pages.page_sizes(parsed),
-            retries=pages.retry_list(parsed),
-            dead_letters=pages.dead_letters(parsed),
-            rejected=pages.rejected_entries(parsed),
-        )
+        parsed = pages.without_good_bodies(pages.parse_pages(unhandled, self._policy))
+        with cached(parsed):
+            entries = pages.sendable_entries(parsed)
+            new = pages.new_photos(entries, self.seen.among(entries), order)
+            self._prepare(
+                events=pages.with_location(new, areas).select(*schemas.EVENT_FIELDS, "page_id"),
+                cursors=self._cursors_after(areas, pages.page_entries(parsed)),
+                pages=pages.page_sizes(parsed),
+                retries=pages.retry_list(parsed),
+                dead_letters=pages.dead_letters(parsed),
+                rejected=pages.rejected_entries(parsed),
+            )
 
     def prepare_catalog(self, catalog: DataFrame, areas: DataFrame) -> None:
         """Prepare a run in which each photo goes to the matching area with the smallest id."""
         searched = cursors.with_cursor(areas, self.cursors.read(), self._policy)
-        found = materialize(search.matches(catalog, searched).select("area_id", *schemas.EVENT_FIELDS))
-        new = pages.new_photos(found, self.seen.among(found), ["area_id"])
-        self._prepare(events=new.fillna("", "tags"), cursors=self._cursors_after(areas, found))
+        found = search.matches(catalog, searched).select("area_id", *schemas.EVENT_FIELDS)
+        with cached(found):
+            new = pages.new_photos(found, self.seen.among(found), ["area_id"])
+            self._prepare(events=new.fillna("", "tags"), cursors=self._cursors_after(areas, found))
 
     def publish(self) -> int | None:
         """Send the events of the prepared run, unless that was done. Returns its number, if any."""

@@ -1,32 +1,47 @@
 """Publishing archived events again, so that the stream job can replay them."""
 
+import logging
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.messages import decode_messages, encode_events
+from tagtide.operators.messages import encode_events
 from tagtide.sources.topics import Topic
 
+log = logging.getLogger(__name__)
 
-def publish_events(events: DataFrame, topic: Topic) -> str:
-    """Send one message per event, and return the label of the shipment."""
-    label = f"replay-{uuid.uuid4().hex}"
-    topic.publish(encode_events(events), label)
-    return label
 
+def publish_events(events: DataFrame, topic: Topic) -> None:
+    """Send one message per event."""
+    topic.publish(encode_events(events), _new_label())
 
-def delivery_report(events: DataFrame, topic: Topic, label: str) -> DataFrame:
-    """One row per event of a shipment: ``delivered`` with its partition, or ``failed``.
 
-    The topic is read back, so the report shows what consumers will get. A message that the topic
-    holds twice is listed twice.
+def publish_with_report(events: DataFrame, topic: Topic) -> DataFrame:
+    """Send one message per event, and list each as ``delivered`` with its partition or ``failed``.
+
+    The topic is read back, so the report shows what consumers will get, also when sending broke
+    off halfway. A message that the topic holds twice is listed twice.
     """
+    messages, label = encode_events(events), _new_label()
+    try:
+        topic.publish(messages, label)
+    except Py4JJavaError:
+        log.exception("Publishing %s broke off; the report lists what is missing.", label)
     held = topic.read(events.sparkSession).where(F.col("label") == label)
-    sent = encode_events(events).select(F.col("message").cast("binary").alias("value"))
-    failed = sent.exceptAll(held.select("value")).withColumn("status", F.lit("failed"))
-    delivered = held.select("value", "partition", F.lit("delivered").alias("status"))
-    outcomes = decode_messages(delivered.unionByName(failed, allowMissingColumns=True))
+    delivered = held.select(F.col("value").cast("string").alias("message"), "partition")
+    failed = messages.select("message").exceptAll(delivered.select("message"))
+    outcomes = delivered.withColumn("status", F.lit("delivered")).unionByName(
+        failed.withColumn("status", F.lit("failed")), allowMissingColumns=True
+    )
     return outcomes.select(
-        "photo_id", "status", "partition", F.length("value").alias("message_bytes")
+        F.get_json_object("message", "$.photo_id").alias("photo_id"),
+        "status",
+        "partition",
+        F.octet_length("message").alias("message_bytes"),
     )
+
+
+def _new_label() -> str:
+    return f"replay-{uuid.uuid4().hex}"

@@ -1,10 +1,7 @@
 """The report job: the most used tags per stored window and location, on screen and as CSV."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.jobs.count_tables import read_counts
 from tagtide.settings import TOP_K
 from tagtide.storage import files
 from tagtide.storage.tables import Versions
@@ -39,22 +36,20 @@ def select_top_tags(spark: SparkSession, k: int = TOP_K, view: str = COUNTS_VIEW
     return spark.sql(_TOP_TAGS, args={"view": view, "k": k})
 
 
-def write_report(
-    spark: SparkSession, counts_path: str, report_path: str, k: int = TOP_K, show_rows: int = 20
-) -> str:
+def write_report(counts: DataFrame, report_path: str, k: int = TOP_K, show_rows: int = 20) -> str:
     """Write the report as the next version under ``report_path``, and return that folder.
 
     The last report stays current until the new one is complete. The counts remain available to
     SQL as the view ``photo_tags``.
     """
-    counts = read_counts(spark, counts_path)
+    spark = counts.sparkSession
     counts.createOrReplaceTempView(COUNTS_VIEW)
     folder = Versions(spark, report_path).add(
         select_top_tags(spark, k).write.options(**_CSV_DIALECT).csv
     )
     if show_rows:
         counts.printSchema()
-        first_file = posixpath.join(folder, files.names_in(spark, folder, "part-*")[0])
+        first_file = min(files.paths_in(spark, folder, "part-*"))
         _read_csv(spark, first_file).show(show_rows, truncate=False)
     return folder
 

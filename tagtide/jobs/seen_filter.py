@@ -14,6 +14,9 @@ from tagtide.storage.tables import Versions
 
 log = logging.getLogger(__name__)
 
+CAPACITY = 10_000
+ERROR_RATE = 0.001
+
 _HEADER = "_layers.json"
 _GROWTH = 4
 _TIGHTENING = 0.9
@@ -38,7 +41,11 @@ class SeenFilter:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, capacity: int = 10_000, error_rate: float = 0.001
+        self,
+        spark: SparkSession,
+        path: str,
+        capacity: int = CAPACITY,
+        error_rate: float = ERROR_RATE,
     ):
         if capacity < 1 or not 0 < error_rate < 1:
             raise ValueError("capacity must be positive and error_rate between 0 and 1")
@@ -69,7 +76,8 @@ class SeenFilter:
         def save(folder: str) -> None:
             written = Observation()
             blocks.observe(written, bloom.checksum().alias("checksum")).write.parquet(folder)
-            grown = dataclasses.replace(layer, ids=layer.ids + count, version=version, **written.get)
+            ids, checksum = layer.ids + count, written.get["checksum"]
+            grown = dataclasses.replace(layer, ids=ids, version=version, checksum=checksum)
             header = json.dumps([dataclasses.asdict(each) for each in (*full, grown)])
             files.write_note(self._spark, posixpath.join(folder, _HEADER), header)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagtide.operators.profiles import unit_profiles
 from tagtide.operators.ranking import top_per_group
 from tagtide.schemas import LOCATION
-from tagtide.storage.scratch import materialize, materialize_measured
+from tagtide.storage.scratch import materialize_measured
 
 
 def cluster_by_tags(
@@ -24,13 +24,11 @@ def cluster_by_tags(
     The locations with the most tags are the first centres. It stops once moving the locations to
     their nearest centres would lower the total distance by no more than the share ``min_gain``.
     """
-    profiles = materialize(unit_profiles(events, min_locations))
-    richest = top_per_group(
-        profiles.groupBy(*LOCATION).count(), [], [F.desc("count"), *LOCATION], clusters
-    )
+    locations, profiles = unit_profiles(events, min_locations)
+    richest = top_per_group(profiles.groupBy("id").count(), [], [F.desc("count"), "id"], clusters)
     sizes = F.array(*(F.count_if(F.col("nearest") == number) for number in range(clusters)))
     members, member_counts = materialize_measured(
-        richest.select(*LOCATION, (F.col("place") - 1).alias("nearest")), sizes
+        richest.select("id", (F.col("place") - 1).alias("nearest")), sizes
     )
     totals = F.struct(sizes, *(F.zeroifnull(F.sum(name)) for name in ("squared_distance", "least")))
     for step in range(max_steps + 1):
@@ -39,15 +37,14 @@ def cluster_by_tags(
         )
         if step and distance - least <= min_gain * distance:
             break
-    return members.select(*LOCATION, "cluster_no", "squared_distance")
+    return members.join(locations, "id").select(*LOCATION, "cluster_no", "squared_distance")
 
 
 def _measure(profiles: DataFrame, members: DataFrame, member_counts: list[int]) -> DataFrame:
-    """Move ``members`` to their ``nearest`` cluster, and measure all locations against its means."""
+    """Move ``members`` to their ``nearest`` cluster, and measure all against the new means."""
     cluster_no, weight = F.col("cluster_no"), F.col("weight")
-    assigned = profiles.join(
-        members.select(*LOCATION, F.col("nearest").alias("cluster_no")), list(LOCATION), "left"
-    )
+    moved = members.select("id", F.col("nearest").alias("cluster_no"))
+    assigned = profiles.join(moved, "id", "left")
     means = [
         F.sum(F.when(cluster_no == number, weight).otherwise(0)) / max(count, 1)
         for number, count in enumerate(member_counts)
@@ -64,10 +61,10 @@ def _measure(profiles: DataFrame, members: DataFrame, member_counts: list[int])
     least = F.array_min("distances")
     return (
         assigned.join(centres, "tag")
-        .groupBy(*LOCATION, cluster_no)
+        .groupBy("id", cluster_no)
         .agg(F.array(*distances).alias("distances"))
         .select(
-            *LOCATION,
+            "id",
             cluster_no,
             F.get("distances", cluster_no).alias("squared_distance"),
             least.alias("least"),

@@ -10,7 +10,7 @@ from tagtide.functions.tags import tag_set
 from tagtide.functions.times import utc_day
 from tagtide.operators.events import dated
 from tagtide.schemas import LOCATION
-from tagtide.storage.scratch import materialize, materialize_measured
+from tagtide.storage.scratch import materialize_measured
 
 _MIX = (
     "taken_day date, lat string, lon string, theme_no int, theme_tags string, share double, "
@@ -43,7 +43,8 @@ def daily_theme_mix(
         return events.sparkSession.createDataFrame([], _MIX)
 
     vocabulary = _most_used_tags(photos, vocabulary_size)
-    documents = CountVectorizerModel.from_vocabulary(vocabulary, "tags", "features").transform(photos)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tags", "features")
+    documents = vectorizer.transform(photos)
     model = LDA(
         k=themes,
         maxIter=steps,

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import HOUR, MINUTE, floor_to, parse_time, time_text, utc_day
+from tagtide.operators.events import dated
+from tagtide.operators.window_counts import as_count_table
 from tagtide.schemas import COUNT_KEY, LOCATION
+from tagtide.settings import Windows
 
 
 def window_day() -> Column:
@@ -23,9 +26,7 @@ def settled_counts(stored: DataFrame) -> DataFrame:
 
 def with_start(stored: DataFrame) -> DataFrame:
     """The rows whose ``window_start`` is valid, with it in epoch seconds as ``start``."""
-    return stored.withColumn("start", parse_time(F.col("window_start"))).where(
-        F.col("start").isNotNull()
-    )
+    return dated(stored, "window_start").withColumnRenamed("taken", "start")
 
 
 def settled_by_start(stored: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def settled_by_start(stored: DataFrame) -> DataFrame:
 
 
 def compacted(stored: DataFrame) -> DataFrame:
-    """Settled counts with all stored columns, their ``window_day`` and the number of ``copies``."""
+    """Settled counts with all stored columns, their ``window_day`` and their ``copies``."""
     best = F.max(F.struct("tag_count", "window_end", "time_window"))
     return (
         stored.groupBy(*COUNT_KEY)
@@ -47,17 +48,24 @@ def compacted(stored: DataFrame) -> DataFrame:
     )
 
 
-def add_counts(settled: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Add ``fresh`` counts to ``settled`` ones. ``added_count`` totals what merges have added."""
-    added = fresh.withColumn("added_count", F.col("tag_count"))
-    both = settled.unionByName(added, allowMissingColumns=True)
-    return both.groupBy("window_day", *COUNT_KEY).agg(
-        F.max("window_end").alias("window_end"),
-        F.max("time_window").alias("time_window"),
-        F.sum("tag_count").alias("tag_count"),
-        F.sum("copies").alias("copies"),
-        F.sum("added_count").alias("added_count"),
+def add_counts(settled: DataFrame, fresh: DataFrame, windows: Windows) -> DataFrame:
+    """Add ``fresh`` counts by ``start`` to the valid windows of a compacted table.
+
+    A key has at most one row on either side, so there is nothing to sum before the shuffle. One
+    shuffle by ranges of time therefore serves both the sum and the table's layout by day.
+    """
+    key = ["start", *LOCATION, "tag"]
+    amounts = ["tag_count", "copies", "added_count"]
+    added = fresh.select(*key, "tag_count", F.col("tag_count").alias("added_count"))
+    totals = (
+        with_start(settled)
+        .unionByName(added, allowMissingColumns=True)
+        .repartitionByRange(*key)
+        .groupBy(*key)
+        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
     )
+    by_day = totals.withColumn("window_day", utc_day(F.col("start")))
+    return as_count_table(by_day.sortWithinPartitions("window_day", "start"), windows)
 
 
 def merge_outcome() -> Column:
@@ -85,10 +93,20 @@ def hourly_history(stored: DataFrame, window_length: int = MINUTE) -> DataFrame:
         )
     )
     return hours.select(
-        time_text(F.col("hour")).alias("hour_start"),
+        *_hour_columns(),
         *LOCATION,
         "tag",
         "tag_count",
         F.col("peak.tag_count").alias("peak_count"),
         time_text(-F.col("peak.earliness")).alias("peak_start"),
     )
+
+
+def covered_hours(stored: DataFrame) -> DataFrame:
+    """The hours in which a stored window starts."""
+    hours = with_start(stored).select(floor_to(F.col("start"), HOUR).alias("hour"))
+    return hours.distinct().select(*_hour_columns())
+
+
+def _hour_columns() -> list[Column]:
+    return [time_text(F.col("hour")).alias("hour_start"), utc_day(F.col("hour")).alias("hour_day")]

@@ -3,10 +3,11 @@
 Valid times have a fixed width, so they compare correctly as text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import parse_time, time_text
+from tagtide.operators.events import dated
 from tagtide.settings import IngestPolicy
 
 _SURROUNDING_WHITE_SPACE = r"(?U)\A\s+|\s+\z"
@@ -29,6 +30,37 @@ def advance_cursors(areas: DataFrame, photos: DataFrame) -> DataFrame:
     )
 
 
+def cursors_ahead(
+    areas: DataFrame, entries: DataFrame, now: Column, policy: IngestPolicy = IngestPolicy()
+) -> DataFrame:
+    """The areas whose ``next_cursor`` lies after the timestamp ``now``, so they will find nothing.
+
+    One camera with a wrong clock is enough to cause this. ``safe_cursor`` is where the cursor would
+    be if it ignored times from the future.
+    """
+    taken, saved, now = F.col("taken"), parse_time(F.col("cursor")), F.unix_seconds(now)
+    latest = (
+        dated(entries)
+        .groupBy("area_id")
+        .agg(
+            F.max(taken).alias("latest"),
+            F.max(F.when(taken <= F.unix_seconds("fetched_at"), taken)).alias("credible"),
+        )
+    )
+    upcoming = F.greatest(saved, "latest")
+    safe = time_text(F.greatest(F.when(saved <= now, saved), "credible"))
+    return (
+        areas.join(latest, "area_id", "left")
+        .where(upcoming > now)
+        .select(
+            "area_id",
+            time_text(upcoming).alias("next_cursor"),
+            (upcoming - now).alias("seconds_ahead"),
+            F.coalesce(safe, F.lit(policy.default_cursor)).alias("safe_cursor"),
+        )
+    )
+
+
 def upsert_cursors(saved: DataFrame, advanced: DataFrame) -> DataFrame:
     """The cursor table after a run. Areas that were not part of the run keep their row."""
     return saved.join(advanced, "area_id", "full").select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.evaluation import evaluated_once
 from tagtide.functions.tags import tag_pieces, tag_set
 from tagtide.functions.times import parse_time
 from tagtide.schemas import EVENT_FIELDS, LOCATION
@@ -12,9 +13,13 @@ _TIE_BREAKS = ("date_taken", "owner", "tags", "lat", "lon")
 
 def dated(events: DataFrame, time_column: str = "date_taken") -> DataFrame:
     """The events with a valid time, which is added in epoch seconds as ``taken``."""
-    return events.withColumn("taken", parse_time(F.col(time_column))).where(
-        F.col("taken").isNotNull()
-    )
+    taken = evaluated_once(parse_time(F.col(time_column)))
+    return events.withColumn("taken", taken).where(F.col("taken").isNotNull())
+
+
+def countable(events: DataFrame) -> DataFrame:
+    """The dated events that enter the window counts: those whose tags are not null."""
+    return dated(events.where(F.col("tags").isNotNull()))
 
 
 def located(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import DAY, HOUR, MINUTE, time_text
-from tagtide.operators.events import dated
+from tagtide.operators.events import countable
 from tagtide.operators.ordering import with_earlier_max
 from tagtide.operators.window_counts import first_window, last_window
 from tagtide.settings import Windows
@@ -52,6 +52,6 @@ def allowance_loss(
 
 def _with_stream_time(events: DataFrame) -> DataFrame:
     """The countable events, each with the latest time taken among those that arrived before it."""
-    countable = dated(events).where(F.col("tags").isNotNull()).select(*ARRIVAL_ORDER, "taken")
     # Slicing samples its input first; three saved numbers per row spare a second JSON pass.
-    return with_earlier_max(materialize(countable), ARRIVAL_ORDER, "taken", "stream_time")
+    times = materialize(countable(events).select(*ARRIVAL_ORDER, "taken"))
+    return with_earlier_max(times, ARRIVAL_ORDER, "taken", "stream_time")

@@ -56,8 +56,9 @@ def _square() -> Column:
 
 
 def _touching_squares(dense: DataFrame) -> DataFrame:
+    y, x = map(F.col, _CELL)
     neighbours = [
-        F.struct((F.col("cell_y") + north).alias("cell_y"), (F.col("cell_x") + east).alias("cell_x"))
+        F.struct((y + north).alias("cell_y"), (x + east).alias("cell_x"))
         for north, east in _STEPS_TO_LATER_NEIGHBOURS
     ]
     return (

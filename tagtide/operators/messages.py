@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import schemas
-from tagtide.functions.strict_json import evaluated_once, parse_object
+from tagtide.functions.evaluation import evaluated_once
+from tagtide.functions.strict_json import parse_object
 from tagtide.functions.times import parse_time
 
 

@@ -35,10 +35,13 @@ def daily_moods(events: DataFrame, moods: DataFrame) -> DataFrame:
         .groupBy("taken_day", *LOCATION)
         .agg(F.count_if("opens_event").alias("event_count"), *mood_totals())
     )
-    day_before = Window.partitionBy(*LOCATION).orderBy(F.unix_date("taken_day")).rangeBetween(-1, -1)
+    by_day = Window.partitionBy(*LOCATION).orderBy(F.unix_date("taken_day"))
     mood, previous = F.col("mood"), F.col("previous_mood")
-    shift = F.when(mood > previous, "up").when(mood < previous, "down").when(mood == previous, "same")
-    return days.withColumn("previous_mood", F.max(mood).over(day_before)).withColumn("shift", shift)
+    compared = days.withColumn("previous_mood", F.max(mood).over(by_day.rangeBetween(-1, -1)))
+    return compared.withColumn(
+        "shift",
+        F.when(mood > previous, "up").when(mood < previous, "down").when(mood == previous, "same"),
+    )
 
 
 def extended_moods(events: DataFrame, moods: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def with_row_number(
 
 def with_earlier_max(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the column ``name``: the highest ``value`` of all earlier rows, null for the first."""
-    sliced = materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    sliced = materialize(
+        rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    )
     carried = (
         sliced.groupBy("slice")
         .agg(F.max(value).alias("highest"))

@@ -1,12 +1,14 @@
 """Search replies ("pages"): their status, and the photos that they list."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import schemas
-from tagtide.functions.strict_json import evaluated_once, parse_object
+from tagtide.functions.evaluation import evaluated_once
+from tagtide.functions.strict_json import parse_object
 from tagtide.operators.ranking import first_per_key
 from tagtide.settings import IngestPolicy
 
@@ -17,6 +19,7 @@ FATAL_CODES = (100, 111, 112, 114, 115, 116)
 FETCH_ORDER = ("fetched_at", "page_id", "entry_no")
 LANDING_ORDER = ("page_id", "entry_no")
 
+_CALL = ("area_id", "run_id", "call_no")
 _BODY_WITH_RAW_ENTRIES = "stat string, code int, photos struct<photo array<string>>"
 
 
@@ -125,7 +128,7 @@ def page_yields(sizes: DataFrame, new: DataFrame) -> DataFrame:
 
 def call_outcomes(parsed: DataFrame) -> DataFrame:
     """Per area, how many calls succeeded at once, were saved by a retry or were lost."""
-    calls = parsed.groupBy("area_id", "run_id", "call_no").agg(
+    calls = parsed.groupBy(*_CALL).agg(
         F.bool_or(is_good() & (F.col("attempt") == 1)).alias("at_once"),
         F.max(F.when(is_good(), F.col("fetched_at"))).alias("succeeded_at"),
     )
@@ -139,6 +142,20 @@ def call_outcomes(parsed: DataFrame) -> DataFrame:
     )
 
 
+def open_retries(parsed: DataFrame, policy: IngestPolicy = IngestPolicy()) -> DataFrame:
+    """The calls whose replies all ask for another try, with that attempt and when it is due.
+
+    The retry list judges each page alone, so it also holds calls that a later reply has settled.
+    """
+    delay = F.lit(timedelta(seconds=policy.retry_delay))
+    calls = parsed.groupBy(*_CALL).agg(
+        F.bool_and(F.col("disposition") == "retry").alias("is_open"),
+        (F.max("attempt").cast("long") + 1).alias("next_attempt"),
+        (F.max("fetched_at") + delay).alias("due_at"),
+    )
+    return calls.where("is_open").drop("is_open")
+
+
 def _fault(entry: Column) -> Column:
     return F.when(entry["id"].isNull(), "no_id").when(entry["owner"].isNull(), "no_owner")
 

@@ -1,23 +1,25 @@
-"""Tag profiles of locations, and the exact search for each location's most similar ones."""
+"""Tag profiles of locations, and each location's most similar ones."""
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.cosine import nearest_vectors
 from tagtide.operators.events import carried_tags, located
-from tagtide.operators.ranking import top_per_group
 from tagtide.schemas import LOCATION
 from tagtide.settings import TOP_K
 from tagtide.storage.scratch import materialize
 
-_HERE = list(LOCATION)
-_OTHER = [f"other_{part}" for part in LOCATION]
-_DECIMALS = 9
-_TIE_MARGIN = 2 * 10.0**-_DECIMALS
-_MAX_DEFERRED_TAGS = 16
-_LOCATIONS_PER_SHARD = 1000
+
+class Profiles(NamedTuple):
+    """``locations`` gives each an ``id``, in their own order. ``weights`` holds its tags."""
+
+    locations: DataFrame
+    weights: DataFrame
 
 
-def unit_profiles(events: DataFrame, min_locations: int = 1) -> DataFrame:
+def unit_profiles(events: DataFrame, min_locations: int = 1) -> Profiles:
     """Each location's events per tag as ``weight``, scaled to Euclidean length 1.
 
     Only the tags found at ``min_locations`` or more locations take part.
@@ -27,96 +29,24 @@ def unit_profiles(events: DataFrame, min_locations: int = 1) -> DataFrame:
     if min_locations > 1:
         common = uses.groupBy("tag").count().where(F.col("count") >= min_locations)
         uses = uses.join(common, "tag", "left_semi")
-    lengths = uses.groupBy(*LOCATION).agg(F.sqrt(F.sum(F.pow("uses", 2))).alias("length"))
-    weight = F.col("uses") / F.col("length")
-    return uses.join(lengths, _HERE).select(*LOCATION, "tag", weight.alias("weight"))
-
-
-def most_similar(events: DataFrame, k: int = TOP_K, leaders_per_tag: int = 16) -> DataFrame:
-    """Each location's ``k`` nearest by the cosine of their profiles, among those sharing a tag.
-
-    A tag used everywhere would pair up all locations, so the search is pruned, exactly:
-
-    1. A location meets only each of its tags' *leaders*, the few with the highest weight. Its
-       ``k``-th best partial score is a floor for the result.
-    2. It defers its most crowded tags, as long as they could not lift any other location to that
-       floor, and meets the *crowd* behind the leaders only on its remaining tags.
-    3. For the pairs that can still reach the floor, the deferred tags are looked up.
-    """
-    weights = materialize(unit_profiles(events))
-    others = weights.toDF(*_OTHER, "tag", "other_weight")
-    leaders = materialize(_leaders(others, k, leaders_per_tag))
-    crowd = others.join(leaders, ["tag", *_OTHER], "left_anti")
-    crowded_tags = materialize(_crowded_tags(crowd, leaders, leaders_per_tag))
-
-    with_leaders = materialize(_total(_products(weights.join(leaders, "tag"))))
-    floors = top_per_group(with_leaders, LOCATION, [F.desc("similarity")], k).where(F.col("place") == k)
-    crowded = weights.join(crowded_tags, "tag")
-    deferred = materialize(_deferred(crowded, floors.withColumnRenamed("similarity", "floor")))
-
-    with_crowd = _meet_crowd(crowded.join(deferred, [*_HERE, "tag"], "left_anti"), crowd, crowded_tags)
-    needs = deferred.groupBy(*LOCATION).agg((F.max("floor") - F.sum("at_most")).alias("needed"))
-    hopefuls = materialize(
-        _total(with_leaders.unionByName(with_crowd))
-        .join(needs, _HERE, "left")
-        .where(F.col("similarity") + _TIE_MARGIN >= F.zeroifnull("needed"))
-        .drop("needed")
-    )
-    looked_up = _products(hopefuls.join(deferred, _HERE).join(crowd, ["tag", *_OTHER]))
-    order = [F.round("similarity", _DECIMALS).desc(), *_OTHER]
-    ranked = top_per_group(_total(hopefuls.unionByName(looked_up)), LOCATION, order, k)
-    return ranked.select(*LOCATION, "place", *_OTHER, "similarity")
-
-
-def _leaders(others: DataFrame, k: int, count: int) -> DataFrame:
-    """Each tag's heaviest locations. Of equally heavy ones, only the first few can win on it alone."""
-    thinned = top_per_group(others, ["tag", "other_weight"], _OTHER, k + 1)
-    return top_per_group(thinned, ["tag"], [F.desc("other_weight"), *_OTHER], count)
-
-
-def _crowded_tags(crowd: DataFrame, leaders: DataFrame, count: int) -> DataFrame:
-    """Per tag, its crowd's size and bounds on its weight: overall, and if no other tag is shared."""
-    last_leaders = leaders.where(F.col("place") == count).select(
-        "tag", F.col("other_weight").alias("lone_bound")
-    )
-    return (
-        crowd.groupBy("tag")
-        .agg(F.count("*").alias("crowd_size"), F.max("other_weight").alias("bound"))
-        .join(last_leaders, "tag", "left")
-        .fillna(0, "lone_bound")
+    locations = materialize(
+        uses.groupBy(*LOCATION)
+        .agg(F.sqrt(F.sum(F.pow("uses", 2))).alias("length"))
+        .orderBy(*LOCATION)
+        .withColumn("id", F.monotonically_increasing_id())
     )
+    weight = (F.col("uses") / F.col("length")).alias("weight")
+    weights = uses.join(locations, list(LOCATION)).select("id", "tag", weight)
+    return Profiles(locations.select("id", *LOCATION), materialize(weights))
 
 
-def _deferred(crowded: DataFrame, floors: DataFrame) -> DataFrame:
-    """Each location's most crowded tags that, added ``at_most`` together, stay below its floor."""
-    weight = F.col("weight")
-    candidates = top_per_group(crowded, LOCATION, [F.desc("crowd_size"), "tag"], _MAX_DEFERRED_TAGS)
-    together = F.sum("at_most").over(Window.partitionBy(*LOCATION).orderBy("place"))
-    reach = F.when(F.col("place") == 1, weight * F.col("lone_bound")).otherwise(together)
+def most_similar(events: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each location's ``k`` nearest by the cosine of their profiles, among those sharing a tag."""
+    locations, weights = unit_profiles(events)
+    other_location = [f"other_{part}" for part in LOCATION]
     return (
-        candidates.withColumn("at_most", weight * F.col("bound"))
-        .withColumn("reach", reach)
-        .join(floors.select(*LOCATION, "floor"), _HERE)
-        .where(F.col("reach") + _TIE_MARGIN < F.col("floor"))
-        .select(*LOCATION, "tag", "weight", "at_most", "floor")
-    )
-
-
-def _meet_crowd(weights: DataFrame, crowd: DataFrame, crowded_tags: DataFrame) -> DataFrame:
-    """Join on the tag, with each crowd cut into shards so that many tasks share a large one."""
-    shards = F.ceil(F.col("crowd_size") / _LOCATIONS_PER_SHARD)
-    sharded = crowd.join(crowded_tags, "tag").select(
-        *crowd.columns, F.pmod(F.xxhash64(*_OTHER), shards).alias("shard")
+        nearest_vectors(weights, k)
+        .join(locations, "id")
+        .join(locations.toDF("other", *other_location), "other")
+        .select(*LOCATION, "place", *other_location, "similarity")
     )
-    visits = weights.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return _products(visits.join(sharded, ["tag", "shard"]))
-
-
-def _products(meetings: DataFrame) -> DataFrame:
-    elsewhere = F.array(*LOCATION) != F.array(*_OTHER)
-    product = F.col("weight") * F.col("other_weight")
-    return meetings.where(elsewhere).select(*LOCATION, *_OTHER, product.alias("similarity"))
-
-
-def _total(products: DataFrame) -> DataFrame:
-    return products.groupBy(*LOCATION, *_OTHER).agg(F.sum("similarity").alias("similarity"))

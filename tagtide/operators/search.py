@@ -14,7 +14,7 @@ _DETAILS = ("owner", "tags", "date_taken")
 
 
 def matches(catalog: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per area, the photos in its circle that have its geo context and date from its ``cursor`` on."""
+    """Per area, the photos in its circle with its geo context, taken from its ``cursor`` on."""
     photos = catalog.select(*_PLACE, *_DETAILS, F.col("geo_context").alias("own_context"))
     wanted = (F.col("own_context") == F.col("geo_context")) & (
         F.col("date_taken") >= F.col("cursor")

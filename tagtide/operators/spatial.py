@@ -148,7 +148,8 @@ def _still_contending(cells: DataFrame, size: float) -> DataFrame:
     """Drop the areas that the triangle inequality rules out. One area per cell ``leads``."""
     cell_radius = (size / math.sqrt(2) + _ROUNDING_MARGIN_DEGREES) * KM_PER_DEGREE
     middle = grid.cell_middle(F.col("row"), F.col("column"), size)
-    measured = cells.withColumn("gap", distance_km(F.col("centre_lat"), F.col("centre_lon"), *middle))
+    gap = distance_km(F.col("centre_lat"), F.col("centre_lon"), *middle)
+    measured = cells.withColumn("gap", gap)
     leaders = measured.groupBy(*_CELL).agg(
         F.min("gap").alias("best_gap"), F.min_by("area_id", "gap").alias("leader")
     )

@@ -21,8 +21,10 @@ def weighted_links(events: DataFrame, min_together: int = MIN_TOGETHER) -> DataF
     return links.withColumnRenamed("together", "weight")
 
 
-def closest_partners(events: DataFrame, k: int = TOP_K, min_together: int = MIN_TOGETHER) -> DataFrame:
-    """Each tag's ``k`` partners by Jaccard ``similarity``: events with both over events with either."""
+def closest_partners(
+    events: DataFrame, k: int = TOP_K, min_together: int = MIN_TOGETHER
+) -> DataFrame:
+    """Each tag's ``k`` partners by ``similarity``: events with both over events with either."""
     links = baskets.with_uses(*_links_and_counts(events, min_together))
     partners = graphs.both_ways(links).select(
         F.col("node").alias("tag"),

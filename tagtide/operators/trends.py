@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_pieces, tag_set
 from tagtide.functions.times import DAY, HOUR, floor_to, local_day, time_text, utc_day
-from tagtide.operators.events import carried_tags, dated, located, lower_cased, tag_occurrences
+from tagtide.operators.events import (
+    carried_tags,
+    countable,
+    dated,
+    located,
+    lower_cased,
+    tag_occurrences,
+)
 from tagtide.operators.joins import join_null_safe
 from tagtide.operators.ranking import top_per_group, top_tags
 from tagtide.schemas import LOCATION
@@ -18,8 +25,7 @@ def daily_rollup(events: DataFrame) -> DataFrame:
     Subtotals are fed one row per event rather than per occurrence. Photos and owners are counted
     by grouping on their ids first, which spreads even the grand total over all tasks.
     """
-    tagged = dated(events).where(F.col("tags").isNotNull())
-    tagged = tagged.withColumn("taken_day", utc_day(F.col("taken")))
+    tagged = countable(events).withColumn("taken_day", utc_day(F.col("taken")))
     grain = F.col("grain")
     by_tag = tag_occurrences(tagged).withColumns({"grain": F.lit("tag"), "uses": F.lit(1)})
     subtotals = (
@@ -88,7 +94,7 @@ def rising_tags(events: DataFrame, k: int = TOP_K, days: int = 7, min_uses: int
 
 
 def typical_tags(events: DataFrame, k: int = TOP_K, min_uses: int = 5) -> DataFrame:
-    """Each location's tags with the highest ``lift``: their share there over their share overall."""
+    """Each location's tags with the highest ``lift``: their share there over that overall."""
     uses = carried_tags(events).groupBy(*LOCATION, "tag").agg(F.count("*").alias("uses"))
     per_tag = uses.groupBy("tag").agg(F.sum("uses").alias("all_uses"))
     per_location = (
@@ -113,9 +119,10 @@ def tag_origins(events: DataFrame, early_seconds: int = DAY) -> DataFrame:
         .groupBy("tag", *LOCATION)
         .agg(F.min("arrived_at").alias("reached_at"))
     )
+    first = F.min(F.struct("reached_at", *LOCATION))
     origins = (
         reached.groupBy("tag")
-        .agg(F.min(F.struct("reached_at", *LOCATION)).alias("first"), F.count("*").alias("locations"))
+        .agg(first.alias("first"), F.count("*").alias("locations"))
         .where(F.col("locations") > 1)
         .select(
             "tag",

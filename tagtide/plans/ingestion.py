@@ -1,6 +1,5 @@
 """From search replies or the catalog to published events."""
 
-import posixpath
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +51,9 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(topic.read(spark)).select(*schemas.EVENT_FIELDS)
 
 
-def ingest_restart(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
+def ingest_restart(
+    spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
+) -> DataFrame:
     """A recovery drill. Returns every published event with the run that sent it.
 
     Run 1 gets the pages fetched before ``restart_at``. Run 2 gets all pages and stops between
@@ -100,15 +101,21 @@ def search_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.call_outcomes(pages.parse_pages(_pages(spark, data_dir)))
 
 
+def pending_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search calls that the poller still has to make again, and from when."""
+    return pages.open_retries(pages.parse_pages(_pages(spark, data_dir)))
+
+
 def new_photo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each good page, how many of its photos were rejected, new or repeats."""
     parsed = pages.parse_pages(_pages(spark, data_dir))
     new = pages.new_photos(pages.sendable_entries(parsed), _seen(spark, data_dir))
-    return pages.page_yields(pages.page_sizes(parsed.where(pages.is_good())), new).drop("disposition")
+    sizes = pages.page_sizes(parsed.where(pages.is_good()))
+    return pages.page_yields(sizes, new).drop("disposition")
 
 
 def resume_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move each area's cursor past the landed pages and save it. Returns the old and the new one."""
+    """Move each area's cursor past the landed pages, save it, and return the old and new one."""
     saved = read_table(spark, data_dir, "area_cursors")
     areas = cursors.with_cursor(_areas(spark, data_dir), saved)
     entries = pages.page_entries(pages.parse_pages(_pages(spark, data_dir)))
@@ -119,6 +126,15 @@ def resume_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stalled_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The areas whose cursor would jump past the last fetch, with a safe one to use instead."""
+    landed = _pages(spark, data_dir)
+    saved = read_table(spark, data_dir, "area_cursors")
+    areas = cursors.with_cursor(_areas(spark, data_dir), saved)
+    last_fetch = landed.agg(F.max("fetched_at")).scalar()
+    return cursors.cursors_ahead(areas, pages.page_entries(pages.parse_pages(landed)), last_fetch)
+
+
 def merge_seen_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the seen set with all fetched ids merged in, and tell for each id if it was added."""
     seen = SeenSet(spark, scratch_folder(spark, "seen"))

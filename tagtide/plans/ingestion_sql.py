@@ -89,6 +89,14 @@ PAGE_DISPOSITIONS = f"""
     FROM judged
 """
 
+OPEN_RETRIES = f"""
+    SELECT pages.area_id, run_id, call_no, max(pages.attempt)::BIGINT + 1 AS next_attempt,
+        max(fetched_at) + INTERVAL 5 SECOND AS due_at
+    FROM search_pages AS pages JOIN ({PAGE_DISPOSITIONS}) USING (page_id)
+    GROUP BY ALL
+    HAVING count(*) FILTER (disposition <> 'retry') = 0
+"""
+
 CALL_OUTCOMES = f"""
     WITH {_PAGES},
     calls AS (
@@ -120,6 +128,25 @@ ADVANCED_CURSORS = f"""
     GROUP BY area_id, since
 """
 
+CURSORS_AHEAD = f"""
+    WITH {_PAGES}, {AREA_CURSORS},
+    clock AS (SELECT floor(epoch(max(fetched_at)))::BIGINT AS last_fetch FROM search_pages),
+    times AS (
+        SELECT area_id, {seconds("since")} AS claimed, last_fetch AS known_by FROM cursors, clock
+        UNION ALL
+        SELECT area_id, {seconds("date_taken")}, epoch(fetched_at)
+        FROM entries SEMI JOIN search_areas USING (area_id)
+    )
+    SELECT area_id, {text("max(claimed)")} AS next_cursor,
+        max(claimed) - last_fetch AS seconds_ahead,
+        coalesce(
+            {text("max(claimed) FILTER (claimed <= known_by)")}, '2011-01-01 00:00:00'
+        ) AS safe_cursor
+    FROM times, clock
+    GROUP BY area_id, last_fetch
+    HAVING seconds_ahead > 0
+"""
+
 MERGED_SEEN_SET = f"""
     WITH {_published()}
     SELECT photo_id, false AS added FROM seen_photos UNION SELECT photo_id, true FROM published

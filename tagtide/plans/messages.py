@@ -27,8 +27,7 @@ def encode_photo_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive to a folder topic, and report where each message was delivered."""
     events = read_table(spark, data_dir, "photo_events")
-    topic = FolderTopic(scratch_folder(spark, "topic"))
-    return publishing.delivery_report(events, topic, publishing.publish_events(events, topic))
+    return publishing.publish_with_report(events, FolderTopic(scratch_folder(spark, "topic")))
 
 
 def parse_photo_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def _links(tags: str = "tags") -> str:
 
 CLOSEST_PARTNERS = f"""
     WITH {_links()}
-    SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, partner)::INT AS place,
+    SELECT tag,
+        row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, partner)::INT AS place,
         partner, together, similarity
     FROM links
     QUALIFY place <= 5
@@ -31,7 +32,9 @@ WEIGHTED_LINKS = f"WITH {_links()} SELECT tag, partner, together FROM links"
 
 FREQUENT_SETS = f"""
     WITH events AS MATERIALIZED (
-        SELECT row_number() OVER () AS event, tags FROM photo_events WHERE len({tag_set("tags")}) > 0
+        SELECT row_number() OVER () AS event, tags
+        FROM photo_events
+        WHERE len({tag_set("tags")}) > 0
     ), {CARRIED},
     total AS (SELECT count(*) AS tagged, greatest(5, tagged / 5000) AS needed FROM events),
     frequent AS (SELECT event, tag FROM carried QUALIFY count(*) OVER (PARTITION BY tag) >= 5),

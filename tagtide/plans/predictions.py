@@ -35,9 +35,11 @@ def predict_geo_context(
     """The chance that a photo was taken outdoors, for newer photos and those that do not say."""
     catalog = read_table(spark, data_dir, "photo_catalog")
     context = F.col("geo_context")
-    teaches = ((F.col("uploaded_at") < train_until) & context.isin(INDOORS, OUTDOORS)).eqNullSafe(True)
+    is_known = context.isin(INDOORS, OUTDOORS).eqNullSafe(True)
+    teaches = is_known & (F.col("uploaded_at") < train_until)
     classifier = TagClassifier.fit(catalog.where(teaches).withColumn("label", context == OUTDOORS))
-    return classifier.score(catalog.where(~teaches).select("photo_id", context, "tags"), "p_outdoors")
+    others = catalog.where(~teaches).select("photo_id", context, "tags")
+    return classifier.score(others, "p_outdoors")
 
 
 def forecast_photo_volume(

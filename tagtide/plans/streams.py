@@ -24,7 +24,8 @@ TEN_MINUTE_WINDOWS = Windows(length=10 * MINUTE, slide=2 * MINUTE, lateness=5 *
 def stream_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream job on all messages at once, and return the closed windows that it wrote."""
     path, run = _new_output(spark)
-    tag_counts.start_tag_counts(_events(spark, data_dir), path, run).awaitTermination()
+    events = _spread_events(_all_at_once(spark, data_dir), data_dir)
+    tag_counts.start_tag_counts(events, path, run).awaitTermination()
     return _closed_windows(spark, path)
 
 
@@ -36,7 +37,7 @@ def stream_tag_counts_restart(
     replay.replay(
         _messages(spark, data_dir),
         (F.col("arrived_at") >= restart_at).cast("int"),
-        lambda messages: tag_counts.start_tag_counts(decode_messages(messages), path, run),
+        lambda stream: tag_counts.start_tag_counts(_spread_events(stream, data_dir), path, run),
     )
     return _closed_windows(spark, path)
 
@@ -45,7 +46,8 @@ def stream_late_data_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream job on a topic that fills gradually, and log what it dropped as late."""
     path, run = _new_output(spark)
     runs = _in_arrival_order(
-        spark, data_dir, lambda events: tag_counts.start_tag_counts(events, path, run)
+        _messages(spark, data_dir),
+        lambda stream: tag_counts.start_tag_counts(_spread_events(stream, data_dir), path, run),
     )
     monitoring.report_late_input(runs)
     return _closed_windows(spark, path)
@@ -54,28 +56,28 @@ def stream_late_data_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed ten-minute windows in which a message that was sent again counts once."""
     path, run = _new_output(spark)
+    events = _spread_events(_all_at_once(spark, data_dir), data_dir)
     tag_counts.start_tag_counts(
-        _events(spark, data_dir), path, run, TEN_MINUTE_WINDOWS, drop_resent=True
+        events, path, run, TEN_MINUTE_WINDOWS, drop_resent=True
     ).awaitTermination()
     return _closed_windows(spark, path)
 
 
 def stream_complete_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both outputs of the stream job side by side, and return the counts of all windows."""
-    events = _events(spark, data_dir)
+    events = _spread_events(_all_at_once(spark, data_dir), data_dir)
     path, run = _new_output(spark)
-    await_all(
-        tag_counts.start_tag_counts(events, *_new_output(spark)),
-        tag_counts.start_running_counts(events, path, run),
-    )
-    return tag_counts.running_counts_table(spark, path).read().drop("time_window")
+    running = tag_counts.RunningCounts(spark, path)
+    await_all(tag_counts.start_tag_counts(events, *_new_output(spark)), running.start(events, run))
+    return running.read().drop("time_window")
 
 
 def stream_dedup_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of each photo, from a topic that fills gradually."""
     path, run = _new_output(spark)
     _in_arrival_order(
-        spark, data_dir, lambda events: first_sightings.start_first_events(events, path, run)
+        _messages(spark, data_dir),
+        lambda stream: first_sightings.start_first_events(decode_messages(stream), path, run),
     )
     return first_sightings.read_first_events(spark, path).drop("arrived_at")
 
@@ -83,8 +85,11 @@ def stream_dedup_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board after the last message: each location's top five of its last minute."""
     path, run = _new_output(spark)
-    _in_arrival_order(spark, data_dir, lambda events: boards.start_live_board(events, path, run))
-    return boards.live_board_table(spark, path).read()
+    _in_arrival_order(
+        _messages(spark, data_dir),
+        lambda stream: boards.start_live_board(decode_messages(stream), path, run),
+    )
+    return boards.read_live_board(spark, path)
 
 
 def stream_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,47 +101,53 @@ def stream_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.in_any_order(stored),
         lambda counts: boards.start_ranking_refresh(counts, path, run),
     )
-    return boards.rankings_table(spark, path).read()
+    return boards.read_rankings(spark, path)
 
 
 def stream_area_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of each location per sliding window, open windows included."""
     path, run = _new_output(spark)
     moods = read_table(spark, data_dir, "tag_moods")
-    activity.start_moods(_events(spark, data_dir), moods, path, run).awaitTermination()
-    return activity.mood_table(spark, path).read()
+    events = decode_messages(_all_at_once(spark, data_dir))
+    activity.start_moods(events, moods, path, run).awaitTermination()
+    return activity.read_moods(spark, path)
 
 
 def stream_tag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on the tags whose use at a location tripled from one minute to the next."""
     path, run = _new_output(spark)
-    activity.start_burst_alerts(_events(spark, data_dir), path, run).awaitTermination()
+    events = decode_messages(_all_at_once(spark, data_dir))
+    activity.start_burst_alerts(events, path, run).awaitTermination()
     return read_parquet(spark, path, activity.ALERTS)
 
 
 def stream_tag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's episodes of use per location, ended by a quiet minute or still open."""
     path, run = _new_output(spark)
-    activity.start_episodes(_events(spark, data_dir), path, run).awaitTermination()
+    events = decode_messages(_all_at_once(spark, data_dir))
+    activity.start_episodes(events, path, run).awaitTermination()
     return activity.read_episodes(spark, path, run)
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute of arrival, the messages that were malformed, undated, delayed or timely."""
     path, run = _new_output(spark)
-    monitoring.start_topic_health(_events(spark, data_dir), path, run).awaitTermination()
-    return monitoring.health_table(spark, path).read()
+    decoded = decode_messages(_all_at_once(spark, data_dir))
+    monitoring.start_topic_health(decoded, path, run).awaitTermination()
+    return monitoring.read_topic_health(spark, path)
 
 
 def stream_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the stream job work off all messages as a backlog, and time each of its batches."""
     path, run = _new_output(spark)
-    backlog, started = _messages(spark, data_dir).count(), datetime.now(UTC)
-    runs = _in_arrival_order(
-        spark,
-        data_dir,
-        lambda events: tag_counts.start_tag_counts(monitoring.watch_arrivals(events), path, run),
-    )
+    messages = _messages(spark, data_dir)
+    backlog, started = messages.count(), datetime.now(UTC)
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        events = monitoring.watch_arrivals(_spread_events(stream, data_dir))
+        return tag_counts.start_tag_counts(events, path, run)
+
+    runs = _in_arrival_order(messages, start)
     return monitoring.latency_report(spark, runs, backlog, waiting_since=started)
 
 
@@ -148,16 +159,27 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "photo_messages")
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(stream_table(spark, data_dir, "photo_messages"))
+def _all_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "photo_messages")
 
 
 def _in_arrival_order(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery]
+    messages: DataFrame, start: Callable[[DataFrame], StreamingQuery]
 ) -> list[StreamingQuery]:
-    messages = _messages(spark, data_dir)
     deliveries = replay.in_order_of(messages, F.unix_seconds("arrived_at"))
-    return replay.replay(messages, deliveries, lambda stream: start(decode_messages(stream)))
+    return replay.replay(messages, deliveries, start)
+
+
+def _spread_events(stream: DataFrame, data_dir: str) -> DataFrame:
+    """Decode a stream of the stored messages, on all cores even if their table has few splits.
+
+    Tags and sliding windows multiply each message about fifty times before the first shuffle.
+    """
+    spark = stream.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if _messages(spark, data_dir).rdd.getNumPartitions() <= cores // 2:
+        stream = stream.repartition(cores)
+    return decode_messages(stream)
 
 
 def _closed_windows(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Settings shared by the jobs."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 TOP_K = 5
 
@@ -27,7 +28,17 @@ class Windows:
 
 @dataclass(frozen=True)
 class IngestPolicy:
-    """How often a search call is tried, and where an area without a usable cursor starts."""
+    """How often a search call is tried, and how many seconds a retry waits.
+
+    An area without a usable cursor starts at ``default_cursor``.
+    """
 
     max_attempts: int = 3
+    retry_delay: int = 5
     default_cursor: str = "2011-01-01 00:00:00"
+
+    def __post_init__(self) -> None:
+        if self.max_attempts < 1:
+            raise ValueError(f"max_attempts must be at least 1, but is {self.max_attempts}")
+        if str(datetime.strptime(self.default_cursor, "%Y-%m-%d %H:%M:%S")) != self.default_cursor:
+            raise ValueError(f"{self.default_cursor!r} is not written as yyyy-MM-dd HH:mm:ss")

@@ -35,7 +35,8 @@ class FolderTopic:
     def publish(self, messages: DataFrame, label: str) -> None:
         spark = messages.sparkSession
         if not files.exists(spark, posixpath.join(self.path, label)):
-            files.FolderWriter(spark, self.path).commit(label, messages.select("message").write.text)
+            lines = messages.select("message")
+            files.FolderWriter(spark, self.path).commit(label, lines.write.text)
 
     def read(self, spark: SparkSession) -> DataFrame:
         files.make_folder(spark, self.path)
@@ -50,13 +51,15 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector; delivery is at least once.
 
-    ``client_options`` are Kafka client properties, such as ``security.protocol``.
+    ``client_options`` are Kafka client properties, such as ``security.protocol``. With
+    ``min_partitions``, a topic of few partitions is still read by that many tasks.
     """
 
     bootstrap_servers: str
     name: str
     starting_offsets: str = "earliest"
     client_options: Mapping[str, str] = field(default_factory=dict)
+    min_partitions: int = 1
 
     def publish(self, messages: DataFrame, label: str) -> None:
         writer = to_kafka_records(messages, label).write.format("kafka")
@@ -79,6 +82,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "includeHeaders": "true",
+            "minPartitions": str(self.min_partitions),
         }
 
     def _connection(self) -> dict[str, str]:
@@ -108,10 +112,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def _from_lines(lines: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
+    part_number = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2))
     return lines.select(
         F.xxhash64(path, "value").alias("message_id"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").cast("binary").alias("value"),
-        F.regexp_extract(path, r"/part-(\d+)[^/]*$", 1).try_cast("int").alias("partition"),
-        F.regexp_extract(path, r"([^/]*)/[^/]*$", 1).alias("label"),
+        part_number.try_cast("int").alias("partition"),
+        F.substring_index(F.substring_index(path, "/", -2), "/", 1).alias("label"),
     )

@@ -19,10 +19,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in ``folder`` that match a glob pattern; none if the folder is missing."""
+def paths_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern; none if the folder is missing."""
     file_system, location = _resolve(spark, posixpath.join(folder, pattern))
-    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The last parts of those paths, sorted."""
+    return sorted(map(posixpath.basename, paths_in(spark, folder, pattern)))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,8 +1,10 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results that are used more than once, kept so that losing an executor is safe."""
 
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,8 +18,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
-    They are written as Parquet, so later steps read only the columns they need and Spark chooses
-    its joins from their true size.
+    They are written to the shared folder as Parquet, so later steps read only the columns they
+    need and Spark chooses its joins from their true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
@@ -32,6 +34,18 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return saved, observation.get["measure"]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a ``with`` block. Lost parts are computed again.
+
+    This leaves no files behind, so it suits work that a stream repeats for every batch.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -5,17 +5,15 @@ does not apply it twice. Each table has one writer at a time.
 """
 
 import posixpath
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.session import TABLE_DEFAULTS, session_defaults
 from tagtide.storage import files
 
 _VERSION_PREFIX = "version="
 _VERSIONS_KEPT = 5
-_SEGMENT_PREFIX = "batches-"
 
 
 class Versions:
@@ -27,8 +25,7 @@ class Versions:
         self._writer = files.FolderWriter(spark, path)
 
     def numbers(self) -> list[int]:
-        names = files.names_in(self._spark, self._path, f"{_VERSION_PREFIX}*")
-        return sorted(int(name.removeprefix(_VERSION_PREFIX)) for name in names)
+        return sorted(map(_number, files.paths_in(self._spark, self._path, f"{_VERSION_PREFIX}*")))
 
     def latest(self) -> int | None:
         return max(self.numbers(), default=None)
@@ -40,7 +37,8 @@ class Versions:
         """Let ``fill`` write a version, by default the next, and return its folder."""
         if number is None:
             number = (self.latest() or 0) + 1
-        return self._writer.commit(f"{_VERSION_PREFIX}{number}", fill)
+        with session_defaults(self._spark, TABLE_DEFAULTS):
+            return self._writer.commit(f"{_VERSION_PREFIX}{number}", fill)
 
     def retire_old(self) -> None:
         """Remove the versions added through this object, but for the last few."""
@@ -49,139 +47,56 @@ class Versions:
 
 
 class VersionedTable:
-    """A table that is always replaced either as a whole or partition by partition."""
+    """A table that is always replaced as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
-        self._path = path
         self._schema = schema
         self.versions = Versions(spark, path)
 
+    def exists(self) -> bool:
+        return self.versions.latest() is not None
+
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
-        reader = self._spark.read.schema(self._schema)
-        folders = self._current_folders()
-        if folders:
-            reader = reader.option("basePath", self._path)
-        return reader.parquet(*folders).drop("version")
+        newest = map(self.versions.folder, self.versions.numbers()[-1:])
+        return self._spark.read.schema(self._schema).parquet(*newest)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         self.versions.add(rows.write.parquet, version)
         self.versions.retire_old()
 
-    def replace_partitions(
-        self, rows: DataFrame, column: str, sorted_by: str, version: int | None = None
-    ) -> None:
-        """Replace the partitions by ``column`` in which ``rows`` fall, and keep the others.
-
-        Rebalancing gives a small partition one file and shares a large one among many tasks.
-        """
-        laid_out = rows.hint("rebalance", column).sortWithinPartitions(column, sorted_by)
-        self.versions.add(laid_out.write.partitionBy(column).parquet, version)
-
-    def _current_folders(self) -> list[str]:
-        folders = [self.versions.folder(number) for number in self.versions.numbers()]
-        newest_partitions = {
-            name: posixpath.join(folder, name)
-            for folder in folders
-            for name in files.names_in(self._spark, folder, "*=*")
-        }
-        return list(newest_partitions.values()) or folders[-1:]
-
-
-class _Segment(NamedTuple):
-    """A folder with the changes of the batches ``first`` to ``last``."""
-
-    first: int
-    last: int
-
-    @classmethod
-    def named(cls, name: str) -> "_Segment":
-        return cls(*map(int, name.removeprefix(_SEGMENT_PREFIX).split("-")))
-
-    @property
-    def name(self) -> str:
-        return f"{_SEGMENT_PREFIX}{self.first}-{self.last}"
 
+class PartitionedTable:
+    """A table divided by ``column``. Each partition is read from the last version that has it."""
 
-class KeyedTable:
-    """A table for frequent upserts: a batch's rows for a key replace all earlier rows of that key.
-
-    An upsert writes only its own rows, so its cost does not grow with the table; reading picks
-    each key's newest batch. Once ``merge_width`` small folders have piled up they become one.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], merge_width: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._keys = keys
-        self._merge_width = merge_width
-        self._writer = files.FolderWriter(spark, path)
+        self._column = column
+        self.versions = Versions(spark, path)
 
-    def last_batch(self) -> int | None:
-        return max((segment.last for segment in self._segments()), default=None)
+    def exists(self) -> bool:
+        return bool(self._current_folders())
+
+    def read(self) -> DataFrame:
+        """The current rows; none if nothing was written yet."""
+        reader = self._spark.read.schema(self._schema)
+        folders = self._current_folders()
+        if folders:
+            reader = reader.option("basePath", self._path)
+        return reader.parquet(*folders).drop("version")
 
-    def holds(self, batch: int) -> bool:
-        """Whether ``batch`` is a second delivery of the batch written last."""
-        last = self.last_batch()
-        if last is not None and batch < last:
-            raise ValueError(
-                f"{self._path} is at batch {last} but was given batch {batch}; "
-                "a stream with a new checkpoint needs a new table"
-            )
-        return batch == last
+    def replace_partitions(self, rows: DataFrame, version: int | None = None) -> None:
+        """Replace the partitions in which ``rows`` fall, all at once, and keep the others."""
+        self.versions.add(rows.write.partitionBy(self._column).parquet, version)
 
-    def history(self) -> DataFrame:
-        """All stored rows with their ``batch``, including replaced ones. Needs no shuffle."""
-        return self._scan(self._segments())
+    def _current_folders(self) -> list[str]:
+        folders = files.paths_in(self._spark, self._path, f"{_VERSION_PREFIX}*/{self._column}=*")
+        folders.sort(key=lambda folder: _number(posixpath.dirname(folder)))
+        return list({posixpath.basename(folder): folder for folder in folders}.values())
 
-    def current(self, history: DataFrame) -> DataFrame:
-        """The rows in force among ``history``, which may have been narrowed to some keys."""
-        return self._newest(history).drop("batch")
 
-    def read(self) -> DataFrame:
-        segments = self._segments()
-        rows = self._scan(segments)
-        return self.current(rows) if len(segments) > 1 else rows.drop("batch")
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as batch number ``batch``, unless that is stored already."""
-        if not self.holds(batch):
-            self._merge_small_segments()
-            self._write(rows.withColumn("batch", F.lit(batch).cast("long")), _Segment(batch, batch))
-
-    def _merge_small_segments(self) -> None:
-        segments = self._segments()
-        tail = segments[-self._merge_width :]
-        if len(tail) < self._merge_width:
-            return
-        merged = _Segment(tail[0].first, tail[-1].last)
-        # Rewriting a folder only when that at least doubles it keeps the total work near-linear.
-        if tail[0].last - merged.first >= merged.last - tail[0].last:
-            return
-        # Folders outlive their merge until the next one, for the sake of readers in mid-scan.
-        self._writer.retire_all_but([segment.name for segment in segments])
-        self._write(self._newest(self._scan(tail)).orderBy(*self._keys), merged)
-
-    def _segments(self) -> list[_Segment]:
-        """The folders that no merged folder covers, oldest first."""
-        names = files.names_in(self._spark, self._path, f"{_SEGMENT_PREFIX}*")
-        live: list[_Segment] = []
-        for segment in sorted(map(_Segment.named, names), key=lambda s: (s.first, -s.last)):
-            if not live or segment.first > live[-1].last:
-                live.append(segment)
-        return live
-
-    def _scan(self, segments: list[_Segment]) -> DataFrame:
-        folders = [posixpath.join(self._path, segment.name) for segment in segments]
-        return self._spark.read.schema(f"{self._schema}, batch bigint").parquet(*folders)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        recency = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
-        return rows.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
-
-    def _write(self, rows: DataFrame, segment: _Segment) -> None:
-        self._writer.commit(segment.name, rows.write.parquet)
+def _number(version_folder: str) -> int:
+    return int(posixpath.basename(version_folder).removeprefix(_VERSION_PREFIX))

@@ -10,25 +10,23 @@ from tagtide.operators.events import carried_tags, dated
 from tagtide.schemas import LOCATION, WINDOW_KEY
 from tagtide.settings import Windows
 from tagtide.storage import files
-from tagtide.storage.tables import KeyedTable
+from tagtide.storage.upserts import KeyedTable
 from tagtide.streaming import sinks
 from tagtide.streaming.event_time import clock_window, true_seconds, with_clock
 from tagtide.streaming.sinks import StreamRun
 
-ALERTS = "minute_start string, lat string, lon string, tag string, uses bigint, previous_uses bigint"
+ALERTS = (
+    "minute_start string, lat string, lon string, tag string, uses bigint, previous_uses bigint"
+)
 
 _MOODS = "window_start string, lat string, lon string, scored_tags bigint, mood double"
 _EPISODES = "lat string, lon string, tag string, first_taken string, last_taken string, uses bigint"
 
 
-def mood_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _MOODS, WINDOW_KEY)
-
-
 def start_moods(
     events: DataFrame, moods: DataFrame, path: str, run: StreamRun, windows: Windows = Windows()
 ) -> StreamingQuery:
-    """Keep the mean tag score per window and location current in a table, open windows included."""
+    """Keep the mean tag score per window and location current in a table, open windows too."""
     scored = mood.with_scores(with_clock(dated(events), windows.lateness), moods)
     totals = (
         scored.where(F.col("score").isNotNull())
@@ -36,7 +34,12 @@ def start_moods(
         .agg(*mood.mood_totals())
         .withColumn("window_start", time_text(true_seconds("window.start")))
     )
-    return sinks.upsert_into(totals.drop("window"), mood_table(events.sparkSession, path), run)
+    return sinks.upsert_into(totals.drop("window"), _mood_table(events.sparkSession, path), run)
+
+
+def read_moods(spark: SparkSession, path: str) -> DataFrame:
+    """The latest mood of each window and location that ``start_moods`` has stored."""
+    return _mood_table(spark, path).read()
 
 
 def start_burst_alerts(
@@ -47,10 +50,11 @@ def start_burst_alerts(
     factor: int = 3,
     lateness: int = Windows.lateness,
 ) -> StreamingQuery:
-    """Append an alert for each closed minute in which a tag's use at a location grew ``factor``-fold.
+    """Append an alert for each closed minute in which a tag's use at a location jumped.
 
-    A two-minute window that slides by one holds a minute beside the one before and closes with
-    it, so one aggregate does the work of a self-join. It counts even and odd minutes apart.
+    A jump is ``min_uses`` or more, and at least ``factor`` times the minute before. A two-minute
+    window that slides by one holds both minutes and closes with the later, so one aggregate does
+    the work of a self-join. It counts even and odd minutes apart.
     """
 
     def in_even_minute(seconds: Column) -> Column:
@@ -75,9 +79,13 @@ def start_burst_alerts(
 
 
 def start_episodes(
-    events: DataFrame, path: str, run: StreamRun, gap: int = MINUTE, lateness: int = Windows.lateness
+    events: DataFrame,
+    path: str,
+    run: StreamRun,
+    gap: int = MINUTE,
+    lateness: int = Windows.lateness,
 ) -> StreamingQuery:
-    """Append each run of a tag's uses at a location once more than ``gap`` quiet seconds end it."""
+    """Append each run of a tag's uses at a location once over ``gap`` quiet seconds end it."""
     # The extra half second keeps an episode open for a use that comes exactly one gap later.
     session = F.session_window("clock", f"{gap}.5 seconds")
     sessions = (
@@ -87,7 +95,7 @@ def start_episodes(
 
 
 def read_episodes(spark: SparkSession, path: str, run: StreamRun, gap: int = MINUTE) -> DataFrame:
-    """All episodes of a stopped stream: ended ones from its table, open ones from its checkpoint."""
+    """A stopped stream's episodes: ended ones from its table, open ones from its checkpoint."""
     ended = spark.read.schema(_EPISODES).parquet(path)
     if not files.names_in(spark, run.checkpoint, "commits/[0-9]*"):
         return ended
@@ -95,6 +103,10 @@ def read_episodes(spark: SparkSession, path: str, run: StreamRun, gap: int = MIN
     return ended.unionByName(_as_episodes(still_open, gap))
 
 
+def _mood_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _MOODS, WINDOW_KEY)
+
+
 def _as_episodes(sessions: DataFrame, gap: int) -> DataFrame:
     return sessions.select(
         *LOCATION,

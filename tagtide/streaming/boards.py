@@ -8,22 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.times import floor_to, time_text
 from tagtide.operators.count_store import settled_counts
-from tagtide.operators.events import dated, tag_occurrences
+from tagtide.operators.events import countable, tag_occurrences
 from tagtide.operators.joins import join_null_safe, rows_touched_by
 from tagtide.operators.ranking import top_tags
 from tagtide.schemas import COUNT_KEY, LOCATION, WINDOW_KEY
 from tagtide.settings import TOP_K, Windows
-from tagtide.storage.scratch import materialize
-from tagtide.storage.tables import KeyedTable, VersionedTable
+from tagtide.storage.scratch import cached
+from tagtide.storage.tables import VersionedTable
+from tagtide.storage.upserts import KeyedTable
 from tagtide.streaming.sinks import StreamRun, for_each_batch
 
 _RANKINGS = "window_start string, lat string, lon string, place int, tag string, tag_count bigint"
 _LIVE_BOARD = "lat string, lon string, place int, window_end string, tag string, tag_count bigint"
-_RECENT_USES = "lat string, lon string, tag string, taken bigint, uses bigint, end bigint, touched boolean"
-
-
-def rankings_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _RANKINGS, WINDOW_KEY)
+_RECENT_USES = (
+    "lat string, lon string, tag string, taken bigint, uses bigint, end bigint, touched boolean"
+)
 
 
 def start_ranking_refresh(
@@ -34,7 +33,7 @@ def start_ranking_refresh(
     A tag's count is the highest ever stored, so a tag outside the top can return only through a
     new row. The old top and the batch are therefore all that a touched ranking needs.
     """
-    table = rankings_table(counts.sparkSession, path)
+    table = _rankings_table(counts.sparkSession, path)
 
     def refresh(batch: DataFrame, number: int) -> None:
         if not table.holds(number):
@@ -45,8 +44,9 @@ def start_ranking_refresh(
     return for_each_batch(counts.select(*COUNT_KEY, "tag_count"), refresh, run)
 
 
-def live_board_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, posixpath.join(path, "board"), _LIVE_BOARD, LOCATION)
+def read_rankings(spark: SparkSession, path: str) -> DataFrame:
+    """The rankings that ``start_ranking_refresh`` keeps."""
+    return _rankings_table(spark, path).read()
 
 
 def start_live_board(
@@ -58,14 +58,15 @@ def start_live_board(
     never count again, so the saved state is one window's worth per location.
     """
     spark = events.sparkSession
-    board = live_board_table(spark, path)
+    board = _live_board_table(spark, path)
     recent = VersionedTable(spark, posixpath.join(path, "recent"), _RECENT_USES)
 
     def refresh(batch: DataFrame, number: int) -> None:
         if board.holds(number):
             return
         if recent.versions.latest() != number:
-            recent.replace(_slide_forward(recent.read(), batch, windows), number)
+            with cached(batch):
+                recent.replace(_slide_forward(recent.read(), batch, windows), number)
         counts = (
             recent.read()
             .where("touched")
@@ -74,20 +75,33 @@ def start_live_board(
         )
         board.upsert(top_tags(counts, LOCATION, k), number)
 
-    return for_each_batch(dated(events).select(*LOCATION, "taken", "tags"), refresh, run)
+    return for_each_batch(countable(events).select(*LOCATION, "taken", "tags"), refresh, run)
+
+
+def read_live_board(spark: SparkSession, path: str) -> DataFrame:
+    """The board that ``start_live_board`` keeps."""
+    return _live_board_table(spark, path).read()
+
+
+def _rankings_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _RANKINGS, WINDOW_KEY)
+
+
+def _live_board_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, posixpath.join(path, "board"), _LIVE_BOARD, LOCATION)
 
 
 def _slide_forward(recent: DataFrame, events: DataFrame, windows: Windows) -> DataFrame:
     """The uses in each location's current window, with its ``end``, after adding ``events``."""
-    keys = [*LOCATION, "tag", "taken"]
-    fresh = tag_occurrences(events).select(*keys, F.lit(1).alias("uses"), F.lit(True).alias("fresh"))
-    uses = materialize(
-        fresh.unionByName(recent.select(*keys, "uses", F.lit(False).alias("fresh")))
-        .groupBy(*keys)
-        .agg(F.sum("uses").alias("uses"), F.bool_or("fresh").alias("fresh"))
-    )
+    kept = recent.select(*LOCATION, "taken", F.col("tag").alias("tags"), "uses")
+    both = kept.unionByName(events, allowMissingColumns=True)
+    is_fresh = F.col("uses").isNull()
     phase = windows.offset + windows.length
     end = floor_to(F.max("taken") - phase, windows.slide) + phase + windows.slide
-    clocks = uses.groupBy(*LOCATION).agg(end.alias("end"), F.bool_or("fresh").alias("touched"))
-    current = join_null_safe(uses, clocks, LOCATION)
-    return current.where(F.col("taken") >= F.col("end") - windows.length).drop("fresh")
+    clocks = both.groupBy(*LOCATION).agg(end.alias("end"), F.bool_or(is_fresh).alias("touched"))
+    in_window = F.col("taken") >= F.col("end") - windows.length
+    return (
+        tag_occurrences(join_null_safe(both, clocks, LOCATION).where(in_window))
+        .groupBy(*LOCATION, "tag", "taken", "end", "touched")
+        .agg(F.sum(F.when(is_fresh, 1).otherwise(F.col("uses"))).alias("uses"))
+    )

@@ -13,8 +13,8 @@ from tagtide.jobs.ingestion import Ingestion
 from tagtide.operators import pages
 from tagtide.operators.joins import rows_touched_by
 from tagtide.operators.lateness import ARRIVAL_ORDER
-from tagtide.storage.scratch import materialize
-from tagtide.storage.tables import KeyedTable
+from tagtide.storage.scratch import cached
+from tagtide.storage.upserts import KeyedTable
 from tagtide.streaming.sinks import StreamRun, for_each_batch
 
 _FIRST_EVENTS = f"message_id bigint, arrived_at timestamp, {schemas.EVENT}"
@@ -41,8 +41,9 @@ def start_first_events(events: DataFrame, path: str, run: StreamRun) -> Streamin
     table = _first_events_table(events.sparkSession, path)
 
     def append(batch: DataFrame, number: int) -> None:
-        if not table.holds(number):
-            batch = materialize(batch)
+        if table.holds(number):
+            return
+        with cached(batch):
             seen = rows_touched_by(table.history(), batch, ["photo_id"])
             table.upsert(pages.new_photos(batch, seen, ARRIVAL_ORDER), number)
 

@@ -6,11 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener, listener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tagtide.functions.times import MINUTE, floor_to, parse_time, seconds_after, time_text
-from tagtide.storage.tables import KeyedTable
+from tagtide.storage.upserts import KeyedTable
 from tagtide.streaming.sinks import StreamRun, upsert_into
 
 log = logging.getLogger(__name__)
@@ -18,7 +18,10 @@ log = logging.getLogger(__name__)
 GOAL_SECONDS = 5
 
 _CLASSES = ("malformed", "undated", "delayed", "timely")
-_HEALTH = ", ".join(["minute_start string", *(f"{name} bigint" for name in ("messages", *_CLASSES))])
+_HEALTH = (
+    "minute_start string, messages bigint, malformed bigint, undated bigint, delayed bigint, "
+    "timely bigint"
+)
 _ARRIVALS = "arrivals"
 _LATENCY = (
     "batch_id bigint, messages bigint, backlog_messages bigint, waiting_seconds double, "
@@ -26,10 +29,6 @@ _LATENCY = (
 )
 
 
-def health_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _HEALTH, ["minute_start"])
-
-
 def start_topic_health(
     decoded: DataFrame, path: str, run: StreamRun, goal_seconds: int = GOAL_SECONDS
 ) -> StreamingQuery:
@@ -44,13 +43,42 @@ def start_topic_health(
         .when(F.col("delay") > goal_seconds, "delayed")
         .otherwise("timely")
     )
+    classes = [F.count_if(kind == name).alias(name) for name in _CLASSES]
     totals = (
         decoded.withColumn("delay", delay)
         .groupBy(floor_to(F.unix_seconds("arrived_at"), MINUTE).alias("minute_start"))
-        .agg(F.count("*").alias("messages"), *(F.count_if(kind == name).alias(name) for name in _CLASSES))
+        .agg(F.count("*").alias("messages"), *classes)
         .withColumn("minute_start", time_text(F.col("minute_start")))
     )
-    return upsert_into(totals, health_table(decoded.sparkSession, path), run)
+    return upsert_into(totals, _health_table(decoded.sparkSession, path), run)
+
+
+def read_topic_health(spark: SparkSession, path: str) -> DataFrame:
+    """The totals per minute that ``start_topic_health`` keeps."""
+    return _health_table(spark, path).read()
+
+
+class ProgressLog(StreamingQueryListener):
+    """Logs each batch of the session's streams, and warns if it was slow or dropped late input."""
+
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        log.info("Stream %s has started.", event.id)
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        batch = event.progress
+        seconds, dropped = _duration(batch), _dropped(batch)
+        log.log(
+            logging.WARNING if dropped or seconds >= GOAL_SECONDS else logging.INFO,
+            "Stream %s, batch %d: %d rows in %.1f s; %d counts came too late.",
+            batch.id,
+            batch.batchId,
+            batch.numInputRows,
+            seconds,
+            dropped,
+        )
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        log.info("Stream %s has %s.", event.id, "failed" if event.exception else "stopped")
 
 
 def watch_arrivals(messages: DataFrame) -> DataFrame:
@@ -64,11 +92,9 @@ def finished_batches(runs: Iterable[StreamingQuery]) -> list[StreamingQueryProgr
 
 
 def report_late_input(runs: Iterable[StreamingQuery]) -> int:
-    """Log and return how many counts, each of a window, location and tag, were dropped as late."""
+    """Log and return how many counts of a window, location and tag were dropped as late."""
     batches = finished_batches(runs)
-    dropped = sum(
-        operator.numRowsDroppedByWatermark for batch in batches for operator in batch.stateOperators
-    )
+    dropped = sum(map(_dropped, batches))
     log.log(
         logging.WARNING if dropped else logging.INFO,
         "%d messages in %d batches; %d counts came after their window had closed.",
@@ -102,12 +128,19 @@ def latency_report(
         arrived = waiting_since.timestamp() if waiting_since else earliest
         waiting, processing = _started(batch) - arrived, _duration(batch)
         delay = _started(following) + _duration(following) - arrived
-        rows.append(
-            (batch.batchId, batch.numInputRows, backlog, waiting, processing, delay, delay < goal_seconds)
-        )
+        timings = (waiting, processing, delay, delay < goal_seconds)
+        rows.append((batch.batchId, batch.numInputRows, backlog, *timings))
     return spark.createDataFrame(rows, _LATENCY)
 
 
+def _health_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _HEALTH, ["minute_start"])
+
+
+def _dropped(batch: StreamingQueryProgress) -> int:
+    return sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+
+
 def _started(batch: StreamingQueryProgress) -> float:
     return datetime.fromisoformat(batch.timestamp).timestamp()
 

@@ -1,23 +1,14 @@
 """Starting streaming queries. Every one has a checkpoint and survives a repeated batch."""
 
 import posixpath
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tagtide.storage.tables import KeyedTable
-
-# State lives off the heap and is saved as changes. Sessions merge before their shuffle.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+from tagtide.session import STREAM_DEFAULTS, session_defaults
+from tagtide.storage.upserts import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -64,7 +55,8 @@ def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], run: StreamRun
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its number. After a restart the last may come again."""
-    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), run)
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    return _start(rows.sparkSession, writer, run)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -83,18 +75,6 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> Str
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{run.trigger_seconds} seconds")
-    with _stream_defaults(spark):
+    # A query takes its own copy of the settings as it starts.
+    with session_defaults(spark, STREAM_DEFAULTS):
         return writer.option("checkpointLocation", run.checkpoint).start()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings while a query starts, which is when it takes its copy of them."""
-    unset = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STREAM_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

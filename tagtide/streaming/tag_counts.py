@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide import schemas
-from tagtide.operators.events import dated, tag_occurrences
-from tagtide.operators.window_counts import as_count_table
+from tagtide.operators.events import countable, tag_occurrences
+from tagtide.operators.window_counts import as_count_table, pane_counts, sum_panes
 from tagtide.schemas import LOCATION
 from tagtide.settings import Windows
-from tagtide.storage.tables import KeyedTable
+from tagtide.storage.upserts import KeyedTable
 from tagtide.streaming import sinks
 from tagtide.streaming.event_time import clock_window, true_seconds, with_clock
 from tagtide.streaming.sinks import StreamRun
 
+_PANES = "first bigint, last bigint, lat string, lon string, tag string, tag_count bigint"
+
 
 def start_tag_counts(
     events: DataFrame,
@@ -30,45 +32,47 @@ def start_tag_counts(
     A closed window leaves the state and ignores later messages. With ``drop_resent``, events that
     are equal in all fields count once; they too are forgotten after the lateness allowance.
     """
-    clocked = with_clock(_countable(events), windows.lateness)
+    clocked = with_clock(countable(events), windows.lateness)
     if drop_resent:
         # Unlike dropDuplicates, an aggregate folds a flood of copies before the shuffle.
         clocked = clocked.groupBy("clock", *schemas.EVENT_FIELDS).count()
     return sinks.append_to_parquet(_count_tags(clocked, windows, keys), path, run)
 
 
-def running_counts_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, schemas.TAG_COUNTS, schemas.COUNT_KEY)
+class RunningCounts:
+    """A view of the counts of all windows, open ones and late messages included.
 
+    No window ever closes, so the state grows with the stream's age. Both the state and the table
+    at ``path`` therefore hold each use once, in its pane, and not once per window.
+    """
 
-def start_running_counts(
-    events: DataFrame, path: str, run: StreamRun, windows: Windows = Windows()
-) -> StreamingQuery:
-    """Keep the counts of all windows, open ones and late messages included, current in a table.
+    def __init__(self, spark: SparkSession, path: str, windows: Windows = Windows()):
+        self._windows = windows
+        self._panes = KeyedTable(spark, path, _PANES, ["first", "last", *LOCATION, "tag"])
 
-    No window ever closes, so the state grows with the stream's age.
-    """
-    counts = _count_tags(with_clock(_countable(events), None), windows, LOCATION)
-    return sinks.upsert_into(counts, running_counts_table(events.sparkSession, path), run)
+    def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Refresh the view after each batch of ``events``."""
+        return sinks.upsert_into(pane_counts(countable(events), self._windows), self._panes, run)
+
+    def read(self) -> DataFrame:
+        """The view as of the last batch, in the layout of the count table."""
+        return as_count_table(sum_panes(self._panes.read(), self._windows), self._windows)
 
 
 def start_console_counts(
     events: DataFrame, run: StreamRun, windows: Windows = Windows(), rows: int = 20
 ) -> StreamingQuery:
     """Print the running counts of the newest windows after each batch."""
-    counts = _count_tags(with_clock(_countable(events), None), windows, LOCATION)
+    counts = _count_tags(with_clock(countable(events), None), windows, LOCATION)
     newest = counts.orderBy(F.desc("window_start"), F.desc("tag_count"), *LOCATION, "tag")
     return sinks.print_to_console(newest.drop("time_window").limit(rows), run)
 
 
-def _countable(events: DataFrame) -> DataFrame:
-    return dated(events.where(F.col("tags").isNotNull()))
-
-
 def _count_tags(clocked: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
     counts = (
         tag_occurrences(clocked)
         .groupBy(clock_window(windows), *keys, "tag")
         .agg(F.count("*").alias("tag_count"))
+        .select(true_seconds("window.start").alias("start"), *keys, "tag", "tag_count")
     )
-    return as_count_table(counts.withColumn("start", true_seconds("window.start")), windows, keys)
+    return as_count_table(counts, windows)
