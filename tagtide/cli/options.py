@@ -38,33 +38,14 @@ def add_command(
 def add_topic(parser: ArgumentParser) -> None:
     parser.add_argument("--topic", required=True, help="a folder or, with --kafka, a topic name")
     parser.add_argument("--kafka", metavar="HOST:PORT", help="Kafka's bootstrap servers")
-    parser.add_argument(
-        "--kafka-option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("KEY", "VALUE"),
-        help="a Kafka client property; may be repeated",
-    )
-    parser.add_argument(
-        "--starting-offsets",
-        default=KafkaTopic.starting_offsets,
-        help="where a stream without a checkpoint starts in Kafka (%(default)s)",
-    )
-    parser.add_argument(
-        "--min-partitions",
-        type=int,
-        default=KafkaTopic.min_partitions,
-        help="how many tasks read from Kafka at least (%(default)s)",
-    )
+    _add_pairs(parser, "--kafka-option", "a Kafka client property")
+    _add_pairs(parser, "--stream-option", "an option of Spark's source, such as a rate limit")
 
 
 def topic(args: Namespace) -> Topic:
     if args.kafka is None:
-        return FolderTopic(args.topic)
-    return KafkaTopic(
-        args.kafka, args.topic, args.starting_offsets, dict(args.kafka_option), args.min_partitions
-    )
+        return FolderTopic(args.topic, dict(args.stream_option))
+    return KafkaTopic(args.kafka, args.topic, dict(args.kafka_option), dict(args.stream_option))
 
 
 def add_lateness(parser: ArgumentParser) -> None:
@@ -121,6 +102,17 @@ def add_top(parser: ArgumentParser) -> None:
     parser.add_argument("--top", type=int, default=TOP_K, help="tags per ranking (%(default)s)")
 
 
+def _add_pairs(parser: ArgumentParser, option: str, meaning: str) -> None:
+    parser.add_argument(
+        option,
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help=f"{meaning}; may be repeated",
+    )
+
+
 def _add_seconds(parser: ArgumentParser, option: str, default: int, meaning: str) -> None:
     parser.add_argument(
         option, type=int, default=default, metavar="SECONDS", help=f"{meaning} (%(default)s)"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import schemas
 from tagtide.cli import options
+from tagtide.operators.events import without_fast_clocks
 from tagtide.operators.messages import decode_messages
 from tagtide.sources.datasets import read_parquet, stream_parquet
 from tagtide.streaming import activity, boards, first_sightings, monitoring, tag_counts
@@ -97,10 +98,19 @@ def _add_source(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--parquet", action="store_true", help="the topic is a Parquet table of messages"
     )
+    parser.add_argument(
+        "--max-ahead",
+        type=int,
+        metavar="SECONDS",
+        help="ignore photos dated this long after their arrival, which would close windows early",
+    )
     options.add_stream_run(parser)
 
 
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.parquet:
-        return decode_messages(stream_parquet(spark, args.topic, schemas.MESSAGES))
-    return decode_messages(options.topic(args).stream(spark))
+        messages = stream_parquet(spark, args.topic, schemas.MESSAGES, **dict(args.stream_option))
+    else:
+        messages = options.topic(args).stream(spark)
+    events = decode_messages(messages)
+    return events if args.max_ahead is None else without_fast_clocks(events, args.max_ahead)

@@ -1,7 +1,8 @@
 """Commands that read stored tables and write others, in one batch."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,13 @@ from tagtide.streaming.tag_counts import RunningCounts
 
 def add_commands(commands: options.Commands) -> None:
     add = partial(options.add_command, commands, output="the folder to write to")
-    add("report", _report, options.add_top, counts="the count table")
+    add("report", _report, _add_counts, options.add_top).add_argument(
+        "--skip-empty-tag", action="store_true", help="do not rank the tag of untagged photos"
+    )
     add("backfill", _backfill, options.add_windows, events="the event archive")
-    add("compact", _compact, options.add_windows, counts="the count table")
+    add("compact", _compact, _add_counts, options.add_windows)
     add("merge", _merge, options.add_windows, messages="a Parquet table of messages")
-    add("downsample", _downsample, options.add_windows, counts="the count table")
+    add("downsample", _downsample, _add_counts, options.add_windows)
     add("quarantine", _quarantine, messages="a Parquet table of messages")
     show = options.add_command(commands, "show", _show, options.add_windows)
     show.add_argument("kind", choices=_readers(Windows()), help="what the table holds")
@@ -31,7 +34,10 @@ def add_commands(commands: options.Commands) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Show the most used tags per stored window and location, and write them as CSV."""
-    folder = report.write_report(spark, args.counts, args.output, args.top)
+    counts = _counts(spark, args)
+    if args.skip_empty_tag:
+        counts = counts.where(counts["tag"] != "")
+    folder = report.write_report(counts, args.output, args.top)
     print(f"The report is in {folder}.")
 
 
@@ -43,7 +49,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a count table by day, without the rows that restarts wrote again."""
-    stored = count_tables.read_counts(spark, args.counts)
+    stored = _counts(spark, args)
     count_tables.CompactedCounts(spark, args.output, options.windows(args)).compact(stored)
 
 
@@ -55,8 +61,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _downsample(spark: SparkSession, args: Namespace) -> None:
     """Condense window counts into an hourly history."""
-    counts = count_tables.read_counts(spark, args.counts)
-    count_tables.downsample(counts, args.output, options.windows(args))
+    count_tables.downsample(_counts(spark, args), args.output, options.windows(args))
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -71,6 +76,20 @@ def _show(spark: SparkSession, args: Namespace) -> None:
     read(spark, args.path).show(args.rows, truncate=False)
 
 
+def _add_counts(parser: ArgumentParser) -> None:
+    parser.add_argument("--counts", required=True, metavar="PATH", help="the count table")
+    parser.add_argument(
+        "--from-day", type=date.fromisoformat, metavar="YYYY-MM-DD", help="skip earlier windows"
+    )
+
+
+def _counts(spark: SparkSession, args: Namespace) -> DataFrame:
+    counts = count_tables.read_counts(spark, args.counts)
+    if args.from_day is None:
+        return counts
+    return counts.where(counts["window_start"] >= args.from_day.isoformat())
+
+
 def _readers(windows: Windows) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         "counts": count_tables.read_counts,

@@ -14,17 +14,17 @@ def parse_object(text: Column, fields: str) -> Column:
     """The struct of ``fields``; null unless ``text`` is one JSON object whose values fit them.
 
     ``from_json`` alone ignores whatever follows the first object and answers a broken text with a
-    struct of nulls, just as it answers ``{}``. Parsed as the first item of a two-item list, the
-    text has to end where the object does.
+    struct of nulls, just as it answers ``{}``. Parsed as the first item of a two-item list in a
+    frame, the text has to end where the object does.
     """
     framed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
-        f"items array<struct<{fields}>>, unparsed string",
+        F.concat(F.lit('{"items":['), text, F.lit(',null],"framed":true}')),
+        f"items array<struct<{fields}>>, framed boolean, unparsed string",
         _OPTIONS,
     )
 
     def first_item(frame: Column) -> Column:
-        items = frame["items"]
-        return F.when(frame["unparsed"].isNull() & (F.size(items) == 2), items[0])
+        intact = frame["framed"] & frame["unparsed"].isNull()
+        return F.when(intact & (F.size(frame["items"]) == 2), frame["items"][0])
 
     return F.transform(F.array(framed), first_item)[0]

@@ -1,6 +1,5 @@
 """Jobs that write count tables: backfill, compaction, merging late messages and downsampling."""
 
-import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from tagtide.operators.messages import decode_messages
 from tagtide.settings import Windows
 from tagtide.sources.datasets import read_parquet
 from tagtide.storage.scratch import cached
-from tagtide.storage.tables import PartitionedTable, VersionedTable, Versions
+from tagtide.storage.tables import PartitionedTable, VersionedTable
 
 _DAILY_COUNTS = f"{schemas.TAG_COUNTS}, copies bigint, added_count bigint, window_day date"
 _HISTORY = (
@@ -47,10 +46,8 @@ class CompactedCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str, windows: Windows = Windows()):
-        self._spark = spark
         self._windows = windows
         self._table = _daily_table(spark, path)
-        self._ledger = Versions(spark, posixpath.join(path, "_applied"))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -58,7 +55,7 @@ class CompactedCounts:
     def compact(self, stored: DataFrame) -> None:
         """Take over the days that ``stored`` covers, without repeats. Merged counts stay added."""
         settled = count_store.compacted(stored)
-        if not self._ledger.numbers():
+        if self._table.receipts() is None:
             self._table.replace_partitions(_in_few_files(settled, "window_day", "window_start"))
             return
         days = _distinct_days(stored.select(count_store.window_day()))
@@ -71,26 +68,20 @@ class CompactedCounts:
     def merge(self, messages: DataFrame) -> None:
         """Add the counts of the messages that were not merged before. Other days stay untouched.
 
-        The ids of the messages are recorded first, under the number of the table version to come,
-        and count as applied once that version exists.
+        The ids of the messages are committed with the new counts, as the receipt of that change.
         """
         with cached(decode_messages(self._not_applied(messages)).drop("value")) as events:
             dated = countable(events)
             days = _distinct_days(self._days_reached(dated))
-            if not days:
-                return
-            version = max([0, *self._table.versions.numbers(), *self._ledger.numbers()]) + 1
-            self._ledger.add(events.select("message_id").write.parquet, version)
-            fresh = window_counts.counts_by_start(dated, self._windows)
-            merged = count_store.add_counts(self._rows_of(days), fresh, self._windows)
-            self._table.replace_partitions(merged, version)
+            if days:
+                fresh = window_counts.counts_by_start(dated, self._windows)
+                merged = count_store.add_counts(self._rows_of(days), fresh, self._windows)
+                self._table.replace_partitions(merged, receipt=events.select("message_id"))
 
     def _not_applied(self, messages: DataFrame) -> DataFrame:
-        versions = set(self._table.versions.numbers()).intersection(self._ledger.numbers())
-        if not versions:
+        ids = self._table.receipts()
+        if ids is None:
             return messages
-        reader = self._spark.read.schema("message_id bigint")
-        ids = reader.parquet(*map(self._ledger.folder, versions))
         applied = rows_touched_by(ids, messages, ["message_id"])
         return messages.join(applied, "message_id", "left_anti")
 

@@ -1,4 +1,8 @@
-"""Themes among tags, learned by latent Dirichlet allocation with each photo as a document."""
+"""Themes among tags, learned by latent Dirichlet allocation.
+
+A document is the tag set of a photo. Photos with equal tags on one day at one location form a
+single document, so that a bulk upload neither makes a theme of its own nor is scored many times.
+"""
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
@@ -17,7 +21,7 @@ _MIX = (
     "photos bigint"
 )
 _TAGS_PER_NAME = 5
-_PHOTOS_PER_STEP = 10_000
+_DOCUMENTS_PER_STEP = 10_000
 
 
 def daily_theme_mix(
@@ -28,29 +32,28 @@ def daily_theme_mix(
     The model knows the ``vocabulary_size`` most used tags, in lower case. Every dated photo with a
     tag is scored; one without a known tag counts equally towards all themes.
     """
-    photos, photo_count = materialize_measured(
-        dated(events)
-        .select(
+    tag_sets, document_count = materialize_measured(
+        dated(events.where(F.trim("tags") != ""))
+        .groupBy(
             utc_day(F.col("taken")).alias("taken_day"),
             *LOCATION,
-            tag_set(F.lower("tags")).alias("tags"),
+            F.sort_array(tag_set(F.lower("tags"))).alias("tags"),
         )
-        .where(F.size("tags") > 0)
-        .hint("rebalance"),
+        .agg(F.count("*").alias("photos")),
         F.count("*"),
     )
-    if not photo_count:
+    if not document_count:
         return events.sparkSession.createDataFrame([], _MIX)
 
-    vocabulary = _most_used_tags(photos, vocabulary_size)
+    vocabulary = _most_used_tags(tag_sets, vocabulary_size)
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tags", "features")
-    documents = vectorizer.transform(photos)
+    documents = vectorizer.transform(tag_sets)
     model = LDA(
         k=themes,
         maxIter=steps,
         seed=seed,
         learningOffset=1.0,
-        subsamplingRate=min(1.0, max(_PHOTOS_PER_STEP / photo_count, 1 / steps)),
+        subsamplingRate=min(1.0, max(_DOCUMENTS_PER_STEP / document_count, 1 / steps)),
     ).fit(documents)
     names = [
         " ".join(vocabulary[index] for index in theme["termIndices"])
@@ -61,16 +64,16 @@ def daily_theme_mix(
     even = F.array_repeat(F.lit(1 / themes), themes)
     shares = F.when(F.array_max("shares") > 0, F.col("shares")).otherwise(even)
     return (
-        scored.select("taken_day", *LOCATION, F.posexplode(shares).alias("theme_no", "share"))
+        scored.select("*", F.posexplode(shares).alias("theme_no", "share"))
         .groupBy("taken_day", *LOCATION, "theme_no")
         .agg(
             F.get(F.lit(names), F.col("theme_no")).alias("theme_tags"),
-            F.avg("share").alias("share"),
-            F.count("*").alias("photos"),
+            (F.sum(F.col("share") * F.col("photos")) / F.sum("photos")).alias("share"),
+            F.sum("photos").alias("photos"),
         )
     )
 
 
-def _most_used_tags(photos: DataFrame, count: int) -> list[str]:
-    uses = photos.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+def _most_used_tags(tag_sets: DataFrame, count: int) -> list[str]:
+    uses = tag_sets.select(F.explode("tags").alias("tag")).groupBy("tag").count()
     return [row["tag"] for row in uses.orderBy(F.desc("count"), "tag").take(count)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.evaluation import evaluated_once
 from tagtide.functions.tags import tag_pieces, tag_set
-from tagtide.functions.times import parse_time
+from tagtide.functions.times import parse_time, seconds_after
 from tagtide.schemas import EVENT_FIELDS, LOCATION
 
 _TIE_BREAKS = ("date_taken", "owner", "tags", "lat", "lon")
@@ -22,6 +22,15 @@ def countable(events: DataFrame) -> DataFrame:
     return dated(events.where(F.col("tags").isNotNull()))
 
 
+def without_fast_clocks(events: DataFrame, max_ahead: int) -> DataFrame:
+    """Drop the events that claim to be taken over ``max_ahead`` seconds after they arrived.
+
+    A single one would move a stream's watermark ahead and make every other event late.
+    """
+    delay = seconds_after(F.col("arrived_at"), parse_time(F.col("date_taken")))
+    return events.where(F.zeroifnull(delay) >= -max_ahead)
+
+
 def located(events: DataFrame) -> DataFrame:
     """The events that name both coordinates of their location."""
     return events.dropna(subset=list(LOCATION))

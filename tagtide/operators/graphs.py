@@ -5,8 +5,6 @@ one place. Progress is saved in the shared folder: a lost executor costs only th
 """
 
 import itertools
-import math
-from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,9 +12,6 @@ from pyspark.sql import functions as F
 
 from tagtide.storage.scratch import materialize, materialize_measured
 
-_RANK_STEPS_PER_SAVE = 4
-_MAX_RANK_SAVES = 200
-
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link once from either end, as ``node`` and ``neighbour`` with its other columns."""
@@ -44,31 +39,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """Each ``node`` with its number of ``links`` and its PageRank, ``rank``, by link ``weight``.
-
-    Stops when a further step would change no rank by more than ``tolerance`` times its value. As
-    links go both ways, Chebyshev acceleration applies and saves over two thirds of the steps.
-    """
-    edges = both_ways(materialize(links.select("a", "b", "weight")))
-    nodes, node_count = materialize_measured(
-        edges.groupBy("node")
-        .agg(F.sum("weight").alias("total"), F.count("*").alias("links"))
-        .withColumn("id", F.monotonically_increasing_id()),
-        F.count("*"),
-    )
-    even = 1 / max(node_count, 1)
-    step = _rank_step(materialize(_rank_shares(edges, nodes, damping)), (1 - damping) * even)
-    ranks = nodes.select("id", F.lit(even).alias("rank"), F.lit(even).alias("previous"))
-    boosts = _chebyshev_boosts(damping)
-    for _ in range(_MAX_RANK_SAVES):
-        ranks = reduce(step, itertools.islice(boosts, _RANK_STEPS_PER_SAVE), ranks)
-        ranks, residual = materialize_measured(ranks, F.max("residual"))
-        if residual is None or residual <= tolerance:
-            return nodes.join(ranks, "id").select("node", "links", "rank")
-    raise ArithmeticError(f"PageRank is still changing by {residual}, above {tolerance}")
-
-
 def spread_values(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Pass the ``value`` of each seed ``node`` outwards, one ring of ``hops`` at a time.
 
@@ -120,43 +90,3 @@ def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return earlier.join(onward, "component", "left").select(
         "node", F.coalesce("onward", "component").alias("component")
     )
-
-
-def _chebyshev_boosts(spectral_radius: float) -> Iterator[float]:
-    """How far each step overshoots. Once the digits settle, Spark reuses its compiled code."""
-    yield 1.0
-    boost = 2.0
-    while True:
-        boost = 1 / (1 - spectral_radius**2 * boost / 4)
-        yield math.ceil(boost * 1000) / 1000
-
-
-def _rank_shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its rank that each node passes ``to`` another, both by their numeric id."""
-    receivers = nodes.select(F.col("node").alias("neighbour"), F.col("id").alias("to"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    shares = edges.join(nodes, "node").join(receivers, "neighbour").select("id", "to", share)
-    # A node's own ranks reach it over an empty loop, which saves a second join in every step.
-    loops = nodes.select("id", F.col("id").alias("to"), F.lit(0.0).alias("share"))
-    return shares.unionByName(loops)
-
-
-def _rank_step(shares: DataFrame, base: float) -> Callable[[DataFrame, float], DataFrame]:
-    own = F.col("id") == F.col("to")
-    rank, previous, update = F.col("rank"), F.col("previous"), F.col("update")
-    received = [
-        (base + F.sum(F.col("share") * rank)).alias("update"),
-        F.sum(F.when(own, rank)).alias("rank"),
-        F.sum(F.when(own, previous)).alias("previous"),
-    ]
-    carried = [
-        F.col("to").alias("id"),
-        rank.alias("previous"),
-        (F.abs(update - rank) / F.greatest(update, F.lit(base))).alias("residual"),
-    ]
-
-    def step(ranks: DataFrame, boost: float) -> DataFrame:
-        updates = ranks.join(shares, "id").groupBy("to").agg(*received)
-        return updates.select(*carried, (previous + boost * (update - previous)).alias("rank"))
-
-    return step

@@ -15,7 +15,10 @@ _DETAILS = ("owner", "tags", "date_taken")
 
 def matches(catalog: DataFrame, areas: DataFrame) -> DataFrame:
     """Per area, the photos in its circle with its geo context, taken from its ``cursor`` on."""
-    photos = catalog.select(*_PLACE, *_DETAILS, F.col("geo_context").alias("own_context"))
+    # Once all cursors have moved on, this bound lets the scan skip most of the catalog.
+    (oldest,) = areas.agg(F.min("cursor")).first()
+    recent = catalog.where(F.col("date_taken") >= F.lit(oldest))
+    photos = recent.select(*_PLACE, *_DETAILS, F.col("geo_context").alias("own_context"))
     wanted = (F.col("own_context") == F.col("geo_context")) & (
         F.col("date_taken") >= F.col("cursor")
     )

@@ -95,7 +95,7 @@ def _with_cell(photos: DataFrame, size: Column | float) -> DataFrame:
 def _bounding_boxes(centres: DataFrame) -> DataFrame:
     """Each circle's box, and the smallest cell ``size`` that covers it with few enough cells."""
     latitude, longitude = F.col("centre_lat"), F.col("centre_lon")
-    height = F.col("radius_km") / KM_PER_DEGREE + _ROUNDING_MARGIN_DEGREES
+    height = F.least(F.col("radius_km") / KM_PER_DEGREE + _ROUNDING_MARGIN_DEGREES, F.lit(180.0))
     width = longitude_reach(latitude, height)
     sizes = [grid.cell_degrees(level) for level in range(_FINEST_CIRCLE_LEVEL, -1, -1)]
     fitting = [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
 from tagtide.operators import baskets, graphs
+from tagtide.operators.page_rank import page_rank
 from tagtide.operators.ranking import top_per_group
 from tagtide.settings import TOP_K
 from tagtide.storage.scratch import materialize, materialize_measured
@@ -53,7 +54,7 @@ def linked_groups(
 
 def centrality(events: DataFrame, min_together: int = MIN_TOGETHER) -> DataFrame:
     """Each linked tag's number of ``links`` and its weighted PageRank."""
-    ranks = graphs.page_rank(weighted_links(events, min_together))
+    ranks = page_rank(weighted_links(events, min_together))
     return ranks.withColumnsRenamed({"node": "tag", "rank": "centrality"})
 
 

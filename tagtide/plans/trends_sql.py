@@ -183,27 +183,3 @@ SORTED_DELAYS_PER_LOCATION = f"""
     WHERE taken IS NOT NULL
     GROUP BY ALL
 """
-
-# The exact figures that the approximate queries estimate.
-
-USES_PER_LOCATION = """
-    SELECT lat, lon, tag, count(*) AS uses
-    FROM (SELECT lat, lon, unnest(string_split(tags, ' ')) AS tag FROM photo_events)
-    GROUP BY ALL
-"""
-
-OWNERS_PER_TAG_AND_DAY = f"""
-    WITH {ARCHIVE_EVENTS}, {CARRIED}
-    SELECT tag, taken_day, list(DISTINCT owner) AS owners
-    FROM carried
-    WHERE taken IS NOT NULL AND owner IS NOT NULL
-    GROUP BY ALL
-"""
-
-DELAYS_PER_LOCATION = f"""
-    WITH {ARCHIVE_EVENTS}
-    SELECT lat, lon, list_sort(list((epoch_us(arrived_at) - taken * 1000000) / 1000000)) AS delays
-    FROM events
-    WHERE taken IS NOT NULL
-    GROUP BY ALL
-"""

@@ -39,10 +39,11 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """The files that appear under a folder, or one single file, as a stream."""
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so the file is named by a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, "{" + name + "}")
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    return reader.parquet(path)

@@ -28,9 +28,13 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """One subfolder per shipment, one message per line. A label is published at most once."""
+    """One subfolder per shipment, one message per line. A label is published at most once.
+
+    ``stream_options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    """
 
     path: str
+    stream_options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame, label: str) -> None:
         spark = messages.sparkSession
@@ -44,34 +48,36 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         files.make_folder(spark, self.path)
-        return _from_lines(spark.readStream.text(self.path, recursiveFileLookup=True))
+        reader = spark.readStream.options(**self.stream_options)
+        return _from_lines(reader.text(self.path, recursiveFileLookup=True))
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector; delivery is at least once.
 
-    ``client_options`` are Kafka client properties, such as ``security.protocol``. With
-    ``min_partitions``, a topic of few partitions is still read by that many tasks.
+    ``client_options`` are Kafka client properties, such as ``security.protocol``.
+    ``stream_options`` go to Spark's Kafka source: ``maxOffsetsPerTrigger`` bounds a batch, and
+    ``minPartitions`` lets many tasks share few partitions. A new stream starts at the oldest
+    message unless ``startingOffsets`` says otherwise.
     """
 
     bootstrap_servers: str
     name: str
-    starting_offsets: str = "earliest"
     client_options: Mapping[str, str] = field(default_factory=dict)
-    min_partitions: int = 1
+    stream_options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame, label: str) -> None:
         writer = to_kafka_records(messages, label).write.format("kafka")
         writer.options(**self.write_options()).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        options = {**self.read_options(), "startingOffsets": "earliest"}
-        return from_kafka_records(spark.read.format("kafka").options(**options).load())
+        reader = spark.read.format("kafka").options(**self.read_options())
+        return from_kafka_records(reader.load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.read_options())
-        return from_kafka_records(reader.load())
+        return from_kafka_records(reader.options(**self.stream_options).load())
 
     def write_options(self) -> dict[str, str]:
         return {**self._connection(), "topic": self.name}
@@ -80,9 +86,8 @@ class KafkaTopic:
         return {
             **self._connection(),
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": "earliest",
             "includeHeaders": "true",
-            "minPartitions": str(self.min_partitions),
         }
 
     def _connection(self) -> dict[str, str]:

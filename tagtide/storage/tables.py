@@ -14,6 +14,7 @@ from tagtide.storage import files
 
 _VERSION_PREFIX = "version="
 _VERSIONS_KEPT = 5
+_RECEIPT = "_receipt/rows"
 
 
 class Versions:
@@ -88,9 +89,25 @@ class PartitionedTable:
             reader = reader.option("basePath", self._path)
         return reader.parquet(*folders).drop("version")
 
-    def replace_partitions(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace the partitions in which ``rows`` fall, all at once, and keep the others."""
-        self.versions.add(rows.write.partitionBy(self._column).parquet, version)
+    def replace_partitions(
+        self, rows: DataFrame, version: int | None = None, receipt: DataFrame | None = None
+    ) -> None:
+        """Replace the partitions in which ``rows`` fall, all at once, and keep the others.
+
+        A ``receipt`` records what went into this change. It appears together with it or not at all.
+        """
+
+        def fill(folder: str) -> None:
+            rows.write.partitionBy(self._column).parquet(folder)
+            if receipt is not None:
+                receipt.write.parquet(posixpath.join(folder, _RECEIPT))
+
+        self.versions.add(fill, version)
+
+    def receipts(self) -> DataFrame | None:
+        """The rows of all receipts; None if no change came with one."""
+        folders = files.paths_in(self._spark, self._path, f"{_VERSION_PREFIX}*/{_RECEIPT}")
+        return self._spark.read.parquet(*folders, recursiveFileLookup=True) if folders else None
 
     def _current_folders(self) -> list[str]:
         folders = files.paths_in(self._spark, self._path, f"{_VERSION_PREFIX}*/{self._column}=*")

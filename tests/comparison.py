@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Iterator
 
 import duckdb
 import pyarrow as pa
@@ -25,8 +26,11 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
     """Column names, column types and rows must agree; doubles to nine digits."""
     actual, expected = result.toArrow(), database.sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
-    for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert ours == theirs or all(map(_close, ours, theirs)), (ours, theirs)
+    actual, expected = _sorted(actual), _sorted(expected)
+    if actual.columns == expected.columns:
+        return
+    for ours, theirs in zip(_rows(actual), _rows(expected)):
+        assert all(map(_close, ours, theirs)), (ours, theirs)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
 
 
@@ -34,10 +38,13 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table):
+def _sorted(table: pa.Table) -> pa.Table:
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
-    ordered = table.sort_by([(name, "ascending") for name in exact])
-    return zip(*(column.to_pylist() for column in ordered.columns))
+    return table.sort_by([(name, "ascending") for name in exact])
+
+
+def _rows(table: pa.Table) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in table.columns))
 
 
 def _close(ours, theirs) -> bool:

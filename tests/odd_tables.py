@@ -100,7 +100,8 @@ def _archive(random: Random) -> list[dict]:
     chain = [f"link{number} link{number + 1}" for number in range(3)]
     for tags in [long_list, "sun link0", *chain] * 3:
         rows.append(event(tags, arrived_at=instant()))
-    return rows + rows[:20]
+    elsewhere = [row | {"lat": str(number % 12)} for number, row in enumerate(rows[:40])]
+    return rows + rows[:20] + elsewhere
 
 
 def _messages(random: Random) -> list[dict]:
@@ -123,15 +124,12 @@ def _pages(random: Random) -> list[dict]:
         *map(failure, (10, 105, 100, 116, 7, None, "105")),
         json.dumps({"stat": "fail", "code": 106, "photos": {"photo": [entry("71")]}}),
         json.dumps({"stat": "FAIL", "photos": {"photo": [entry("72", MIDNIGHT + 400)]}}),
-        json.dumps({"code": "x", "photos": {"photo": [entry(73, tags=["a"]), 5, None, entry("74")]}}),
+        json.dumps({"code": "x", "photos": {"photo": [5, None, entry(73, tags=["a"])]}}),
     ]
     rows = []
     for page_id in range(70):
         listed = [_event(random, MIDNIGHT + random.randint(-90, 90)) for _ in range(page_id % 5)]
-        entries = [
-            entry(row["photo_id"], owner=row["owner"], tags=row["tags"], datetaken=row["date_taken"])
-            for row in listed
-        ]
+        entries = [row | {"id": row["photo_id"], "datetaken": row["date_taken"]} for row in listed]
         call = {
             "area_id": random.choice([1, 1, 2, 4, 10, 99]),
             "run_id": random.randint(1, 4),

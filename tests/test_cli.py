@@ -7,9 +7,10 @@ import pytest
 
 from tagtide.cli import main
 from tagtide.cli.queries import ready_made_queries
+from tagtide.functions.times import DAY
 from tagtide.jobs.count_tables import read_counts
 from tagtide.jobs.report import read_report
-from tests.rows import at, entry, event, message, page, tuples, values, write_tables
+from tests.rows import at, entry, event, message, page, stored_counts, tuples, values, write_tables
 
 
 @pytest.fixture
@@ -78,6 +79,21 @@ def test_the_upkeep_of_a_count_table(spark, tagtide, tmp_path):
     assert at(180) in tagtide("show history ~/history")
 
 
+def test_a_report_can_leave_out_old_days_and_the_empty_tag(spark, tagtide, tmp_path):
+    counts = stored_counts(spark, (-DAY, "old", 1), (0, "", 9), (0, "sun", 1))
+    counts.write.parquet(f"{tmp_path}/counts")
+    tagtide("report --counts ~/counts --output ~/report --from-day 2024-04-01 --skip-empty-tag")
+    assert values(read_report(spark, f"{tmp_path}/report"), "tag") == ["sun"]
+
+
+def test_a_fast_clock_can_be_kept_from_closing_windows(spark, tagtide, tmp_path):
+    rows = [message(1, event("a")), message(2, event("b", 70), 10), message(3, event("c", DAY))]
+    write_tables(tmp_path, photo_messages=rows)
+    source = "--topic ~/photo_messages.parquet --parquet --checkpoint ~/checkpoint"
+    tagtide(f"count {source} --output ~/counts --slide 60 --max-ahead 60")
+    assert values(read_counts(spark, f"{tmp_path}/counts"), "tag") == ["a"]
+
+
 def test_quarantine_prints_its_reasons(tagtide):
     assert "no_tags" in tagtide("quarantine --messages ~/photo_messages.parquet --output ~/sorted")
 

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from tagtide import Windows
 from tagtide.jobs.count_tables import read_counts
@@ -57,6 +58,13 @@ def test_a_late_message_counts_only_in_the_windows_still_open(spark, count, outp
     assert monitoring.report_late_input([late]) == 6
 
 
+def test_the_progress_log_warns_of_late_input(count, caplog):
+    count(event("a", 500))
+    batch = monitoring.finished_batches([count(event("late", 0))])[0]
+    monitoring.ProgressLog().onQueryProgress(QueryProgressEvent(batch))
+    assert "12 counts came too late" in caplog.text
+
+
 def test_restarts_write_no_window_twice(spark, count, output, run):
     count(event("a", 0), event("b", 500))
     forget_last_commit(run)

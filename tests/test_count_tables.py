@@ -7,7 +7,7 @@ import pytest
 from tagtide import Windows, schemas
 from tagtide.functions.times import DAY, HOUR
 from tagtide.jobs.count_tables import CompactedCounts, backfill, downsample, read_counts
-from tagtide.storage.tables import PartitionedTable
+from tagtide.storage import files
 from tests.rows import at, event, frame, message, stored_counts, tuples, values
 
 MINUTES = Windows(slide=60)
@@ -64,7 +64,7 @@ def test_a_stop_in_mid_merge_leaves_the_old_table(spark, table, monkeypatch):
 
     table.compact(stored_counts(spark, (0, "sun", 5)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace_partitions", stop)
+        patch.setattr(files, "rename", stop)
         table.merge(messages(spark, 1))
     assert counts_in(table) == [(at(0), 5)]
     table.compact(stored_counts(spark, (0, "sun", 5)))

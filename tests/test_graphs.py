@@ -9,6 +9,7 @@ import pytest
 
 from tagtide.operators import baskets, graphs
 from tagtide.operators.cosine import nearest_vectors
+from tagtide.operators.page_rank import page_rank
 from tagtide.plans.network import tag_centrality
 from tagtide.plans.network_sql import WEIGHTED_LINKS
 from tests.comparison import open_tables
@@ -49,7 +50,7 @@ def test_components_follow_chains_of_any_length(spark):
 
 def test_page_rank_is_exact_on_stars_and_chains(spark):
     links = [(0, leaf, leaf) for leaf in range(1, 30)] + [(n, n + 1, 3) for n in range(40, 70)]
-    ranks = dict(tuples(graphs.page_rank(frame(spark, links, LINKS)), "node", "rank"))
+    ranks = dict(tuples(page_rank(frame(spark, links, LINKS), links_per_list=4), "node", "rank"))
     expected = solved_page_rank(links + [(b, a, weight) for a, b, weight in links])
     assert ranks == pytest.approx(expected, rel=1e-9)
 

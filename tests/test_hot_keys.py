@@ -36,8 +36,9 @@ def test_the_running_maximum_continues_from_slice_to_slice(many_tasks):
 
 @pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (100, False)])
 def test_a_batch_is_broadcast_only_within_its_size_limit(spark, limit, is_broadcast):
-    table = frame(spark, [("a", None), ("a", "x"), ("b", "x"), ("c", "x")], "one string, two string")
-    batch = frame(spark, [("a", None), ("c", "x"), ("c", "x")], "one string, two string")
+    keys = "one string, two string"
+    table = frame(spark, [("a", None), ("a", "x"), ("b", "x"), ("c", "x")], keys)
+    batch = frame(spark, [("a", None), ("c", "x"), ("c", "x")], keys)
     touched = rows_touched_by(table, batch, ["one", "two"], limit)
     assert tuples(touched) == [("a", None), ("c", "x")]
     assert ("strategy=broadcast" in plan_text(touched, "extended")) == is_broadcast

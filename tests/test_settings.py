@@ -13,7 +13,8 @@ def test_impossible_windows_are_refused(fields):
 
 
 @pytest.mark.parametrize(
-    "fields", [{"max_attempts": 0}, {"default_cursor": "2011"}, {"default_cursor": "2011-1-1 0:0:0"}]
+    "fields",
+    [{"max_attempts": 0}, {"default_cursor": "2011"}, {"default_cursor": "2011-1-1 0:0:0"}],
 )
 def test_impossible_policies_are_refused(fields):
     with pytest.raises(ValueError):

@@ -1,23 +1,19 @@
 """Approximate answers, against the exact ones."""
 
 import math
-from collections import Counter, defaultdict
-from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from tagtide.operators.sketches import heavy_tags, tag_reach
-from tagtide.plans import trends
-from tagtide.plans.trends_sql import DELAYS_PER_LOCATION, OWNERS_PER_TAG_AND_DAY, USES_PER_LOCATION
+from tagtide.plans import trends, trends_sql
 from tests.comparison import open_tables
 from tests.rows import at, tuples
 
 
 def test_heavy_tags_are_all_found_and_nearly_right(spark, data_dir):
-    uses, totals = {}, Counter()
-    for lat, lon, tag, count in open_tables(data_dir).sql(USES_PER_LOCATION).fetchall():
-        uses[lat, lon, tag] = count
-        totals[lat, lon] += count
+    rows = open_tables(data_dir).sql(trends_sql.TAG_TOTALS_PER_LOCATION).fetchall()
+    uses = {(lat, lon, tag): count for lat, lon, tag, count, _ in rows}
+    totals = {(lat, lon): total for lat, lon, _, _, total in rows}
     result = tuples(trends.approx_heavy_tags(spark, data_dir))
     heavy = {key for key, count in uses.items() if count >= 0.01 * totals[key[:2]]}
     assert heavy <= {row[:3] for row in result}
@@ -39,12 +35,12 @@ def test_heavy_tags_stand_out_from_far_more_tags_than_the_summary_holds(spark):
 
 
 def test_weekly_reach_is_close_to_the_number_of_people(spark, data_dir):
-    rows = open_tables(data_dir).sql(OWNERS_PER_TAG_AND_DAY).fetchall()
-    people = defaultdict(list, {(tag, day): owners for tag, day, owners in rows})
+    rows = open_tables(data_dir).sql(trends_sql.WEEKLY_TAG_OWNERS).fetchall()
+    people = {(tag, day): owners for tag, day, owners in rows}
     result = tuples(trends.approx_weekly_tag_reach(spark, data_dir))
     assert [row[:2] for row in result] == sorted(people)
     for tag, day, estimate in result:
-        exact = len({owner for back in range(7) for owner in people[tag, day - timedelta(back)]})
+        exact = people[tag, day]
         assert estimate >= 1 and abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
@@ -59,7 +55,7 @@ def test_reach_stays_close_for_a_large_crowd(spark):
 
 
 def test_delay_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    rows = open_tables(data_dir).sql(DELAYS_PER_LOCATION).fetchall()
+    rows = open_tables(data_dir).sql(trends_sql.SORTED_DELAYS_PER_LOCATION).fetchall()
     exact = {(lat, lon): delays for lat, lon, delays in rows}
     result = tuples(trends.approx_delay_percentiles(spark, data_dir))
     assert len(result) == len(exact)

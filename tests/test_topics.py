@@ -9,6 +9,7 @@ from tagtide.jobs.publishing import publish_with_report
 from tagtide.plans.messages import topic_delivery_report
 from tagtide.sources.datasets import read_table
 from tagtide.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
+from tagtide.streaming.sinks import for_each_batch
 from tests.rows import event, frame, instant, tuples, values
 
 
@@ -30,16 +31,25 @@ def test_readers_do_not_see_an_unfinished_shipment(spark, topic):
     assert topic.read(spark).isEmpty()
 
 
+def test_stream_options_bound_the_size_of_a_batch(spark, output, run):
+    topic, sizes = FolderTopic(output, {"maxFilesPerTrigger": "1"}), []
+    for label in ("first", "second"):
+        topic.publish(texts(spark, "{}"), label)
+    query = for_each_batch(topic.stream(spark), lambda batch, _: sizes.append(batch.count()), run)
+    query.awaitTermination()
+    assert sizes == [1, 1]
+
+
 def test_kafka_options_name_the_topic_and_pass_client_properties():
     # The host is made up and never contacted.
-    kafka = KafkaTopic("broker.invalid:9092", "photos", "latest", {"security.protocol": "SSL"}, 64)
-    connection = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
+    servers = "broker.invalid:9092"
+    kafka = KafkaTopic(servers, "photos", {"security.protocol": "SSL"})
+    connection = {"kafka.bootstrap.servers": servers, "kafka.security.protocol": "SSL"}
     assert kafka.write_options() == connection | {"topic": "photos"}
     assert kafka.read_options() == connection | {
         "subscribe": "photos",
-        "startingOffsets": "latest",
+        "startingOffsets": "earliest",
         "includeHeaders": "true",
-        "minPartitions": "64",
     }
 
 
