@@ -161,15 +161,17 @@ class Ingestion:
 
     def _unhandled(self, landed: DataFrame) -> DataFrame | None:
         """The pages missing from the report. Their id range is found without reading any body."""
-        handled = self.page_report.history()
+        if self.page_report.last_batch() is None:
+            return None if landed.isEmpty() else landed
+        handled = rows_touched_by(self.page_report.history(), landed, ["page_id"])
         missing = landed.join(handled, "page_id", "left_anti")
         low, high = missing.agg(F.min("page_id"), F.max("page_id")).first()
         if low is None:
             return None
+        # Pages mostly land in order. The range then says it all, and no body enters a join.
         in_range = F.col("page_id").between(low, high)
-        if self.page_report.last_batch() is None or handled.where(in_range).isEmpty():
-            return landed.where(in_range)
-        return missing.where(in_range)
+        interleaved = not self.page_report.history().where(in_range).isEmpty()
+        return (missing if interleaved else landed).where(in_range)
 
     def _cursors_after(self, areas: DataFrame, photos: DataFrame) -> DataFrame:
         saved = self.cursors.read()

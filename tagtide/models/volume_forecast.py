@@ -33,11 +33,12 @@ def forecast_hourly_events(
         raise ValueError("the training period must not be empty")
     hour = F.col("hour")
     day_hours = range(_HOURS_PER_DAY)
+    # Valid times compare correctly as text, and in that form the period reaches the scan.
+    period = (time_text(F.lit(seconds)) for seconds in (first * HOUR, end * HOUR - 1))
     rhythms = (
-        dated(located(events))
+        dated(located(events).where(F.col("date_taken").between(*period)))
         .groupBy(*LOCATION, period_number(F.col("taken"), HOUR).alias("hour"))
         .count()
-        .where((hour >= first) & (hour < end))
         .withColumn("solar_hour", _solar_hour(hour))
         .groupBy(*LOCATION)
         .agg(

@@ -1,106 +1,119 @@
 """Exact nearest neighbours by cosine, for sparse vectors with positive weights and length 1.
 
-A vector is a set of rows ``id``, ``tag``, ``weight``. Joining on the tag would pair up all vectors
-as soon as one tag occurs everywhere, so the search is pruned, without changing its result:
-
-1. A vector meets only each of its tags' *leaders*, the few with the highest weight. Its ``k``-th
-   best partial score is a floor for the result.
-2. It defers its most crowded tags, as long as they could not lift any other vector to that floor,
-   and meets the *crowd* behind the leaders only on its remaining tags.
-3. For the pairs that can still reach the floor, the deferred tags are looked up.
+A vector is a set of rows ``id``, ``tag``, ``weight``. Vectors are joined on a tag only if a bounded
+number of them have it. A *crowded* tag would pair up nearly all, so those are searched with the
+threshold algorithm (Fagin, Lotem and Naor, 2003): each one's vectors are read from the heaviest
+down, and a search ends as soon as the unread ones can no longer enter its result.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.ordering import with_row_number
 from tagtide.operators.ranking import top_per_group
-from tagtide.storage.scratch import materialize
+from tagtide.storage.scratch import materialize, materialize_measured
 
+CROWD_SIZE = 2000
+
+_PAIR = ["id", "other"]
+_AS_OTHER = {"id": "other", "weight": "other_weight"}
 _DECIMALS = 9
 _TIE_MARGIN = 2 * 10.0**-_DECIMALS
-_MAX_DEFERRED_TAGS = 16
-_VECTORS_PER_SHARD = 1000
+_DEPTH_GROWTH = 4
 
 
-def nearest_vectors(vectors: DataFrame, k: int, leaders_per_tag: int = 16) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, k: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """For each ``id``, the ``k`` ``other`` ones with the highest ``similarity``, by ``place``.
 
     Only vectors that share a tag are listed. Similarities that agree to nine decimals go by id.
+    A tag of more than ``crowd_size`` vectors is crowded; this affects the cost, not the result.
     """
-    others = vectors.withColumnsRenamed({"id": "other", "weight": "other_weight"})
-    leaders = materialize(_leaders(others, k, leaders_per_tag))
-    crowd = others.join(leaders, ["tag", "other"], "left_anti")
-    crowded_tags = materialize(_crowded_tags(crowd, leaders, leaders_per_tag))
-
-    with_leaders = materialize(_total(_products(vectors.join(leaders, "tag"))))
-    best = top_per_group(with_leaders, ["id"], [F.desc("similarity")], k)
-    floors = best.where(F.col("place") == k).select("id", F.col("similarity").alias("floor"))
-    crowded = vectors.join(crowded_tags, "tag")
-    deferred = materialize(_deferred(crowded, floors))
-
-    pressing = crowded.join(deferred, ["id", "tag"], "left_anti")
-    needs = deferred.groupBy("id").agg((F.max("floor") - F.sum("at_most")).alias("needed"))
-    hopefuls = materialize(
-        _total(with_leaders.unionByName(_meet_crowd(pressing, crowd, crowded_tags)))
-        .join(needs, "id", "left")
-        .where(F.col("similarity") + _TIE_MARGIN >= F.zeroifnull("needed"))
-        .drop("needed")
+    is_crowded = F.col("shards") > 1
+    tags, crowded_tags = materialize_measured(
+        vectors.groupBy("tag").agg(F.ceil(F.count("*") / crowd_size).alias("shards")),
+        F.count_if(is_crowded),
     )
-    looked_up = _products(hopefuls.join(deferred, "id").join(crowd, ["tag", "other"]))
-    order = [F.round("similarity", _DECIMALS).desc(), "other"]
-    return top_per_group(_total(hopefuls.unionByName(looked_up)), ["id"], order, k)
-
-
-def _leaders(others: DataFrame, k: int, count: int) -> DataFrame:
-    """Each tag's heaviest vectors. Of equally heavy ones, only the first can win on it alone."""
-    thinned = top_per_group(others, ["tag", "other_weight"], ["other"], k + 1)
-    return top_per_group(thinned, ["tag"], [F.desc("other_weight"), "other"], count)
+    sized = vectors.join(tags, "tag")
+    uncrowded = sized.where(~is_crowded)
+    acquainted = _total(_products(_meet(uncrowded, uncrowded)))
+    if not crowded_tags:
+        return _best(acquainted, k)
+
+    crowds, acquainted = materialize(sized.where(is_crowded)), materialize(acquainted)
+    best = _best(_total(acquainted.unionByName(_look_up(acquainted, crowds))), k)
+    return _search_crowds(crowds, best, k)
+
+
+def _search_crowds(crowds: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Improve the ``best`` pairs by those that share crowded tags only."""
+    queues = materialize(_queues(crowds, k))
+    position = F.col("position")
+    searching, read, depth = crowds, 0, _DEPTH_GROWTH * (k + 1)
+    while True:
+        met = _meet(searching, queues.where(position.between(read + 1, depth)))
+        found = _total(_look_up(met.select(*_PAIR).distinct(), crowds))
+        # A pair that also shares other tags is already known with its full, higher score.
+        scores = best.drop("place").unionByName(found).groupBy(*_PAIR)
+        best = materialize(_best(scores.agg(F.max("similarity").alias("similarity")), k))
+        unproven = _unproven(searching, queues.where(position == depth + 1), best, k)
+        searching, remaining = materialize_measured(
+            searching.join(unproven, "id", "left_semi"), F.count("*")
+        )
+        if not remaining:
+            return best
+        read, depth = depth, _DEPTH_GROWTH * depth
+
+
+def _queues(crowds: DataFrame, k: int) -> DataFrame:
+    """Each crowded tag's vectors with their ``position``, the heaviest first.
+
+    Of vectors that agree on all crowded tags, only the first few by id can win on these alone.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "tag", "weight")) for seed in (1, 2)]
+    fingerprints = crowds.groupBy("id").agg(F.struct(*halves).alias("fingerprint"))
+    contenders = top_per_group(fingerprints, ["fingerprint"], ["id"], k + 1)
+    queued = crowds.join(contenders, "id", "left_semi").withColumn("lightness", -F.col("weight"))
+    return with_row_number(queued, ["tag"], ["lightness", "id"], "position")
 
 
-def _crowded_tags(crowd: DataFrame, leaders: DataFrame, count: int) -> DataFrame:
-    """Per tag, its crowd's size and bounds on its weight: overall, and as the only shared tag."""
-    last_leaders = leaders.where(F.col("place") == count).select(
-        "tag", F.col("other_weight").alias("lone_bound")
-    )
+def _unproven(searching: DataFrame, next_in_queue: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The ids for which a vector that was not read yet could still reach place ``k``."""
+    limits = next_in_queue.select("tag", F.col("weight").alias("limit"))
     return (
-        crowd.groupBy("tag")
-        .agg(F.count("*").alias("crowd_size"), F.max("other_weight").alias("bound"))
-        .join(last_leaders, "tag", "left")
-        .fillna(0, "lone_bound")
+        searching.join(limits, "tag")
+        .groupBy("id")
+        .agg(F.sum(F.col("weight") * F.col("limit")).alias("at_most"))
+        .join(best.where(F.col("place") == k), "id", "left")
+        .where(F.col("at_most") + _TIE_MARGIN >= F.zeroifnull("similarity"))
     )
 
 
-def _deferred(crowded: DataFrame, floors: DataFrame) -> DataFrame:
-    """Each vector's most crowded tags that, added ``at_most`` together, stay below its floor."""
-    weight = F.col("weight")
-    candidates = top_per_group(crowded, ["id"], [F.desc("crowd_size"), "tag"], _MAX_DEFERRED_TAGS)
-    together = F.sum("at_most").over(Window.partitionBy("id").orderBy("place"))
-    reach = F.when(F.col("place") == 1, weight * F.col("lone_bound")).otherwise(together)
+def _meet(vectors: DataFrame, others: DataFrame) -> DataFrame:
+    """Join on the tag, with the ``vectors`` of a crowded one salted over its ``shards``."""
+    salted = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")))
+    copies = others.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    # The join multiplies its rows, so the number of tasks must not follow the size of its input.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        candidates.withColumn("at_most", weight * F.col("bound"))
-        .withColumn("reach", reach)
-        .join(floors, "id")
-        .where(F.col("reach") + _TIE_MARGIN < F.col("floor"))
-        .select("id", "tag", "weight", "at_most", "floor")
+        salted.repartition(tasks, "tag", "shard")
+        .join(copies.withColumnsRenamed(_AS_OTHER), ["tag", "shard"])
+        .where(F.col("id") != F.col("other"))
     )
 
 
-def _meet_crowd(vectors: DataFrame, crowd: DataFrame, crowded_tags: DataFrame) -> DataFrame:
-    """Join on the tag, with each crowd cut into shards so that many tasks share a large one."""
-    shards = F.ceil(F.col("crowd_size") / _VECTORS_PER_SHARD)
-    sharded = crowd.join(crowded_tags, "tag").select(
-        *crowd.columns, F.pmod(F.xxhash64("other"), shards).alias("shard")
-    )
-    visits = vectors.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    # The join multiplies its rows, so the number of tasks must not follow the size of its input.
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _products(visits.repartition(tasks, "tag", "shard").join(sharded, ["tag", "shard"]))
+def _look_up(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The products of the given pairs on their crowded tags."""
+    others = crowds.withColumnsRenamed(_AS_OTHER)
+    return _products(pairs.select(*_PAIR).join(crowds, "id").join(others, ["tag", "other"]))
 
 
 def _products(meetings: DataFrame) -> DataFrame:
-    product = (F.col("weight") * F.col("other_weight")).alias("similarity")
-    return meetings.where(F.col("id") != F.col("other")).select("id", "other", product)
+    return meetings.select(*_PAIR, (F.col("weight") * F.col("other_weight")).alias("similarity"))
 
 
 def _total(products: DataFrame) -> DataFrame:
-    return products.groupBy("id", "other").agg(F.sum("similarity").alias("similarity"))
+    return products.groupBy(*_PAIR).agg(F.sum("similarity").alias("similarity"))
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_per_group(pairs, ["id"], [F.round("similarity", _DECIMALS).desc(), "other"], k)

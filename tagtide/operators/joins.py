@@ -1,4 +1,4 @@
-"""Joins on keys in which null is a value, as it is in a location."""
+"""Joins that stand up to null keys, hot keys and very unequal sides."""
 
 import operator
 from collections.abc import Sequence
@@ -21,6 +21,15 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same ``key``, so that a hot key can be split over tasks.
+
+    A plain equi-join would reuse the aggregate's partitioning, but adaptive execution splits a
+    skewed partition only if both sides come straight from a shuffle. Null-safe keys ensure that.
+    """
+    return join_null_safe(rows, totals, [key], how)
+
+
 def rows_touched_by(
     table: DataFrame,
     batch: DataFrame,

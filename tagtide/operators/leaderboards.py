@@ -11,14 +11,18 @@ from tagtide.operators.joins import join_null_safe
 from tagtide.operators.ranking import top_tags
 from tagtide.schemas import LOCATION, WINDOW_KEY
 from tagtide.settings import TOP_K, Windows
+from tagtide.storage.scratch import materialize_measured
 
 
 def newest_boards(stored: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each location's top tags in its newest window, and how far that lags the newest of all."""
-    newest = with_start(stored).groupBy(*LOCATION).agg(F.max("start").alias("start"))
+    # Saved, the newest windows have a known size, which can spare the count table a shuffle.
+    newest, newest_of_all = materialize_measured(
+        with_start(stored).groupBy(*LOCATION).agg(F.max("start").alias("start")), F.max("start")
+    )
     wanted = newest.select(time_text(F.col("start")).alias("window_start"), *LOCATION)
     counts = settled_counts(join_null_safe(stored, wanted, WINDOW_KEY, "left_semi"))
-    age = newest.agg(F.max("start")).scalar() - F.col("start")
+    age = F.lit(newest_of_all) - F.col("start")
     return with_start(top_tags(counts, LOCATION, k)).withColumn("age_seconds", age).drop("start")
 
 

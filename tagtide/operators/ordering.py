@@ -19,17 +19,17 @@ def with_row_number(
     """Add the column ``name``, which numbers each group's rows from 1 by ``order``."""
     sliced = materialize(
         rows.orderBy(*keys, *order).withColumns(
-            {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+            {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         )
     )
     earlier_rows = F.sum("size").over(_earlier(Window.partitionBy(*keys).orderBy("slice")))
     shifts = (
         sliced.groupBy(*keys, "slice")
-        .agg(F.count("*").alias("size"), F.min("position").alias("first"))
+        .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
         .select(*keys, "slice", (F.zeroifnull(earlier_rows) + 1 - F.col("first")).alias("shift"))
     )
     return join_null_safe(sliced, shifts, [*keys, "slice"]).select(
-        *rows.columns, (F.col("position") + F.col("shift")).alias(name)
+        *rows.columns, (F.col("serial") + F.col("shift")).alias(name)
     )
 
 

@@ -58,6 +58,15 @@ def without_good_bodies(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("body", F.when(~is_good(), F.col("body")))
 
 
+def ids_only(parsed: DataFrame) -> DataFrame:
+    """The good pages with their entries' tags and dates blanked, which is enough to count them."""
+    blank = F.lit(None).cast("string")
+    entries = F.transform(
+        "entries", lambda entry: entry.withField("tags", blank).withField("datetaken", blank)
+    )
+    return parsed.where(is_good()).drop("body").withColumn("entries", entries)
+
+
 def retry_list(parsed: DataFrame) -> DataFrame:
     """The calls to make again."""
     return parsed.where(F.col("disposition") == "retry").drop("body", "entries")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.cosine import nearest_vectors
 from tagtide.operators.events import carried_tags, located
+from tagtide.operators.joins import join_totals
 from tagtide.schemas import LOCATION
 from tagtide.settings import TOP_K
 from tagtide.storage.scratch import materialize
@@ -28,7 +29,7 @@ def unit_profiles(events: DataFrame, min_locations: int = 1) -> Profiles:
     uses = materialize(uses)
     if min_locations > 1:
         common = uses.groupBy("tag").count().where(F.col("count") >= min_locations)
-        uses = uses.join(common, "tag", "left_semi")
+        uses = join_totals(uses, common, "tag", "left_semi")
     locations = materialize(
         uses.groupBy(*LOCATION)
         .agg(F.sqrt(F.sum(F.pow("uses", 2))).alias("length"))

@@ -34,19 +34,18 @@ def placed(photos: DataFrame) -> DataFrame:
 
 def within_radius(photos: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per photo and area whose circle holds it: both sides' columns and ``distance_km``."""
-    boxes = _bounding_boxes(_centres(areas))
-    sizes, south, north, west, east = boxes.agg(
-        F.collect_set("size"), F.min("south"), F.max("north"), F.min("west"), F.max("east")
-    ).first()
-    nearby = placed(photos).where(F.col("latitude").between(south, north))
-    if sizes and west > -180 and east < 180:
-        nearby = nearby.where(F.col("longitude").between(west, east))
-
     size = F.col("size")
     rows = F.sequence(grid.row_of(F.col("south"), size), grid.row_of(F.col("north"), size))
-    covered = boxes.withColumn("row", F.explode(rows)).withColumn(
-        "column", F.explode(grid.columns_between(F.col("west"), F.col("east"), size))
+    columns = grid.columns_between(F.col("west"), F.col("east"), size)
+    covered, (sizes, south, north, west, east) = materialize_measured(
+        _bounding_boxes(_centres(areas))
+        .withColumn("row", F.explode(rows))
+        .withColumn("column", F.explode(columns)),
+        F.struct(F.collect_set(size), F.min("south"), F.max("north"), F.min("west"), F.max("east")),
     )
+    nearby = placed(photos).where(F.col("latitude").between(south, north))
+    if sizes and west > -180 and east < 180:
+        nearby = nearby.where(F.col("longitude").between(west, east))
     probes = nearby.withColumn("size", F.explode(F.lit(sizes).cast("array<double>")))
     return (
         _with_cell(probes, size)

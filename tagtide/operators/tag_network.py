@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
 from tagtide.operators import baskets, graphs
+from tagtide.operators.joins import join_totals
 from tagtide.operators.page_rank import page_rank
 from tagtide.operators.ranking import top_per_group
 from tagtide.settings import TOP_K
@@ -47,7 +48,7 @@ def linked_groups(
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_tag"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select(
+    return join_totals(members, groups, "component").select(
         F.col("node").alias("tag"), "group_tag", "group_size"
     )
 
@@ -93,7 +94,7 @@ def _links_and_counts(events: DataFrame, min_together: int) -> tuple[DataFrame,
     Long tag lists first lose their rare tags. For short ones that would cost more than it saves.
     """
     tag_sets = materialize(_tag_sets(events))
-    counts = baskets.item_counts(tag_sets).where(F.col("uses") >= min_together)
+    counts = materialize(baskets.item_counts(tag_sets).where(F.col("uses") >= min_together))
     is_long = F.size("items") > baskets.TILE
     pruned = tag_sets.where(~is_long).unionByName(
         baskets.restricted_to(tag_sets.where(is_long), counts)

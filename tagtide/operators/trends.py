@@ -13,10 +13,13 @@ from tagtide.operators.events import (
     lower_cased,
     tag_occurrences,
 )
-from tagtide.operators.joins import join_null_safe
+from tagtide.operators.joins import join_null_safe, join_totals
 from tagtide.operators.ranking import top_per_group, top_tags
 from tagtide.schemas import LOCATION
 from tagtide.settings import TOP_K
+from tagtide.storage.scratch import materialize
+
+_SUBTOTALS = ["all", "day", "location"]
 
 
 def daily_rollup(events: DataFrame) -> DataFrame:
@@ -25,18 +28,25 @@ def daily_rollup(events: DataFrame) -> DataFrame:
     Subtotals are fed one row per event rather than per occurrence. Photos and owners are counted
     by grouping on their ids first, which spreads even the grand total over all tasks.
     """
-    tagged = countable(events).withColumn("taken_day", utc_day(F.col("taken")))
-    grain = F.col("grain")
-    by_tag = tag_occurrences(tagged).withColumns({"grain": F.lit("tag"), "uses": F.lit(1)})
-    subtotals = (
-        tagged.withColumn("uses", F.size(tag_pieces(F.col("tags"))))
-        .withColumn("grain", F.explode(F.lit(["location", "day", "all"])))
-        .withColumn("taken_day", F.when(grain != "all", F.col("taken_day")))
-        .withColumns({part: F.when(grain == "location", F.col(part)) for part in LOCATION})
+    level, pieces = F.col("level"), F.col("pieces")
+    is_subtotal = level < len(_SUBTOTALS)
+    # Ahead of its tags, each event gets one null tag per subtotal, so one scan feeds all grains.
+    slots = F.concat(F.array_repeat(F.lit(None).cast("string"), len(_SUBTOTALS)), pieces)
+    rows = (
+        countable(events)
+        .withColumn("pieces", tag_pieces(F.col("tags")))
+        .select("*", F.posexplode(slots).alias("level", "tag"))
+        .withColumn("grain", F.when(is_subtotal, F.get(F.lit(_SUBTOTALS), level)).otherwise("tag"))
     )
-    keys = ["grain", "taken_day", *LOCATION, "tag"]
+    grain = F.col("grain")
+    keys = {
+        "grain": grain,
+        "taken_day": F.when(grain != "all", utc_day(F.col("taken"))),
+        **{part: F.when(grain.isin("location", "tag"), F.col(part)) for part in LOCATION},
+        "tag": F.col("tag"),
+    }
     members = (
-        by_tag.unionByName(subtotals, allowMissingColumns=True)
+        rows.withColumns({**keys, "uses": F.when(is_subtotal, F.size(pieces)).otherwise(1)})
         .select(*keys, "uses", F.posexplode(F.array("photo_id", "owner")).alias("kind", "id"))
         .groupBy(*keys, "kind", "id")
         .agg(F.sum("uses").alias("uses"))
@@ -95,16 +105,18 @@ def rising_tags(events: DataFrame, k: int = TOP_K, days: int = 7, min_uses: int
 
 def typical_tags(events: DataFrame, k: int = TOP_K, min_uses: int = 5) -> DataFrame:
     """Each location's tags with the highest ``lift``: their share there over that overall."""
-    uses = carried_tags(events).groupBy(*LOCATION, "tag").agg(F.count("*").alias("uses"))
-    per_tag = uses.groupBy("tag").agg(F.sum("uses").alias("all_uses"))
-    per_location = (
-        events.where(F.size(tag_set(F.col("tags"))) > 0)
-        .groupBy(*LOCATION)
-        .agg(F.count("*").alias("events"))
+    tagged = events.where(F.trim("tags") != "")
+    # Every event also gets a null tag, so the same scan counts the events of each location.
+    tag = F.explode(F.array_append(tag_set(F.col("tags")), F.lit(None).cast("string")))
+    counts = materialize(
+        tagged.withColumn("tag", tag).groupBy(*LOCATION, "tag").agg(F.count("*").alias("uses"))
     )
+    uses = counts.where(F.col("tag").isNotNull())
+    per_tag = uses.groupBy("tag").agg(F.sum("uses").alias("all_uses"))
+    per_location = counts.where(F.isnull("tag")).select(*LOCATION, F.col("uses").alias("events"))
     # Within a location lift is proportional to this single quotient, whose ties are exact.
     local_share = F.col("uses") / F.col("all_uses")
-    candidates = uses.where(F.col("uses") >= min_uses).join(per_tag, "tag")
+    candidates = join_totals(uses.where(F.col("uses") >= min_uses), per_tag, "tag")
     ranked = top_per_group(candidates, LOCATION, [local_share.desc(), F.desc("uses"), "tag"], k)
     lift = local_share * per_location.agg(F.sum("events")).scalar() / F.col("events")
     return join_null_safe(ranked, per_location, LOCATION).select(
@@ -134,7 +146,7 @@ def tag_origins(events: DataFrame, early_seconds: int = DAY) -> DataFrame:
     )
     early = F.unix_micros("reached_at") - F.unix_micros("first_seen") <= early_seconds * 1_000_000
     return (
-        reached.join(origins, "tag")
+        join_totals(reached, origins, "tag")
         .groupBy(*origins.columns)
         .agg(F.count_if(early).alias("early_locations"))
     )

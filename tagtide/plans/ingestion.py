@@ -16,7 +16,7 @@ from tagtide.operators.messages import decode_messages
 from tagtide.sources import replay
 from tagtide.sources.datasets import read_table
 from tagtide.sources.topics import FolderTopic
-from tagtide.storage.scratch import scratch_folder
+from tagtide.storage.scratch import materialize, scratch_folder
 from tagtide.storage.tables import VersionedTable
 from tagtide.streaming.first_sightings import start_page_ingestion
 from tagtide.streaming.sinks import StreamRun
@@ -108,10 +108,9 @@ def pending_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_photo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each good page, how many of its photos were rejected, new or repeats."""
-    parsed = pages.parse_pages(_pages(spark, data_dir))
+    parsed = materialize(pages.ids_only(pages.parse_pages(_pages(spark, data_dir))))
     new = pages.new_photos(pages.sendable_entries(parsed), _seen(spark, data_dir))
-    sizes = pages.page_sizes(parsed.where(pages.is_good()))
-    return pages.page_yields(sizes, new).drop("disposition")
+    return pages.page_yields(pages.page_sizes(parsed), new).drop("disposition")
 
 
 def resume_cursors(spark: SparkSession, data_dir: str) -> DataFrame:

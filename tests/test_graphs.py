@@ -70,8 +70,8 @@ def test_values_spread_from_the_ring_before_only(spark):
     assert spread == [(1, 0, 4), (2, 0, 0), (3, 1, 1), (4, 1, 0), (5, 2, 0), (7, 0, -1)]
 
 
-@pytest.mark.parametrize("leaders_per_tag", [2, 16])
-def test_pruning_never_changes_the_nearest_vectors(spark, leaders_per_tag):
+@pytest.mark.parametrize("crowd_size", [1, 70, 1000])
+def test_the_nearest_vectors_are_exact_however_many_tags_are_crowded(spark, crowd_size):
     random = np.random.default_rng(3)
     uses = random.poisson(1 / np.arange(1, 25), size=(200, 24))
     uses[:, 0] += 1
@@ -86,5 +86,5 @@ def test_pruning_never_changes_the_nearest_vectors(spark, leaders_per_tag):
         for id_, row in enumerate(cosines)
         for place, other in enumerate(np.argsort(-row.round(9), kind="stable")[:3], start=1)
     ]
-    nearest = nearest_vectors(vectors, 3, leaders_per_tag)
+    nearest = nearest_vectors(vectors, 3, crowd_size)
     assert tuples(nearest, "id", "place", "other", "similarity") == expected

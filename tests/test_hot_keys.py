@@ -4,8 +4,9 @@ from itertools import accumulate
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tagtide.operators.joins import rows_touched_by
+from tagtide.operators.joins import join_totals, rows_touched_by
 from tagtide.operators.ordering import with_earlier_max, with_row_number
 from tests.rows import frame, plan_text, tuples
 
@@ -34,6 +35,16 @@ def test_the_running_maximum_continues_from_slice_to_slice(many_tasks):
     assert [highest for *_, highest in result] == [None, *accumulate(levels[:-1], max)]
 
 
+def test_a_hot_key_is_split_when_it_meets_its_total(many_tasks):
+    many_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    many_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    many_tasks.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = many_tasks.range(20_000).withColumn("key", F.least("id", F.lit(100)).cast("string"))
+    joined = join_totals(rows, rows.groupBy("key").count(), "key").groupBy("key", "count").max("id")
+    assert max(joined.collect(), key=lambda row: row["count"]) == ("100", 19_900, 19_999)
+    assert "skew=true" in plan_text(joined)
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (100, False)])
 def test_a_batch_is_broadcast_only_within_its_size_limit(spark, limit, is_broadcast):
     keys = "one string, two string"

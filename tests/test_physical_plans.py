@@ -54,6 +54,13 @@ def test_the_number_of_shuffles(spark, sample_dir, query):
     assert len(re.findall(r"\bExchange ", plan_text(query(spark, sample_dir)))) == SHUFFLES[query]
 
 
+@each([*SHUFFLES, *RANKINGS])
+def test_no_input_table_is_scanned_twice(spark, sample_dir, query):
+    plan = plan_text(query(spark, sample_dir), "formatted")
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", plan)
+    assert len(scanned) == len(set(scanned))
+
+
 def test_a_message_and_its_time_are_parsed_once(spark, sample_dir):
     plan = plan_text(counts.message_top_tags(spark, sample_dir))
     assert (plan.count("from_json"), plan.count("RLIKE")) == (1, 1)
@@ -69,7 +76,7 @@ def test_the_search_pushes_its_bounds_into_the_scan(spark, sample_dir):
     areas = with_cursor(areas, frame(spark, [], schemas.CURSORS))
     found = search.matches(read_table(spark, sample_dir, "photo_catalog"), areas)
     plan = plan_text(found, "formatted")
-    (pushed,) = re.findall(r"PushedFilters: .*", plan)
+    (pushed,) = re.findall(r"photo_catalog.*\nPushedFilters: .*", plan)
     for bound in ("latitude,47.9", "longitude,31.8", "date_taken,2011-01-01 00:00:00"):
         assert f"GreaterThanOrEqual({bound}" in pushed
-    assert "title" not in plan and "NestedLoop" not in plan
+    assert not re.search(r"title|NestedLoop|\bExchange", plan)
