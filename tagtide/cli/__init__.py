@@ -36,10 +36,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A failure is logged and ends the process with status 1."""
+    """Run one command in a session of its own."""
     args = build_parser().parse_args(argv)
     _start_logging(args.log_file)
-    spark = SparkSession.builder.appName(f"tagtide {args.command}").getOrCreate()
+    with SparkSession.builder.appName(f"tagtide {args.command}").getOrCreate() as spark:
+        execute(spark, args)
+
+
+def execute(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a parsed command. A failure is logged and ends the process with status 1."""
     if args.log_batches:
         spark.streams.addListener(ProgressLog())
     try:

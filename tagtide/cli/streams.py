@@ -32,7 +32,8 @@ def add_commands(commands: options.Commands) -> None:
 def _count(spark: SparkSession, args: Namespace) -> None:
     """Count tags per location in sliding windows, and append the closed windows to a table."""
     events, run, windows = _events(spark, args), options.stream_run(args), options.windows(args)
-    closed = tag_counts.start_tag_counts(events, args.output, run, windows, args.drop_resent)
+    watched = monitoring.watch_arrivals(events)
+    closed = tag_counts.start_tag_counts(watched, args.output, run, windows, args.drop_resent)
     others = []
     if args.console:
         others.append(tag_counts.start_console_counts(events, run.beside("console"), windows))

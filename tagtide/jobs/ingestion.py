@@ -49,13 +49,13 @@ class SeenSet:
 
     def merge(self, photos: DataFrame) -> int:
         """Add whichever ids of ``photos`` are new as the next batch, and return its number."""
-        last = self._table.last_batch()
-        ids = photos.select("photo_id").distinct()
-        if last is None:
-            self.add(ids, 0)
-            return 0
-        self.add(ids.join(self.read(), "photo_id", "left_anti"), last + 1)
-        return last + 1
+        batch, ids = self._table.next_batch(), photos.select("photo_id").distinct()
+        if batch == 0:
+            self.add(ids, batch)
+        else:
+            with cached(ids):
+                self.add(ids.join(self.among(ids), "photo_id", "left_anti"), batch)
+        return batch
 
 
 class Ingestion:
@@ -85,7 +85,7 @@ class Ingestion:
 
     def adopt(self, seen: DataFrame | None, saved_cursors: DataFrame | None = None) -> None:
         """Take over the state of an earlier system. Does nothing once state of its own exists."""
-        if self.cursors.versions.latest() is None:
+        if not self.cursors.exists():
             if seen is not None:
                 self.seen.add(seen.select("photo_id").distinct(), 0)
             self.cursors.replace(self.cursors.read() if saved_cursors is None else saved_cursors, 0)
@@ -161,7 +161,7 @@ class Ingestion:
 
     def _unhandled(self, landed: DataFrame) -> DataFrame | None:
         """The pages missing from the report. Their id range is found without reading any body."""
-        if self.page_report.last_batch() is None:
+        if self.page_report.next_batch() == 0:
             return None if landed.isEmpty() else landed
         handled = rows_touched_by(self.page_report.history(), landed, ["page_id"])
         missing = landed.join(handled, "page_id", "left_anti")

@@ -20,6 +20,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# In update mode a batch without input has no output, and old state can go with the next input.
+UPDATE_DEFAULTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:

@@ -81,18 +81,25 @@ class FolderWriter:
         """Let ``fill`` write to a path that does not exist yet, then show it under ``name``."""
         staging = posixpath.join(self._parent, f"_staging-{uuid.uuid4().hex}")
         target = posixpath.join(self._parent, name)
-        fill(staging)
-        rename(self._spark, staging, target)
+        try:
+            fill(staging)
+            rename(self._spark, staging, target)
+        except Exception:
+            self._remove(staging)
+            raise
         self._made.add(name)
         return target
 
     def retire_all_but(self, names: list[str]) -> None:
         """Remove the subfolders that this writer committed, except ``names``."""
         for name in self._made.difference(names):
-            file_system, location = _resolve(self._spark, posixpath.join(self._parent, name))
-            file_system.delete(location, True)
+            self._remove(posixpath.join(self._parent, name))
         self._made.intersection_update(names)
 
+    def _remove(self, own_folder: str) -> None:
+        file_system, location = _resolve(self._spark, own_folder)
+        file_system.delete(location, True)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,7 +1,7 @@
 """A Parquet table that a stream can upsert into, one folder per batch.
 
-Readers see a batch completely or not at all, and a batch that is delivered again is not applied
-twice. The table has one writer at a time.
+Readers see a batch completely or not at all, and upserting the same rows again changes nothing for
+them. The table has one writer at a time.
 """
 
 import posixpath
@@ -53,18 +53,9 @@ class KeyedTable:
         self._merge_width = merge_width
         self._writer = files.FolderWriter(spark, path)
 
-    def last_batch(self) -> int | None:
-        return max((segment.last for segment in self._segments()), default=None)
-
-    def holds(self, batch: int) -> bool:
-        """Whether ``batch`` is a second delivery of the batch written last."""
-        last = self.last_batch()
-        if last is not None and batch < last:
-            raise ValueError(
-                f"{self._path} is at batch {last} but was given batch {batch}; "
-                "a stream with a new checkpoint needs a new table"
-            )
-        return batch == last
+    def next_batch(self) -> int:
+        """The first batch number that is still free; 0 for a new table."""
+        return max((segment.last + 1 for segment in self._segments()), default=0)
 
     def history(self) -> DataFrame:
         """All stored rows with their ``batch``, including replaced ones. Needs no shuffle."""
@@ -79,9 +70,11 @@ class KeyedTable:
         rows = self._scan(segments)
         return self.current(rows) if len(segments) > 1 else rows.drop("batch")
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as batch number ``batch``, unless that is stored already."""
-        if not self.holds(batch):
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Store ``rows`` as the next batch, or under a ``batch`` number unless that is taken."""
+        free = self.next_batch()
+        batch = free if batch is None else batch
+        if batch >= free:
             self._merge_small_segments()
             self._write(rows.withColumn("batch", F.lit(batch).cast("long")), _Segment(batch, batch))
 

@@ -35,11 +35,10 @@ def start_ranking_refresh(
     """
     table = _rankings_table(counts.sparkSession, path)
 
-    def refresh(batch: DataFrame, number: int) -> None:
-        if not table.holds(number):
-            old = table.current(rows_touched_by(table.history(), batch, WINDOW_KEY))
-            contenders = settled_counts(batch.unionByName(old.drop("place")))
-            table.upsert(top_tags(contenders, WINDOW_KEY, k), number)
+    def refresh(batch: DataFrame, _number: int) -> None:
+        old = table.current(rows_touched_by(table.history(), batch, WINDOW_KEY))
+        contenders = settled_counts(batch.unionByName(old.drop("place")))
+        table.upsert(top_tags(contenders, WINDOW_KEY, k))
 
     return for_each_batch(counts.select(*COUNT_KEY, "tag_count"), refresh, run)
 
@@ -55,15 +54,13 @@ def start_live_board(
     """Keep each location's top ``k`` for the first window that ends after its latest photo.
 
     Every location has a clock of its own that only moves forward. Uses older than its window can
-    never count again, so the saved state is one window's worth per location.
+    never count again, so the state, kept with the checkpoint, is one window's worth per location.
     """
     spark = events.sparkSession
     board = _live_board_table(spark, path)
-    recent = VersionedTable(spark, posixpath.join(path, "recent"), _RECENT_USES)
+    recent = VersionedTable(spark, posixpath.join(run.checkpoint, "recent"), _RECENT_USES)
 
     def refresh(batch: DataFrame, number: int) -> None:
-        if board.holds(number):
-            return
         if recent.versions.latest() != number:
             with cached(batch):
                 recent.replace(_slide_forward(recent.read(), batch, windows), number)
@@ -73,7 +70,7 @@ def start_live_board(
             .groupBy(*LOCATION, time_text(F.col("end")).alias("window_end"), "tag")
             .agg(F.sum("uses").alias("tag_count"))
         )
-        board.upsert(top_tags(counts, LOCATION, k), number)
+        board.upsert(top_tags(counts, LOCATION, k))
 
     return for_each_batch(countable(events).select(*LOCATION, "taken", "tags"), refresh, run)
 
@@ -88,7 +85,7 @@ def _rankings_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def _live_board_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, posixpath.join(path, "board"), _LIVE_BOARD, LOCATION)
+    return KeyedTable(spark, path, _LIVE_BOARD, LOCATION)
 
 
 def _slide_forward(recent: DataFrame, events: DataFrame, windows: Windows) -> DataFrame:

@@ -40,12 +40,10 @@ def start_first_events(events: DataFrame, path: str, run: StreamRun) -> Streamin
     """Append each photo's first message to the table at ``path``, which is also the seen set."""
     table = _first_events_table(events.sparkSession, path)
 
-    def append(batch: DataFrame, number: int) -> None:
-        if table.holds(number):
-            return
+    def append(batch: DataFrame, _number: int) -> None:
         with cached(batch):
             seen = rows_touched_by(table.history(), batch, ["photo_id"])
-            table.upsert(pages.new_photos(batch, seen, ARRIVAL_ORDER), number)
+            table.upsert(pages.new_photos(batch, seen, ARRIVAL_ORDER))
 
     identified = events.where(F.col("photo_id").isNotNull())
     return for_each_batch(identified.select(*ARRIVAL_ORDER, *schemas.EVENT_FIELDS), append, run)

@@ -59,14 +59,18 @@ def read_topic_health(spark: SparkSession, path: str) -> DataFrame:
 
 
 class ProgressLog(StreamingQueryListener):
-    """Logs each batch of the session's streams, and warns if it was slow or dropped late input."""
+    """Logs each batch of the session's streams, and warns if it was slow or dropped late input.
+
+    For a stream under ``watch_arrivals``, the time counts from the batch's earliest message.
+    """
 
     def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
         log.info("Stream %s has started.", event.id)
 
     def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
         batch = event.progress
-        seconds, dropped = _duration(batch), _dropped(batch)
+        since = _earliest_arrival(batch) or _started(batch)
+        seconds, dropped = _started(batch) + _duration(batch) - since, _dropped(batch)
         log.log(
             logging.WARNING if dropped or seconds >= GOAL_SECONDS else logging.INFO,
             "Stream %s, batch %d: %d rows in %.1f s; %d counts came too late.",
@@ -124,8 +128,7 @@ def latency_report(
         if not batch.numInputRows:
             continue
         backlog -= batch.numInputRows
-        earliest = batch.observedMetrics[_ARRIVALS]["earliest"]
-        arrived = waiting_since.timestamp() if waiting_since else earliest
+        arrived = waiting_since.timestamp() if waiting_since else _earliest_arrival(batch)
         waiting, processing = _started(batch) - arrived, _duration(batch)
         delay = _started(following) + _duration(following) - arrived
         timings = (waiting, processing, delay, delay < goal_seconds)
@@ -141,6 +144,11 @@ def _dropped(batch: StreamingQueryProgress) -> int:
     return sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
 
 
+def _earliest_arrival(batch: StreamingQueryProgress) -> float | None:
+    arrivals = batch.observedMetrics.get(_ARRIVALS)
+    return arrivals["earliest"] if arrivals else None
+
+
 def _started(batch: StreamingQueryProgress) -> float:
     return datetime.fromisoformat(batch.timestamp).timestamp()
 

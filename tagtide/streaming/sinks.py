@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tagtide.session import STREAM_DEFAULTS, session_defaults
+from tagtide.session import STREAM_DEFAULTS, UPDATE_DEFAULTS, session_defaults
 from tagtide.storage.upserts import KeyedTable
 
 
@@ -40,15 +40,7 @@ def print_to_console(rows: DataFrame, run: StreamRun) -> StreamingQuery:
 
 def upsert_into(rows: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Upsert the rows that each batch changes in a running aggregate."""
-
-    def upsert(changed: DataFrame, batch: int) -> None:
-        if table.holds(batch):
-            # The aggregate saves its state only if the batch is computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch)
-
-    return for_each_batch(rows, upsert, run)
+    return for_each_batch(rows, lambda changed, _number: table.upsert(changed), run)
 
 
 def for_each_batch(
@@ -56,7 +48,8 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its number. After a restart the last may come again."""
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    return _start(rows.sparkSession, writer, run)
+    with session_defaults(rows.sparkSession, UPDATE_DEFAULTS):
+        return _start(rows.sparkSession, writer, run)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -5,7 +5,7 @@ import shlex
 
 import pytest
 
-from tagtide.cli import main
+from tagtide.cli import build_parser, execute, main
 from tagtide.cli.queries import ready_made_queries
 from tagtide.functions.times import DAY
 from tagtide.jobs.count_tables import read_counts
@@ -28,7 +28,8 @@ def tagtide(spark, tmp_path, capsys):
     )
 
     def run_command(line):
-        main([word.replace("~", str(tmp_path)) for word in shlex.split(line)])
+        words = [word.replace("~", str(tmp_path)) for word in shlex.split(line)]
+        execute(spark, build_parser().parse_args(words))
         return capsys.readouterr().out
 
     return run_command

@@ -1,4 +1,4 @@
-"""The streams beside the window counts. Each is restarted with its last batch delivered again."""
+"""The streams beside the window counts. Each is restarted and then gets old input again."""
 
 from functools import partial
 
@@ -7,11 +7,19 @@ import pytest
 from tagtide import Windows, schemas
 from tagtide.sources.datasets import read_parquet, stream_parquet
 from tagtide.streaming import activity, boards, first_sightings, monitoring
+from tagtide.streaming.sinks import StreamRun
 from tests.rows import at, event, forget_last_commit, frame, stored_counts, tuples
 
+also_without_its_checkpoint = pytest.mark.parametrize("checkpoint_is_lost", [False, True])
+
 
 @pytest.fixture
-def run_twice(feed, output, run):
+def checkpoint_is_lost():
+    return False
+
+
+@pytest.fixture
+def run_twice(feed, output, run, checkpoint_is_lost):
     """Runs a stream on the first events, undoes its last commit, and runs it on the others."""
 
     def run_with_restart(start, first_events, later_events):
@@ -19,11 +27,13 @@ def run_twice(feed, output, run):
         start(feed.events, path=output, run=run).awaitTermination()
         forget_last_commit(run)
         feed.send(*later_events)
-        start(feed.events, path=output, run=run).awaitTermination()
+        second_run = StreamRun(f"{run.checkpoint}-new") if checkpoint_is_lost else run
+        start(feed.events, path=output, run=second_run).awaitTermination()
 
     return run_with_restart
 
 
+@also_without_its_checkpoint
 def test_the_live_board_drops_tags_that_leave_a_locations_window(spark, run_twice, output):
     first = [event("old old", 4), event("edge", 5), event("quiet", 0, lat=None)]
     later = [event("new", 60), event("edge", 6), event("too-old", 4), event(None, 900)]
@@ -50,6 +60,7 @@ def test_rankings_follow_the_counts_as_they_are_appended(spark, output, run, tmp
     assert rankings == [(at(0), 1, "c", 6), (at(0), 2, "a", 5), (at(5), 1, "a", 1)]
 
 
+@also_without_its_checkpoint
 def test_a_photo_passes_once_however_much_later_it_returns(spark, run_twice, output):
     later = [event("again", 10**8), event("new", photo_id="2"), event(photo_id=None)]
     run_twice(first_sightings.start_first_events, [event("first")], later)
@@ -57,6 +68,7 @@ def test_a_photo_passes_once_however_much_later_it_returns(spark, run_twice, out
     assert tuples(passed, "photo_id", "tags") == [("1", "first"), ("2", "new")]
 
 
+@also_without_its_checkpoint
 def test_the_mood_of_an_open_window_is_updated(spark, run_twice, output):
     moods = frame(spark, [("sun", 4), ("rain", -3)], schemas.TAG_MOODS)
     start = partial(activity.start_moods, moods=moods, windows=Windows(slide=60))
@@ -78,6 +90,7 @@ def test_an_episode_goes_on_across_a_restart(spark, run_twice, output, run):
     assert tuples(episodes) == [(at(0), at(60), 2), (at(121), at(121), 1)]
 
 
+@also_without_its_checkpoint
 def test_topic_health_adds_up_over_batches(spark, run_twice, output):
     later = [event(date_taken=None), event(date_taken="9999-01-01 00:00:00")]
     run_twice(monitoring.start_topic_health, [event()], later)

@@ -33,6 +33,7 @@ def test_a_failed_write_leaves_the_last_version_current(spark, output):
     with pytest.raises(InterruptedError):
         table.versions.add(stop_halfway)
     assert tuples(table.read()) == [(1, "a")]
+    assert [path.name for path in Path(output).iterdir()] == ["version=1"]
 
 
 def test_a_committed_folder_is_never_overwritten(spark, output):
@@ -63,8 +64,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys_once(spark, output):
     table.upsert(pairs(spark, (4, None)), 1)
     table.upsert(pairs(spark, (5, "b")), 1)
     assert tuples(table.read()) == [(3, "b"), (4, None)]
-    with pytest.raises(ValueError, match="needs a new table"):
-        table.upsert(pairs(spark), 0)
+    table.upsert(pairs(spark, (6, "b")))
+    assert tuples(table.read()) == [(4, None), (6, "b")]
 
 
 def test_small_batches_are_merged_without_changing_the_rows(spark, output):
