@@ -1,8 +1,6 @@
 """Jobs that write count tables: backfill, compaction, merging late messages and downsampling."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide import schemas
@@ -90,8 +88,8 @@ class CompactedCounts:
         days = F.sequence(utc_day(taken - self._windows.length + 1), utc_day(taken))
         return dated.select(F.explode(days))
 
-    def _rows_of(self, days: list[date]) -> DataFrame:
-        return self.read().where(F.col("window_day").isin(days))
+    def _rows_of(self, days: list[int]) -> DataFrame:
+        return self.read().where(_is_among("window_day", days))
 
 
 def downsample(stored: DataFrame, path: str, windows: Windows = Windows()) -> DataFrame:
@@ -101,7 +99,7 @@ def downsample(stored: DataFrame, path: str, windows: Windows = Windows()) -> Da
     if table.exists():
         covered = count_store.covered_hours(stored)
         days = _distinct_days(covered.select("hour_day"))
-        same_days = table.read().where(F.col("hour_day").isin(days))
+        same_days = table.read().where(_is_among("hour_day", days))
         hours = hours.unionByName(same_days.join(covered, "hour_start", "left_anti"))
     table.replace_partitions(_in_few_files(hours, "hour_day", "hour_start"))
     return table.read()
@@ -125,6 +123,12 @@ def _in_few_files(rows: DataFrame, day: str, time: str) -> DataFrame:
     return rows.hint("rebalance", day).sortWithinPartitions(day, time)
 
 
-def _distinct_days(days: DataFrame) -> list[date]:
-    """The dates in a single column. As literals they prune partitions before any file is read."""
-    return [day for (day,) in days.dropna().distinct().collect()]
+def _distinct_days(dates: DataFrame) -> list[int]:
+    """The dates in a single column, as days since the epoch."""
+    days = dates.toDF("date").dropna().select(F.unix_date("date")).distinct()
+    return [day for (day,) in days.collect()]
+
+
+def _is_among(date_column: str, days: list[int]) -> Column:
+    """A condition on literals, which prunes partitions before any file is read."""
+    return F.unix_date(date_column).isin(days)

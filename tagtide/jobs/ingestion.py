@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide import schemas
+from tagtide.jobs.seen_set import SeenSet
 from tagtide.operators import cursors, pages, search
 from tagtide.operators.joins import rows_touched_by
 from tagtide.operators.messages import encode_events
@@ -29,35 +30,6 @@ _PAGE_REPORT = f"{_PAGE_SIZES}, new_photos bigint, repeats bigint"
 _RUN_EVENTS = f"{schemas.EVENT}, page_id bigint"
 
 
-class SeenSet:
-    """The ids of all photos sent so far. It only grows, by one whole batch at a time."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, schemas.SEEN, ["photo_id"])
-
-    def read(self) -> DataFrame:
-        """Each ``photo_id`` with the ``batch`` that added it."""
-        return self._table.history()
-
-    def among(self, photos: DataFrame) -> DataFrame:
-        """The seen ids that occur in ``photos``. A small batch does not shuffle the set."""
-        return rows_touched_by(self.read(), photos, ["photo_id"])
-
-    def add(self, new_photos: DataFrame, batch: int) -> None:
-        """Add distinct ids that are known to be new, unless ``batch`` was added already."""
-        self._table.upsert(new_photos.select("photo_id"), batch)
-
-    def merge(self, photos: DataFrame) -> int:
-        """Add whichever ids of ``photos`` are new as the next batch, and return its number."""
-        batch, ids = self._table.next_batch(), photos.select("photo_id").distinct()
-        if batch == 0:
-            self.add(ids, batch)
-        else:
-            with cached(ids):
-                self.add(ids.join(self.among(ids), "photo_id", "left_anti"), batch)
-        return batch
-
-
 class Ingestion:
     """Ingestion runs that share a topic and the state saved under ``state_path``.
 
@@ -87,7 +59,7 @@ class Ingestion:
         """Take over the state of an earlier system. Does nothing once state of its own exists."""
         if not self.cursors.exists():
             if seen is not None:
-                self.seen.add(seen.select("photo_id").distinct(), 0)
+                self.seen.merge(seen)
             self.cursors.replace(self.cursors.read() if saved_cursors is None else saved_cursors, 0)
 
     def ingest_pages(
@@ -135,20 +107,20 @@ class Ingestion:
     def publish(self) -> int | None:
         """Send the events of the prepared run, unless that was done. Returns its number, if any."""
         run = self._next_run()
-        if not files.exists(self._spark, self.run_path(run)):
+        if not self._has(run):
             return None
-        receipt = self.run_path(run, "published")
-        if not files.exists(self._spark, receipt):
+        if not self._has(run, "published"):
             label = files.read_note(self._spark, self.run_path(run, "label"))
             self._topic.publish(encode_events(self._prepared(run, "events", _RUN_EVENTS)), label)
-            files.write_note(self._spark, receipt, label)
+            files.write_note(self._spark, self.run_path(run, "published"), label)
         return run
 
     def finish(self) -> int | None:
         """Publish and save the prepared run, if there is one, and return its number."""
+        resumed = self._has(self._next_run(), "published")
         run = self.publish()
         if run is not None:
-            self._save(run)
+            self._save(run, resumed)
             log.info("Ingestion run %d is published and saved; see %s.", run, self.run_path(run))
         return run
 
@@ -159,9 +131,12 @@ class Ingestion:
     def _next_run(self) -> int:
         return (self.cursors.versions.latest() or 0) + 1
 
+    def _has(self, run: int, *output: str) -> bool:
+        return files.exists(self._spark, self.run_path(run, *output))
+
     def _unhandled(self, landed: DataFrame) -> DataFrame | None:
         """The pages missing from the report. Their id range is found without reading any body."""
-        if self.page_report.next_batch() == 0:
+        if not self.page_report.exists():
             return None if landed.isEmpty() else landed
         handled = rows_touched_by(self.page_report.history(), landed, ["page_id"])
         missing = landed.join(handled, "page_id", "left_anti")
@@ -191,12 +166,13 @@ class Ingestion:
 
         files.FolderWriter(self._spark, self._runs_path).commit(str(run), write)
 
-    def _save(self, run: int) -> None:
+    def _save(self, run: int, resumed: bool) -> None:
+        """Save a published run. If it is ``resumed``, its ids may be in the seen set already."""
         events = self._prepared(run, "events", _RUN_EVENTS)
-        writes = [partial(self.seen.add, events, run)]
-        if files.exists(self._spark, self.run_path(run, "pages")):
+        writes = [partial(self.seen.merge if resumed else self.seen.add, events)]
+        if self._has(run, "pages"):
             report = pages.page_yields(self._prepared(run, "pages", _PAGE_SIZES), events)
-            writes.append(partial(self.page_report.upsert, report, run))
+            writes.append(partial(self.page_report.upsert, report))
         self._side_by_side(writes)
         self.cursors.replace(self._prepared(run, "cursors", schemas.CURSORS), run)
 

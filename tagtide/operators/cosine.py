@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.ordering import with_row_number
 from tagtide.operators.ranking import top_per_group
+from tagtide.session import shuffle_partitions
 from tagtide.storage.scratch import materialize, materialize_measured
 
 CROWD_SIZE = 2000
@@ -93,7 +94,7 @@ def _meet(vectors: DataFrame, others: DataFrame) -> DataFrame:
     salted = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")))
     copies = others.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     # The join multiplies its rows, so the number of tasks must not follow the size of its input.
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(vectors.sparkSession)
     return (
         salted.repartition(tasks, "tag", "shard")
         .join(copies.withColumnsRenamed(_AS_OTHER), ["tag", "shard"])

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.graphs import both_ways
+from tagtide.session import shuffle_partitions
 from tagtide.storage.scratch import cached, materialize, materialize_measured
 
 _LIST_KEY = ["id", "list"]
+_MIN_EDGES_PER_TASK = 100_000
 _STEPS_PER_SAVE = 4
 _MAX_SAVES = 200
 
@@ -29,17 +31,21 @@ def page_rank(
     links go both ways, Chebyshev acceleration applies and saves about two thirds of the steps.
     """
     edges = both_ways(materialize(links.select("a", "b", "weight")))
-    nodes, node_count = materialize_measured(
+    nodes, (node_count, edge_count) = materialize_measured(
         edges.groupBy("node")
         .agg(F.sum("weight").alias("total"), F.count("*").alias("links"))
         .withColumn("lists", F.ceil(F.col("links") / links_per_list))
         .withColumn("id", F.monotonically_increasing_id()),
-        F.count("*"),
+        F.struct(F.count("*"), F.zeroifnull(F.sum("links"))),
     )
+    # Spark never resizes the partitions of cached rows, so their number is chosen here.
+    tasks = min(edge_count // _MIN_EDGES_PER_TASK + 1, shuffle_partitions(links.sparkSession))
+    lists = materialize(_receivers(edges, nodes, damping)).repartition(tasks, *_LIST_KEY)
+
     even = 1 / max(node_count, 1)
     ranks = nodes.select("id", "lists", F.lit(even).alias("rank"), F.lit(even).alias("previous"))
     boosts = _chebyshev_boosts(damping)
-    with cached(_receivers(edges, nodes, damping)) as receivers:
+    with cached(lists.sortWithinPartitions(*_LIST_KEY)) as receivers:
         step = _step_function(receivers, (1 - damping) * even)
         for _ in range(_MAX_SAVES):
             ranks = reduce(step, itertools.islice(boosts, _STEPS_PER_SAVE), ranks)
@@ -68,12 +74,11 @@ def _receivers(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     )
     # A node's own values reach it over an empty loop, which saves a second join in every step.
     loops = nodes.select("id", "lists", F.col("id").alias("to"), F.lit(0.0).alias("share"))
-    lists = materialize(
+    return (
         shares.unionByName(loops)
         .groupBy("id", F.pmod(F.xxhash64("to"), F.col("lists")).alias("list"))
         .agg(F.collect_list(F.struct("to", "share")).alias("receivers"))
     )
-    return lists.repartition(*_LIST_KEY).sortWithinPartitions(*_LIST_KEY)
 
 
 def _step_function(receivers: DataFrame, base: float) -> Callable[[DataFrame, float], DataFrame]:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tagtide.operators import baskets
 from tagtide.operators.events import dated
 from tagtide.operators.ordering import with_row_number
-from tagtide.operators.spatial import within_radius
+from tagtide.operators.spatial import with_covering_areas, within_radius
 from tagtide.storage.scratch import materialize
 
-_PLACE = ("photo_id", "latitude", "longitude")
-_DETAILS = ("owner", "tags", "date_taken")
+_PLACE = ("latitude", "longitude")
+_DETAILS = ("photo_id", "owner", "tags", "date_taken")
 
 
 def matches(catalog: DataFrame, areas: DataFrame) -> DataFrame:
@@ -27,9 +27,9 @@ def matches(catalog: DataFrame, areas: DataFrame) -> DataFrame:
 
 def numbered_results(found: DataFrame) -> DataFrame:
     """Search matches with a ``result_no`` per area, oldest photo first."""
-    results = found.select("area_id", "photo_id", *_DETAILS, "distance_km")
+    results = found.select("area_id", *_DETAILS, "distance_km")
     numbered = with_row_number(results, ["area_id"], ["date_taken", "photo_id"], "result_no")
-    return numbered.select("area_id", "result_no", "photo_id", *_DETAILS, "distance_km")
+    return numbered.select("area_id", "result_no", *_DETAILS, "distance_km")
 
 
 def shared_photos(catalog: DataFrame, areas: DataFrame) -> DataFrame:
@@ -38,11 +38,7 @@ def shared_photos(catalog: DataFrame, areas: DataFrame) -> DataFrame:
     Photos inside the same set of areas are counted together before any pair is formed, so the
     pairs depend on how the circles overlap and not on the number of photos.
     """
-    inside = (
-        within_radius(catalog.select(*_PLACE), areas)
-        .groupBy("photo_id")
-        .agg(F.collect_list("area_id").alias("area_ids"))
-    )
+    inside = with_covering_areas(catalog.select(*_PLACE), areas)
     area_sets = materialize(baskets.as_baskets(inside, F.col("area_ids")))
     pairs = baskets.with_uses(baskets.pair_counts(area_sets), baskets.item_counts(area_sets))
     return pairs.select(

@@ -1,15 +1,18 @@
 """Exact spatial joins between photos and search areas.
 
-Both joins first list the areas that matter in each map cell, then meet the photos on the cell. A
-photo is measured only against those areas, and neither side has to be small.
+Each first lists the areas that matter in each map cell, then meets the photos on the cell, so a
+photo is measured only against the few areas around it. The lists are saved: Spark sees their size,
+and shuffles the photos only if they are too large to broadcast.
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import grid
+from tagtide.functions.evaluation import evaluated_once
 from tagtide.functions.geo import (
     KM_PER_DEGREE,
     distance_km,
@@ -17,9 +20,10 @@ from tagtide.functions.geo import (
     on_globe,
     parse_degrees,
 )
-from tagtide.storage.scratch import materialize_measured
+from tagtide.storage.scratch import materialize, materialize_measured
 
 _CELL = ["row", "column"]
+_CIRCLE = ("area_id", "centre_lat", "centre_lon", "radius_km")
 _ROUNDING_MARGIN_DEGREES = 1e-6
 _FINEST_CIRCLE_LEVEL = 3
 _MAX_CELLS_PER_CIRCLE = 1200
@@ -34,52 +38,88 @@ def placed(photos: DataFrame) -> DataFrame:
 
 def within_radius(photos: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per photo and area whose circle holds it: both sides' columns and ``distance_km``."""
-    size = F.col("size")
-    rows = F.sequence(grid.row_of(F.col("south"), size), grid.row_of(F.col("north"), size))
-    columns = grid.columns_between(F.col("west"), F.col("east"), size)
-    covered, (sizes, south, north, west, east) = materialize_measured(
-        _bounding_boxes(_centres(areas))
-        .withColumn("row", F.explode(rows))
-        .withColumn("column", F.explode(columns)),
-        F.struct(F.collect_set(size), F.min("south"), F.max("north"), F.min("west"), F.max("east")),
-    )
-    nearby = placed(photos).where(F.col("latitude").between(south, north))
-    if sizes and west > -180 and east < 180:
-        nearby = nearby.where(F.col("longitude").between(west, east))
-    probes = nearby.withColumn("size", F.explode(F.lit(sizes).cast("array<double>")))
+    cover = _cover(areas)
+    size = F.explode(F.lit(cover.sizes).cast("array<double>"))
+    probes = placed(photos).where(cover.in_bounds).withColumn("size", size)
     return (
-        _with_cell(probes, size)
-        .join(covered, ["size", *_CELL])
-        .select(*photos.columns, *areas.columns, _distance_to_centre().alias("distance_km"))
+        _with_cell(probes, F.col("size"))
+        .join(cover.cells, ["size", *_CELL])
+        .withColumn("distance_km", _distance_to(F.struct(*_CIRCLE)))
         .where(F.col("distance_km") <= F.col("radius_km"))
+        .select(*photos.columns, *areas.columns, "distance_km")
     )
 
 
+def with_covering_areas(photos: DataFrame, areas: DataFrame) -> DataFrame:
+    """The photos inside some circle, with the ``area_ids`` of all circles that hold them."""
+    cover = _cover(areas)
+    circles = _circles_per(cover.cells, ["size", *_CELL])
+    inside = F.filter("circles", lambda circle: _distance_to(circle) <= circle["radius_km"])
+    no_ids = F.array().cast("array<bigint>")
+    area_ids = F.concat("area_ids", F.coalesce(inside["area_id"], no_ids))
+    found = placed(photos).where(cover.in_bounds).withColumn("area_ids", no_ids)
+    for size in cover.sizes:
+        nearby = _with_cell(found, size).join(circles.where(F.col("size") == size), _CELL, "left")
+        found = nearby.select(*photos.columns, evaluated_once(area_ids).alias("area_ids"))
+    return found.where(F.size("area_ids") > 0)
+
+
 def nearest_centres(photos: DataFrame, areas: DataFrame) -> DataFrame:
     """Each photo's nearest area however far, and whether the photo is ``covered`` by any area."""
+
+    def measure(circle: Column) -> Column:
+        others = (circle[field].alias(field) for field in ("area_id", "radius_km"))
+        return F.struct(_distance_to(circle).alias("distance_km"), *others)
+
     photos = placed(photos).select("photo_id", "latitude", "longitude")
     contenders, size = _contenders_per_cell(photos, _centres(areas))
-    distance = F.col("distance_km")
+    covered = F.exists("measured", lambda area: area["distance_km"] <= area["radius_km"])
     return (
         _with_cell(photos, size)
-        .join(contenders, _CELL)
-        .withColumn("distance_km", _distance_to_centre())
-        .groupBy("photo_id")
-        .agg(
-            F.min(F.struct(distance, "area_id")).alias("nearest"),
-            F.bool_or(distance <= F.col("radius_km")).alias("covered"),
-        )
-        .select("photo_id", "nearest.area_id", "nearest.distance_km", "covered")
+        .join(_circles_per(contenders, _CELL), _CELL)
+        .withColumn("measured", F.transform("circles", measure))
+        .withColumn("nearest", F.array_min("measured"))
+        .select("photo_id", "nearest.area_id", "nearest.distance_km", covered.alias("covered"))
     )
 
 
+class _Cover(NamedTuple):
+    """Each area in the ``cells`` that it touches, their ``sizes``, and a filter for photos."""
+
+    cells: DataFrame
+    sizes: list[float]
+    in_bounds: Column
+
+
+def _cover(areas: DataFrame) -> _Cover:
+    size = F.col("size")
+    rows = F.sequence(grid.row_of(F.col("south"), size), grid.row_of(F.col("north"), size))
+    columns = grid.columns_between(F.col("west"), F.col("east"), size)
+    cells, (sizes, south, north, west, east) = materialize_measured(
+        _bounding_boxes(_centres(areas))
+        .withColumn("row", F.explode(rows))
+        .withColumn("column", F.explode(columns)),
+        F.struct(F.collect_set(size), F.min("south"), F.max("north"), F.min("west"), F.max("east")),
+    )
+    in_bounds = F.col("latitude").between(south, north)
+    if sizes and west > -180 and east < 180:
+        in_bounds &= F.col("longitude").between(west, east)
+    return _Cover(cells, sizes, in_bounds)
+
+
+def _circles_per(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per cell, so that a photo finds all its ``circles`` without being regrouped."""
+    return materialize(cells.groupBy(keys).agg(F.collect_list(F.struct(*_CIRCLE)).alias("circles")))
+
+
 def _centres(areas: DataFrame) -> DataFrame:
     centres = {"centre_lat": parse_degrees(F.col("lat")), "centre_lon": parse_degrees(F.col("lon"))}
     return areas.withColumns(centres).where(on_globe(F.col("centre_lat"), F.col("centre_lon")))
 
 
-def _distance_to_centre() -> Column:
-    return distance_km(*map(F.col, ("centre_lat", "centre_lon", "latitude", "longitude")))
+def _distance_to(circle: Column) -> Column:
+    centre = circle["centre_lat"], circle["centre_lon"]
+    return distance_km(*centre, F.col("latitude"), F.col("longitude"))
 
 
 def _with_cell(photos: DataFrame, size: Column | float) -> DataFrame:
@@ -118,9 +158,7 @@ def _contenders_per_cell(photos: DataFrame, centres: DataFrame) -> tuple[DataFra
     The whole globe starts with all areas. Cells are cut into smaller ones, which inherit only the
     areas still in the running, until few distances per photo are left to measure.
     """
-    contenders = centres.select("area_id", "centre_lat", "centre_lon", "radius_km").withColumns(
-        {"row": F.lit(0), "column": F.lit(0)}
-    )
+    contenders = centres.select(*_CIRCLE).withColumns({"row": F.lit(0), "column": F.lit(0)})
     rows, columns = grid.TOP_ROWS, grid.TOP_COLUMNS
     for level in range(_FINEST_NEAREST_LEVEL + 1):
         size = grid.cell_degrees(level)

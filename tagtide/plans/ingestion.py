@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tagtide import schemas
 from tagtide.jobs import triage
 from tagtide.jobs.end_to_end import run_all
-from tagtide.jobs.ingestion import Ingestion, SeenSet, publishing_run
+from tagtide.jobs.ingestion import Ingestion, publishing_run
 from tagtide.jobs.report import read_report
 from tagtide.jobs.seen_filter import SeenFilter
+from tagtide.jobs.seen_set import SeenSet
 from tagtide.operators import cursors, pages
 from tagtide.operators.messages import decode_messages
 from tagtide.sources import replay

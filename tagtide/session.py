@@ -5,12 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Unlike the legacy default, this timestamp type has statistics that let a scan skip row groups.
 TABLE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # State lives off the heap and is saved as changes. Counting its rows would add a read to every
 # write. Sessions merge before their shuffle.
-STREAM_DEFAULTS = {
+_STREAM_DEFAULTS = {
     **TABLE_DEFAULTS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +26,21 @@ STREAM_DEFAULTS = {
 UPDATE_DEFAULTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The defaults for any stream. One machine gets a state store per core instead of 200."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return _STREAM_DEFAULTS | ({_SHUFFLE_PARTITIONS: cores} if is_local(spark) else {})
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that are unset, for the length of a ``with`` block."""

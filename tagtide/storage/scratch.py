@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tagtide.session import is_local
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing has used yet."""
@@ -51,7 +53,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtide-"))
     return context.getCheckpointDir()

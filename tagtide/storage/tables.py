@@ -76,7 +76,6 @@ class PartitionedTable:
         self._path = path
         self._schema = schema
         self._column = column
-        self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
         return bool(self._current_folders())
@@ -89,9 +88,7 @@ class PartitionedTable:
             reader = reader.option("basePath", self._path)
         return reader.parquet(*folders).drop("version")
 
-    def replace_partitions(
-        self, rows: DataFrame, version: int | None = None, receipt: DataFrame | None = None
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, receipt: DataFrame | None = None) -> None:
         """Replace the partitions in which ``rows`` fall, all at once, and keep the others.
 
         A ``receipt`` records what went into this change. It appears together with it or not at all.
@@ -102,7 +99,7 @@ class PartitionedTable:
             if receipt is not None:
                 receipt.write.parquet(posixpath.join(folder, _RECEIPT))
 
-        self.versions.add(fill, version)
+        Versions(self._spark, self._path).add(fill)
 
     def receipts(self) -> DataFrame | None:
         """The rows of all receipts; None if no change came with one."""

@@ -53,9 +53,8 @@ class KeyedTable:
         self._merge_width = merge_width
         self._writer = files.FolderWriter(spark, path)
 
-    def next_batch(self) -> int:
-        """The first batch number that is still free; 0 for a new table."""
-        return max((segment.last + 1 for segment in self._segments()), default=0)
+    def exists(self) -> bool:
+        return bool(self._segments())
 
     def history(self) -> DataFrame:
         """All stored rows with their ``batch``, including replaced ones. Needs no shuffle."""
@@ -70,16 +69,15 @@ class KeyedTable:
         rows = self._scan(segments)
         return self.current(rows) if len(segments) > 1 else rows.drop("batch")
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Store ``rows`` as the next batch, or under a ``batch`` number unless that is taken."""
-        free = self.next_batch()
-        batch = free if batch is None else batch
-        if batch >= free:
-            self._merge_small_segments()
-            self._write(rows.withColumn("batch", F.lit(batch).cast("long")), _Segment(batch, batch))
-
-    def _merge_small_segments(self) -> None:
+    def upsert(self, rows: DataFrame) -> int:
+        """Store ``rows`` as the next batch, and return its number."""
         segments = self._segments()
+        batch = segments[-1].last + 1 if segments else 0
+        self._merge_small_segments(segments)
+        self._write(rows.withColumn("batch", F.lit(batch).cast("long")), _Segment(batch, batch))
+        return batch
+
+    def _merge_small_segments(self, segments: list[_Segment]) -> None:
         tail = segments[-self._merge_width :]
         if len(tail) < self._merge_width:
             return

@@ -7,7 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tagtide.session import STREAM_DEFAULTS, UPDATE_DEFAULTS, session_defaults
+from tagtide.session import UPDATE_DEFAULTS, session_defaults, stream_defaults
+from tagtide.storage import files
 from tagtide.storage.upserts import KeyedTable
 
 
@@ -27,9 +28,17 @@ class StreamRun:
 
 
 def append_to_parquet(rows: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Append each final row exactly once to a Parquet table."""
+    """Append each final row exactly once to a Parquet table.
+
+    The table belongs to one checkpoint. Under a new one, Spark would silently skip as many batches
+    as the table already holds, so that is refused.
+    """
+    spark = rows.sparkSession
+    is_new_stream = not files.exists(spark, posixpath.join(run.checkpoint, "offsets"))
+    if is_new_stream and files.names_in(spark, path, "_spark_metadata/[0-9]*"):
+        raise FileExistsError(f"{path} was written under another checkpoint; use a new table")
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
-    return _start(rows.sparkSession, writer, run)
+    return _start(spark, writer, run)
 
 
 def print_to_console(rows: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -69,5 +78,5 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> Str
     else:
         writer = writer.trigger(processingTime=f"{run.trigger_seconds} seconds")
     # A query takes its own copy of the settings as it starts.
-    with session_defaults(spark, STREAM_DEFAULTS):
+    with session_defaults(spark, stream_defaults(spark)):
         return writer.option("checkpointLocation", run.checkpoint).start()

@@ -17,7 +17,10 @@ BAD_TIMES = [
     *(None, "", "0000-00-00 00:00:00", "2023-02-29 10:00:00", "2024-04-01T12:00:00", "2024-04-01"),
     *("2024-04-01 12:00:00.5", " 2024-04-01 12:00:00", "2024-04-01 12:00:00\n", "2024-4-1 1:2:3"),
 ]
-OLD_TIMES = ["1969-12-31 23:59:58", "1970-01-01 00:00:02", "1888-06-01 08:00:00"]
+OLD_TIMES = [
+    *("1969-12-31 23:59:58", "1970-01-01 00:00:02", "1888-06-01 08:00:00"),
+    *("1582-10-10 12:00:00", "0001-01-02 12:00:00"),
+]
 BAD_VALUES = [None, b"", b"null", b"[]", b'[{"tags":"sun"}]', b'{"tags":"su', b"\xff{}", b"{} {}"]
 
 MIDNIGHT = 12 * HOUR
@@ -139,7 +142,7 @@ def _pages(random: Random) -> list[dict]:
         }
         body = {"body": bodies[page_id % len(bodies)]} if page_id < 2 * len(bodies) else {}
         rows.append(page(page_id, *entries, **call, **body))
-    return rows
+    return [*rows, page(70, run_id=5, body=failure(10))]
 
 
 def _stored_counts(random: Random) -> list[tuple]:

@@ -16,7 +16,7 @@ from tagtide.streaming import monitoring
 from tagtide.streaming.sinks import StreamRun, await_all, for_each_batch
 from tagtide.streaming.tag_counts import RunningCounts, start_console_counts, start_tag_counts
 from tests.comparison import open_tables
-from tests.rows import at, counted_one_by_one, event, forget_last_commit, tuples, values
+from tests.rows import Feed, at, counted_one_by_one, event, forget_last_commit, tuples, values
 
 COUNTS = ("window_start", "tag", "tag_count")
 
@@ -72,6 +72,23 @@ def test_restarts_write_no_window_twice(spark, count, output, run):
     assert written(spark, output) == counted_one_by_one([("a", 0)])
 
 
+def test_a_new_checkpoint_cannot_take_over_a_written_table(feed, count, output, run):
+    count(event())
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        start_tag_counts(feed.events, output, StreamRun(f"{run.checkpoint}-new"))
+
+
+def test_one_machine_gets_a_state_store_per_core(spark, topic, output, run):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    feed = Feed(session, topic)
+    feed.send(event())
+    query = start_tag_counts(feed.events, output, run)
+    query.awaitTermination()
+    (counts,) = monitoring.finished_batches([query])[0].stateOperators
+    assert counts.numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_other_windows_agree_with_counting_one_by_one(spark, count, output):
     windows = Windows(length=77, slide=11, lateness=0, offset=3)
     before_1970 = -60 * 365 * 86_400

@@ -7,8 +7,9 @@ import pytest
 
 from tagtide import IngestPolicy, schemas
 from tagtide.jobs.end_to_end import StageFailed, run_all
-from tagtide.jobs.ingestion import Ingestion, SeenSet
+from tagtide.jobs.ingestion import Ingestion
 from tagtide.jobs.report import read_report
+from tagtide.jobs.seen_set import SeenSet
 from tagtide.operators.messages import decode_messages
 from tagtide.sources.datasets import stream_parquet
 from tagtide.storage import files
@@ -130,6 +131,15 @@ def test_merging_the_same_ids_again_adds_no_row(spark, output):
     assert tuples(seen.read()) == [("01", 1), ("1", 0)]
 
 
+def test_ids_merged_by_hand_do_not_disturb_later_runs(spark, start_job, topic, areas):
+    job = start_job()
+    job.ingest_pages(landed(spark, page(1, entry("a"))), areas)
+    job.seen.merge(ids(spark, "blocked"))
+    job.ingest_pages(landed(spark, page(2, entry("blocked"), entry("b"))), areas)
+    assert values(published(spark, topic), "photo_id") == ["a", "b"]
+    assert values(job.seen.read(), "photo_id") == ["a", "b", "blocked"]
+
+
 def test_a_half_written_batch_leaves_the_seen_set_usable(spark, output):
     seen = SeenSet(spark, output)
     seen.merge(ids(spark, "1"))

@@ -29,6 +29,7 @@ SHUFFLES = {
     messages.parse_photo_messages: 0,
     messages.explode_photo_tags: 0,
     ingestion.flatten_search_pages: 0,
+    places.nearest_search_area: 0,
     messages.dedup_photo_events: 1,
     counts.tumbling_tag_counts: 1,
     trends.approx_heavy_tags: 1,

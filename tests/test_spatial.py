@@ -7,7 +7,7 @@ import pytest
 
 from tagtide import schemas
 from tagtide.functions.geo import EARTH_RADIUS_KM
-from tagtide.operators.spatial import nearest_centres, within_radius
+from tagtide.operators.spatial import nearest_centres, with_covering_areas, within_radius
 from tests.rows import frame, tuples
 
 TRICKY_PLACES = [(0, 0), (89.9, 0), (-89.9, 70), (-20, 180), (70, -180), (45, 45)]
@@ -51,6 +51,13 @@ def test_circles_hold_exactly_the_photos_within_their_radius(globe):
     assert found == [(*pair, pytest.approx(distances[pair])) for pair in zip(*inside.nonzero())]
 
 
+def test_a_photo_lists_its_circles_of_all_sizes(globe):
+    photos, areas, _, inside = globe
+    found = tuples(with_covering_areas(photos, areas), "photo_id", "area_ids")
+    expected = [(photo, list(row.nonzero()[0])) for photo, row in enumerate(inside) if row.any()]
+    assert [(photo, sorted(area_ids)) for photo, area_ids in found] == expected
+
+
 def test_every_photo_gets_its_nearest_centre_however_far(globe):
     photos, areas, distances, inside = globe
     assert tuples(nearest_centres(photos, areas)) == [
@@ -62,6 +69,7 @@ def test_every_photo_gets_its_nearest_centre_however_far(globe):
 def test_without_a_valid_centre_nothing_matches(spark, globe):
     photos, areas = globe[0], frame(spark, [(1, "NaN", "1d", 10, 2)], schemas.AREAS)
     assert within_radius(photos, areas).isEmpty()
+    assert with_covering_areas(photos, areas).isEmpty()
     assert nearest_centres(photos, areas).isEmpty()
 
 

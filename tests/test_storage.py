@@ -53,25 +53,24 @@ def test_a_writer_retires_only_the_versions_that_it_made(spark, output):
 
 def test_each_partition_comes_from_its_newest_version(spark, output):
     table = PartitionedTable(spark, output, PAIRS, "key")
-    table.replace_partitions(pairs(spark, (1, "a"), (2, "b"), (3, None)), version=9)
+    Versions(spark, output).add(make_folder, 8)
+    table.replace_partitions(pairs(spark, (1, "a"), (2, "b"), (3, None)))
     table.replace_partitions(pairs(spark, (4, "a")))
     assert tuples(table.read()) == [(2, "b"), (3, None), (4, "a")]
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_once(spark, output):
+def test_an_upsert_replaces_all_rows_of_its_keys_and_can_be_repeated(spark, output):
     table = KeyedTable(spark, output, PAIRS, ["key"])
-    table.upsert(pairs(spark, (1, None), (2, None), (3, "b")), 0)
-    table.upsert(pairs(spark, (4, None)), 1)
-    table.upsert(pairs(spark, (5, "b")), 1)
-    assert tuples(table.read()) == [(3, "b"), (4, None)]
-    table.upsert(pairs(spark, (6, "b")))
-    assert tuples(table.read()) == [(4, None), (6, "b")]
+    table.upsert(pairs(spark, (1, None), (2, None), (3, "b")))
+    for _ in range(2):
+        table.upsert(pairs(spark, (4, None)))
+        assert tuples(table.read()) == [(3, "b"), (4, None)]
 
 
 def test_small_batches_are_merged_without_changing_the_rows(spark, output):
     table = KeyedTable(spark, output, PAIRS, ["key"], merge_width=2)
     for batch in range(9):
-        table.upsert(pairs(spark, (batch, "every"), (batch, f"only {batch}")), batch)
+        table.upsert(pairs(spark, (batch, "every"), (batch, f"only {batch}")))
     once = [(batch, f"only {batch}") for batch in range(9)]
     assert tuples(KeyedTable(spark, output, PAIRS, ["key"]).read()) == sorted([*once, (8, "every")])
     assert len(list(Path(output).iterdir())) < 9
