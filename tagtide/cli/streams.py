@@ -18,6 +18,7 @@ def add_commands(commands: options.Commands) -> None:
     add = partial(options.add_command, commands, output="the table to write")
     count = add("count", _count, _add_source, options.add_windows)
     count.add_argument("--drop-resent", action="store_true", help="count equal events once")
+    count.add_argument("--by-day", action="store_true", help="divide the table by day")
     count.add_argument("--console", action="store_true", help="also print the running counts")
     count.add_argument("--running", metavar="PATH", help="also keep the running counts in a table")
     add("live-board", _live_board, _add_source, options.add_windows, options.add_top)
@@ -33,7 +34,9 @@ def _count(spark: SparkSession, args: Namespace) -> None:
     """Count tags per location in sliding windows, and append the closed windows to a table."""
     events, run, windows = _events(spark, args), options.stream_run(args), options.windows(args)
     watched = monitoring.watch_arrivals(events)
-    closed = tag_counts.start_tag_counts(watched, args.output, run, windows, args.drop_resent)
+    closed = tag_counts.start_tag_counts(
+        watched, args.output, run, windows, args.drop_resent, args.by_day
+    )
     others = []
     if args.console:
         others.append(tag_counts.start_console_counts(events, run.beside("console"), windows))

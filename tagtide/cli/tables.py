@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide import schemas
 from tagtide.cli import options
 from tagtide.jobs import count_tables, report, triage
+from tagtide.operators.count_store import from_day
 from tagtide.settings import Windows
 from tagtide.sources.datasets import read_parquet
 from tagtide.streaming import activity, boards, first_sightings, monitoring
@@ -85,9 +86,7 @@ def _add_counts(parser: ArgumentParser) -> None:
 
 def _counts(spark: SparkSession, args: Namespace) -> DataFrame:
     counts = count_tables.read_counts(spark, args.counts)
-    if args.from_day is None:
-        return counts
-    return counts.where(counts["window_start"] >= args.from_day.isoformat())
+    return counts if args.from_day is None else from_day(counts, args.from_day)
 
 
 def _readers(windows: Windows) -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -4,6 +4,7 @@ import logging
 import uuid
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def publish_with_report(events: DataFrame, topic: Topic) -> DataFrame:
     messages, label = encode_events(events), _new_label()
     try:
         topic.publish(messages, label)
-    except Py4JJavaError:
+    except (Py4JJavaError, PySparkException):
         log.exception("Publishing %s broke off; the report lists what is missing.", label)
     held = topic.read(events.sparkSession).where(F.col("label") == label)
     delivered = held.select(F.col("value").cast("string").alias("message"), "partition")

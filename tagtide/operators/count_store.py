@@ -4,6 +4,8 @@ The stream only appends, so after a lost checkpoint a window can be stored again
 same messages or fewer, which makes the highest stored count the true one.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ def window_day() -> Column:
     return utc_day(parse_time(F.col("window_start")))
 
 
+def from_day(stored: DataFrame, day: date) -> DataFrame:
+    """The windows that start on ``day`` or later. Earlier partitions and row groups are skipped."""
+    if "window_day" in stored.columns:
+        return stored.where(F.col("window_day") >= day)
+    return stored.where((F.col("window_start") >= day.isoformat()) & window_day().isNotNull())
+
+
 def settled_counts(stored: DataFrame) -> DataFrame:
     """One row per window, location and tag, with its highest stored count."""
     return stored.groupBy(*COUNT_KEY).agg(F.max("tag_count").alias("tag_count"))

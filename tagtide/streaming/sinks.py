@@ -1,7 +1,7 @@
 """Starting streaming queries. Every one has a checkpoint and survives a repeated batch."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,9 @@ class StreamRun:
         return replace(self, checkpoint=posixpath.join(self.checkpoint, f"output-{output}"))
 
 
-def append_to_parquet(rows: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def append_to_parquet(
+    rows: DataFrame, path: str, run: StreamRun, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append each final row exactly once to a Parquet table.
 
     The table belongs to one checkpoint. Under a new one, Spark would silently skip as many batches
@@ -38,7 +40,7 @@ def append_to_parquet(rows: DataFrame, path: str, run: StreamRun) -> StreamingQu
     if is_new_stream and files.names_in(spark, path, "_spark_metadata/[0-9]*"):
         raise FileExistsError(f"{path} was written under another checkpoint; use a new table")
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
-    return _start(spark, writer, run)
+    return _start(spark, writer.partitionBy(*partition_by), run)
 
 
 def print_to_console(rows: DataFrame, run: StreamRun) -> StreamingQuery:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide import schemas
+from tagtide.operators.count_store import window_day
 from tagtide.operators.events import countable, tag_occurrences
 from tagtide.operators.window_counts import as_count_table, pane_counts, sum_panes
 from tagtide.schemas import LOCATION
@@ -25,18 +26,22 @@ def start_tag_counts(
     run: StreamRun,
     windows: Windows = Windows(),
     drop_resent: bool = False,
+    by_day: bool = False,
     keys: Sequence[str] = LOCATION,
 ) -> StreamingQuery:
     """Append each window's counts to the table at ``path`` when the window closes.
 
     A closed window leaves the state and ignores later messages. With ``drop_resent``, events that
-    are equal in all fields count once; they too are forgotten after the lateness allowance.
+    are equal in all fields count once; they too are forgotten after the lateness allowance. With
+    ``by_day``, the table gets a folder per ``window_day``, so that readers can skip old days.
     """
     clocked = with_clock(countable(events), windows.lateness)
     if drop_resent:
         # Unlike dropDuplicates, an aggregate folds a flood of copies before the shuffle.
         clocked = clocked.groupBy("clock", *schemas.EVENT_FIELDS).count()
-    return sinks.append_to_parquet(_count_tags(clocked, windows, keys), path, run)
+    layout = {"window_day": window_day()} if by_day else {}
+    counts = _count_tags(clocked, windows, keys).withColumns(layout)
+    return sinks.append_to_parquet(counts, path, run, partition_by=list(layout))
 
 
 class RunningCounts:

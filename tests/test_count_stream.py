@@ -7,16 +7,28 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from tagtide import Windows
+from tagtide.functions.times import DAY
 from tagtide.jobs.count_tables import read_counts
+from tagtide.operators.count_store import from_day
 from tagtide.plans import streams
 from tagtide.plans.streams_sql import CLOSED_WINDOW_COUNT_BOUNDS
-from tagtide.schemas import COUNT_KEY
-from tagtide.sources.datasets import read_table
+from tagtide.schemas import COUNT_KEY, TAG_COUNTS
+from tagtide.sources.datasets import read_table, stream_parquet
 from tagtide.streaming import monitoring
 from tagtide.streaming.sinks import StreamRun, await_all, for_each_batch
 from tagtide.streaming.tag_counts import RunningCounts, start_console_counts, start_tag_counts
 from tests.comparison import open_tables
-from tests.rows import Feed, at, counted_one_by_one, event, forget_last_commit, tuples, values
+from tests.rows import (
+    Feed,
+    at,
+    counted_one_by_one,
+    event,
+    forget_last_commit,
+    instant,
+    plan_text,
+    tuples,
+    values,
+)
 
 COUNTS = ("window_start", "tag", "tag_count")
 
@@ -89,6 +101,17 @@ def test_one_machine_gets_a_state_store_per_core(spark, topic, output, run):
     assert counts.numShufflePartitions == spark.sparkContext.defaultParallelism
 
 
+def test_a_table_divided_by_day_is_pruned_and_can_be_followed(spark, count, output, run):
+    count(event("a", 0), event("b", DAY), event("last", 2 * DAY), by_day=True)
+    recent = from_day(read_counts(spark, output), instant(DAY).date())
+    assert tuples(recent, *COUNTS) == counted_one_by_one([("b", DAY)])
+    assert "PartitionFilters: [isnotnull(window_day" in plan_text(recent)
+
+    followed, sizes = stream_parquet(spark, output, TAG_COUNTS), []
+    await_all(for_each_batch(followed, lambda rows, _: sizes.append(rows.count()), run.beside("b")))
+    assert sizes == [24]
+
+
 def test_other_windows_agree_with_counting_one_by_one(spark, count, output):
     windows = Windows(length=77, slide=11, lateness=0, offset=3)
     before_1970 = -60 * 365 * 86_400

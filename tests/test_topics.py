@@ -74,7 +74,7 @@ class BreaksOff(FolderTopic):
 
     def publish(self, messages, label):
         super().publish(messages.orderBy("photo_id").limit(1), label)
-        messages.select(F.reflect(F.lit("java.lang.Long"), F.lit("valueOf"), "message")).collect()
+        messages.select(F.raise_error("the connection was lost")).collect()
 
 
 def test_messages_after_a_break_are_reported_as_failed(spark, output):
