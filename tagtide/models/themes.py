@@ -4,6 +4,7 @@ A document is the tag set of a photo. Photos with equal tags on one day at one l
 single document, so that a bulk upload neither makes a theme of its own nor is scored many times.
 """
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -27,7 +28,7 @@ _DOCUMENTS_PER_STEP = 10_000
 def daily_theme_mix(
     events: DataFrame, themes: int = 8, vocabulary_size: int = 5000, steps: int = 20, seed: int = 1
 ) -> DataFrame:
-    """Per day, location and theme: the theme's leading tags and its ``share`` of the ``photos``.
+    """Per day, location and theme: the theme's typical tags and its ``share`` of the ``photos``.
 
     The model knows the ``vocabulary_size`` most used tags, in lower case. Every dated photo with a
     tag is scored; one without a known tag counts equally towards all themes.
@@ -45,7 +46,7 @@ def daily_theme_mix(
     if not document_count:
         return events.sparkSession.createDataFrame([], _MIX)
 
-    vocabulary = _most_used_tags(tag_sets, vocabulary_size)
+    vocabulary = _vocabulary(tag_sets, vocabulary_size, document_count)
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tags", "features")
     documents = vectorizer.transform(tag_sets)
     model = LDA(
@@ -55,10 +56,7 @@ def daily_theme_mix(
         learningOffset=1.0,
         subsamplingRate=min(1.0, max(_DOCUMENTS_PER_STEP / document_count, 1 / steps)),
     ).fit(documents)
-    names = [
-        " ".join(vocabulary[index] for index in theme["termIndices"])
-        for theme in sorted(model.describeTopics(_TAGS_PER_NAME).collect())
-    ]
+    names = _names(model.topicsMatrix().toArray(), vocabulary)
 
     scored = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
     even = F.array_repeat(F.lit(1 / themes), themes)
@@ -74,6 +72,21 @@ def daily_theme_mix(
     )
 
 
-def _most_used_tags(tag_sets: DataFrame, count: int) -> list[str]:
+def _names(uses: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """Name each theme after the tags that set it apart, from its ``uses`` of each tag.
+
+    Its most used tags would be the same few that are popular everywhere.
+    """
+    in_theme = uses / uses.sum(axis=0)
+    overall = uses.sum(axis=1, keepdims=True) / uses.sum()
+    salience = in_theme * np.log(in_theme / overall)
+    leading = np.argsort(-salience, axis=0)[:_TAGS_PER_NAME]
+    return [" ".join(vocabulary[index] for index in theme) for theme in leading.T]
+
+
+def _vocabulary(tag_sets: DataFrame, size: int, document_count: int) -> list[str]:
+    """The most used tags, less those on most documents, which would only blur one of the themes."""
     uses = tag_sets.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    return [row["tag"] for row in uses.orderBy(F.desc("count"), "tag").take(count)]
+    most_used = uses.orderBy(F.desc("count"), "tag").take(size)
+    telling = [tag for tag, count in most_used if count <= document_count / 2]
+    return telling or [tag for tag, _ in most_used]

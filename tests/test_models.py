@@ -111,8 +111,8 @@ def test_clusters_are_tighter_than_one_for_all(spark, request, folder, share):
     assert clustered <= share * single + 1e-9
 
 
-def test_themes_tell_two_kinds_of_places_apart(spark):
-    rows = [event("sea sand wave", lat="coast"), event("snow peak ski", lat="alps")] * 100
+def test_themes_are_named_after_what_tells_places_apart(spark):
+    rows = [event("a sea sand wave", lat="coast"), event("a snow peak ski", lat="alps")] * 100
     mix = tuples(daily_theme_mix(frame(spark, rows, schemas.EVENT), themes=2))
     leading = {lat: set(tags.split()[:3]) for _, lat, _, _, tags, share, _ in mix if share > 0.7}
     assert leading == {"coast": {"sea", "sand", "wave"}, "alps": {"snow", "peak", "ski"}}
