@@ -1,7 +1,8 @@
 """Row numbers and running maxima for groups too large to sort in one task.
 
 The rows are cut into slices of the sort order. Each slice is handled on its own, and one summary
-row per slice carries the result over to the slices after it.
+row per slice carries the result over to the slices after it. The summaries are saved, so that Spark
+sees how small they are and does not shuffle the rows again to meet them.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import join_null_safe
+from tagtide.session import shuffle_partitions
 from tagtide.storage.scratch import materialize
 
 
@@ -23,7 +25,7 @@ def with_row_number(
         )
     )
     earlier_rows = F.sum("size").over(_earlier(Window.partitionBy(*keys).orderBy("slice")))
-    shifts = (
+    shifts = materialize(
         sliced.groupBy(*keys, "slice")
         .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
         .select(*keys, "slice", (F.zeroifnull(earlier_rows) + 1 - F.col("first")).alias("shift"))
@@ -38,14 +40,18 @@ def with_earlier_max(rows: DataFrame, order: Sequence[str], value: str, name: st
     sliced = materialize(
         rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
     )
-    carried = (
+    carried = materialize(
         sliced.groupBy("slice")
         .agg(F.max(value).alias("highest"))
         .select("slice", F.max("highest").over(_earlier(Window.orderBy("slice"))).alias("carried"))
     )
     within = F.max(value).over(_earlier(Window.partitionBy("slice").orderBy(*order)))
-    return sliced.join(carried, "slice").select(
-        *rows.columns, F.greatest(within, "carried").alias(name)
+    # Hashing would put several slices into some tasks and none into others.
+    return (
+        sliced.repartitionById(shuffle_partitions(rows.sparkSession), "slice")
+        .withColumn("within", within)
+        .join(carried, "slice")
+        .select(*rows.columns, F.greatest("within", "carried").alias(name))
     )
 
 
