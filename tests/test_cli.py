@@ -114,6 +114,22 @@ def test_published_events_reach_the_live_tables(tagtide, command, options, shown
     assert shown in tagtide(f"show {command} ~/table")
 
 
+@pytest.mark.parametrize("command", ["bursts", "episodes"])
+def test_a_crowd_shows_up_once_it_is_over(spark, tagtide, tmp_path, command):
+    write_tables(tmp_path, photo_events=[*[event("parade")] * 5, event("quiet", 200)])
+    tagtide("publish --events ~/photo_events.parquet --topic ~/topic --deliveries ~/deliveries")
+    assert values(spark.read.parquet(f"{tmp_path}/deliveries"), "status") == ["delivered"] * 6
+    tagtide(f"{command} --topic ~/topic --checkpoint ~/checkpoint --output ~/table")
+    assert tuples(spark.read.parquet(f"{tmp_path}/table"), "tag", "uses") == [("parade", 5)]
+
+
+def test_rankings_follow_a_count_table(spark, tagtide, tmp_path):
+    stored_counts(spark, (0, "sun", 2), (0, "sea", 1)).write.parquet(f"{tmp_path}/counts")
+    tagtide("rankings --counts ~/counts --checkpoint ~/checkpoint --output ~/table --top 1")
+    shown = tagtide("show rankings ~/table")
+    assert "sun" in shown and "sea" not in shown
+
+
 def test_a_ready_made_query_shows_or_writes_its_result(spark, tagtide, tmp_path):
     assert "sea" in tagtide("query tumbling_tag_counts ~")
     tagtide("query tumbling_tag_counts ~ --output ~/result")
