@@ -85,7 +85,7 @@ class FolderWriter:
             fill(staging)
             rename(self._spark, staging, target)
         except Exception:
-            self._remove(staging)
+            _remove(self._spark, staging)
             raise
         self._made.add(name)
         return target
@@ -93,12 +93,28 @@ class FolderWriter:
     def retire_all_but(self, names: list[str]) -> None:
         """Remove the subfolders that this writer committed, except ``names``."""
         for name in self._made.difference(names):
-            self._remove(posixpath.join(self._parent, name))
+            _remove(self._spark, posixpath.join(self._parent, name))
         self._made.intersection_update(names)
 
-    def _remove(self, own_folder: str) -> None:
-        file_system, location = _resolve(self._spark, own_folder)
-        file_system.delete(location, True)
+
+class FreshFolder:
+    """A subfolder of ``parent`` under a name made up here, so that it can safely be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self._spark = spark
+        self._path = posixpath.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        _remove(self._spark, self._path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _resolve(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def _resolve(spark: SparkSession, path: str):

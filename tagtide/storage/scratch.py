@@ -1,39 +1,68 @@
 """Intermediate results that are used more than once, kept so that losing an executor is safe."""
 
-import posixpath
+import functools
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tagtide.session import is_local
+from tagtide.storage.files import FreshFolder
+
+
+class Workspace:
+    """The intermediate tables of one computation. Leaving its ``with`` block removes them.
+
+    They are written to ``spark.checkpoint.dir`` as Parquet, so later steps read only the columns
+    they need and Spark chooses its joins from their true size.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, FreshFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and cut their lineage."""
+        spark = rows.sparkSession
+        folder = FreshFolder(spark, _shared_folder(spark), "rows")
+        rows.write.parquet(folder.path)
+        saved = spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[saved] = folder
+        return saved
+
+    def save_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Save ``rows`` and take the aggregate ``measure`` of them in the same pass."""
+        observation = Observation()
+        saved = self.save(rows.observe(observation, measure.alias("measure")))
+        return saved, observation.get["measure"]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing will read again. Those not saved here are left alone."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                folder.remove()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing has used yet."""
-    return posixpath.join(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return FreshFolder(spark, _shared_folder(spark), purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
-
-    They are written to the shared folder as Parquet, so later steps read only the columns they
-    need and Spark chooses its joins from their true size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Save ``rows`` for good, because a result that is handed to the caller reads them."""
+    return Workspace().save(rows)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Materialize ``rows`` and take the aggregate ``measure`` of them in the same pass."""
-    observation = Observation()
-    saved = materialize(rows.observe(observation, measure.alias("measure")))
-    return saved, observation.get["measure"]
+    return Workspace().save_measured(rows, measure)
 
 
 @contextmanager
@@ -49,11 +78,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtide-"))
-    return context.getCheckpointDir()
+    return f"file:{_single_machine_folder().name}"
+
+
+@functools.cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for an unset ``spark.checkpoint.dir`` on a local master, until Python exits."""
+    return tempfile.TemporaryDirectory(prefix="tagtide-", ignore_cleanup_errors=True)

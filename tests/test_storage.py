@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tagtide.storage.files import FolderWriter
-from tagtide.storage.scratch import cached, materialize, scratch_folder
+from tagtide.storage.scratch import Workspace, cached, materialize, scratch_folder
 from tagtide.storage.tables import PartitionedTable, VersionedTable, Versions
 from tagtide.storage.upserts import KeyedTable
 from tests.rows import frame, tuples
@@ -83,6 +83,25 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(str(shared) in path for path in saved.inputFiles())
 
 
+def test_the_callers_checkpoint_directory_is_left_as_it_was(spark):
+    before = spark.sparkContext.getCheckpointDir()
+    materialize(pairs(spark, (1, "a")))
+    assert spark.sparkContext.getCheckpointDir() == before
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    def folder_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).parent
+
+    lasting = materialize(pairs(spark, (1, "a")))
+    with Workspace() as work:
+        early, late = work.save(lasting), work.save(lasting)
+        folders = [folder_of(table) for table in (lasting, early, late)]
+        work.release(lasting, early)
+        assert [folder.exists() for folder in folders] == [True, False, True]
+    assert [folder.exists() for folder in folders] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
