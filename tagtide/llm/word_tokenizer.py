@@ -8,14 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tagtide.llm.batches import WHITE_SPACE, Words, distinct, offsets_of, utf8
+from tagtide.llm.batches import WHITE_SPACE, Words, binary_array, distinct, offsets_of, utf8
+from tagtide.llm.id_cache import IdCache
 
 _IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 _IS_CLAUSE_MARK = bytes(byte in b".,;:!?" for byte in range(256))
 _IS_NO_SPACE = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
-_CACHE_BYTES = 140 << 20
-_CACHE_ENTRY_BYTES = 130
-_WORDS_PER_CALL = 1024
+_WORDS_PER_LINE = 24
+_TEXTS_PER_CALL = 64
 
 # Shows whether a tokenizer's ids depend on spacing, case, or what follows a word.
 _PROBE = "The  quick, brown Fox.\nIt's 12.5 km;\tNOT far!? Yes: a.b,c\x0b\x0c\r café... the end "
@@ -35,8 +35,12 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._bytes_held = 0
+        self._cache = IdCache(self._encode_new)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_word[[*vocabulary.values()]] = [name.endswith(suffix) for name in vocabulary]
         probe_ids = self._encode_words(pa.array([_PROBE]))[0]
         self.by_word = np.array_equal(probe_ids, self._encode_whole([_PROBE])[0])
 
@@ -45,8 +49,11 @@ class WordTokenizer:
         return self._encode_words(texts) if self.by_word else self._encode_whole(texts.to_pylist())
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
+        lists = []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists += [encoding.ids for encoding in encodings]
         ids = np.fromiter(itertools.chain.from_iterable(lists), np.uint32)
         return ids, offsets_of(list(map(len, lists)))
 
@@ -55,21 +62,21 @@ class WordTokenizer:
         spellings, spelling_of_word = words.distinct()
         lowered = pc.if_else(pc.ascii_is_alpha(spellings), pc.ascii_lower(spellings), spellings)
         forms, form_of_spelling = distinct(lowered)
-        packed = pa.array(self._packed_ids(np.asarray(forms).tolist()), pa.large_binary())
-        data, offsets = utf8(packed.take(form_of_spelling[spelling_of_word]))
-        return data.view(np.uint32), offsets[words.bounds] // 4
-
-    def _packed_ids(self, forms: list[str]) -> list[bytes]:
-        if self._bytes_held > _CACHE_BYTES:
-            self._known, self._bytes_held = {}, 0
-        new = list(itertools.filterfalse(self._known.__contains__, forms))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            ids, offsets = self._encode_whole(some)
-            data, ranges = ids.tobytes(), itertools.pairwise((4 * offsets).tolist())
-            self._known.update(zip(some, [data[begin:end] for begin, end in ranges]))
-            self._bytes_held += len(data) + sum(map(len, some)) + _CACHE_ENTRY_BYTES * len(some)
-        return list(map(self._known.__getitem__, forms))
+        return self._cache.encode(forms, form_of_spelling[spelling_of_word], words.bounds)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.utf8_is_alpha(words))
+        plain, others = (np.asarray(words.filter(mask)).tolist() for mask in (is_plain, ~is_plain))
+        encoded = self._encode_in_lines(plain), self._encode_whole(others)
+        order = np.concatenate([np.flatnonzero(is_plain), np.flatnonzero(~is_plain)])
+        return pa.concat_arrays([binary_array(*ids) for ids in encoded]).take(np.argsort(order))
+
+    def _encode_in_lines(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of letters many to a text, which is faster, if their ends can be told."""
+        starts = range(0, len(words), _WORDS_PER_LINE)
+        ids, _ = self._encode_whole([" ".join(words[at : at + _WORDS_PER_LINE]) for at in starts])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_whole(words)
 
 
 def _split(texts: pa.Array) -> Words:
