@@ -85,7 +85,7 @@ def byte_classes(data: np.ndarray, classify: Callable[[str], int]) -> np.ndarray
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a batch of texts, as byte ranges. Text i has words bounds[i] to bounds[i + 1]."""
+    """The words of some texts, as byte ranges. Text i has words bounds[i] to bounds[i + 1]."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.batches import (
     binary_array,
+    distinct,
     list_array,
     offsets_of,
     once_per_worker,
@@ -26,6 +27,7 @@ from tagtide.llm.batches import (
     utf8,
 )
 from tagtide.llm.columns import document_key, keyed, spare_name, whole_text, with_findings
+from tagtide.llm.id_cache import IdCache
 from tagtide.session import shuffle_partitions
 
 # The split pattern that goes with the public 50k rank files.
@@ -33,36 +35,30 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A pattern may look this many characters past the end of a piece.
 LOOKAHEAD = 8
-_CACHE_BYTES = 120 << 20
-_CACHE_ENTRY_BYTES = 130
+_TEXT_BYTES = 3 << 20
 _DECODED_IDS = 1 << 20
 
 
 class PieceEncoder:
-    """Turns pieces of text into ids, and remembers the ids of as many pieces as memory allows."""
+    """Turns pieces of text into ids. Each distinct piece is merged once while memory allows."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
-        self._packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self._known: dict[str, bytes] = {}
-        self._bytes_held = 0
+        self._cache = IdCache(self._encode_new)
 
-    def encode(self, texts: Iterable[Iterable[str]]) -> pa.Array:
+    def encode(self, texts: Iterable[list[str]]) -> pa.Array:
         """The ids of each text, given as its pieces."""
-        known, learn = self._known.get, self._learn
-        encoded = [b"".join([known(piece) or learn(piece) for piece in text]) for text in texts]
-        offsets = offsets_of([len(ids) // 4 for ids in encoded])
-        return list_array(np.frombuffer(b"".join(encoded), "<i4"), offsets)
-
-    def _learn(self, piece: str) -> bytes:
-        if self._bytes_held > _CACHE_BYTES:
-            self._known.clear()
-            self._bytes_held = 0
-        data = piece.encode()
-        ids = self._packed.get(data) or b"".join([self._packed[part] for part in self._merge(data)])
-        self._known[piece] = ids
-        self._bytes_held += len(data) + len(ids) + _CACHE_ENTRY_BYTES
-        return ids
+        pieces = [pa.array(text, pa.string()) for text in texts]
+        bounds = offsets_of(list(map(len, pieces)))
+        ids, offsets = self._cache.encode(*distinct(pa.concat_arrays(pieces)), bounds)
+        return list_array(ids.view(np.int32), offsets)
+
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        ranks, ids, offsets = self._ranks, [], [0]
+        for piece in np.asarray(pieces.cast(pa.binary())):
+            ids += map(ranks.__getitem__, [piece] if piece in ranks else self._merge(piece))
+            offsets.append(len(ids))
+        return binary_array(np.array(ids, np.uint32), np.array(offsets))
 
     def _merge(self, data: bytes) -> list[bytes]:
         """Keep joining the two neighbours of the lowest rank, the leftmost first, in n log n."""
@@ -107,43 +103,42 @@ def encode_documents(
 
     @F.arrow_udf("array<int>")
     def encode_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
+        for texts in text_slices(batches, _TEXT_BYTES):
             yield encoder().encode(map(splitter.findall, texts.to_pylist()))
 
-    @F.arrow_udf("array<int>")
-    def encode_scanned(texts: pa.Array, scans: pa.Array) -> pa.Array:
-        def pieces(text: str, lengths: pa.ListScalar) -> Iterator[str]:
-            chunks = [chunk.values.to_numpy() for chunk in lengths]
-            cuts = stitch(text, splitter, chunks, chunk_chars)
-            return (text[start:end] for start, end in itertools.pairwise(cuts))
+    def pieces(text: str, scan: pa.ListScalar) -> list[str]:
+        cuts = stitch(text, splitter, [chunk.values.to_numpy() for chunk in scan], chunk_chars)
+        return [text[start:end] for start, end in itertools.pairwise(cuts)]
 
-        return encoder().encode(pieces(text.as_py(), scan) for text, scan in zip(texts, scans))
+    @F.arrow_udf("array<int>")
+    def encode_scanned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, scans in batches:
+            for start, end in slice_bounds(utf8(texts)[1], _TEXT_BYTES):
+                yield encoder().encode(map(pieces, texts[start:end].to_pylist(), scans[start:end]))
 
     is_long = F.zeroifnull(F.octet_length(F.col("text").cast("string"))) > chunk_chars
-    long_docs, scans = docs.where(is_long), spare_name(docs, "scans")
-    scanned = _scan_chunks(long_docs, splitter, chunk_chars, overlap_chars).toDF("key", scans)
+    long_docs, name = docs.where(is_long), spare_name(docs, "scans")
+    scanned = _scan_chunks(long_docs, splitter, chunk_chars, overlap_chars).toDF("key", name)
     stitched = (
         with_findings(long_docs, document_key(), scanned)
-        .withColumn("token_ids", encode_scanned(whole_text(), scans))
-        .drop(scans)
+        .withColumn("token_ids", encode_scanned(whole_text(), name))
+        .drop(name)
     )
     return docs.where(~is_long).withColumn("token_ids", encode_whole(whole_text())).union(stitched)
 
 
-def decoded_bytes(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The raw bytes of the tokens, end to end. They need not be valid UTF-8.
+class Decoder:
+    """Turns lists of ids into the raw bytes of their tokens, which need not be valid UTF-8."""
 
-    Null and empty lists give no bytes. A null id or one outside the vocabulary fails the job.
-    """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
+    def __init__(self, ranks: Mapping[bytes, int]):
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
 
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
+    def decode(self, lists: pa.Array) -> pa.Array:
         id_offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         decoded = []
         for start, end in slice_bounds(id_offsets, _DECODED_IDS):
-            pieces = tokens.take(lists[start:end].flatten())
+            pieces = self._tokens.take(lists[start:end].flatten())
             if pieces.null_count:
                 raise ValueError("an id is null or not in the vocabulary")
             data, offsets = utf8(pieces)
@@ -151,6 +146,18 @@ def decoded_bytes(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
             decoded.append(binary_array(data, offsets[bounds]))
         return pa.concat_arrays(decoded)
 
+
+def decoded_bytes(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The raw bytes of the tokens, end to end.
+
+    Null and empty lists give no bytes. A null id or one outside the vocabulary fails the job.
+    """
+    decoder = Decoder(ranks)
+
+    @F.arrow_udf("binary")
+    def decode(lists: pa.Array) -> pa.Array:
+        return decoder.decode(lists)
+
     return decode(token_ids)
 
 

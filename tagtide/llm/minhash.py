@@ -5,8 +5,8 @@
    whose buckets are the fullest, which in a family of near copies is the one nearest the original.
    All buckets of one pivot form a neighbourhood, so a pair is not compared again for every band.
 3. Neighbourhoods are cut into blocks of bounded size, each compared within itself and with the
-   pivot. Only members that this does not connect to the pivot are then compared across blocks.
-   A block returns a spanning forest and never its pairs.
+   pivot. Only members that this does not connect to the pivot, and that an exact bound cannot rule
+   out, are then compared across blocks. A block returns a spanning forest and never its pairs.
 4. Large-star and small-star steps join the forests into components.
 """
 
@@ -18,7 +18,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.llm.batches import binary_array, list_array, struct_array, text_slices
+from tagtide.llm.batches import (
+    binary_array,
+    list_array,
+    slice_bounds,
+    struct_array,
+    text_slices,
+    utf8,
+)
 from tagtide.llm.columns import document_key, spare_name, whole_text, with_findings
 from tagtide.llm.components import star_components
 from tagtide.llm.groups import copy_per_salt, salt, salts_in_use, with_group_totals
@@ -147,42 +154,95 @@ def _links(
     members: DataFrame, sets: DataFrame, similarity: Similarity, limit: int, work: Workspace
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect the same nodes as all true links within neighbourhoods."""
-    node, is_pivot = F.col("node"), F.col("node") == F.col("pivot")
+    within = _compare(_own_blocks(members, limit), sets, similarity)
+    forests, open_count = work.save_measured(within, F.count_if(_is_open()))
+    if open_count:
+        once_each = forests.where((F.col("node") != F.col("pivot")) | (F.col("block") == 0))
+        crowds, widest = work.save_measured(_crowds(once_each, limit), F.max("open_blocks"))
+        if widest > 1:
+            crowds = _crowds(work.save(_without_loners(crowds, sets, similarity)), limit)
+        forests = forests.union(work.save(_compare(_block_pairs(crowds), sets, similarity)))
+    return forests.select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
+def _own_blocks(members: DataFrame, limit: int) -> DataFrame:
+    """Each member in one of its neighbourhood's ``blocks``, and the pivot in all of them."""
+    blocks = [_blocks_for(F.col("weight"), limit).alias("blocks")]
+    everywhere = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        with_group_totals(members, ["pivot"], blocks, F.col("node"))
+        .withColumn("block", F.explode(everywhere.otherwise(F.array(_one_of("blocks")))))
+        .withColumns({"probing": F.col("block"), "probed": F.col("block")})
+    )
+
+
+def _is_open() -> Column:
+    """Whether a member is not connected to its pivot, and has not met all the others yet."""
+    return (F.col("blocks") > 1) & (F.col("root") != F.col("pivot"))
 
-    def blocks_for(weight: Column) -> Column:
-        return F.ceil(F.zeroifnull(F.sum(weight)) / limit).cast("int")
 
-    def one_of(blocks: str) -> Column:
-        return F.pmod(F.hash("node"), F.col(blocks))
+def _crowds(members: DataFrame, limit: int) -> DataFrame:
+    """The neighbourhoods with open members, and how many blocks these and the others fill."""
+    counts = [
+        _blocks_for(F.when(_is_open(), F.col("weight")), limit).alias("open_blocks"),
+        _blocks_for(F.when(~_is_open(), F.col("weight")), limit).alias("settled_blocks"),
+    ]
+    large = members.where(F.col("blocks") > 1).drop("open_blocks", "settled_blocks")
+    return with_group_totals(large, ["pivot"], counts, F.col("node"), F.col("open_blocks") > 0)
 
-    sized = with_group_totals(members, ["pivot"], [blocks_for("weight").alias("blocks")], node)
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    block = F.explode(F.when(is_pivot, everywhere).otherwise(F.array(one_of("blocks"))))
-    tiles = sized.withColumn("block", block).withColumns(
-        {"probing": F.col("block"), "probed": F.col("block")}
+
+def _without_loners(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members that have too many shingles of their own to be linked with any other.
+
+    Texts that merely share a long passage crowd into its buckets. Comparing them would take the
+    square of their number, whereas counting their shingles rules them out in one pass.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slice_bounds(utf8(batch["shingles"])[1], 8 * BLOCK_SHINGLES):
+                data, offsets = utf8(batch["shingles"][start:end])
+                nodes = np.repeat(batch["node"][start:end].to_numpy(), np.diff(offsets) // 8)
+                found = np.unique(data.view(np.int64), return_index=True, return_counts=True)
+                shingles, first, uses = found
+                yield pa.record_batch({"shingle": shingles, "node": nodes[first], "uses": uses})
+
+    is_wide = F.col("open_blocks") > 1
+    crowded = sets.join(crowds.where(is_wide), "node", "left_semi").select("node", "shingles")
+    size = F.col("size")
+    loners = (
+        crowded.mapInArrow(tally, "shingle long, node long, uses long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.sum("uses").alias("uses"))
+        .where(F.col("uses") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+        .join(sets.select("node", (F.octet_length("shingles") / 8).alias("size")), "node")
+        .where(100 * (size - F.col("own")) < similarity.percent * size)
+        .select(F.col("node").alias("loner"))
     )
-    is_open = (F.col("blocks") > 1) & (F.col("root") != F.col("pivot"))
-    within, open_count = work.save_measured(_compare(tiles, sets, similarity), F.count_if(is_open))
-    forests = within
-    if open_count:
-        # The open members fill the first blocks, and each of these meets itself and all later ones.
-        counts = [
-            blocks_for(F.when(is_open, F.col("weight"))).alias("open_blocks"),
-            blocks_for(F.when(~is_open, F.col("weight"))).alias("settled_blocks"),
-        ]
-        once_each = within.where((F.col("blocks") > 1) & (~is_pivot | (F.col("block") == 0)))
-        crowds = with_group_totals(once_each, ["pivot"], counts, node, F.col("open_blocks") > 0)
-        settled_block = F.col("open_blocks") + one_of("settled_blocks")
-        block = F.when(is_open, one_of("open_blocks")).otherwise(settled_block)
-        partners = F.col("open_blocks") + F.when(is_open, F.col("settled_blocks")).otherwise(0)
-        tiles = (
-            crowds.withColumn("block", block)
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .withColumn("probing", F.least("block", "partner"))
-            .withColumn("probed", F.greatest("block", "partner"))
-        )
-        forests = within.union(work.save(_compare(tiles, sets, similarity)))
-    return forests.select(node.alias("a"), F.col("root").alias("b"))
+    return crowds.join(loners, is_wide & (F.col("node") == F.col("loner")), "left_anti")
+
+
+def _block_pairs(crowds: DataFrame) -> DataFrame:
+    """The open members fill the first blocks, and each of these meets itself and all later ones."""
+    settled_block = F.col("open_blocks") + _one_of("settled_blocks")
+    block = F.when(_is_open(), _one_of("open_blocks")).otherwise(settled_block)
+    partners = F.col("open_blocks") + F.when(_is_open(), F.col("settled_blocks")).otherwise(0)
+    return (
+        crowds.withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("probing", F.least("block", "partner"))
+        .withColumn("probed", F.greatest("block", "partner"))
+    )
+
+
+def _blocks_for(weight: Column, limit: int) -> Column:
+    return F.ceil(F.zeroifnull(F.sum(weight)) / limit).cast("int")
+
+
+def _one_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(blocks), "node"), F.col(blocks)).cast("int")
 
 
 def _compare(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

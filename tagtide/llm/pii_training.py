@@ -117,9 +117,9 @@ def _window(text: str, spans: list[Span], rng: random.Random) -> tuple[str, list
         if start >= position or not position:
             value, is_whole = text[max(0, start) : end], 0 <= start and end <= len(text)
             value = _respelled(kind, value, rng) if is_whole and rng.random() < 0.7 else value
-            pieces += [(_with_decoy(text[position : max(0, start)], rng), None), (value, kind)]
+            pieces += [(_varied(text[position : max(0, start)], rng), None), (value, kind)]
             position = end
-    pieces += [(_with_decoy(text[position:], rng), None), (" " * 2 * _WINDOW, None)]
+    pieces += [(_varied(text[position:], rng), None), (" " * 2 * _WINDOW, None)]
     tags = []
     for piece, kind in pieces:
         begins = 2 * KINDS.index(kind) + 1 if kind else OUTSIDE
@@ -132,8 +132,10 @@ def _window(text: str, spans: list[Span], rng: random.Random) -> tuple[str, list
 def _respelled(kind: str, value: str, rng: random.Random) -> str:
     digits = re.sub("[^0-9]", "", value)
     if kind == "email":
+        # Other letters and lengths keep the tagger from learning one provider's name.
         at, dot = rng.choice(_AT_AND_DOT)
-        local, _, domain = rng.choice([value, re.sub("[0-9]", "e", value)]).rpartition("@")
+        names = rng.choice(["[A-Za-z]+", "[A-Za-z0-9]+"])
+        local, _, domain = re.sub(names, lambda _: _some_letters(rng), value).rpartition("@")
         local = rng.choice([local, local.title(), local.replace(".", ""), local.replace(".", "_")])
         return local + at + dot.join(domain.split(".")[-rng.randint(2, 3) :])
     if kind == "ip":
@@ -145,8 +147,14 @@ def _respelled(kind: str, value: str, rng: random.Random) -> str:
     return rng.choice(_PHONE_FORMS).format(digits[-10:-7], digits[-7:-4], digits[-4:])
 
 
-def _with_decoy(text: str, rng: random.Random) -> str:
-    """At times put a date, a price or another harmless number between two of the first words."""
+def _some_letters(rng: random.Random) -> str:
+    return "".join(rng.choices(string.ascii_lowercase + "aeiot", k=rng.randint(2, 8)))
+
+
+def _varied(text: str, rng: random.Random) -> str:
+    """At times give text other letters, or put a harmless number among its first words."""
+    if rng.random() < 0.4:
+        text = re.sub("[a-z]+", lambda _: _some_letters(rng), text)
     words = text.split(" ")
     if len(words) > 3 and rng.random() < 0.4:
         words.insert(rng.randrange(2, min(len(words) - 1, 8)), rng.choice(_DECOYS))

@@ -2,7 +2,7 @@
 
 import hashlib
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm import byte_bpe, language_id, pii_training, quality_classifier, url_filter
+from tagtide.llm.batches import binary_array, offsets_of, struct_array
 from tagtide.llm.decontamination import mark_contamination
 from tagtide.llm.line_dedup import remove_repeated_lines
 from tagtide.llm.minhash import near_duplicate_groups
@@ -52,8 +53,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the three-line windows that came before, and what it lost."""
-    return remove_repeated_lines(_texts(spark, data_dir))
+    """Each document's text without the three-line windows that came before, and the lines lost."""
+    return remove_repeated_lines(_texts(spark, data_dir)).drop("removed_lines")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +66,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     ranks = read_ranks(vocabulary_path(MULTILINGUAL_RANKS))
-    ids = F.col("token_ids")
-    return byte_bpe.encode_documents(_texts(spark, data_dir), ranks).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        _digest(ids, lambda data: hashlib.sha256(data).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded_bytes(ids, ranks), 256).alias("decoded_sha256"),
-    )
+    decoder = byte_bpe.Decoder(ranks)
+
+    def sha256(values: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(data).hexdigest() for data in values.to_pylist()])
+
+    # Spark chains this to the encoder in one Python worker, so the ids never pass through the JVM.
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def summarise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield struct_array(
+                n_tokens=lists.value_lengths().cast(pa.int64()),
+                ids_sha256=sha256(_packed(lists)),
+                decoded_sha256=sha256(decoder.decode(lists)),
+            )
+
+    encoded = byte_bpe.encode_documents(_texts(spark, data_dir), ranks)
+    return encoded.withColumn("summary", summarise("token_ids")).select("doc_id", "summary.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +143,12 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _packed(lists: pa.Array) -> pa.Array:
+    """Each list's ids as little-endian unsigned 32-bit integers."""
+    ids = lists.flatten().to_numpy().astype("<u4")
+    return binary_array(ids, offsets_of(lists.value_lengths().to_numpy()))
+
+
 def _digest(token_ids: Column, summarise: Callable[[bytes], object], result_type: str) -> Column:
     """``summarise`` of each list's ids as little-endian unsigned 32-bit integers."""
 

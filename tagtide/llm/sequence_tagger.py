@@ -60,15 +60,19 @@ class Tagger(NamedTuple):
     def decode(self, symbols: np.ndarray) -> np.ndarray:
         """The best tag sequence of each window, by the Viterbi algorithm.
 
-        Most windows need no search: if no tag ever beats OUTSIDE, even with the best transitions
-        into it and back, then staying outside throughout is the best path.
+        Most windows need no search. ``lead`` bounds how far any path now inside a span is ahead of
+        the one that stays OUTSIDE; if none is ever ahead on leaving, staying outside is the best.
         """
         emissions = self.emissions(symbols)
         gains = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
-        allowance = (gains.max(axis=0).clip(0) + gains[:, OUTSIDE].clip(0))[1:, None]
+        entering, going_on = gains[OUTSIDE, 1:, None], gains[1:, 1:].max(axis=0)[:, None]
+        leaving, arriving = gains[1:, OUTSIDE].max(), 0
         unclear = np.zeros(symbols.shape[1], bool)
         for scores in emissions:
-            unclear |= (scores[1:] + allowance).max(axis=0) >= scores[OUTSIDE]
+            lead = (scores[1:] + arriving).max(axis=0) - scores[OUTSIDE]
+            unclear |= lead >= -leaving
+            arriving = np.maximum(lead + going_on, entering)
+        unclear |= lead >= 0
         tags = np.full(symbols.shape, OUTSIDE, np.int8)
         tags[:, unclear] = self._best_paths(emissions.compress(unclear, axis=2))
         return tags
