@@ -2,9 +2,8 @@
 
 import hashlib
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from tagtide.llm.pii_patterns import KINDS
 from tagtide.llm.quality_rules import assess_quality
 from tagtide.llm.shingles import Similarity
 from tagtide.llm.tables import fold, read_corpus_table
-from tagtide.llm.token_files import read_token_files, write_token_files
+from tagtide.llm.token_files import map_token_files, write_token_files
 from tagtide.llm.url_filter import ALLOW, BLOCK, ListedRule
 from tagtide.llm.vocabularies import MULTILINGUAL_RANKS, WORD_TOKENIZER, read_ranks, vocabulary_path
 from tagtide.storage.scratch import scratch_folder
@@ -100,15 +99,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; read back each one's position, length and checksum."""
-    path = scratch_folder(spark, "token-files")
-    tokenizer = vocabulary_path(WORD_TOKENIZER)
+
+    def summarise(documents: pa.RecordBatch) -> pa.RecordBatch:
+        lists = documents["token_ids"]
+        checksums = pa.array(map(zlib.crc32, _packed(lists).to_pylist()), pa.int64())
+        return (
+            documents.select(["doc_id", "start"])
+            .append_column("n_tokens", lists.value_lengths().cast(pa.int64()))
+            .append_column("ids_crc32", checksums)
+        )
+
+    path, tokenizer = scratch_folder(spark, "token-files"), vocabulary_path(WORD_TOKENIZER)
     write_token_files(_texts(spark, data_dir), path, tokenizer, END_OF_DOCUMENT)
-    return read_token_files(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest(F.col("token_ids"), zlib.crc32, "long").alias("ids_crc32"),
-    )
+    columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return map_token_files(spark, path, summarise, columns)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +151,3 @@ def _packed(lists: pa.Array) -> pa.Array:
     """Each list's ids as little-endian unsigned 32-bit integers."""
     ids = lists.flatten().to_numpy().astype("<u4")
     return binary_array(ids, offsets_of(lists.value_lengths().to_numpy()))
-
-
-def _digest(token_ids: Column, summarise: Callable[[bytes], object], result_type: str) -> Column:
-    """``summarise`` of each list's ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digest(lists: pa.Array) -> pa.Array:
-        each = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths()))[:-1]
-        return pa.array([summarise(ids.astype("<u4").tobytes()) for ids in each])
-
-    return digest(token_ids)

@@ -8,7 +8,7 @@ tasks harmless on any file system. That is why their names end in .txt and their
 
 import posixpath
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -74,6 +74,17 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each document's ``doc_id``, the number of ids before it as ``start``, and ``token_ids``."""
+    columns = "doc_id long, start long, token_ids array<int>"
+    return map_token_files(spark, path, lambda documents: documents, columns)
+
+
+def map_token_files(
+    spark: SparkSession, path: str, derive: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """The rows of ``schema`` that ``derive`` makes of each batch of ``read_token_files``.
+
+    It runs where the ids are unpacked, so they need not pass through the JVM to reach Python code.
+    """
     parts = spark.read.schema(_PARTS).parquet(posixpath.join(path, "parts"))
     part_starts = {row.part: row.start for row in parts.collect()}
 
@@ -92,7 +103,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     }
                 )
 
-    return _shards(spark, path).mapInArrow(unpack, "doc_id long, start long, token_ids array<int>")
+    return _shards(spark, path).mapInArrow(lambda batches: map(derive, unpack(batches)), schema)
 
 
 def _shards(spark: SparkSession, path: str) -> DataFrame:
