@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.batches import SLICE_BYTES, list_array, ngrams, slice_bounds, utf8
 from tagtide.llm.columns import document_key, let, whole_text, with_findings
-from tagtide.llm.groups import copy_per_salt, salt, salts_in_use
+from tagtide.llm.groups import copy_per_salt, never_broadcast, salt, salts_in_use
 from tagtide.llm.templates import NAME, WORD, Tokens
 from tagtide.storage.scratch import Workspace, materialize
 
@@ -93,7 +93,7 @@ def mark_contamination(
             F.bool_or("reparameterised").alias("reparameterised"),
         )
     )
-    return with_findings(docs, document_key(), findings).withColumns(
+    return with_findings(docs, document_key(), never_broadcast(findings)).withColumns(
         {
             "contaminated": F.coalesce("contaminated", F.lit(False)),
             "item_ids": F.coalesce("item_ids", F.array()),
@@ -106,7 +106,7 @@ def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that ``mark_contamination`` finds clean, with their own columns only."""
-    found = benchmark_matches(docs, benchmark, matching).select("key")
+    found = never_broadcast(benchmark_matches(docs, benchmark, matching).select("key"))
     return docs.join(found, document_key() == found["key"], "left_anti")
 
 

@@ -44,6 +44,14 @@ def with_group_totals(
     return salted.join(copy_per_salt(groups), [*keys, "salt"]).drop("salt")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that it is joined the same way at every size.
+
+    A trial on a sample then shows what a full run costs.
+    """
+    return rows.hint("merge")
+
+
 def drawn(identity: Column, share: float) -> Column:
     """True for about ``share`` of all identities, and for the same ones in every table and run."""
     scale = 1 << 52

@@ -28,7 +28,7 @@ from tagtide.llm.batches import (
 )
 from tagtide.llm.columns import document_key, spare_name, whole_text, with_findings
 from tagtide.llm.components import star_components
-from tagtide.llm.groups import copy_per_salt, salt, salts_in_use, with_group_totals
+from tagtide.llm.groups import copy_per_salt, never_broadcast, salt, salts_in_use, with_group_totals
 from tagtide.llm.shingles import ShingleSets, Similarity, band_keys, link_block
 from tagtide.session import shuffle_partitions
 from tagtide.storage.scratch import Workspace, materialize
@@ -80,7 +80,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
         sets = work.save(_full_sets(docs, classes.join(members, "node", "left_semi"), similarity))
         links = _links(members, sets, similarity, block_shingles, work)
         work.release(members, sets)
-        return materialize(_memberships(sketches, classes, star_components(links, work), work))
+        memberships = _memberships(sketches, classes, star_components(links, work), work)
+        return never_broadcast(materialize(memberships))
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,7 +144,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
 
     return (
         docs.select(document_key().alias("key"), "text")
-        .join(wanted.select("key", "node"), "key")
+        .join(never_broadcast(wanted.select("key", "node")), "key")
         .dropDuplicates(["key"])
         .select("node", describe(whole_text()).alias("described"))
         .select("node", "described.*")

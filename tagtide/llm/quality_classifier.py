@@ -117,7 +117,8 @@ def fit_quality_model(
 
     Labels other than 0 and 1, null ids and ids without a document are ignored. An id is one
     example, with the mean of its labels and the greatest of its texts. Beyond ``max_examples``, ids
-    are drawn by their hash before any text is shuffled. Without examples all weights are 0.
+    are drawn by their hash. So many ids at most are broadcast, and only their texts are shuffled.
+    Without examples all weights are 0.
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, whole_text().alias("text"))
@@ -132,7 +133,7 @@ def fit_quality_model(
         targets, count = work.save_measured(targets, F.count("*"))
         in_draw = drawn(F.col("doc_id"), 1.05 * training.max_examples / max(1, count))
         chosen = targets.where(in_draw).orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
-        drawn_texts = texts.where(in_draw).join(chosen, "doc_id")
+        drawn_texts = texts.where(in_draw).join(F.broadcast(chosen), "doc_id")
         examples, size = work.save_measured(
             drawn_texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")),
             F.sum(F.greatest(F.octet_length("text"), F.lit(_MIN_EXAMPLE_BYTES))),
