@@ -15,7 +15,7 @@ from tagtide.llm.columns import (
     whole_text,
     with_findings,
 )
-from tagtide.llm.groups import with_group_totals
+from tagtide.llm.groups import never_broadcast, with_group_totals
 from tagtide.storage.scratch import Workspace, materialize
 
 _PADDING = " \t\x0b\x0c\r"
@@ -32,8 +32,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     This adds ``removed_lines``, the merged ranges ``first`` to ``last`` counted from 0, and their
     total ``n_removed_lines``. A text that loses all its lines becomes empty. Null texts and those
-    with fewer lines than a window are unchanged. Only the last join moves texts, and it does so
-    only if the table of ranges is too large for Spark to broadcast.
+    with fewer lines than a window are unchanged. Texts are shuffled once, to meet their ranges.
     """
     marked = with_findings(docs, document_key(), _repeated_ranges(docs, window, "removed_lines"))
     ranges = F.coalesce("removed_lines", F.array())
@@ -59,7 +58,7 @@ def _repeated_ranges(docs: DataFrame, window: int, name: str) -> DataFrame:
         raise ValueError("a window has at least one line")
     with Workspace() as work:
         windows = work.save(_line_windows(docs, window))
-        return materialize(_later_occurrences(windows).toDF("key", name))
+        return never_broadcast(materialize(_later_occurrences(windows).toDF("key", name)))
 
 
 def _line_windows(docs: DataFrame, window: int) -> DataFrame:
