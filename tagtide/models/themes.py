@@ -1,92 +1,141 @@
-"""Themes among tags, learned by latent Dirichlet allocation.
+"""Themes among tags, learned as a mixture of tag distributions by expectation-maximisation.
 
 A document is the tag set of a photo. Photos with equal tags on one day at one location form a
-single document, so that a bulk upload neither makes a theme of its own nor is scored many times.
+single document, so that a bulk upload does not make a theme of its own. The model is a table with
+one row per tag: every tag and every document shapes it, and it never has to fit into one machine.
 """
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
 from tagtide.functions.times import utc_day
 from tagtide.operators.events import dated
+from tagtide.operators.joins import join_totals
+from tagtide.operators.ranking import top_per_group
 from tagtide.schemas import LOCATION
-from tagtide.storage.scratch import materialize_measured
+from tagtide.storage.scratch import Workspace, materialize
 
-_MIX = (
-    "taken_day date, lat string, lon string, theme_no int, theme_tags string, share double, "
-    "photos bigint"
-)
 _TAGS_PER_NAME = 5
-_DOCUMENTS_PER_STEP = 10_000
+# The uses that every tag is credited with in every theme.
+_SMOOTHING = 0.1
+# Themes start almost alike, so that what many tags have in common pulls them apart, not chance.
+_FIRST_DIFFERENCE = 0.2
+# All documents move at once, so each keeps this part of its last shares lest two swap for ever.
+_INERTIA = 0.25
 
 
 def daily_theme_mix(
-    events: DataFrame, themes: int = 8, vocabulary_size: int = 5000, steps: int = 20, seed: int = 1
+    events: DataFrame, themes: int = 8, steps: int = 15, seed: int = 1
 ) -> DataFrame:
     """Per day, location and theme: the theme's typical tags and its ``share`` of the ``photos``.
 
-    The model knows the ``vocabulary_size`` most used tags, in lower case. Every dated photo with a
-    tag is scored; one without a known tag counts equally towards all themes.
+    All dated photos with a tag take part, with their tags in lower case, in each of the ``steps``.
     """
-    tag_sets, document_count = materialize_measured(
+    group = ["taken_day", *LOCATION]
+    tag_sets = (
         dated(events.where(F.trim("tags") != ""))
-        .groupBy(
-            utc_day(F.col("taken")).alias("taken_day"),
-            *LOCATION,
-            F.sort_array(tag_set(F.lower("tags"))).alias("tags"),
-        )
-        .agg(F.count("*").alias("photos")),
-        F.count("*"),
+        .withColumn("taken_day", utc_day(F.col("taken")))
+        .groupBy(*group, F.sort_array(tag_set(F.lower("tags"))).alias("tags"))
+        .agg(F.count("*").alias("photos"))
     )
-    if not document_count:
-        return events.sparkSession.createDataFrame([], _MIX)
-
-    vocabulary = _vocabulary(tag_sets, vocabulary_size, document_count)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tags", "features")
-    documents = vectorizer.transform(tag_sets)
-    model = LDA(
-        k=themes,
-        maxIter=steps,
-        seed=seed,
-        learningOffset=1.0,
-        subsamplingRate=min(1.0, max(_DOCUMENTS_PER_STEP / document_count, 1 / steps)),
-    ).fit(documents)
-    names = _names(model.topicsMatrix().toArray(), vocabulary)
-
-    scored = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
-    even = F.array_repeat(F.lit(1 / themes), themes)
-    shares = F.when(F.array_max("shares") > 0, F.col("shares")).otherwise(even)
-    return (
-        scored.select("*", F.posexplode(shares).alias("theme_no", "share"))
-        .groupBy("taken_day", *LOCATION, "theme_no")
-        .agg(
-            F.get(F.lit(names), F.col("theme_no")).alias("theme_tags"),
-            (F.sum(F.col("share") * F.col("photos")) / F.sum("photos")).alias("share"),
-            F.sum("photos").alias("photos"),
+    with Workspace() as work:
+        documents = work.save(tag_sets.withColumn("id", F.monotonically_increasing_id()))
+        members = _learn(documents.select("id", "tags"), themes, steps, seed, work)
+        share = F.sum(F.col("share") * F.col("photos")) / F.sum("photos")
+        return materialize(
+            documents.join(members.drop("tags"), "id")
+            .select("*", F.posexplode("shares").alias("theme_no", "share"))
+            .groupBy(*group, "theme_no")
+            .agg(share.alias("share"), F.sum("photos").alias("photos"))
+            .join(F.broadcast(_names(members, themes)), "theme_no")
+            .select(*group, "theme_no", "theme_tags", "share", "photos")
         )
+
+
+def _learn(documents: DataFrame, themes: int, steps: int, seed: int, work: Workspace) -> DataFrame:
+    """The documents with their ``shares``: how likely each is to belong to each theme."""
+
+    def noise(theme: int) -> Column:
+        of_tags = F.transform("tags", lambda tag: F.hash(F.lit(seed), F.lit(theme), tag) / 2**31)
+        return F.aggregate(of_tags, F.lit(0.0), lambda total, one: total + one) / F.size("tags")
+
+    tag_count = documents.select(F.explode("tags")).distinct().count()
+    first = _normalised([_FIRST_DIFFERENCE * noise(theme) for theme in range(themes)])
+    members, sizes = work.save_measured(documents.withColumn("shares", first), _sizes(themes))
+    for _ in range(steps if tag_count else 0):
+        before = members
+        members, sizes = work.save_measured(_step(before, sizes, tag_count), _sizes(themes))
+        work.release(before)
+    return members
+
+
+def _step(members: DataFrame, sizes: list[float], tag_count: int) -> DataFrame:
+    """Judge each document by what all the others say of its tags."""
+    themes = range(len(sizes))
+
+    def log_likelihood(theme: int) -> Column:
+        own = F.col("shares")[theme]
+        uses = F.col("uses")[theme] - own + _SMOOTHING
+        size = F.col("sizes")[theme] - own * F.col("length") + _SMOOTHING * tag_count
+        return F.sum(F.log(uses / size)).alias(f"likelihood_{theme}")
+
+    def blend(new: Column, old: Column) -> Column:
+        return (1 - _INERTIA) * new + _INERTIA * old
+
+    # The sizes come in as data, so that Spark can reuse the code compiled for the last step.
+    model = _tag_uses(members, len(sizes)).withColumn("sizes", F.explode(F.array(F.lit(sizes))))
+    carried = members.select("id", "shares", F.size("tags").alias("length"), _each_tag())
+    posterior = _normalised([F.col(f"likelihood_{theme}") for theme in themes])
+    return (
+        join_totals(carried, model, "tag")
+        .groupBy("id")
+        .agg(*map(log_likelihood, themes))
+        .join(members, "id")
+        .select("id", "tags", F.zip_with(posterior, "shares", blend).alias("shares"))
     )
 
 
-def _names(uses: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """Name each theme after the tags that set it apart, from its ``uses`` of each tag.
+def _names(members: DataFrame, themes: int) -> DataFrame:
+    """One row per theme, with the tags that set it apart.
 
     Its most used tags would be the same few that are popular everywhere.
     """
-    in_theme = uses / uses.sum(axis=0)
-    overall = uses.sum(axis=1, keepdims=True) / uses.sum()
-    salience = in_theme * np.log(in_theme / overall)
-    leading = np.argsort(-salience, axis=0)[:_TAGS_PER_NAME]
-    return [" ".join(vocabulary[index] for index in theme) for theme in leading.T]
-
-
-def _vocabulary(tag_sets: DataFrame, size: int, document_count: int) -> list[str]:
-    """The most used tags, less those on most documents, which would only blur one of the themes."""
-    uses = tag_sets.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    most_used = uses.orderBy(F.desc("count"), "tag").take(size)
-    telling = [tag for tag, count in most_used if count <= document_count / 2]
-    return telling or [tag for tag, _ in most_used]
+    (sizes,) = members.agg(_sizes(themes)).first()
+    in_theme = F.try_divide("in_theme", F.get(F.lit(sizes), F.col("theme_no")))
+    overall = sum(F.col("uses")[theme] for theme in range(themes)) / sum(sizes)
+    each_theme = F.posexplode("uses").alias("theme_no", "in_theme")
+    salient = _tag_uses(members, themes).select("*", each_theme)
+    salience = in_theme * F.log(in_theme / overall)
+    leading = top_per_group(salient, ["theme_no"], [salience.desc(), "tag"], _TAGS_PER_NAME)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "tag")))
+    return leading.groupBy("theme_no").agg(F.array_join(in_order["tag"], " ").alias("theme_tags"))
+
+
+def _tag_uses(members: DataFrame, themes: int) -> DataFrame:
+    """The model: each ``tag`` with its expected ``uses`` in each theme."""
+    uses = F.array(*(F.sum(F.col("shares")[theme]) for theme in range(themes)))
+    return members.select("shares", _each_tag()).groupBy("tag").agg(uses.alias("uses"))
+
+
+def _each_tag() -> Column:
+    return F.explode("tags").alias("tag")
+
+
+def _sizes(themes: int) -> Column:
+    """An aggregate over documents: the expected uses of all tags in each theme."""
+    uses = (F.col("shares")[theme] * F.size("tags") for theme in range(themes))
+    return F.array(*(F.zeroifnull(F.sum(each)) for each in uses))
+
+
+def _normalised(logs: list[Column]) -> Column:
+    """Probabilities in proportion to those of which ``logs`` are the logarithms."""
+
+    def scale(weights: Column) -> Column:
+        total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+        return F.transform(weights, lambda weight: weight / total)
+
+    def from_logs(values: Column) -> Column:
+        return F.transform(values, lambda value: F.exp(value - F.array_max(values)))
+
+    return F.transform(F.transform(F.array(F.array(*logs)), from_logs), scale)[0]

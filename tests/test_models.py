@@ -118,6 +118,19 @@ def test_themes_are_named_after_what_tells_places_apart(spark):
     assert leading == {"coast": {"sea", "sand", "wave"}, "alps": {"snow", "peak", "ski"}}
 
 
+def test_a_theme_made_only_of_the_rarest_of_many_tags_is_found(spark):
+    random, rows = np.random.default_rng(1), []
+    for name, tags, uses in [("city", 2560, 12), ("farm", 2560, 12), ("rare", 800, 8)]:
+        drawn = np.concatenate([random.permutation(tags) for _ in range(uses)]).reshape(-1, 8)
+        rows += [event(" ".join(f"{name}{n}" for n in photo), lat=name) for photo in drawn]
+    mix = daily_theme_mix(frame(spark, rows, schemas.EVENT)).collect()
+    own = [row for row in mix if all(tag.startswith("rare") for tag in row.theme_tags.split())]
+    shares = Counter()
+    for row in own:
+        shares[row.lat] += row.share
+    assert shares["rare"] > 0.9 and max(shares["city"], shares["farm"]) < 0.1
+
+
 def test_the_themes_of_a_day_and_location_add_up_to_one(spark, odd_dir):
     mix = predictions.tag_topics(spark, odd_dir)
     totals = tuples(mix.groupBy("taken_day", "lat", "lon").sum("share"))
