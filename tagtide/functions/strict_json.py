@@ -1,8 +1,11 @@
 """JSON parsing that accepts exactly one well-formed object."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEAL = secrets.token_hex(8)
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -14,17 +17,18 @@ def parse_object(text: Column, fields: str) -> Column:
     """The struct of ``fields``; null unless ``text`` is one JSON object whose values fit them.
 
     ``from_json`` alone ignores whatever follows the first object and answers a broken text with a
-    struct of nulls, just as it answers ``{}``. Parsed as the first item of a two-item list in a
-    frame, the text has to end where the object does.
+    struct of nulls, just as it answers ``{}``. So the text is parsed as the first item of a list,
+    which must end in a seal that no text can know. The text then ends where its object does.
     """
     framed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(',null],"framed":true}')),
-        f"items array<struct<{fields}>>, framed boolean, unparsed string",
+        F.concat(F.lit('{"items":['), text, F.lit(f',{{"seal":"{_SEAL}"}}]}}')),
+        f"items array<struct<{fields}, seal string>>, unparsed string",
         _OPTIONS,
     )
 
     def first_item(frame: Column) -> Column:
-        intact = frame["framed"] & frame["unparsed"].isNull()
-        return F.when(intact & (F.size(frame["items"]) == 2), frame["items"][0])
+        items = frame["items"]
+        is_sealed = frame["unparsed"].isNull() & (F.get(items, 1)["seal"] == _SEAL)
+        return F.when(is_sealed, items[0].dropFields("seal"))
 
     return F.transform(F.array(framed), first_item)[0]

@@ -5,7 +5,7 @@ import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.messages import encode_events
@@ -28,20 +28,27 @@ def publish_with_report(events: DataFrame, topic: Topic) -> DataFrame:
     messages, label = encode_events(events), _new_label()
     try:
         topic.publish(messages, label)
+        broke_off = False
     except (Py4JJavaError, PySparkException):
         log.exception("Publishing %s broke off; the report lists what is missing.", label)
+        broke_off = True
     held = topic.read(events.sparkSession).where(F.col("label") == label)
-    delivered = held.select(F.col("value").cast("string").alias("message"), "partition")
-    failed = messages.select("message").exceptAll(delivered.select("message"))
-    outcomes = delivered.withColumn("status", F.lit("delivered")).unionByName(
-        failed.withColumn("status", F.lit("failed")), allowMissingColumns=True
-    )
-    return outcomes.select(
-        F.get_json_object("message", "$.photo_id").alias("photo_id"),
-        "status",
-        "partition",
-        F.octet_length("message").alias("message_bytes"),
-    )
+    delivered = held.select(*_summary(F.col("value").cast("string")), "partition")
+    outcomes = delivered.withColumn("status", F.lit("delivered"))
+    if broke_off:
+        meant = messages.select(*_summary(F.col("message")))
+        failed = meant.exceptAll(delivered.drop("partition")).withColumn("status", F.lit("failed"))
+        outcomes = outcomes.unionByName(failed, allowMissingColumns=True)
+    return outcomes.select("photo_id", "status", "partition", "message_bytes")
+
+
+def _summary(message: Column) -> list[Column]:
+    """What the report says of a message, and a digest that stands in for it in comparisons."""
+    return [
+        F.get_json_object(message, "$.photo_id").alias("photo_id"),
+        F.octet_length(message).alias("message_bytes"),
+        F.xxhash64(message).alias("digest"),
+    ]
 
 
 def _new_label() -> str:

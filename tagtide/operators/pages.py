@@ -176,10 +176,14 @@ def _parse_body(body: Column) -> Column:
     entry, so that a value of the wrong type counts as missing and costs no other value.
     """
 
+    def parse_entry(text: Column, value: Column) -> Column:
+        # As text, an object looks the same as a string that spells one.
+        is_string = F.schema_of_variant(value).eqNullSafe("STRING")
+        return F.when(~is_string, parse_object(text, schemas.PAGE_ENTRY))
+
     def with_parsed_entries(raw: Column) -> Column:
-        entries = F.transform(
-            raw["photos"]["photo"], lambda entry: parse_object(entry, schemas.PAGE_ENTRY)
-        )
+        values = F.try_variant_get(F.try_parse_json(body), "$.photos.photo", "array<variant>")
+        entries = F.zip_with(raw["photos"]["photo"], F.coalesce(values, F.array()), parse_entry)
         return raw.withField("photos.photo", entries)
 
     salvaged = F.transform(F.array(F.from_json(body, _BODY_WITH_RAW_ENTRIES)), with_parsed_entries)

@@ -30,6 +30,7 @@ class Topic(Protocol):
 class FolderTopic:
     """One subfolder per shipment, one message per line. A label is published at most once.
 
+    A line starts with the message's number and a tab, which keeps the order within its file.
     ``stream_options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
     """
 
@@ -39,7 +40,7 @@ class FolderTopic:
     def publish(self, messages: DataFrame, label: str) -> None:
         spark = messages.sparkSession
         if not files.exists(spark, posixpath.join(self.path, label)):
-            lines = messages.select("message")
+            lines = messages.select(F.concat_ws("\t", F.monotonically_increasing_id(), "message"))
             files.FolderWriter(spark, self.path).commit(label, lines.write.text)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -118,10 +119,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def _from_lines(lines: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     part_number = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2))
+    prefix = F.regexp_extract("value", r"^\d{1,18}\t", 0)
+    # Files that another program dropped here have no numbers, and their lines no order.
+    number = F.coalesce(prefix.try_cast("long"), F.shiftright(F.xxhash64("value"), 2))
     return lines.select(
-        F.xxhash64(path, "value").alias("message_id"),
+        (F.shiftright(F.xxhash64(path), 2) + number).alias("message_id"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").cast("binary").alias("value"),
+        F.substr(F.col("value").cast("binary"), F.length(prefix) + 1).alias("value"),
         part_number.try_cast("int").alias("partition"),
         F.substring_index(F.substring_index(path, "/", -2), "/", 1).alias("label"),
     )

@@ -23,6 +23,8 @@ NOT_QUITE_JSON = [
     b'{"tags": "sun"}, {}',
     b'{"tags": "sun"}]}',
     b'{"tags": "sun"}, null]}',
+    b'{"photo_id":"1"},null],"x":[1',
+    b'{"photo_id":"1"},{"seal":"guessed"}],"x":[1',
     b'{"tags": "raw\nbreak"}',
     b'{"lat": NaN}',
     b'{"tags": "\xe9"}',

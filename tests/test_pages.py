@@ -28,6 +28,7 @@ def test_dispositions_follow_status_code_and_attempt(spark):
         ('{"stat": "Fail", "code": 100}', 1, None, "ok"),
         (None, 1, None, "retry"),
         ('{"stat": "ok"', 3, None, "exhausted"),
+        ('{"stat": "ok"},null],"x":[1', 1, None, "retry"),
         (failure(10), 2, 10, "retry"),
         (failure(106), 3, 106, "exhausted"),
         (failure("100"), 1, None, "retry"),
@@ -51,6 +52,11 @@ def test_a_bad_entry_does_not_cost_its_neighbours(spark):
     ]
 
 
+def test_a_string_that_spells_an_entry_is_no_entry(spark):
+    entries = pages.page_entries(parsed(spark, page(1, json.dumps(entry("1")), entry("2"), None)))
+    assert tuples(entries, "entry_no", "photo_id") == [(1, None), (2, "2"), (3, None)]
+
+
 def test_the_photos_of_a_failed_page_are_ignored(spark):
     body = json.dumps({"stat": "fail", "code": 10, "photos": {"photo": [entry("1")]}})
     assert pages.page_entries(parsed(spark, page(1, body=body))).isEmpty()

@@ -9,8 +9,9 @@ from tagtide.jobs.publishing import publish_with_report
 from tagtide.plans.messages import topic_delivery_report
 from tagtide.sources.datasets import read_table
 from tagtide.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
+from tagtide.streaming.first_sightings import read_first_events, start_first_events
 from tagtide.streaming.sinks import for_each_batch
-from tests.rows import event, frame, instant, tuples, values
+from tests.rows import event, frame, instant, plan_text, tuples, values
 
 
 def texts(spark, *messages):
@@ -24,6 +25,19 @@ def test_a_shipment_is_published_only_once(spark, topic):
     assert tuples(topic.read(spark), "label", "value") == [("first", sent), ("second", sent)]
 
 
+def test_the_first_of_two_copies_in_one_file_is_the_first_event(spark, feed, output, run):
+    feed.send(*(event(tags, photo_id=str(n)) for tags in ("first", "again") for n in range(100)))
+    start_first_events(feed.events, output, run).awaitTermination()
+    assert values(read_first_events(spark, output), "tags") == ["first"] * 100
+
+
+def test_lines_without_a_number_are_read_as_they_are(spark, topic):
+    Path(topic.path, "dropped").mkdir(parents=True)
+    Path(topic.path, "dropped", "lines.txt").write_text('{"a":\t1}\n12\n')
+    assert values(topic.read(spark), "value") == [b"12", b'{"a":\t1}']
+    assert len(set(values(topic.read(spark), "message_id"))) == 2
+
+
 def test_readers_do_not_see_an_unfinished_shipment(spark, topic):
     unfinished = Path(topic.path, "_staging-1")
     unfinished.mkdir(parents=True)
@@ -69,6 +83,11 @@ def test_every_archived_event_is_reported_as_delivered(spark, data_dir):
     assert all(status == "delivered" and partition >= 0 for _, status, partition, _ in report)
 
 
+def test_a_publication_that_succeeds_is_reported_without_a_shuffle(spark, topic):
+    report = publish_with_report(frame(spark, [event()], schemas.EVENT), topic)
+    assert "Exchange" not in plan_text(report)
+
+
 class BreaksOff(FolderTopic):
     """Takes one message and then fails, as a broker may."""
 
