@@ -11,8 +11,9 @@ from tagtide.operators.joins import rows_touched_by
 from tagtide.operators.messages import decode_messages
 from tagtide.settings import Windows
 from tagtide.sources.datasets import read_parquet
-from tagtide.storage.scratch import cached
-from tagtide.storage.tables import PartitionedTable, VersionedTable
+from tagtide.storage.replacing import ReplaceableFolder
+from tagtide.storage.scratch import Workspace, cached
+from tagtide.storage.tables import PartitionedTable
 
 _DAILY_COUNTS = f"{schemas.TAG_COUNTS}, copies bigint, added_count bigint, window_day date"
 _HISTORY = (
@@ -23,17 +24,18 @@ _HISTORY = (
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """The window counts at ``path``, whether the stream or a job of this module wrote them."""
-    for table in (_daily_table(spark, path), VersionedTable(spark, path, schemas.TAG_COUNTS)):
-        if table.exists():
-            return table.read()
+    if (table := _daily_table(spark, path)).exists():
+        return table.read()
+    if backfilled := ReplaceableFolder(spark, path).current_files():
+        return spark.read.schema(schemas.TAG_COUNTS).parquet(*backfilled)
     return read_parquet(spark, path, schemas.TAG_COUNTS)
 
 
 def backfill(events: DataFrame, path: str, windows: Windows = Windows()) -> DataFrame:
     """Count an event archive into the table at ``path``, replacing the last backfill."""
-    table = VersionedTable(events.sparkSession, path, schemas.TAG_COUNTS)
-    table.replace(window_counts.window_tag_counts(events, windows))
-    return table.read()
+    counts = window_counts.window_tag_counts(events, windows)
+    ReplaceableFolder(events.sparkSession, path).replace(counts.write.parquet)
+    return read_counts(events.sparkSession, path)
 
 
 class CompactedCounts:
@@ -68,11 +70,13 @@ class CompactedCounts:
 
         The ids of the messages are committed with the new counts, as the receipt of that change.
         """
-        with cached(decode_messages(self._not_applied(messages)).drop("value")) as events:
+        events = decode_messages(self._not_applied(messages)).drop("value")
+        with cached(events), Workspace() as work:
             dated = countable(events)
             days = _distinct_days(self._days_reached(dated))
             if days:
-                fresh = window_counts.counts_by_start(dated, self._windows)
+                # Sampling for the range shuffle would otherwise expand the windows twice.
+                fresh = work.save(window_counts.counts_by_start(dated, self._windows))
                 merged = count_store.add_counts(self._rows_of(days), fresh, self._windows)
                 self._table.replace_partitions(merged, receipt=events.select("message_id"))
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.settings import TOP_K
-from tagtide.storage import files
-from tagtide.storage.tables import Versions
+from tagtide.storage.replacing import ReplaceableFolder
 
 COUNTS_VIEW = "photo_tags"
 
@@ -37,32 +36,29 @@ def select_top_tags(spark: SparkSession, k: int = TOP_K, view: str = COUNTS_VIEW
 
 
 def write_report(counts: DataFrame, report_path: str, k: int = TOP_K, show_rows: int = 20) -> str:
-    """Write the report as the next version under ``report_path``, and return that folder.
+    """Write the report as CSV files under ``report_path``, in place of the last; return that path.
 
-    The last report stays current until the new one is complete. The counts remain available to
-    SQL as the view ``photo_tags``.
+    The last report stays until the new one is complete. The counts remain available to SQL as the
+    view ``photo_tags``.
     """
     spark = counts.sparkSession
     counts.createOrReplaceTempView(COUNTS_VIEW)
-    folder = Versions(spark, report_path).add(
-        select_top_tags(spark, k).write.options(**_CSV_DIALECT).csv
-    )
+    folder = ReplaceableFolder(spark, report_path)
+    folder.replace(select_top_tags(spark, k).write.options(**_CSV_DIALECT).csv)
     if show_rows:
         counts.printSchema()
-        first_file = min(files.paths_in(spark, folder, "part-*"))
-        _read_csv(spark, first_file).show(show_rows, truncate=False)
-    return folder
+        _read_csv(spark, folder.current_files()[:1]).show(show_rows, truncate=False)
+    return report_path
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
     """The rows of the current report."""
-    versions = Versions(spark, report_path)
-    latest = versions.latest()
-    if latest is None:
+    current = ReplaceableFolder(spark, report_path).current_files()
+    if not current:
         raise FileNotFoundError(f"no report has been written to {report_path}")
-    return _read_csv(spark, versions.folder(latest))
+    return _read_csv(spark, current)
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _read_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     reader = spark.read.schema(_REPORT).options(**_CSV_DIALECT)
-    return reader.csv(path, multiLine=True, nullValue=_NULL_WHEN_READING)
+    return reader.csv(paths, multiLine=True, nullValue=_NULL_WHEN_READING)

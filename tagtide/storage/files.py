@@ -1,13 +1,17 @@
 """Folder operations on whichever Hadoop file system a path names."""
 
 import posixpath
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Where superseded output waits for its owner to expire it. Spark's readers skip this folder.
+REPLACED = "_replaced"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
@@ -44,6 +48,27 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def move_into(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
+    """Put files or folders into ``folder`` under their present names."""
+    make_folder(spark, folder)
+    for path in paths:
+        rename(spark, path, posixpath.join(folder, posixpath.basename(path)))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Set the modification time of files to one present instant."""
+    now = time.time_ns() // 1_000_000
+    for path in paths:
+        file_system, location = _resolve(spark, path)
+        file_system.setTimes(location, now, -1)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file."""
     file_system, location = _resolve(spark, path)

@@ -92,6 +92,7 @@ class PartitionedTable:
         """Replace the partitions in which ``rows`` fall, all at once, and keep the others.
 
         A ``receipt`` records what went into this change. It appears together with it or not at all.
+        Superseded partitions then move to ``_replaced``, so a plain read sees only current rows.
         """
 
         def fill(folder: str) -> None:
@@ -100,6 +101,10 @@ class PartitionedTable:
                 receipt.write.parquet(posixpath.join(folder, _RECEIPT))
 
         Versions(self._spark, self._path).add(fill)
+        for folder in set(self._folders()).difference(self._current_folders()):
+            version = posixpath.basename(posixpath.dirname(folder))
+            aside = posixpath.join(self._path, files.REPLACED, version)
+            files.move_into(self._spark, [folder], aside)
 
     def receipts(self) -> DataFrame | None:
         """The rows of all receipts; None if no change came with one."""
@@ -107,9 +112,11 @@ class PartitionedTable:
         return self._spark.read.parquet(*folders, recursiveFileLookup=True) if folders else None
 
     def _current_folders(self) -> list[str]:
+        return list({posixpath.basename(folder): folder for folder in self._folders()}.values())
+
+    def _folders(self) -> list[str]:
         folders = files.paths_in(self._spark, self._path, f"{_VERSION_PREFIX}*/{self._column}=*")
-        folders.sort(key=lambda folder: _number(posixpath.dirname(folder)))
-        return list({posixpath.basename(folder): folder for folder in folders}.values())
+        return sorted(folders, key=lambda folder: _number(posixpath.dirname(folder)))
 
 
 def _number(version_folder: str) -> int:

@@ -30,6 +30,7 @@ def test_a_second_backfill_replaces_the_first(spark, output):
     backfill(frame(spark, [event("old")], schemas.EVENT), output)
     backfill(frame(spark, [event("new")], schemas.EVENT), output)
     assert tuples(read_counts(spark, output), "tag", "tag_count") == [("new", 1)] * 12
+    assert tuples(spark.read.parquet(output), "tag", "tag_count") == [("new", 1)] * 12
 
 
 def test_compaction_writes_one_file_per_day_and_can_be_repeated(spark, table, output):
@@ -47,6 +48,7 @@ def test_a_message_is_merged_once_and_only_its_day_is_rewritten(spark, table, ou
     for message_ids in [(1,), (1, 2), (1, 2)]:
         table.merge(messages(spark, *message_ids))
     assert counts_in(table) == [(at(0), 7), (at(DAY), 2)]
+    assert values(spark.read.parquet(output), "tag_count") == [2, 7]
     assert len(list(Path(output).glob("version=*"))) == 3
     assert len(list(Path(output).glob("version=*/window_day=2024-04-02"))) == 1
 

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tagtide import schemas
 from tagtide.jobs.count_tables import read_counts
 from tagtide.jobs.report import read_report, write_report
+from tagtide.storage import files
 from tests.rows import at, frame, stored_counts, tuples
 
 AWKWARD_TAGS = ["", '"', '""', ",", "\\", '\\"', "\t", "\n", "\r", "a\r\nb", "#", "null", "\0"]
@@ -31,6 +32,38 @@ def test_rows_are_ranked_as_stored_and_a_new_report_replaces_the_last(spark, out
     assert tuples(read_report(spark, output), "tag") == [("",), ("b",), ("b",)]
 
 
+def test_a_plain_read_gives_only_the_last_report_and_other_files_stay(spark, output):
+    write_report(stored_counts(spark, (0, "first", 1)), output, show_rows=0)
+    foreign = Path(output, "part-of-my-notes.txt")
+    foreign.touch()
+    for tag in ("second", "third"):
+        write_report(stored_counts(spark, (0, tag, 1)), output, show_rows=0)
+    assert tuples(spark.read.csv(output)) == [(at(0), "1.5", "2.5", "third", "1")]
+    assert foreign.exists()
+
+
+@pytest.mark.parametrize("stop_at", ["_replaced", "output"])
+def test_a_stop_while_files_change_places_leaves_one_whole_report(
+    spark, output, monkeypatch, stop_at
+):
+    def write(tag):
+        write_report(stored_counts(spark, (0, tag, 1)), output, show_rows=0)
+
+    def move_or_stop(session, paths, folder):
+        if folder.endswith(stop_at):
+            raise InterruptedError
+        move_into(session, paths, folder)
+
+    write("old")
+    move_into = files.move_into
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_into", move_or_stop)
+        write("stopped")
+    assert tuples(read_report(spark, output), "tag") == [("stopped",)]
+    write("new")
+    assert tuples(spark.read.csv(output), "_c3") == [("new",)]
+
+
 def test_it_shows_whole_rows_and_offers_the_counts_to_sql(spark, output, capsys):
     write_report(stored_counts(spark, (0, "long" * 20, 1)), output)
     shown = capsys.readouterr().out
