@@ -11,6 +11,7 @@ from tagtide.operators.events import without_fast_clocks
 from tagtide.operators.messages import decode_messages
 from tagtide.sources.datasets import read_parquet, stream_parquet
 from tagtide.streaming import activity, boards, first_sightings, monitoring, tag_counts
+from tagtide.streaming.batch_log import BatchLog
 from tagtide.streaming.sinks import await_all
 
 
@@ -21,6 +22,7 @@ def add_commands(commands: options.Commands) -> None:
     count.add_argument("--by-day", action="store_true", help="divide the table by day")
     count.add_argument("--console", action="store_true", help="also print the running counts")
     count.add_argument("--running", metavar="PATH", help="also keep the running counts in a table")
+    options.add_command(commands, "count-report", _count_report, _add_source, options.add_windows)
     add("live-board", _live_board, _add_source, options.add_windows, options.add_top)
     add("moods", _moods, _add_source, options.add_windows, words="the mood word list")
     add("bursts", _bursts, _add_source, options.add_lateness)
@@ -33,18 +35,27 @@ def add_commands(commands: options.Commands) -> None:
 def _count(spark: SparkSession, args: Namespace) -> None:
     """Count tags per location in sliding windows, and append the closed windows to a table."""
     events, run, windows = _events(spark, args), options.stream_run(args), options.windows(args)
-    watched = monitoring.watch_arrivals(events)
-    closed = tag_counts.start_tag_counts(
-        watched, args.output, run, windows, args.drop_resent, args.by_day
-    )
-    others = []
-    if args.console:
-        others.append(tag_counts.start_console_counts(events, run.beside("console"), windows))
-    if args.running:
-        running = tag_counts.RunningCounts(spark, args.running, windows)
-        others.append(running.start(events, run.beside("running")))
-    await_all(closed, *others)
-    monitoring.report_late_input([closed])
+    watched, batches = monitoring.watch_arrivals(events), BatchLog(spark, run)
+    with batches.recording():
+        closed = tag_counts.start_tag_counts(
+            watched, args.output, run, windows, args.drop_resent, args.by_day
+        )
+        others = []
+        if args.console:
+            others.append(tag_counts.start_console_counts(events, run.beside("console"), windows))
+        if args.running:
+            running = tag_counts.RunningCounts(spark, args.running, windows)
+            others.append(running.start(events, run.beside("running")))
+        await_all(closed, *others)
+    batches.late_input(_decoded(_stored_messages(spark, args), args), windows)
+
+
+def _count_report(spark: SparkSession, args: Namespace) -> None:
+    """Show the delay, the backlog and the late messages of the latest batches of ``count``."""
+    batches, messages = BatchLog(spark, options.stream_run(args)), _stored_messages(spark, args)
+    late = batches.late_input(_decoded(messages, args), options.windows(args))
+    report = batches.latency(messages).join(late.drop("messages"), "batch_id", "left")
+    report.orderBy("batch_id", ascending=False).show()
 
 
 def _live_board(spark: SparkSession, args: Namespace) -> None:
@@ -108,6 +119,9 @@ def _add_source(parser: ArgumentParser) -> None:
         metavar="SECONDS",
         help="ignore photos dated this long after their arrival, which would close windows early",
     )
+    parser.add_argument(
+        "--spread", action="store_true", help="share each batch among all cores before decoding"
+    )
     options.add_stream_run(parser)
 
 
@@ -116,5 +130,15 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
         messages = stream_parquet(spark, args.topic, schemas.MESSAGES, **dict(args.stream_option))
     else:
         messages = options.topic(args).stream(spark)
+    return _decoded(tag_counts.spread(messages) if args.spread else messages, args)
+
+
+def _stored_messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.parquet:
+        return spark.read.schema(schemas.MESSAGES).parquet(args.topic, recursiveFileLookup=True)
+    return options.topic(args).read(spark)
+
+
+def _decoded(messages: DataFrame, args: Namespace) -> DataFrame:
     events = decode_messages(messages)
     return events if args.max_ahead is None else without_fast_clocks(events, args.max_ahead)

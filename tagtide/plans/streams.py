@@ -1,7 +1,8 @@
 """The streaming jobs, run over stored tables until they have caught up."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,19 @@ from tagtide.sources import replay
 from tagtide.sources.datasets import read_parquet, read_table, stream_table
 from tagtide.storage.scratch import scratch_folder
 from tagtide.streaming import activity, boards, first_sightings, monitoring, tag_counts
+from tagtide.streaming.batch_log import BatchLog
 from tagtide.streaming.sinks import StreamRun, await_all
 
 TEN_MINUTE_WINDOWS = Windows(length=10 * MINUTE, slide=2 * MINUTE, lateness=5 * MINUTE)
 
+_LIVE_DELIVERIES = 6
+_SECONDS_BETWEEN_DELIVERIES = 1
+
 
 def stream_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream job on all messages at once, and return the closed windows that it wrote."""
     path, run = _new_output(spark)
-    events = _spread_events(_all_at_once(spark, data_dir), data_dir)
+    events = _spread_events(_all_at_once(spark, data_dir))
     tag_counts.start_tag_counts(events, path, run).awaitTermination()
     return _closed_windows(spark, path)
 
@@ -37,26 +42,25 @@ def stream_tag_counts_restart(
     replay.replay(
         _messages(spark, data_dir),
         (F.col("arrived_at") >= restart_at).cast("int"),
-        lambda stream: tag_counts.start_tag_counts(_spread_events(stream, data_dir), path, run),
+        lambda stream: tag_counts.start_tag_counts(_spread_events(stream), path, run),
     )
     return _closed_windows(spark, path)
 
 
 def stream_late_data_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stream job on a topic that fills gradually, and log what it dropped as late."""
+    """Run the stream job on a topic that fills gradually, and report the messages it dropped."""
     path, run = _new_output(spark)
-    runs = _in_arrival_order(
-        _messages(spark, data_dir),
-        lambda stream: tag_counts.start_tag_counts(_spread_events(stream, data_dir), path, run),
-    )
-    monitoring.report_late_input(runs)
+    messages, batches = _messages(spark, data_dir), BatchLog(spark, run)
+    with batches.recording():
+        _in_arrival_order(messages, lambda stream: _start_watched(stream, path, run))
+    batches.late_input(decode_messages(messages))
     return _closed_windows(spark, path)
 
 
 def stream_dedup_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed ten-minute windows in which a message that was sent again counts once."""
     path, run = _new_output(spark)
-    events = _spread_events(_all_at_once(spark, data_dir), data_dir)
+    events = _spread_events(_all_at_once(spark, data_dir))
     tag_counts.start_tag_counts(
         events, path, run, TEN_MINUTE_WINDOWS, drop_resent=True
     ).awaitTermination()
@@ -65,7 +69,7 @@ def stream_dedup_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_complete_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both outputs of the stream job side by side, and return the counts of all windows."""
-    events = _spread_events(_all_at_once(spark, data_dir), data_dir)
+    events = _spread_events(_all_at_once(spark, data_dir))
     path, run = _new_output(spark)
     running = tag_counts.RunningCounts(spark, path)
     await_all(tag_counts.start_tag_counts(events, *_new_output(spark)), running.start(events, run))
@@ -138,17 +142,29 @@ def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the stream job work off all messages as a backlog, and time each of its batches."""
-    path, run = _new_output(spark)
-    messages = _messages(spark, data_dir)
-    backlog, started = messages.count(), datetime.now(UTC)
-
-    def start(stream: DataFrame) -> StreamingQuery:
-        events = monitoring.watch_arrivals(_spread_events(stream, data_dir))
-        return tag_counts.start_tag_counts(events, path, run)
+    """Keep the stream job running while messages land every second, and time each of its batches.
 
-    runs = _in_arrival_order(messages, start)
-    return monitoring.latency_report(spark, runs, backlog, waiting_since=started)
+    A delay starts when a delivery lands. Deliveries do not wait for the job, so it may fall behind.
+    """
+    path, run = _new_output(spark)
+    messages, batches = _messages(spark, data_dir), BatchLog(spark, run)
+    in_order = replay.in_order_of(messages, F.unix_seconds("arrived_at"), _LIVE_DELIVERIES)
+    deliveries = replay.Deliveries(messages, in_order)
+    with batches.recording():
+        live = replay.as_landed(deliveries.stream())
+        query = _start_watched(live, path, replace(run, trigger_seconds=0))
+        try:
+            query.processAllAvailable()
+            for _ in deliveries.land_in_turn():
+                query.awaitTermination(_SECONDS_BETWEEN_DELIVERIES)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return batches.latency(replay.as_landed(deliveries.read()))
+
+
+def _start_watched(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+    return tag_counts.start_tag_counts(_spread_events(monitoring.watch_arrivals(stream)), path, run)
 
 
 def _new_output(spark: SparkSession) -> tuple[str, StreamRun]:
@@ -170,16 +186,8 @@ def _in_arrival_order(
     return replay.replay(messages, deliveries, start)
 
 
-def _spread_events(stream: DataFrame, data_dir: str) -> DataFrame:
-    """Decode a stream of the stored messages, on all cores even if their table has few splits.
-
-    Tags and sliding windows multiply each message about fifty times before the first shuffle.
-    """
-    spark = stream.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if _messages(spark, data_dir).rdd.getNumPartitions() <= cores // 2:
-        stream = stream.repartition(cores)
-    return decode_messages(stream)
+def _spread_events(stream: DataFrame) -> DataFrame:
+    return decode_messages(tag_counts.spread(stream))
 
 
 def _closed_windows(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Replaying a stored table through a streaming job, one delivery after another."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,21 +36,43 @@ def replay(
     After each delivery ``start`` is called with the folder's stream. It must start a query that
     resumes from its checkpoint and stops when it has caught up.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    waiting, landed = posixpath.join(folder, "waiting"), posixpath.join(folder, "landed")
-    rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(waiting)
-    files.make_folder(spark, landed)
-    stream = stream_parquet(spark, landed, rows.schema.toDDL())
+    deliveries = Deliveries(rows, delivery)
 
     def catch_up() -> StreamingQuery:
-        query = start(stream)
+        query = start(deliveries.stream())
         query.awaitTermination()
         return query
 
-    runs = []
-    names = files.names_in(spark, waiting, f"{_DELIVERY}=*")
-    for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
-        files.rename(spark, posixpath.join(waiting, name), posixpath.join(landed, name))
-        runs.append(catch_up())
-    return runs or [catch_up()]
+    return [catch_up() for _ in deliveries.land_in_turn()] or [catch_up()]
+
+
+class Deliveries:
+    """Rows that wait as files, one folder per ``delivery``, to be landed in a watched folder."""
+
+    def __init__(self, rows: DataFrame, delivery: Column):
+        self._spark, self._schema = rows.sparkSession, rows.schema.toDDL()
+        folder = scratch_folder(self._spark, "replay")
+        self._waiting = posixpath.join(folder, "waiting")
+        self._landed = posixpath.join(folder, "landed")
+        rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(self._waiting)
+        files.make_folder(self._spark, self._landed)
+
+    def land_in_turn(self) -> Iterator[str]:
+        """Land the next delivery at each turn. Its files get that instant as their time."""
+        folders = files.paths_in(self._spark, self._waiting, f"{_DELIVERY}=*")
+        for folder in sorted(folders, key=lambda path: int(path.rpartition("=")[2])):
+            files.touch(self._spark, files.paths_in(self._spark, folder, "part-*"))
+            files.move_into(self._spark, [folder], self._landed)
+            yield folder
+
+    def stream(self) -> DataFrame:
+        return stream_parquet(self._spark, self._landed, self._schema)
+
+    def read(self) -> DataFrame:
+        """The rows that have landed so far."""
+        return self._spark.read.schema(self._schema).parquet(self._landed, recursiveFileLookup=True)
+
+
+def as_landed(delivered: DataFrame) -> DataFrame:
+    """Delivered rows with the time at which they landed as ``arrived_at``."""
+    return delivered.withColumn("arrived_at", F.col("_metadata.file_modification_time"))

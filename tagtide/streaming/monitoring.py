@@ -1,7 +1,6 @@
 """The health of the topic and of the stream job."""
 
 import logging
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +22,7 @@ _HEALTH = (
     "timely bigint"
 )
 _ARRIVALS = "arrivals"
-_LATENCY = (
-    "batch_id bigint, messages bigint, backlog_messages bigint, waiting_seconds double, "
-    "processing_seconds double, delay_seconds double, meets_goal boolean"
-)
+_FIRST_ARRIVAL = ("micros", "message_id")
 
 
 def start_topic_health(
@@ -69,16 +65,18 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
         batch = event.progress
-        since = _earliest_arrival(batch) or _started(batch)
-        seconds, dropped = _started(batch) + _duration(batch) - since, _dropped(batch)
+        started = datetime.fromisoformat(batch.timestamp).timestamp()
+        micros, _ = first_arrival(batch)
+        seconds = batch.batchDuration / 1000 + (started - micros / 1e6 if micros else 0)
+        dropped = any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
         log.log(
             logging.WARNING if dropped or seconds >= GOAL_SECONDS else logging.INFO,
-            "Stream %s, batch %d: %d rows in %.1f s; %d counts came too late.",
+            "Stream %s, batch %d: %d rows in %.1f s; %s came too late.",
             batch.id,
             batch.batchId,
             batch.numInputRows,
             seconds,
-            dropped,
+            "some" if dropped else "none",
         )
 
     def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
@@ -86,72 +84,16 @@ class ProgressLog(StreamingQueryListener):
 
 
 def watch_arrivals(messages: DataFrame) -> DataFrame:
-    """Have a stream report the earliest arrival of each batch, for ``latency_report``."""
-    return messages.observe(_ARRIVALS, F.min(F.col("arrived_at").cast("double")).alias("earliest"))
-
-
-def finished_batches(runs: Iterable[StreamingQuery]) -> list[StreamingQueryProgress]:
-    """Spark's progress reports on the recent batches of successive runs of one job."""
-    return [batch for run in runs for batch in run.recentProgress if "addBatch" in batch.durationMs]
-
-
-def report_late_input(runs: Iterable[StreamingQuery]) -> int:
-    """Log and return how many counts of a window, location and tag were dropped as late."""
-    batches = finished_batches(runs)
-    dropped = sum(map(_dropped, batches))
-    log.log(
-        logging.WARNING if dropped else logging.INFO,
-        "%d messages in %d batches; %d counts came after their window had closed.",
-        sum(batch.numInputRows for batch in batches),
-        len(batches),
-        dropped,
-    )
-    return dropped
+    """Have a stream report the first message of each batch, for its log and its reports."""
+    first = F.min(F.struct(F.unix_micros("arrived_at").alias("micros"), "message_id"))
+    return messages.observe(_ARRIVALS, *(first[name].alias(name) for name in _FIRST_ARRIVAL))
 
 
-def latency_report(
-    spark: SparkSession,
-    runs: Iterable[StreamingQuery],
-    backlog: int,
-    waiting_since: datetime | None = None,
-    goal_seconds: int = GOAL_SECONDS,
-) -> DataFrame:
-    """For each batch of a watched stream: the delay to a visible result, and the backlog after it.
-
-    The delay runs from the batch's earliest message to the end of the following batch, which
-    writes the windows that these messages closed. ``backlog`` is the number of messages that the
-    runs had to get through. A replay gives ``waiting_since`` in place of the old arrival times.
-    """
-    batches = finished_batches(runs)
-    rows = []
-    for batch, following in zip(batches, [*batches[1:], *batches[-1:]]):
-        if not batch.numInputRows:
-            continue
-        backlog -= batch.numInputRows
-        arrived = waiting_since.timestamp() if waiting_since else _earliest_arrival(batch)
-        waiting, processing = _started(batch) - arrived, _duration(batch)
-        delay = _started(following) + _duration(following) - arrived
-        timings = (waiting, processing, delay, delay < goal_seconds)
-        rows.append((batch.batchId, batch.numInputRows, backlog, *timings))
-    return spark.createDataFrame(rows, _LATENCY)
+def first_arrival(batch: StreamingQueryProgress) -> tuple[int | None, int | None]:
+    """The arrival in epoch microseconds and the id of a watched batch's first message."""
+    observed = batch.observedMetrics.get(_ARRIVALS)
+    return tuple(observed[name] if observed else None for name in _FIRST_ARRIVAL)
 
 
 def _health_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _HEALTH, ["minute_start"])
-
-
-def _dropped(batch: StreamingQueryProgress) -> int:
-    return sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
-
-
-def _earliest_arrival(batch: StreamingQueryProgress) -> float | None:
-    arrivals = batch.observedMetrics.get(_ARRIVALS)
-    return arrivals["earliest"] if arrivals else None
-
-
-def _started(batch: StreamingQueryProgress) -> float:
-    return datetime.fromisoformat(batch.timestamp).timestamp()
-
-
-def _duration(batch: StreamingQueryProgress) -> float:
-    return batch.batchDuration / 1000

@@ -20,6 +20,14 @@ from tagtide.streaming.sinks import StreamRun
 _PANES = "first bigint, last bigint, lat string, lon string, tag string, tag_count bigint"
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Share each batch among all cores, for a source with fewer splits than that.
+
+    This shuffle is cheap: tags and windows multiply a message about fifty times before the next.
+    """
+    return messages.repartition(messages.sparkSession.sparkContext.defaultParallelism)
+
+
 def start_tag_counts(
     events: DataFrame,
     path: str,

@@ -1,5 +1,6 @@
 """The stream job: closing windows, late messages, restarts and its further outputs."""
 
+import time
 from datetime import timedelta
 
 import pytest
@@ -10,11 +11,15 @@ from tagtide import Windows
 from tagtide.functions.times import DAY
 from tagtide.jobs.count_tables import read_counts
 from tagtide.operators.count_store import from_day
+from tagtide.operators.messages import decode_messages
 from tagtide.plans import streams
 from tagtide.plans.streams_sql import CLOSED_WINDOW_COUNT_BOUNDS
 from tagtide.schemas import COUNT_KEY, TAG_COUNTS
+from tagtide.sources import replay
 from tagtide.sources.datasets import read_table, stream_parquet
-from tagtide.streaming import monitoring
+from tagtide.sources.topics import FolderTopic
+from tagtide.streaming import monitoring, sinks
+from tagtide.streaming.batch_log import BatchLog
 from tagtide.streaming.sinks import StreamRun, await_all, for_each_batch
 from tagtide.streaming.tag_counts import RunningCounts, start_console_counts, start_tag_counts
 from tests.comparison import open_tables
@@ -39,8 +44,9 @@ def count(spark, feed, output, run):
 
     def send_and_count(*events, **options):
         feed.send(*events)
-        query = start_tag_counts(feed.events, output, run, **options)
-        query.awaitTermination()
+        with BatchLog(spark, run).recording():
+            query = start_tag_counts(monitoring.watch_arrivals(feed.events), output, run, **options)
+            query.awaitTermination()
         return query
 
     return send_and_count
@@ -50,6 +56,11 @@ def written(spark, output):
     return tuples(read_counts(spark, output), *COUNTS)
 
 
+def late_input(spark, run, topic):
+    report = BatchLog(spark, run).late_input(decode_messages(topic.read(spark)))
+    return [row[1:] for row in tuples(report)]
+
+
 def state(spark, run, operator=0):
     return spark.read.format("statestore").option("operatorId", operator).load(run.checkpoint)
 
@@ -62,19 +73,41 @@ def test_a_window_is_written_and_released_five_seconds_after_its_end(spark, coun
     assert values(state(spark, run), "key.tag").count("a") == 11
 
 
-def test_a_late_message_counts_only_in_the_windows_still_open(spark, count, output):
+def test_a_late_message_counts_only_in_the_windows_still_open(spark, count, output, run, topic):
     count(event("a", 0), event("b", 35))
-    late = count(event("a", 0), event("b", 500))
+    count(event("a", 0), event("b", 500))
     uses_of_a = [(start, uses) for start, tag, uses in written(spark, output) if tag == "a"]
     assert uses_of_a == [(at(start), 1 if start + 60 <= 30 else 2) for start in range(-55, 5, 5)]
-    assert monitoring.report_late_input([late]) == 6
+    assert late_input(spark, run, topic) == [(2, 0, 0), (2, 1, 0)]
+
+
+def test_late_input_is_reported_in_messages(spark, count, run, topic, caplog):
+    count(event("a", 505))
+    assert late_input(spark, run, topic) == [(1, 0, 0)]
+    edges = [event("fully", 444), event("partly", 445), event("partly", 499), event("timely", 500)]
+    count(*[event("late", 0)] * 999, *edges, event(None, 0))
+    assert late_input(spark, run, topic) == [(1, 0, 0), (1004, 2, 1000)]
+    assert "Of 1004 messages, 1000 came too late for all their windows and 2" in caplog.text
+
+
+def test_batches_that_spark_has_forgotten_are_still_reported(spark, topic, output, run):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    feed = Feed(session, FolderTopic(topic.path, {"maxFilesPerTrigger": "1"}))
+    for seconds in (500, 0, 0, 0, 0):
+        feed.send(event("a", seconds))
+    with BatchLog(session, run).recording():
+        start_tag_counts(monitoring.watch_arrivals(feed.events), output, run).awaitTermination()
+    # A watermark drops input only from the second batch after the message that moved it.
+    assert written(spark, output) == counted_one_by_one([("a", 0)])
+    assert late_input(spark, run, topic) == [(1, 0, 0)] * 2 + [(1, 0, 1)] * 3
 
 
 def test_the_progress_log_warns_of_late_input(count, caplog):
     count(event("a", 500))
-    batch = monitoring.finished_batches([count(event("late", 0))])[0]
+    batch = count(event("late", 0)).recentProgress[0]
     monitoring.ProgressLog().onQueryProgress(QueryProgressEvent(batch))
-    assert "12 counts came too late" in caplog.text
+    assert "some came too late" in caplog.text
 
 
 def test_restarts_write_no_window_twice(spark, count, output, run):
@@ -97,7 +130,7 @@ def test_one_machine_gets_a_state_store_per_core(spark, topic, output, run):
     feed.send(event())
     query = start_tag_counts(feed.events, output, run)
     query.awaitTermination()
-    (counts,) = monitoring.finished_batches([query])[0].stateOperators
+    (counts,) = query.recentProgress[0].stateOperators
     assert counts.numShufflePartitions == spark.sparkContext.defaultParallelism
 
 
@@ -146,6 +179,18 @@ def test_the_console_runs_beside_the_table(spark, feed, output, run):
     assert written(spark, output) == counted_one_by_one([("a", 0)])
 
 
+def test_the_console_gets_the_newest_windows_first(spark, feed, run, monkeypatch):
+    def into_memory(rows, _run):
+        writer = rows.writeStream.outputMode("complete").format("memory").queryName("console")
+        return writer.trigger(availableNow=True).start()
+
+    monkeypatch.setattr(sinks, "print_to_console", into_memory)
+    feed.send(event("a b b", 0), event("c", 60))
+    start_console_counts(feed.events, run, Windows(slide=60), rows=2).awaitTermination()
+    shown = spark.table("console").select(*COUNTS).collect()
+    assert list(map(tuple, shown)) == [(at(60), "c", 1), (at(0), "b", 2)]
+
+
 def test_one_failed_output_stops_the_others(feed, run):
     def fail(*_):
         raise OSError("the disk is full")
@@ -173,15 +218,28 @@ def test_the_latency_report_accounts_for_the_whole_backlog(spark, odd_dir):
     assert len(report) > 1 and sum(batch.messages for batch in report) == messages
     assert report[-1].backlog_messages == 0
     for batch in report:
-        assert batch.delay_seconds > batch.waiting_seconds > 0
+        assert batch.delay_seconds > batch.waiting_seconds >= 0 and batch.backlog_messages >= 0
         assert batch.meets_goal == (batch.delay_seconds < monitoring.GOAL_SECONDS)
 
 
-def test_latency_runs_from_the_earliest_arrival_of_a_batch(spark, feed, output, run):
+def test_a_delivery_arrives_when_it_lands_and_not_when_it_was_prepared(spark):
+    rows = spark.range(3)
+    deliveries = replay.Deliveries(rows, rows["id"])
+    instants = [time.time(), *(time.time() for _ in deliveries.land_in_turn())]
+    for number, arrived_at in tuples(replay.as_landed(deliveries.read())):
+        assert instants[number] - 0.001 <= arrived_at.timestamp() <= instants[number + 1]
+
+
+def test_latency_runs_from_the_earliest_arrival_of_a_batch(spark, topic, output, run):
+    feed = Feed(spark, FolderTopic(topic.path, {"maxFilesPerTrigger": "1"}))
     feed.send(event())
+    feed.send(event(), event())
     earlier = feed.events.withColumn("arrived_at", feed.events.arrived_at - timedelta(hours=1))
-    query = start_tag_counts(monitoring.watch_arrivals(earlier), output, run)
-    query.awaitTermination()
-    (batch,) = monitoring.latency_report(spark, [query], backlog=1).collect()
-    assert 3600 < batch.waiting_seconds < batch.delay_seconds < 3900
-    assert not batch.meets_goal
+    batches = BatchLog(spark, run)
+    with batches.recording():
+        start_tag_counts(monitoring.watch_arrivals(earlier), output, run).awaitTermination()
+    report = sorted(batches.latency(topic.read(spark)).collect())
+    assert [(batch.messages, batch.backlog_messages) for batch in report] == [(1, 2), (2, 0)]
+    for batch in report:
+        assert 3600 < batch.waiting_seconds < batch.delay_seconds < 3900
+        assert not batch.meets_goal
