@@ -1,15 +1,18 @@
 """The saved, exact set of the photos sent so far."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import schemas
 from tagtide.operators.joins import rows_touched_by
+from tagtide.operators.pages import new_photos
 from tagtide.storage.scratch import cached
 from tagtide.storage.upserts import KeyedTable
 
 
 class SeenSet:
-    """A table of ids under ``path``. It only grows, by one whole batch at a time."""
+    """A table of ids under ``path``. It only grows, by one sorted batch at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, schemas.SEEN, ["photo_id"])
@@ -22,9 +25,13 @@ class SeenSet:
         """The seen ids that occur in ``photos``. A small batch does not shuffle the set."""
         return rows_touched_by(self.read(), photos, ["photo_id"])
 
-    def add(self, new_photos: DataFrame) -> int:
+    def first_unseen(self, photos: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The first row by ``order`` of each photo that is not in the set."""
+        return new_photos(photos, self.among(photos), order)
+
+    def add(self, unseen: DataFrame) -> int:
         """Add distinct ids that are known to be new, and return the number of their batch."""
-        return self._table.upsert(new_photos.select("photo_id"))
+        return self._table.upsert(unseen.select("photo_id").orderBy("photo_id"))
 
     def merge(self, photos: DataFrame) -> int:
         """Add whichever ids of ``photos`` are new, and return the number of their batch."""
@@ -33,3 +40,7 @@ class SeenSet:
             return self.add(ids.distinct())
         with cached(ids):
             return self.add(ids.distinct().join(self.among(ids), "photo_id", "left_anti"))
+
+    def compact(self) -> None:
+        """Rewrite the set as one sorted folder, so that a lookup opens fewer files."""
+        self._table.compact()

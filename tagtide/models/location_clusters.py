@@ -3,13 +3,17 @@
 Profiles and centres stay sparse tables with one row per tag, so neither has to fit into a vector.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.profiles import unit_profiles
 from tagtide.operators.ranking import top_per_group
 from tagtide.schemas import LOCATION
-from tagtide.storage.scratch import materialize_measured
+from tagtide.storage.scratch import Workspace, materialize
+
+log = logging.getLogger(__name__)
 
 
 def cluster_by_tags(
@@ -27,20 +31,26 @@ def cluster_by_tags(
     locations, profiles = unit_profiles(events, min_locations)
     richest = top_per_group(profiles.groupBy("id").count(), [], [F.desc("count"), "id"], clusters)
     sizes = F.array(*(F.count_if(F.col("nearest") == number) for number in range(clusters)))
-    members, member_counts = materialize_measured(
-        richest.select("id", (F.col("place") - 1).alias("nearest")), sizes
-    )
     totals = F.struct(sizes, *(F.zeroifnull(F.sum(name)) for name in ("squared_distance", "least")))
-    for step in range(max_steps + 1):
-        members, (member_counts, distance, least) = materialize_measured(
-            _measure(profiles, members, member_counts), totals
-        )
-        if step and distance - least <= min_gain * distance:
-            break
-    return members.join(locations, "id").select(*LOCATION, "cluster_no", "squared_distance")
+    with Workspace() as work:
+        first = richest.select("id", (F.col("place") - 1).alias("nearest"))
+        members, member_counts = work.save_measured(first, sizes)
+        for step in range(max_steps + 1):
+            with Workspace() as step_work:
+                before, measured = members, _measure(profiles, members, member_counts, step_work)
+                members, (member_counts, distance, least) = work.save_measured(measured, totals)
+            work.release(before)
+            if step and distance - least <= min_gain * distance:
+                break
+        else:
+            log.warning("The clusters were still improving after %d steps.", max_steps)
+        placed = members.join(locations, "id")
+        return materialize(placed.select(*LOCATION, "cluster_no", "squared_distance"))
 
 
-def _measure(profiles: DataFrame, members: DataFrame, member_counts: list[int]) -> DataFrame:
+def _measure(
+    profiles: DataFrame, members: DataFrame, member_counts: list[int], work: Workspace
+) -> DataFrame:
     """Move ``members`` to their ``nearest`` cluster, and measure all against the new means."""
     cluster_no, weight = F.col("cluster_no"), F.col("weight")
     moved = members.select("id", F.col("nearest").alias("cluster_no"))
@@ -50,7 +60,7 @@ def _measure(profiles: DataFrame, members: DataFrame, member_counts: list[int])
         for number, count in enumerate(member_counts)
     ]
     centre = [F.col("centre")[number] for number in range(len(member_counts))]
-    centres, squared_lengths = materialize_measured(
+    centres, squared_lengths = work.save_measured(
         assigned.groupBy("tag").agg(F.array(*means).alias("centre")),
         F.array(*(F.zeroifnull(F.sum(part * part)) for part in centre)),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagtide.operators.ordering import with_row_number
 from tagtide.operators.ranking import top_per_group
 from tagtide.session import shuffle_partitions
-from tagtide.storage.scratch import materialize, materialize_measured
+from tagtide.storage.scratch import Workspace, materialize
 
 CROWD_SIZE = 2000
 
@@ -30,36 +30,39 @@ def nearest_vectors(vectors: DataFrame, k: int, crowd_size: int = CROWD_SIZE) ->
     A tag of more than ``crowd_size`` vectors is crowded; this affects the cost, not the result.
     """
     is_crowded = F.col("shards") > 1
-    tags, crowded_tags = materialize_measured(
-        vectors.groupBy("tag").agg(F.ceil(F.count("*") / crowd_size).alias("shards")),
-        F.count_if(is_crowded),
-    )
-    sized = vectors.join(tags, "tag")
-    uncrowded = sized.where(~is_crowded)
-    acquainted = _total(_products(_meet(uncrowded, uncrowded)))
-    if not crowded_tags:
-        return _best(acquainted, k)
+    with Workspace() as work:
+        tags, crowded_tags = work.save_measured(
+            vectors.groupBy("tag").agg(F.ceil(F.count("*") / crowd_size).alias("shards")),
+            F.count_if(is_crowded),
+        )
+        sized = vectors.join(tags, "tag")
+        uncrowded = sized.where(~is_crowded)
+        acquainted = _total(_products(_meet(uncrowded, uncrowded)))
+        if not crowded_tags:
+            return materialize(_best(acquainted, k))
 
-    crowds, acquainted = materialize(sized.where(is_crowded)), materialize(acquainted)
-    best = _best(_total(acquainted.unionByName(_look_up(acquainted, crowds))), k)
-    return _search_crowds(crowds, best, k)
+        crowds, acquainted = work.save(sized.where(is_crowded)), work.save(acquainted)
+        best = _best(_total(acquainted.unionByName(_look_up(acquainted, crowds))), k)
+        return materialize(_search_crowds(crowds, best, k, work))
 
 
-def _search_crowds(crowds: DataFrame, best: DataFrame, k: int) -> DataFrame:
+def _search_crowds(crowds: DataFrame, best: DataFrame, k: int, work: Workspace) -> DataFrame:
     """Improve the ``best`` pairs by those that share crowded tags only."""
-    queues = materialize(_queues(crowds, k))
+    queues = work.save(_queues(crowds, k))
     position = F.col("position")
-    searching, read, depth = crowds, 0, _DEPTH_GROWTH * (k + 1)
+    searching, read, depth = crowds.alias("searching"), 0, _DEPTH_GROWTH * (k + 1)
     while True:
+        superseded = best, searching
         met = _meet(searching, queues.where(position.between(read + 1, depth)))
         found = _total(_look_up(met.select(*_PAIR).distinct(), crowds))
         # A pair that also shares other tags is already known with its full, higher score.
         scores = best.drop("place").unionByName(found).groupBy(*_PAIR)
-        best = materialize(_best(scores.agg(F.max("similarity").alias("similarity")), k))
+        best = work.save(_best(scores.agg(F.max("similarity").alias("similarity")), k))
         unproven = _unproven(searching, queues.where(position == depth + 1), best, k)
-        searching, remaining = materialize_measured(
+        searching, remaining = work.save_measured(
             searching.join(unproven, "id", "left_semi"), F.count("*")
         )
+        work.release(*superseded)
         if not remaining:
             return best
         read, depth = depth, _DEPTH_GROWTH * depth

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.storage.scratch import materialize, materialize_measured
+from tagtide.storage.scratch import Workspace, materialize
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -29,14 +29,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour with the lowest hash. The graph shrinks by a constant factor per step, so even a long
     chain needs only logarithmically many.
     """
-    links = materialize(links.select("a", "b"))
-    merges = []
-    for step in itertools.count():
-        merges.append(materialize(_merge_targets(links, step)))
-        links, remaining = materialize_measured(_contract(links, merges[-1]), F.count("*"))
-        if not remaining:
-            break
-    return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
+    with Workspace() as work:
+        links, merges = work.save(links.select("a", "b")), []
+        for step in itertools.count():
+            before = links
+            merges.append(work.save(_merge_targets(before, step)))
+            links, remaining = work.save_measured(_contract(before, merges[-1]), F.count("*"))
+            work.release(before)
+            if not remaining:
+                break
+        return materialize(reduce(lambda later, earlier: _follow(earlier, later), reversed(merges)))
 
 
 def spread_values(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -44,7 +46,12 @@ def spread_values(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     A node gets the mean of its neighbours in the ring before, weighted by link ``weight``.
     """
-    edges = both_ways(materialize(links.select("a", "b", "weight")))
+    with Workspace() as work:
+        edges = both_ways(work.save(links.select("a", "b", "weight")))
+        return materialize(_rings(edges, seeds, work))
+
+
+def _rings(edges: DataFrame, seeds: DataFrame, work: Workspace) -> DataFrame:
     mean = F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
     # Rounding must not push a mean outside the values that it is the mean of.
     value = F.least(F.greatest(mean, F.min("value")), F.max("value"))
@@ -59,7 +66,7 @@ def spread_values(links: DataFrame, seeds: DataFrame) -> DataFrame:
             .join(known, "node", "left_anti")
             .withColumn("hops", F.lit(len(rings)))
         )
-        ring, size = materialize_measured(reached, F.count("*"))
+        ring, size = work.save_measured(reached, F.count("*"))
         if not size:
             return reduce(DataFrame.unionByName, rings)
         rings.append(ring)

@@ -4,11 +4,13 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
+_MAX_RANGES = 48
+_PREFIX_LENGTHS = range(1, 21)
 
 
 def join_null_safe(
@@ -38,13 +40,38 @@ def rows_touched_by(
 ) -> DataFrame:
     """The rows of a large ``table`` whose keys occur in ``batch``. The first key is never null.
 
-    The batch is measured first. Its range of the first key is pushed into the table's scan, and if
-    its keys fit in ``broadcast_limit`` bytes they are broadcast, so the table is not shuffled.
+    The batch is measured first. Its ranges of the first key are pushed into the table's scan, so
+    a table sorted by that key is read only around them. If the batch's keys fit in
+    ``broadcast_limit`` bytes they are broadcast, so the table is not shuffled.
     """
     wanted = batch.select(*keys)
-    row_bytes = F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD_BYTES
-    low, high, size = wanted.agg(F.min(keys[0]), F.max(keys[0]), F.sum(row_bytes)).first()
-    if size is None:
+    ranges = _key_ranges(wanted)
+    if not ranges:
         return table.limit(0)
-    wanted = F.broadcast(wanted) if size <= broadcast_limit else wanted.distinct()
-    return join_null_safe(table.where(F.col(keys[0]).between(low, high)), wanted, keys, "left_semi")
+    in_ranges = _any_of([F.col(keys[0]).between(low, high) for low, high, _ in ranges])
+    fits = sum(size for _, _, size in ranges) <= broadcast_limit
+    wanted = F.broadcast(wanted) if fits else wanted.distinct()
+    return join_null_safe(table.where(in_ranges), wanted, keys, "left_semi")
+
+
+def _key_ranges(keys: DataFrame) -> list[tuple]:
+    """A few ranges that cover the first column: their bounds, and the bytes of their rows.
+
+    Keys are grouped by the longest prefix that gives few enough groups. Consecutive ids then share
+    a range, and a stray old one gets a range of its own instead of widening theirs.
+    """
+    key = F.col(keys.columns[0])
+    length = F.explode(F.lit([0, *_PREFIX_LENGTHS])).alias("length")
+    prefix = F.left(key.cast("string"), F.col("length"))
+    groups = keys.select(key, length).groupBy("length").agg(F.approx_count_distinct(prefix))
+    longest = max((n for n, count in groups.collect() if count <= _MAX_RANGES), default=0)
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
+    grouped = keys.groupBy(F.left(key.cast("string"), F.lit(longest)))
+    return [row[1:] for row in grouped.agg(F.min(key), F.max(key), F.sum(row_bytes)).collect()]
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """The disjunction as a balanced tree, which keeps plans and Parquet's filters shallow."""
+    if len(conditions) == 1:
+        return conditions[0]
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

@@ -8,6 +8,7 @@ from tagtide.functions.times import utc_day
 from tagtide.operators import graphs, tag_network
 from tagtide.operators.events import dated, lower_cased
 from tagtide.schemas import LOCATION
+from tagtide.storage.scratch import Workspace
 
 
 def with_scores(events: DataFrame, moods: DataFrame) -> DataFrame:
@@ -46,8 +47,7 @@ def daily_moods(events: DataFrame, moods: DataFrame) -> DataFrame:
 
 def extended_moods(events: DataFrame, moods: DataFrame) -> DataFrame:
     """A ``mood`` for every tag that links, over any number of ``hops``, to a listed one."""
-    links = tag_network.weighted_links(lower_cased(events))
     seeds = moods.withColumnsRenamed({"tag": "node", "score": "value"})
-    return graphs.spread_values(links, seeds).select(
-        F.col("node").alias("tag"), "hops", F.col("value").alias("mood")
-    )
+    with Workspace() as work:
+        spread = graphs.spread_values(tag_network.weighted_links(lower_cased(events), work), seeds)
+    return spread.select(F.col("node").alias("tag"), "hops", F.col("value").alias("mood"))

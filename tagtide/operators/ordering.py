@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.joins import join_null_safe
 from tagtide.session import shuffle_partitions
-from tagtide.storage.scratch import materialize
+from tagtide.storage.scratch import Workspace, materialize
 
 
 def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Add the column ``name``, which numbers each group's rows from 1 by ``order``."""
-    sliced = materialize(
-        rows.orderBy(*keys, *order).withColumns(
-            {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-        )
-    )
+    places = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    # A sort samples its input first, which would compute unsaved rows twice.
+    with Workspace() as work:
+        sliced = materialize(work.save(rows).orderBy(*keys, *order).withColumns(places))
     earlier_rows = F.sum("size").over(_earlier(Window.partitionBy(*keys).orderBy("slice")))
     shifts = materialize(
         sliced.groupBy(*keys, "slice")

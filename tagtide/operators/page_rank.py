@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.graphs import both_ways
 from tagtide.session import shuffle_partitions
-from tagtide.storage.scratch import cached, materialize, materialize_measured
+from tagtide.storage.scratch import Workspace, cached, materialize
 
 _LIST_KEY = ["id", "list"]
 _MIN_EDGES_PER_TASK = 100_000
@@ -30,8 +30,15 @@ def page_rank(
     Stops when a further step would change no rank by more than ``tolerance`` times its value. As
     links go both ways, Chebyshev acceleration applies and saves about two thirds of the steps.
     """
-    edges = both_ways(materialize(links.select("a", "b", "weight")))
-    nodes, (node_count, edge_count) = materialize_measured(
+    with Workspace() as work:
+        return materialize(_iterate(links, damping, tolerance, links_per_list, work))
+
+
+def _iterate(
+    links: DataFrame, damping: float, tolerance: float, links_per_list: int, work: Workspace
+) -> DataFrame:
+    edges = both_ways(work.save(links.select("a", "b", "weight")))
+    nodes, (node_count, edge_count) = work.save_measured(
         edges.groupBy("node")
         .agg(F.sum("weight").alias("total"), F.count("*").alias("links"))
         .withColumn("lists", F.ceil(F.col("links") / links_per_list))
@@ -40,7 +47,7 @@ def page_rank(
     )
     # Spark never resizes the partitions of cached rows, so their number is chosen here.
     tasks = min(edge_count // _MIN_EDGES_PER_TASK + 1, shuffle_partitions(links.sparkSession))
-    lists = materialize(_receivers(edges, nodes, damping)).repartition(tasks, *_LIST_KEY)
+    lists = work.save(_receivers(edges, nodes, damping)).repartition(tasks, *_LIST_KEY)
 
     even = 1 / max(node_count, 1)
     ranks = nodes.select("id", "lists", F.lit(even).alias("rank"), F.lit(even).alias("previous"))
@@ -48,8 +55,9 @@ def page_rank(
     with cached(lists.sortWithinPartitions(*_LIST_KEY)) as receivers:
         step = _step_function(receivers, (1 - damping) * even)
         for _ in range(_MAX_SAVES):
-            ranks = reduce(step, itertools.islice(boosts, _STEPS_PER_SAVE), ranks)
-            ranks, residual = materialize_measured(ranks, F.max("residual"))
+            before, ranks = ranks, reduce(step, itertools.islice(boosts, _STEPS_PER_SAVE), ranks)
+            ranks, residual = work.save_measured(ranks, F.max("residual"))
+            work.release(before)
             if residual is None or residual <= tolerance:
                 return nodes.join(ranks, "id").select("node", "links", "rank")
     raise ArithmeticError(f"PageRank is still changing by {residual}, above {tolerance}")

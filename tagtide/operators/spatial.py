@@ -20,7 +20,7 @@ from tagtide.functions.geo import (
     on_globe,
     parse_degrees,
 )
-from tagtide.storage.scratch import materialize, materialize_measured
+from tagtide.storage.scratch import Workspace, materialize, materialize_measured
 
 _CELL = ["row", "column"]
 _CIRCLE = ("area_id", "centre_lat", "centre_lon", "radius_km")
@@ -72,11 +72,13 @@ def nearest_centres(photos: DataFrame, areas: DataFrame) -> DataFrame:
         return F.struct(_distance_to(circle).alias("distance_km"), *others)
 
     photos = placed(photos).select("photo_id", "latitude", "longitude")
-    contenders, size = _contenders_per_cell(photos, _centres(areas))
+    with Workspace() as work:
+        contenders, size = _contenders_per_cell(photos, _centres(areas), work)
+        circles = _circles_per(contenders, _CELL)
     covered = F.exists("measured", lambda area: area["distance_km"] <= area["radius_km"])
     return (
         _with_cell(photos, size)
-        .join(_circles_per(contenders, _CELL), _CELL)
+        .join(circles, _CELL)
         .withColumn("measured", F.transform("circles", measure))
         .withColumn("nearest", F.array_min("measured"))
         .select("photo_id", "nearest.area_id", "nearest.distance_km", covered.alias("covered"))
@@ -152,21 +154,27 @@ def _bounding_boxes(centres: DataFrame) -> DataFrame:
     )
 
 
-def _contenders_per_cell(photos: DataFrame, centres: DataFrame) -> tuple[DataFrame, float]:
+def _contenders_per_cell(
+    photos: DataFrame, centres: DataFrame, work: Workspace
+) -> tuple[DataFrame, float]:
     """For each cell with photos, the areas that could be nearest to, or cover, a point in it.
 
     The whole globe starts with all areas. Cells are cut into smaller ones, which inherit only the
-    areas still in the running, until few distances per photo are left to measure.
+    areas still in the running, until few distances per photo are left to measure. The photos are
+    read once, into counts per finest cell.
     """
+    finest = _with_cell(photos, grid.cell_degrees(_FINEST_NEAREST_LEVEL))
+    counted = work.save(finest.groupBy(*_CELL).count())
     contenders = centres.select(*_CIRCLE).withColumns({"row": F.lit(0), "column": F.lit(0)})
     rows, columns = grid.TOP_ROWS, grid.TOP_COLUMNS
     for level in range(_FINEST_NEAREST_LEVEL + 1):
-        size = grid.cell_degrees(level)
-        occupied = _with_cell(photos, size).groupBy(*_CELL).agg(F.count("*").alias("photos"))
+        size, merged = grid.cell_degrees(level), grid.SPLIT ** (_FINEST_NEAREST_LEVEL - level)
+        cell = (F.floor(F.col(axis) / merged).alias(axis) for axis in _CELL)
+        occupied = counted.groupBy(*cell).agg(F.sum("count").alias("photos"))
         inherited = _split_cells(contenders.drop("photos", "leads"), rows, columns)
         load = F.sum("photos") / F.sum(F.when(F.col("leads"), F.col("photos")))
-        contenders, distances_per_photo = materialize_measured(
-            _still_contending(inherited.join(occupied, _CELL), size), load
+        contenders, distances_per_photo = work.save_measured(
+            _still_contending(work.save(inherited.join(occupied, _CELL)), size), load
         )
         if distances_per_photo is None or distances_per_photo <= _DISTANCES_PER_PHOTO:
             break

@@ -1,6 +1,7 @@
 """Tags that are used together: partners, frequent sets, groups and centrality."""
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,16 @@ from tagtide.operators.joins import join_totals
 from tagtide.operators.page_rank import page_rank
 from tagtide.operators.ranking import top_per_group
 from tagtide.settings import TOP_K
-from tagtide.storage.scratch import materialize, materialize_measured
+from tagtide.storage.scratch import Workspace, materialize, materialize_measured
 
 MIN_TOGETHER = 3
 
 
-def weighted_links(events: DataFrame, min_together: int = MIN_TOGETHER) -> DataFrame:
+def weighted_links(
+    events: DataFrame, work: Workspace, min_together: int = MIN_TOGETHER
+) -> DataFrame:
     """The tags ``a`` < ``b`` that enough events carry both, with that number as ``weight``."""
-    links, _ = _links_and_counts(events, min_together)
+    links, _ = _links_and_counts(events, min_together, work.save)
     return links.withColumnRenamed("together", "weight")
 
 
@@ -27,7 +30,7 @@ def closest_partners(
     events: DataFrame, k: int = TOP_K, min_together: int = MIN_TOGETHER
 ) -> DataFrame:
     """Each tag's ``k`` partners by ``similarity``: events with both over events with either."""
-    links = baskets.with_uses(*_links_and_counts(events, min_together))
+    links = baskets.with_uses(*_links_and_counts(events, min_together, materialize))
     partners = graphs.both_ways(links).select(
         F.col("node").alias("tag"),
         F.col("neighbour").alias("partner"),
@@ -42,9 +45,10 @@ def linked_groups(
     events: DataFrame, min_together: int = MIN_TOGETHER, min_similarity: float = 0.1
 ) -> DataFrame:
     """Groups of tags that a chain of strong links connects, each named after its first tag."""
-    links = baskets.with_uses(*_links_and_counts(events, min_together))
-    strong = links.where(F.col("together") / baskets.either() >= min_similarity)
-    members = materialize(graphs.connected_components(strong))
+    with Workspace() as work:
+        links = baskets.with_uses(*_links_and_counts(events, min_together, work.save))
+        strong = links.where(F.col("together") / baskets.either() >= min_similarity)
+        members = graphs.connected_components(strong)
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_tag"), F.count("*").alias("group_size")
     )
@@ -55,7 +59,8 @@ def linked_groups(
 
 def centrality(events: DataFrame, min_together: int = MIN_TOGETHER) -> DataFrame:
     """Each linked tag's number of ``links`` and its weighted PageRank."""
-    ranks = page_rank(weighted_links(events, min_together))
+    with Workspace() as work:
+        ranks = page_rank(weighted_links(events, work, min_together))
     return ranks.withColumnsRenamed({"node": "tag", "rank": "centrality"})
 
 
@@ -88,13 +93,15 @@ def _tag_sets(events: DataFrame) -> DataFrame:
     return baskets.as_baskets(events, tag_set(F.col("tags")))
 
 
-def _links_and_counts(events: DataFrame, min_together: int) -> tuple[DataFrame, DataFrame]:
+def _links_and_counts(
+    events: DataFrame, min_together: int, save: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
     """The pairs on ``min_together`` or more events, and the counts of the tags that can be in one.
 
     Long tag lists first lose their rare tags. For short ones that would cost more than it saves.
     """
-    tag_sets = materialize(_tag_sets(events))
-    counts = materialize(baskets.item_counts(tag_sets).where(F.col("uses") >= min_together))
+    tag_sets = save(_tag_sets(events))
+    counts = save(baskets.item_counts(tag_sets).where(F.col("uses") >= min_together))
     is_long = F.size("items") > baskets.TILE
     pruned = tag_sets.where(~is_long).unionByName(
         baskets.restricted_to(tag_sets.where(is_long), counts)

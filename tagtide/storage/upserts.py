@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from tagtide.storage import files
 
 _SEGMENT_PREFIX = "batches-"
+_MAX_MERGE_BYTES = 32 * 1024 * 1024
+# Rewriting a folder only when that nearly doubles it keeps the total work near-linear.
+_MAX_SHARE_OF_MERGE = 0.6
+# Parquet indexes the bounds of every page, so a lookup in sorted rows reads about this many.
+_PAGE_ROWS = 1000
 
 
 class _Segment(NamedTuple):
@@ -35,7 +40,8 @@ class KeyedTable:
     """A table for frequent upserts: a batch's rows for a key replace all earlier rows of that key.
 
     An upsert writes only its own rows, so its cost does not grow with the table; reading picks
-    each key's newest batch. Once ``merge_width`` small folders have piled up they become one.
+    each key's newest batch. Once ``merge_width`` folders of 32 MiB in all have piled up they become
+    one. Larger folders are left to ``compact``, so no upsert waits for them.
     """
 
     def __init__(
@@ -77,16 +83,23 @@ class KeyedTable:
         self._write(rows.withColumn("batch", F.lit(batch).cast("long")), _Segment(batch, batch))
         return batch
 
+    def compact(self) -> None:
+        """Merge all folders into one that is sorted by key. Meant for a pause between runs."""
+        if len(segments := self._segments()) > 1:
+            self._merge(segments, segments)
+
     def _merge_small_segments(self, segments: list[_Segment]) -> None:
         tail = segments[-self._merge_width :]
         if len(tail) < self._merge_width:
             return
-        merged = _Segment(tail[0].first, tail[-1].last)
-        # Rewriting a folder only when that at least doubles it keeps the total work near-linear.
-        if tail[0].last - merged.first >= merged.last - tail[0].last:
-            return
+        sizes = [files.size(self._spark, folder) for folder in self._folders(tail)]
+        if sum(sizes) <= _MAX_MERGE_BYTES and max(sizes) <= _MAX_SHARE_OF_MERGE * sum(sizes):
+            self._merge(tail, segments)
+
+    def _merge(self, tail: list[_Segment], segments: list[_Segment]) -> None:
         # Folders outlive their merge until the next one, for the sake of readers in mid-scan.
         self._writer.retire_all_but([segment.name for segment in segments])
+        merged = _Segment(tail[0].first, tail[-1].last)
         self._write(self._newest(self._scan(tail)).orderBy(*self._keys), merged)
 
     def _segments(self) -> list[_Segment]:
@@ -98,13 +111,17 @@ class KeyedTable:
                 live.append(segment)
         return live
 
+    def _folders(self, segments: list[_Segment]) -> list[str]:
+        return [posixpath.join(self._path, segment.name) for segment in segments]
+
     def _scan(self, segments: list[_Segment]) -> DataFrame:
-        folders = [posixpath.join(self._path, segment.name) for segment in segments]
-        return self._spark.read.schema(f"{self._schema}, batch bigint").parquet(*folders)
+        reader = self._spark.read.schema(f"{self._schema}, batch bigint")
+        return reader.parquet(*self._folders(segments))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         recency = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
         return rows.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
 
     def _write(self, rows: DataFrame, segment: _Segment) -> None:
-        self._writer.commit(segment.name, rows.write.parquet)
+        writer = rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        self._writer.commit(segment.name, writer.parquet)

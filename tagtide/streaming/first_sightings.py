@@ -36,6 +36,11 @@ def read_first_events(spark: SparkSession, path: str) -> DataFrame:
     return _first_events_table(spark, path).history().drop("batch")
 
 
+def compact_first_events(spark: SparkSession, path: str) -> None:
+    """Rewrite that table as one sorted folder, while its stream is stopped."""
+    _first_events_table(spark, path).compact()
+
+
 def start_first_events(events: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append each photo's first message to the table at ``path``, which is also the seen set."""
     table = _first_events_table(events.sparkSession, path)
@@ -43,7 +48,7 @@ def start_first_events(events: DataFrame, path: str, run: StreamRun) -> Streamin
     def append(batch: DataFrame, _number: int) -> None:
         with cached(batch):
             seen = rows_touched_by(table.history(), batch, ["photo_id"])
-            table.upsert(pages.new_photos(batch, seen, ARRIVAL_ORDER))
+            table.upsert(pages.new_photos(batch, seen, ARRIVAL_ORDER).orderBy("photo_id"))
 
     identified = events.where(F.col("photo_id").isNotNull())
     return for_each_batch(identified.select(*ARRIVAL_ORDER, *schemas.EVENT_FIELDS), append, run)

@@ -56,7 +56,7 @@ def test_the_number_of_shuffles(spark, sample_dir, query):
 
 
 @each([*SHUFFLES, *RANKINGS])
-def test_no_input_table_is_scanned_twice(spark, sample_dir, query):
+def test_the_last_step_scans_no_input_table_twice(spark, sample_dir, query):
     plan = plan_text(query(spark, sample_dir), "formatted")
     scanned = re.findall(r"Location: .*/(\w+)\.parquet", plan)
     assert len(scanned) == len(set(scanned))
