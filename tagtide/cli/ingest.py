@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import schemas
 from tagtide.cli import options
-from tagtide.jobs import end_to_end, publishing
-from tagtide.jobs.ingestion import Ingestion
-from tagtide.jobs.seen_filter import CAPACITY, ERROR_RATE, SeenFilter
+from tagtide.jobs import end_to_end, publishing, recovery
+from tagtide.jobs.ingestion import Ingestion, IngestionState, polling_runs
+from tagtide.jobs.seen_filter import CAPACITY, ERROR_RATE, FilterSize, SeenFilter
 from tagtide.operators import pages
+from tagtide.operators.messages import decode_messages
 from tagtide.sources import replies
 from tagtide.sources.datasets import read_parquet, stream_parquet
 from tagtide.streaming.first_sightings import start_page_ingestion
@@ -44,6 +45,12 @@ def add_commands(commands: options.Commands) -> None:
         filter="where the filter is kept",
         output="a new folder for the ids",
     )
+    options.add_command(
+        commands, "rebuild-state", _rebuild_state, _add_ingestion, events="the event archive"
+    )
+    options.add_command(
+        commands, "polling-runs", _polling_runs, _add_pages, _add_first_state, options.add_policy
+    )
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
@@ -56,6 +63,7 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
         saved_cursors=_optional_table(spark, args.cursors, schemas.CURSORS),
         topic=options.topic(args),
         policy=options.policy(args),
+        filter_size=_filter_size(args),
         windows=options.windows(args),
         k=args.top,
     )
@@ -101,6 +109,27 @@ def _new_ids(spark: SparkSession, args: Namespace) -> None:
     seen.add(read_parquet(spark, args.output, schemas.SEEN))
 
 
+def _rebuild_state(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the seen ids and the cursors from the archive and the topic, publishing nothing."""
+    archived = read_parquet(spark, args.events, schemas.ARCHIVED_EVENTS)
+    on_topic = decode_messages(options.topic(args).read(spark)).select(*archived.columns)
+    recovery.rebuild_state(
+        IngestionState(spark, args.state, _filter_size(args)),
+        archived.union(on_topic),
+        _table_or_no_rows(spark, args.seen, schemas.SEEN),
+        _areas(spark, args),
+        options.policy(args),
+    ).show(truncate=False)
+
+
+def _polling_runs(spark: SparkSession, args: Namespace) -> None:
+    """Show for the latest polling runs how many photos they sent and how their cursors moved."""
+    seen = _table_or_no_rows(spark, args.seen, schemas.SEEN)
+    saved = _table_or_no_rows(spark, args.cursors, schemas.CURSORS)
+    runs = polling_runs(_pages(spark, args), seen, saved, options.policy(args))
+    runs.orderBy("finished_at", ascending=False).show(truncate=False)
+
+
 def _add_filter_size(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--capacity", type=int, default=CAPACITY, help="ids that a new filter holds (%(default)s)"
@@ -125,14 +154,25 @@ def _add_pages(parser: ArgumentParser) -> None:
 def _add_ingestion(parser: ArgumentParser) -> None:
     parser.add_argument("--areas", required=True, metavar="PATH", help="the search areas")
     parser.add_argument("--state", required=True, metavar="PATH", help="where runs keep state")
+    parser.add_argument(
+        "--seen-filter", action="store_true", help="keep sent ids in a Bloom filter, not a list"
+    )
+    for add_group in (_add_filter_size, _add_first_state, options.add_topic, options.add_policy):
+        add_group(parser)
+
+
+def _add_first_state(parser: ArgumentParser) -> None:
     parser.add_argument("--seen", metavar="PATH", help="ids that the first run counts as sent")
     parser.add_argument("--cursors", metavar="PATH", help="cursors that the first run starts from")
-    options.add_topic(parser)
-    options.add_policy(parser)
+
+
+def _filter_size(args: Namespace) -> FilterSize | None:
+    return FilterSize(args.capacity, args.error_rate) if args.seen_filter else None
 
 
 def _ingestion(spark: SparkSession, args: Namespace) -> Ingestion:
-    ingestion = Ingestion(spark, args.state, options.topic(args), options.policy(args))
+    topic, policy = options.topic(args), options.policy(args)
+    ingestion = Ingestion(spark, args.state, topic, policy, _filter_size(args))
     ingestion.adopt(
         _optional_table(spark, args.seen, schemas.SEEN),
         _optional_table(spark, args.cursors, schemas.CURSORS),
@@ -152,3 +192,7 @@ def _areas(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _optional_table(spark: SparkSession, path: str | None, schema: str) -> DataFrame | None:
     return None if path is None else read_parquet(spark, path, schema)
+
+
+def _table_or_no_rows(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*filter(None, [path]))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import schemas
 from tagtide.cli import options
-from tagtide.jobs import count_tables, report, triage
+from tagtide.jobs import count_tables, end_to_end, ingestion, report, triage
+from tagtide.jobs.seen_set import SeenSet
 from tagtide.operators.count_store import from_day
+from tagtide.operators.events import without_resends
 from tagtide.settings import Windows
 from tagtide.sources.datasets import read_parquet
 from tagtide.streaming import activity, boards, first_sightings, monitoring
@@ -23,10 +25,21 @@ def add_commands(commands: options.Commands) -> None:
         "--skip-empty-tag", action="store_true", help="do not rank the tag of untagged photos"
     )
     add("backfill", _backfill, options.add_windows, events="the event archive")
+    add(
+        "recount",
+        _recount,
+        options.add_windows,
+        options.add_top,
+        events="the event archive",
+        counts="the count table to replace",
+    ).add_argument("--first-only", action="store_true", help="count each photo's first event only")
     add("compact", _compact, _add_counts, options.add_windows)
     add("merge", _merge, options.add_windows, messages="a Parquet table of messages")
     add("downsample", _downsample, _add_counts, options.add_windows)
     add("quarantine", _quarantine, messages="a Parquet table of messages")
+    tidy = options.add_command(commands, "tidy", _tidy)
+    tidy.add_argument("kind", choices=["seen", "first-events"], help="what the table holds")
+    tidy.add_argument("path", help="the table, such as the folder 'seen' of an ingestion state")
     show = options.add_command(commands, "show", _show, options.add_windows)
     show.add_argument("kind", choices=_readers(Windows()), help="what the table holds")
     show.add_argument("path", help="the folder that another command wrote to")
@@ -48,6 +61,21 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     count_tables.backfill(events, args.output, options.windows(args))
 
 
+def _recount(spark: SparkSession, args: Namespace) -> None:
+    """Count the event archive again, and replace both the count table and the report."""
+    events = read_parquet(spark, args.events, schemas.ARCHIVED_EVENTS)
+    events = without_resends(events) if args.first_only else events
+    end_to_end.recount(events, args.counts, args.output, options.windows(args), args.top)
+
+
+def _tidy(spark: SparkSession, args: Namespace) -> None:
+    """Merge the folders of a table of seen photos into one, while its job is stopped."""
+    if args.kind == "seen":
+        SeenSet(spark, args.path).compact()
+    else:
+        first_sightings.compact_first_events(spark, args.path)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a count table by day, without the rows that restarts wrote again."""
     stored = _counts(spark, args)
@@ -100,4 +128,6 @@ def _readers(windows: Windows) -> dict[str, Callable[[SparkSession, str], DataFr
         "moods": activity.read_moods,
         "health": monitoring.read_topic_health,
         "first-events": first_sightings.read_first_events,
+        "pages": lambda spark, state: ingestion.page_report_table(spark, state).read(),
+        "cursors": lambda spark, state: ingestion.cursor_table(spark, state).read(),
     }

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide import schemas
+from tagtide.functions.times import parse_time
+from tagtide.jobs.seen_filter import FilterSize, SeenFilter
 from tagtide.jobs.seen_set import SeenSet
 from tagtide.operators import cursors, pages, search
 from tagtide.operators.joins import rows_touched_by
@@ -19,7 +21,7 @@ from tagtide.operators.messages import encode_events
 from tagtide.settings import IngestPolicy
 from tagtide.sources.topics import Topic
 from tagtide.storage import files
-from tagtide.storage.scratch import cached
+from tagtide.storage.scratch import Workspace, cached, materialize_measured
 from tagtide.storage.tables import VersionedTable
 from tagtide.storage.upserts import KeyedTable
 
@@ -30,7 +32,39 @@ _PAGE_REPORT = f"{_PAGE_SIZES}, new_photos bigint, repeats bigint"
 _RUN_EVENTS = f"{schemas.EVENT}, page_id bigint"
 
 
-class Ingestion:
+class IngestionState:
+    """What ingestion keeps under ``path``: the ``seen`` ids, the ``page_report`` and ``cursors``.
+
+    With a ``filter_size`` the ids are kept in a Bloom filter, which is far smaller than their list
+    but skips a few new photos. A state stays with the kind that it began with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, filter_size: FilterSize | None = None):
+        self._spark = spark
+        state = partial(posixpath.join, path)
+        self._runs_path = state("runs")
+        if files.exists(spark, state("seen" if filter_size else "seen-filter")):
+            raise ValueError(f"{path} keeps its ids the other way; changing would send them again")
+        self.seen = (
+            SeenFilter(spark, state("seen-filter"), *filter_size)
+            if filter_size
+            else SeenSet(spark, state("seen"))
+        )
+        self.page_report = page_report_table(spark, path)
+        self.cursors = cursor_table(spark, path)
+
+    def next_run(self) -> int:
+        return (self.cursors.versions.latest() or 0) + 1
+
+    def run_path(self, run: int, *output: str) -> str:
+        """A run's folder, or in it ``events``, ``retries``, ``dead_letters`` or ``rejected``."""
+        return posixpath.join(self._runs_path, str(run), *output)
+
+    def has_prepared(self, run: int, *output: str) -> bool:
+        return files.exists(self._spark, self.run_path(run, *output))
+
+
+class Ingestion(IngestionState):
     """Ingestion runs that share a topic and the state saved under ``state_path``.
 
     A run takes three steps. It is *prepared*: all its results are written to ``runs/N``. Its events
@@ -45,15 +79,11 @@ class Ingestion:
         state_path: str,
         topic: Topic,
         policy: IngestPolicy = IngestPolicy(),
+        filter_size: FilterSize | None = None,
     ):
-        self._spark = spark
+        super().__init__(spark, state_path, filter_size)
         self._topic = topic
         self._policy = policy
-        state = partial(posixpath.join, state_path)
-        self._runs_path = state("runs")
-        self.seen = SeenSet(spark, state("seen"))
-        self.page_report = KeyedTable(spark, state("pages"), _PAGE_REPORT, ["page_id"])
-        self.cursors = VersionedTable(spark, state("cursors"), schemas.CURSORS)
 
     def adopt(self, seen: DataFrame | None, saved_cursors: DataFrame | None = None) -> None:
         """Take over the state of an earlier system. Does nothing once state of its own exists."""
@@ -86,7 +116,7 @@ class Ingestion:
         parsed = pages.without_good_bodies(pages.parse_pages(unhandled, self._policy))
         with cached(parsed):
             entries = pages.sendable_entries(parsed)
-            new = pages.new_photos(entries, self.seen.among(entries), order)
+            new = self.seen.first_unseen(entries, order)
             self._prepare(
                 events=pages.with_location(new, areas).select(*schemas.EVENT_FIELDS, "page_id"),
                 cursors=self._cursors_after(areas, pages.page_entries(parsed)),
@@ -101,15 +131,15 @@ class Ingestion:
         searched = cursors.with_cursor(areas, self.cursors.read(), self._policy)
         found = search.matches(catalog, searched).select("area_id", *schemas.EVENT_FIELDS)
         with cached(found):
-            new = pages.new_photos(found, self.seen.among(found), ["area_id"])
+            new = self.seen.first_unseen(found, ["area_id"])
             self._prepare(events=new.fillna("", "tags"), cursors=self._cursors_after(areas, found))
 
     def publish(self) -> int | None:
         """Send the events of the prepared run, unless that was done. Returns its number, if any."""
-        run = self._next_run()
-        if not self._has(run):
+        run = self.next_run()
+        if not self.has_prepared(run):
             return None
-        if not self._has(run, "published"):
+        if not self.has_prepared(run, "published"):
             label = files.read_note(self._spark, self.run_path(run, "label"))
             self._topic.publish(encode_events(self._prepared(run, "events", _RUN_EVENTS)), label)
             files.write_note(self._spark, self.run_path(run, "published"), label)
@@ -117,23 +147,14 @@ class Ingestion:
 
     def finish(self) -> int | None:
         """Publish and save the prepared run, if there is one, and return its number."""
-        resumed = self._has(self._next_run(), "published")
+        resumed = self.has_prepared(self.next_run(), "published")
         run = self.publish()
         if run is not None:
             self._save(run, resumed)
-            log.info("Ingestion run %d is published and saved; see %s.", run, self.run_path(run))
+            sent = self._prepared(run, "events", _RUN_EVENTS).count()
+            log.info("Ingestion run %d has sent %d photos; see %s.", run, sent, self.run_path(run))
         return run
 
-    def run_path(self, run: int, *output: str) -> str:
-        """A run's folder, or in it ``events``, ``retries``, ``dead_letters`` or ``rejected``."""
-        return posixpath.join(self._runs_path, str(run), *output)
-
-    def _next_run(self) -> int:
-        return (self.cursors.versions.latest() or 0) + 1
-
-    def _has(self, run: int, *output: str) -> bool:
-        return files.exists(self._spark, self.run_path(run, *output))
-
     def _unhandled(self, landed: DataFrame) -> DataFrame | None:
         """The pages missing from the report. Their id range is found without reading any body."""
         if not self.page_report.exists():
@@ -154,7 +175,7 @@ class Ingestion:
         return cursors.upsert_cursors(saved, advanced)
 
     def _prepare(self, **outputs: DataFrame) -> None:
-        run = self._next_run()
+        run = self.next_run()
 
         def write(folder: str) -> None:
             label = f"run-{run}-{uuid.uuid4().hex}"
@@ -170,7 +191,7 @@ class Ingestion:
         """Save a published run. If it is ``resumed``, its ids may be in the seen set already."""
         events = self._prepared(run, "events", _RUN_EVENTS)
         writes = [partial(self.seen.merge if resumed else self.seen.add, events)]
-        if self._has(run, "pages"):
+        if self.has_prepared(run, "pages"):
             report = pages.page_yields(self._prepared(run, "pages", _PAGE_SIZES), events)
             writes.append(partial(self.page_report.upsert, report))
         self._side_by_side(writes)
@@ -187,6 +208,43 @@ class Ingestion:
                 started.result()
 
 
+def page_report_table(spark: SparkSession, state_path: str) -> KeyedTable:
+    """For each page handled, how many of its photos were rejected, new or repeats."""
+    return KeyedTable(spark, posixpath.join(state_path, "pages"), _PAGE_REPORT, ["page_id"])
+
+
+def cursor_table(spark: SparkSession, state_path: str) -> VersionedTable:
+    """Each area's cursor. A version has the number of the run that saved it."""
+    return VersionedTable(spark, posixpath.join(state_path, "cursors"), schemas.CURSORS)
+
+
+def polling_runs(
+    landed: DataFrame, seen: DataFrame, saved: DataFrame, policy: IngestPolicy = IngestPolicy()
+) -> DataFrame:
+    """For each polling run of an area: when it finished, its new photos and its cursor."""
+    run, page = ["area_id", "run_id"], ["page_id", "fetched_at"]
+    with Workspace() as work:
+        entries = work.save(pages.page_entries(pages.parse_pages(landed, policy)).drop("tags"))
+        sent = pages.new_photos(entries.where(F.col("fault").isNull()), seen)
+        latest = F.max(parse_time(F.col("date_taken"))).alias("latest")
+        runs = (
+            landed.select(*run, *page)
+            .join(entries.groupBy("page_id").agg(latest), "page_id", "left")
+            .join(sent.groupBy("page_id").count(), "page_id", "left")
+            .groupBy(*run)
+            .agg(
+                F.max("fetched_at").alias("finished_at"),
+                F.zeroifnull(F.sum("count")).alias("sent_photos"),
+                F.max("latest").alias("latest"),
+            )
+        )
+        report, total = materialize_measured(
+            cursors.cursors_run_by_run(runs, saved, policy), F.zeroifnull(F.sum("sent_photos"))
+        )
+    log.info("The polling runs have sent %d photos.", total)
+    return report
+
+
 def publishing_run(label: Column) -> Column:
     """The number of the ingestion run that published a message with this label."""
     return F.regexp_extract(label, r"^run-(\d+)-", 1).try_cast("int")

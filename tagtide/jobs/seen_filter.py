@@ -4,10 +4,13 @@ import dataclasses
 import json
 import logging
 import posixpath
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tagtide.operators import bloom
+from tagtide.operators.ranking import first_per_key
 from tagtide.storage import files
 from tagtide.storage.scratch import materialize
 from tagtide.storage.tables import Versions
@@ -22,6 +25,13 @@ _GROWTH = 4
 _TIGHTENING = 0.9
 
 
+class FilterSize(NamedTuple):
+    """How many ids a new filter has room for, and the share of new photos that it may skip."""
+
+    capacity: int = CAPACITY
+    error_rate: float = ERROR_RATE
+
+
 @dataclasses.dataclass(frozen=True)
 class _Layer:
     """One Bloom filter of fixed size, and the version whose folder holds its blocks."""
@@ -64,6 +74,14 @@ class SeenFilter:
             photos = bloom.absent_ids(self._blocks(layer), photos, layer.block_count)
         return photos
 
+    def first_unseen(self, photos: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The first row by ``order`` of each photo that the filter lets through."""
+        return self.unseen(first_per_key(photos, "photo_id", order))
+
+    def merge(self, photos: DataFrame) -> None:
+        """Add whichever ids of ``photos`` are new, so that repeats take up no room."""
+        self.add(self.unseen(photos.select("photo_id").distinct()))
+
     def add(self, photos: DataFrame) -> None:
         """Add each ``photo_id`` and save the filter. Only the newest layer is written again."""
         count = photos.count()

@@ -3,7 +3,7 @@
 Valid times have a fixed width, so they compare correctly as text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import parse_time, time_text
@@ -30,6 +30,20 @@ def advance_cursors(areas: DataFrame, photos: DataFrame) -> DataFrame:
     )
 
 
+def cursors_run_by_run(
+    runs: DataFrame, saved: DataFrame, policy: IngestPolicy = IngestPolicy()
+) -> DataFrame:
+    """Replace the ``latest`` time that each run saw by its area's cursor before and after it."""
+    in_turn = Window.partitionBy("area_id").orderBy("finished_at", "run_id")
+
+    def cursor_until(last_row: int) -> Column:
+        latest = F.max("latest").over(in_turn.rowsBetween(Window.unboundedPreceding, last_row))
+        return F.greatest("cursor", time_text(latest))
+
+    moves = {"old_cursor": cursor_until(-1), "new_cursor": cursor_until(Window.currentRow)}
+    return with_cursor(runs, saved, policy).withColumns(moves).drop("cursor", "latest")
+
+
 def cursors_ahead(
     areas: DataFrame, entries: DataFrame, now: Column, policy: IngestPolicy = IngestPolicy()
 ) -> DataFrame:

@@ -75,3 +75,9 @@ def first_sent(events: DataFrame) -> DataFrame:
         .select("photo_id", "first.*", "copies")
         .select(*EVENT_FIELDS, "arrived_at", "copies")
     )
+
+
+def without_resends(events: DataFrame) -> DataFrame:
+    """Each photo's earliest archived event, and all the events that name no photo."""
+    unnamed = events.where(F.col("photo_id").isNull())
+    return first_sent(events).select(*EVENT_FIELDS).union(unnamed.select(*EVENT_FIELDS))

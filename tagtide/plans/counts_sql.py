@@ -25,6 +25,20 @@ SLIDING_COUNTS = f"WITH {ARCHIVE_EVENTS}, {window_counts()} {count_rows()}"
 
 TUMBLING_COUNTS = f"WITH {ARCHIVE_EVENTS}, {window_counts(slide=60)} {count_rows()}"
 
+TOP_TAGS_WITHOUT_RESENDS = f"""
+    WITH events AS (
+        SELECT *, {seconds("date_taken")} AS taken
+        FROM photo_events
+        QUALIFY photo_id IS NULL OR row_number() OVER (
+            PARTITION BY photo_id ORDER BY arrived_at, date_taken, owner, tags, lat, lon
+        ) = 1
+    ),
+    {window_counts()}
+    SELECT {text("start")} AS window_start, lat, lon, tag, tag_count
+    FROM counts
+    QUALIFY row_number() OVER (PARTITION BY start, lat, lon ORDER BY tag_count DESC, tag) <= 5
+"""
+
 STORED_TOP_TAGS = """
     SELECT window_start, lat, lon, tag, tag_count
     FROM stored_tag_counts

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tagtide import schemas
 from tagtide.jobs import triage
 from tagtide.jobs.end_to_end import run_all
-from tagtide.jobs.ingestion import Ingestion, publishing_run
+from tagtide.jobs.ingestion import Ingestion, IngestionState, polling_runs, publishing_run
+from tagtide.jobs.recovery import rebuild_state
 from tagtide.jobs.report import read_report
-from tagtide.jobs.seen_filter import SeenFilter
+from tagtide.jobs.seen_filter import FilterSize, SeenFilter
 from tagtide.jobs.seen_set import SeenSet
 from tagtide.operators import cursors, pages
 from tagtide.operators.messages import decode_messages
@@ -69,8 +70,37 @@ def ingest_restart(
     ingestion.publish()
     Ingestion(spark, state, topic).ingest_pages(landed, areas)
 
-    run_no = F.when(publishing_run(F.col("label")) == F.lit(first_run), 1).otherwise(2)
-    return decode_messages(topic.read(spark)).select(*schemas.EVENT_FIELDS, run_no.alias("run_no"))
+    return _events_by_run(topic.read(spark), first_run)
+
+
+def ingest_through_filter(
+    spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
+) -> DataFrame:
+    """Ingest in two runs that remember ids in a Bloom filter, and return what each published.
+
+    Run 1 gets the pages fetched before ``restart_at``. Run 2 loads the filter and gets all pages.
+    """
+    state = scratch_folder(spark, "ingestion")
+    ingestion, topic = _fresh_ingestion(spark, data_dir, state, FilterSize())
+    landed, areas = _pages(spark, data_dir), _areas(spark, data_dir)
+    first_run = ingestion.ingest_pages(landed.where(F.col("fetched_at") < restart_at), areas)
+    Ingestion(spark, state, topic, filter_size=FilterSize()).ingest_pages(landed, areas)
+    return _events_by_run(topic.read(spark), first_run)
+
+
+def rebuild_ingest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the seen set and the cursors from the archive and the topic, and sum up per area."""
+    archived = read_table(spark, data_dir, "photo_events")
+    on_topic = decode_messages(read_table(spark, data_dir, "photo_messages"))
+    state = IngestionState(spark, scratch_folder(spark, "ingestion"))
+    sent = archived.union(on_topic.select(*archived.columns))
+    return rebuild_state(state, sent, _seen(spark, data_dir), _areas(spark, data_dir))
+
+
+def polling_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each polling run, how many photos it sent and where it left its area's cursor."""
+    saved = read_table(spark, data_dir, "area_cursors")
+    return polling_runs(_pages(spark, data_dir), _seen(spark, data_dir), saved)
 
 
 def pages_to_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,15 +181,24 @@ def approx_new_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fresh_ingestion(
-    spark: SparkSession, data_dir: str, state: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state: str | None = None,
+    filter_size: FilterSize | None = None,
 ) -> tuple[Ingestion, FolderTopic]:
     """An ingestion job with a new topic, starting from the data folder's seen set and cursors."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    ingestion = Ingestion(spark, state or scratch_folder(spark, "ingestion"), topic)
+    state = state or scratch_folder(spark, "ingestion")
+    ingestion = Ingestion(spark, state, topic, filter_size=filter_size)
     ingestion.adopt(_seen(spark, data_dir), read_table(spark, data_dir, "area_cursors"))
     return ingestion, topic
 
 
+def _events_by_run(messages: DataFrame, first_run: int | None) -> DataFrame:
+    run_no = F.when(publishing_run(F.col("label")) == F.lit(first_run), 1).otherwise(2)
+    return decode_messages(messages).select(*schemas.EVENT_FIELDS, run_no.alias("run_no"))
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_pages")
 

@@ -1,6 +1,13 @@
 """The results of ``plans.ingestion`` in DuckDB SQL."""
 
-from tagtide.plans.shared_sql import AREA_CURSORS, MATCHES, seconds, text, window_counts
+from tagtide.plans.shared_sql import (
+    AREA_CURSORS,
+    MATCHES,
+    MESSAGE_EVENTS,
+    seconds,
+    text,
+    window_counts,
+)
 
 _PAGES = """
     replies AS (
@@ -151,3 +158,58 @@ MERGED_SEEN_SET = f"""
     WITH {_published()}
     SELECT photo_id, false AS added FROM seen_photos UNION SELECT photo_id, true FROM published
 """
+
+POLLING_RUNS = rf"""
+    WITH {_published()},
+    per_page AS (
+        SELECT page_id, count(published.photo_id) AS sent,
+            max({seconds("entries.date_taken")}) AS latest
+        FROM entries LEFT JOIN published USING (page_id, entry_no)
+        GROUP BY page_id
+    ),
+    runs AS (
+        SELECT area_id, run_id, max(fetched_at) AS finished_at,
+            coalesce(sum(sent), 0)::BIGINT AS sent_photos, {text("max(latest)")} AS newest
+        FROM search_pages LEFT JOIN per_page USING (page_id)
+        GROUP BY area_id, run_id
+    ),
+    trimmed AS (
+        SELECT area_id, regexp_replace(min_taken_date, '^\s+|\s+$', '', 'g') AS saved
+        FROM area_cursors
+    ),
+    started AS (
+        SELECT runs.*, coalesce(saved, '2011-01-01 00:00:00') AS since
+        FROM runs LEFT JOIN (FROM trimmed WHERE {seconds("saved")} IS NOT NULL) USING (area_id)
+    )
+    SELECT area_id, run_id, finished_at, sent_photos,
+        greatest(
+            since, max(newest) OVER (in_turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        ) AS old_cursor,
+        greatest(since, max(newest) OVER in_turn) AS new_cursor
+    FROM started
+    WINDOW in_turn AS (PARTITION BY area_id ORDER BY finished_at, run_id)
+"""
+
+SENT_PHOTOS_PER_AREA = f"""
+    WITH {MESSAGE_EVENTS},
+    sent AS (
+        SELECT photo_id, lat, lon, taken, arrived_at FROM events
+        UNION ALL
+        SELECT photo_id, lat, lon, {seconds("date_taken")}, arrived_at FROM photo_events
+    ),
+    owners AS (SELECT lat, lon, min(area_id) AS area_id FROM search_areas GROUP BY lat, lon),
+    owned AS (
+        SELECT area_id, photo_id, CASE WHEN taken <= epoch(arrived_at) THEN taken END AS credible
+        FROM sent LEFT JOIN owners USING (lat, lon)
+        WHERE photo_id IS NOT NULL
+        UNION ALL SELECT area_id, NULL, NULL FROM search_areas
+        UNION ALL SELECT NULL, NULL, NULL
+    )
+    SELECT area_id, count(DISTINCT photo_id) AS sent_photos,
+        count(DISTINCT photo_id) - count(DISTINCT known) AS restored_photos,
+        CASE WHEN area_id IS NOT NULL
+            THEN greatest('2011-01-01 00:00:00', {text("max(credible)")})
+        END AS new_cursor
+    FROM owned LEFT JOIN (SELECT DISTINCT photo_id AS known FROM seen_photos) ON known = photo_id
+    GROUP BY area_id
+"""

@@ -46,6 +46,40 @@ def test_the_three_jobs_one_by_one(spark, tagtide, tmp_path):
     assert "sun" in tagtide("report --counts ~/counts --output ~/report --top 1")
     assert tuples(read_report(spark, f"{tmp_path}/report")) == [(at(0), "1.5", "2.5", "sun", 2)]
     assert at(180) in tagtide("show running ~/running --slide 60")
+    assert at(200) in tagtide("show cursors ~/state")
+    assert "|1|ok|3|0|2|1|" in tagtide("show pages ~/state").replace(" ", "")
+    assert "|0|2|0|" in tagtide(f"count-report {stream}").replace(" ", "")
+
+
+def test_a_run_through_the_filter_tells_what_it_sent(tagtide, caplog):
+    caplog.set_level("INFO", "tagtide")
+    known = "--seen ~/seen_photos.parquet"
+    tagtide(f"ingest {PAGES} {INGESTION} {known} --seen-filter --capacity 1 --error-rate 0.0001")
+    assert "has sent 2 photos" in caplog.text
+    assert at(200) in tagtide(f"polling-runs {PAGES} {known}")
+    with pytest.raises(SystemExit):
+        tagtide(f"ingest {PAGES} {INGESTION}")
+
+
+def test_ingestion_goes_on_from_a_rebuilt_state_without_sending_again(tagtide, tmp_path):
+    tagtide(f"ingest {PAGES} {INGESTION} --state ~/lost")
+    for _ in range(2):
+        tagtide(f"rebuild-state --events ~/photo_events.parquet {INGESTION}")
+    assert at(200) in tagtide("show cursors ~/state")
+    tagtide("tidy seen ~/state/seen")
+    tagtide(f"ingest {PAGES} {INGESTION}")
+    assert sum(len(path.read_text().splitlines()) for path in tmp_path.glob("topic/*/part-*")) == 3
+
+
+def test_a_recount_leaves_no_replaced_tag_for_the_rankings(spark, tagtide, tmp_path):
+    write_tables(tmp_path, photo_events=[event("first"), event("resent", 1)])
+    recount = "recount --events ~/photo_events.parquet --counts ~/counts --output ~/report"
+    assert "resent" in tagtide(f"{recount} --slide 60")
+    tagtide(f"{recount} --slide 60 --first-only")
+    assert values(spark.read.csv(f"{tmp_path}/report"), "_c3") == ["first"]
+    tagtide("rankings --counts ~/counts --checkpoint ~/checkpoint --output ~/table")
+    shown = tagtide("show rankings ~/table")
+    assert "first" in shown and "resent" not in shown
 
 
 def test_options_can_come_from_a_file(spark, tagtide, tmp_path):
@@ -61,7 +95,7 @@ def test_reply_files_and_the_catalog_feed_one_topic(spark, tagtide, tmp_path):
     tagtide(f"follow-pages --pages ~/replies --raw-replies {INGESTION} --checkpoint ~/checkpoint")
     tagtide(f"ingest-catalog --catalog ~/photo_catalog.parquet {INGESTION}")
     lines = "".join(path.read_text() for path in tmp_path.glob("topic/*/part-*")).splitlines()
-    assert sorted(json.loads(line)["photo_id"] for line in lines) == ["c", "r"]
+    assert sorted(json.loads(line.split("\t")[1])["photo_id"] for line in lines) == ["c", "r"]
 
 
 def test_the_saved_filter_passes_each_id_once(spark, tagtide, tmp_path):
@@ -91,7 +125,7 @@ def test_a_fast_clock_can_be_kept_from_closing_windows(spark, tagtide, tmp_path)
     rows = [message(1, event("a")), message(2, event("b", 70), 10), message(3, event("c", DAY))]
     write_tables(tmp_path, photo_messages=rows)
     source = "--topic ~/photo_messages.parquet --parquet --checkpoint ~/checkpoint"
-    tagtide(f"count {source} --output ~/counts --slide 60 --max-ahead 60")
+    tagtide(f"count {source} --output ~/counts --slide 60 --max-ahead 60 --spread")
     assert values(read_counts(spark, f"{tmp_path}/counts"), "tag") == ["a"]
 
 

@@ -11,9 +11,12 @@ from tagtide.jobs.ingestion import Ingestion
 from tagtide.jobs.report import read_report
 from tagtide.jobs.seen_set import SeenSet
 from tagtide.operators.messages import decode_messages
+from tagtide.plans.ingestion import ingest_through_filter
+from tagtide.plans.ingestion_sql import NEW_PHOTO_EVENTS_BY_RUN
 from tagtide.sources.datasets import stream_parquet
 from tagtide.storage import files
 from tagtide.streaming.first_sightings import start_page_ingestion
+from tests.comparison import open_tables
 from tests.rows import at, entry, failure, forget_last_commit, frame, page, tuples, values
 
 
@@ -95,6 +98,13 @@ def test_a_stop_at_any_step_loses_and_doubles_nothing(
     assert tuples(job.cursors.read())[0] == (1, at(9))
 
 
+def test_through_the_filter_nearly_all_new_photos_are_sent_and_no_others(spark, data_dir):
+    expected = set(open_tables(data_dir).sql(NEW_PHOTO_EVENTS_BY_RUN).fetchall())
+    sent = tuples(ingest_through_filter(spark, data_dir))
+    assert len(set(sent)) == len(sent) and set(sent) <= expected
+    assert len(expected) - len(sent) <= 3 + 0.002 * len(expected)
+
+
 def test_the_catalog_is_searched_from_the_saved_cursors(spark, start_job, topic, areas):
     def catalog(**seconds_taken):
         rows = [
