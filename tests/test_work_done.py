@@ -7,8 +7,7 @@ from tagtide import schemas
 from tagtide.jobs.seen_set import SeenSet
 from tagtide.plans import network, places
 from tagtide.sources.datasets import read_table
-from tagtide.storage import files
-from tagtide.storage.scratch import scratch_folder
+from tagtide.storage import scratch
 from tests.event_log import logging_events, rows_scanned
 from tests.rows import frame, values
 
@@ -41,8 +40,7 @@ def test_small_batches_neither_scan_nor_rewrite_a_large_seen_set(spark, output,
     assert seen.read().count() == size + 2000 and large_files.isdisjoint(seen.read().inputFiles())
 
 
-def test_an_iteration_leaves_only_what_its_result_needs(spark, odd_dir):
-    shared = scratch_folder(spark, "probe").rpartition("/")[0]
-    before = files.names_in(spark, shared, "rows-*")
+def test_an_iteration_leaves_only_its_result(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
     network.tag_centrality(spark, odd_dir).toArrow()
-    assert len(files.names_in(spark, shared, "rows-*")) - len(before) == 1
+    assert len(list(tmp_path.iterdir())) == 1
