@@ -21,10 +21,13 @@ from tagtide.llm.batches import list_array, offsets_of, once_per_worker, slice_b
 from tagtide.llm.columns import document_key, whole_text
 from tagtide.llm.plane_shards import DOCUMENT, HEADER, Layout, Shard, pack_shard, read_header
 from tagtide.llm.word_tokenizer import WordTokenizer
+from tagtide.session import session_defaults
 
 _PARTS = "part long, start long, ids long"
 _TEXT_BYTES = 4 << 20
 _IDS_PER_BATCH = 1 << 20
+# A batch is held several times over, outside the JVM's heap and in the Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 
 def write_token_files(
@@ -42,6 +45,7 @@ def write_token_files(
 
     def encode(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         ids, offsets = tokenizer().encode(batch["text"])
+        pa.default_memory_pool().release_unused()
         documents = np.empty(len(batch), DOCUMENT)
         documents["doc_id"] = batch["doc_id"].fill_null(0)
         documents["has_id"] = batch["doc_id"].is_valid()
@@ -68,7 +72,8 @@ def write_token_files(
         .mapInArrow(pack, "content binary")
     )
     writer = shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(posixpath.join(path, "shards"), compression="none")
+    with session_defaults(spark, _SMALL_BATCHES):
+        writer.text(posixpath.join(path, "shards"), compression="none")
     _parts(spark, path).coalesce(1).write.parquet(posixpath.join(path, "parts"))
 
 
