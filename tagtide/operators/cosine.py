@@ -1,14 +1,21 @@
 """Exact nearest neighbours by cosine, for sparse vectors with positive weights and length 1.
 
-A vector is a set of rows ``id``, ``tag``, ``weight``. Vectors are joined on a tag only if a bounded
-number of them have it. A *crowded* tag would pair up nearly all, so those are searched with the
-threshold algorithm (Fagin, Lotem and Naor, 2003): each one's vectors are read from the heaviest
-down, and a search ends as soon as the unread ones can no longer enter its result.
+A vector is a set of rows ``id``, ``tag``, ``weight``. Joining on all tags would pair up nearly all
+vectors, so each one *defers* the tags that cost the most and say the least:
+
+- A quick look at its heaviest tags gives a floor under its result. Common, light tags are deferred
+  while their length stays below that floor, since no vector that shares only them can reach it.
+- If its few *crowded* tags would cost more than all the rest, it defers these instead and searches
+  them with the threshold algorithm (Fagin, Lotem and Naor, 2003): each one's vectors are read from
+  the heaviest down, until the unread ones can no longer enter the result.
+
+Deferred tags are multiplied out only for the pairs that an upper bound cannot rule out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.operators.joins import join_totals
 from tagtide.operators.ordering import with_row_number
 from tagtide.operators.ranking import top_per_group
 from tagtide.session import shuffle_partitions
@@ -17,10 +24,13 @@ from tagtide.storage.scratch import Workspace, materialize
 CROWD_SIZE = 2000
 
 _PAIR = ["id", "other"]
-_AS_OTHER = {"id": "other", "weight": "other_weight"}
 _DECIMALS = 9
 _TIE_MARGIN = 2 * 10.0**-_DECIMALS
 _DEPTH_GROWTH = 4
+# The quick look takes so many tags of a vector and vectors of a tag. Rarer tags are not deferred.
+_GLANCE = 16
+# The share of the floor that light tags may fill. More would leave too loose a bound on pairs.
+_LIGHT_SHARE = 0.6
 
 
 def nearest_vectors(vectors: DataFrame, k: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -29,32 +39,91 @@ def nearest_vectors(vectors: DataFrame, k: int, crowd_size: int = CROWD_SIZE) ->
     Only vectors that share a tag are listed. Similarities that agree to nine decimals go by id.
     A tag of more than ``crowd_size`` vectors is crowded; this affects the cost, not the result.
     """
-    is_crowded = F.col("shards") > 1
+    holders = F.count("*")
+    sizes = holders.alias("holders"), F.ceil(holders / crowd_size).alias("shards")
+    shared_tags = vectors.groupBy("tag").agg(*sizes).where(F.col("holders") > 1)
     with Workspace() as work:
-        tags, crowded_tags = work.save_measured(
-            vectors.groupBy("tag").agg(F.ceil(F.count("*") / crowd_size).alias("shards")),
-            F.count_if(is_crowded),
+        sized = work.save(join_totals(vectors, shared_tags, "tag"))
+        planned, searches = work.save_measured(_planned(sized, k), F.count_if("searches"))
+        deferred, joined = planned.where("deferred"), planned.where(~F.col("deferred"))
+        hopeful = work.save(_hopeful(work.save(_partial_sums(joined, sized)), deferred, k))
+        best = _best(_total(hopeful.unionByName(_look_up(hopeful, deferred, sized))), k)
+        if searches:
+            crowds = sized.where(_is_crowded())
+            best = _search_crowds(deferred.where("searches"), crowds, best, k, work)
+        return materialize(best)
+
+
+def _planned(sized: DataFrame, k: int) -> DataFrame:
+    """Add whether a row's vector ``searches`` its crowded tags, and if the row is ``deferred``."""
+    crowded, holders, square = _is_crowded(), F.col("holders"), F.pow("weight", 2)
+    # Tags are ranked in a bounded number of levels, so no vector is sorted whole in one task.
+    level = F.when(holders > _GLANCE, F.floor(4 * F.log2(square / holders)))
+    light = (
+        sized.where(level.isNotNull())
+        .groupBy("id", level.alias("level"))
+        .agg(F.sum(square).alias("part"))
+        .withColumn("length", F.sqrt(F.sum("part").over(Window.partitionBy("id").orderBy("level"))))
+        .join(_floors(_glance(sized), k), "id")
+        .where(F.col("length") + _TIE_MARGIN < _LIGHT_SHARE * F.col("floor"))
+        .groupBy("id")
+        .agg(F.max("level").alias("light_up_to"))
+    )
+    joining_cost = F.sum(F.when(crowded, holders).otherwise(0))
+    look_up_cost = F.count_if(crowded) * (F.sum(holders) - joining_cost)
+    choices = sized.groupBy("id").agg((look_up_cost < joining_cost).alias("searches"))
+    is_light = F.coalesce(level <= F.col("light_up_to"), F.lit(False))
+    return join_totals(sized, choices.join(light, "id", "left"), "id").withColumn(
+        "deferred", F.when(F.col("searches"), crowded).otherwise(is_light)
+    )
+
+
+def _glance(sized: DataFrame) -> DataFrame:
+    """Lower bounds on the similarity of a bounded number of promising pairs for each vector."""
+    heavy_tags = top_per_group(sized, ["id"], [F.desc("weight"), "tag"], _GLANCE)
+    heavy_holders = top_per_group(sized, ["tag"], [F.desc("weight"), "id"], _GLANCE)
+    return _partial_sums(heavy_tags, heavy_holders)
+
+
+def _floors(lower_bounds: DataFrame, k: int) -> DataFrame:
+    """A ``floor`` under place ``k`` of each vector that has so many pairs."""
+    last = _best(lower_bounds, k).where(F.col("place") == k)
+    return last.select("id", (F.col("similarity") - _TIE_MARGIN).alias("floor"))
+
+
+def _partial_sums(vectors: DataFrame, others: DataFrame) -> DataFrame:
+    """Each pair's ``similarity`` on these rows, and the other vector's length ``elsewhere``."""
+    other_weight = F.col("other_weight")
+    return (
+        _meet(vectors, others)
+        .groupBy(*_PAIR)
+        .agg(
+            F.sum(F.col("weight") * other_weight).alias("similarity"),
+            F.sqrt(1 + _TIE_MARGIN - F.sum(other_weight * other_weight)).alias("elsewhere"),
         )
-        sized = vectors.join(tags, "tag")
-        uncrowded = sized.where(~is_crowded)
-        acquainted = _total(_products(_meet(uncrowded, uncrowded)))
-        if not crowded_tags:
-            return materialize(_best(acquainted, k))
+    )
+
 
-        crowds, acquainted = work.save(sized.where(is_crowded)), work.save(acquainted)
-        best = _best(_total(acquainted.unionByName(_look_up(acquainted, crowds))), k)
-        return materialize(_search_crowds(crowds, best, k, work))
+def _hopeful(partial_sums: DataFrame, deferred: DataFrame, k: int) -> DataFrame:
+    """The pairs that their deferred tags could lift to place ``k``, by Cauchy-Schwarz."""
+    lengths = deferred.groupBy("id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+    bounds = _floors(partial_sums, k).join(lengths, "id", "left")
+    at_most = F.col("similarity") + F.zeroifnull("length") * F.col("elsewhere")
+    bounded = join_totals(partial_sums, bounds, "id", "left")
+    return bounded.where(at_most >= F.zeroifnull("floor")).select(*_PAIR, "similarity")
 
 
-def _search_crowds(crowds: DataFrame, best: DataFrame, k: int, work: Workspace) -> DataFrame:
-    """Improve the ``best`` pairs by those that share crowded tags only."""
+def _search_crowds(
+    searching: DataFrame, crowds: DataFrame, best: DataFrame, k: int, work: Workspace
+) -> DataFrame:
+    """Improve the ``best`` pairs of ``searching`` by those that share crowded tags only."""
     queues = work.save(_queues(crowds, k))
     position = F.col("position")
-    searching, read, depth = crowds.alias("searching"), 0, _DEPTH_GROWTH * (k + 1)
+    read, depth = 0, _DEPTH_GROWTH * (k + 1)
     while True:
         superseded = best, searching
         met = _meet(searching, queues.where(position.between(read + 1, depth)))
-        found = _total(_look_up(met.select(*_PAIR).distinct(), crowds))
+        found = _total(_look_up(met.select(*_PAIR).distinct(), searching, crowds))
         # A pair that also shares other tags is already known with its full, higher score.
         scores = best.drop("place").unionByName(found).groupBy(*_PAIR)
         best = work.save(_best(scores.agg(F.max("similarity").alias("similarity")), k))
@@ -100,19 +169,24 @@ def _meet(vectors: DataFrame, others: DataFrame) -> DataFrame:
     tasks = shuffle_partitions(vectors.sparkSession)
     return (
         salted.repartition(tasks, "tag", "shard")
-        .join(copies.withColumnsRenamed(_AS_OTHER), ["tag", "shard"])
+        .join(copies.select(*_as_other(), "shard"), ["tag", "shard"])
         .where(F.col("id") != F.col("other"))
     )
 
 
-def _look_up(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
-    """The products of the given pairs on their crowded tags."""
-    others = crowds.withColumnsRenamed(_AS_OTHER)
-    return _products(pairs.select(*_PAIR).join(crowds, "id").join(others, ["tag", "other"]))
+def _look_up(pairs: DataFrame, vectors: DataFrame, others: DataFrame) -> DataFrame:
+    """The products of the given pairs on the tags that ``vectors`` lists for their ``id``."""
+    wanted = pairs.select(*_PAIR).join(vectors, "id")
+    found = wanted.join(others.select(*_as_other()), ["tag", "other"])
+    return found.select(*_PAIR, (F.col("weight") * F.col("other_weight")).alias("similarity"))
+
+
+def _as_other() -> list[Column]:
+    return [F.col("id").alias("other"), F.col("tag"), F.col("weight").alias("other_weight")]
 
 
-def _products(meetings: DataFrame) -> DataFrame:
-    return meetings.select(*_PAIR, (F.col("weight") * F.col("other_weight")).alias("similarity"))
+def _is_crowded() -> Column:
+    return F.col("shards") > 1
 
 
 def _total(products: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading from Spark's event log what all the jobs of a piece of work did."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -30,17 +30,35 @@ def logging_events(spark: SparkSession, folder: Path) -> Iterator[Path]:
 
 def rows_scanned(log: Path, column: str) -> int:
     """The rows that came out of all the file scans that read ``column``."""
+    return _output_rows(log, lambda node: f"{column}:" in node["metadata"].get("ReadSchema", ""))
 
+
+def rows_joined(log: Path) -> int:
+    """The rows that came out of all joins."""
+    return _output_rows(log, lambda node: "Join" in node["nodeName"])
+
+
+def rows_shuffled(log: Path) -> int:
+    """The rows that all tasks wrote to a shuffle."""
+    metrics = (event["Task Metrics"] for event in _events(log) if "Task Metrics" in event)
+    return sum(each["Shuffle Write Metrics"]["Shuffle Records Written"] for each in metrics)
+
+
+def _output_rows(log: Path, is_wanted: Callable[[dict], bool]) -> int:
     def counters(node: dict) -> Iterator[int]:
-        if f"{column}:" in node["metadata"].get("ReadSchema", ""):
+        if is_wanted(node):
             rows = (each for each in node["metrics"] if each["name"] == "number of output rows")
             yield from (metric["accumulatorId"] for metric in rows)
         for child in node["children"]:
             yield from counters(child)
 
-    events = list(map(json.loads, log.read_bytes().splitlines()))
+    events = _events(log)
     plans = (event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event)
     wanted = {counter for plan in plans for counter in counters(plan)}
     tasks = (event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd")
     updates = (update for task in tasks for update in task["Accumulables"])
     return sum(int(update["Update"]) for update in updates if update["ID"] in wanted)
+
+
+def _events(log: Path) -> list[dict]:
+    return list(map(json.loads, log.read_bytes().splitlines()))

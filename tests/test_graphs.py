@@ -13,6 +13,7 @@ from tagtide.operators.page_rank import page_rank
 from tagtide.plans.network import tag_centrality
 from tagtide.plans.network_sql import WEIGHTED_LINKS
 from tests.comparison import open_tables
+from tests.event_log import logging_events, rows_joined
 from tests.rows import frame, tuples
 
 LINKS = "a int, b int, weight bigint"
@@ -70,12 +71,8 @@ def test_values_spread_from_the_ring_before_only(spark):
     assert spread == [(1, 0, 4), (2, 0, 0), (3, 1, 1), (4, 1, 0), (5, 2, 0), (7, 0, -1)]
 
 
-@pytest.mark.parametrize("crowd_size", [1, 70, 1000])
-def test_the_nearest_vectors_are_exact_however_many_tags_are_crowded(spark, crowd_size):
-    random = np.random.default_rng(3)
-    uses = random.poisson(1 / np.arange(1, 25), size=(200, 24))
-    uses[:, 0] += 1
-    uses[150:] = uses[149]
+def assert_nearest_are_exact(spark, uses, **options):
+    """Compare the three nearest of each row of ``uses`` with those from all products."""
     weights = uses / np.linalg.norm(uses, axis=1, keepdims=True)
     rows = [(int(id_), str(tag), weights[id_, tag]) for id_, tag in zip(*weights.nonzero())]
     vectors = frame(spark, rows, "id bigint, tag string, weight double")
@@ -86,5 +83,25 @@ def test_the_nearest_vectors_are_exact_however_many_tags_are_crowded(spark, crow
         for id_, row in enumerate(cosines)
         for place, other in enumerate(np.argsort(-row.round(9), kind="stable")[:3], start=1)
     ]
-    nearest = nearest_vectors(vectors, 3, crowd_size)
+    nearest = nearest_vectors(vectors, 3, **options)
     assert tuples(nearest, "id", "place", "other", "similarity") == expected
+
+
+@pytest.mark.parametrize("crowd_size", [1, 70, 1000])
+def test_the_nearest_vectors_are_exact_however_many_tags_are_crowded(spark, crowd_size):
+    random = np.random.default_rng(3)
+    uses = random.poisson(1 / np.arange(1, 25), size=(200, 24))
+    uses[:, 0] += 1
+    uses[150:] = uses[149]
+    assert_nearest_are_exact(spark, uses, crowd_size=crowd_size)
+
+
+def test_popular_tags_do_not_pair_up_thousands_of_vectors(spark, tmp_path):
+    random, vectors, regions = np.random.default_rng(4), 3000, 150
+    popular = random.poisson(np.linspace(1.5, 0.3, 20), size=(vectors, 20))
+    is_local = np.arange(vectors)[:, None] % regions == np.arange(6 * regions) // 6
+    uses = np.hstack([popular, is_local * random.poisson(8, is_local.shape)])
+    with logging_events(spark, tmp_path) as log:
+        assert_nearest_are_exact(spark, uses)
+    all_products = (np.count_nonzero(uses, axis=0) ** 2).sum()
+    assert 0 < rows_joined(log) < all_products / 15
