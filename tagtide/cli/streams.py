@@ -4,6 +4,7 @@ from argparse import ArgumentParser, Namespace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtide import schemas
 from tagtide.cli import options
@@ -12,16 +13,15 @@ from tagtide.operators.messages import decode_messages
 from tagtide.sources.datasets import read_parquet, stream_parquet
 from tagtide.streaming import activity, boards, first_sightings, monitoring, tag_counts
 from tagtide.streaming.batch_log import BatchLog
+from tagtide.streaming.pane_counts import start_pane_counts
 from tagtide.streaming.sinks import await_all
 
 
 def add_commands(commands: options.Commands) -> None:
     add = partial(options.add_command, commands, output="the table to write")
-    count = add("count", _count, _add_source, options.add_windows)
+    count = add("count", _count, _add_source, options.add_windows, _add_count_outputs)
     count.add_argument("--drop-resent", action="store_true", help="count equal events once")
-    count.add_argument("--by-day", action="store_true", help="divide the table by day")
-    count.add_argument("--console", action="store_true", help="also print the running counts")
-    count.add_argument("--running", metavar="PATH", help="also keep the running counts in a table")
+    add("count-bulk", _count_bulk, _add_source, options.add_windows, _add_count_outputs)
     options.add_command(commands, "count-report", _count_report, _add_source, options.add_windows)
     add("live-board", _live_board, _add_source, options.add_windows, options.add_top)
     add("moods", _moods, _add_source, options.add_windows, words="the mood word list")
@@ -40,16 +40,27 @@ def _count(spark: SparkSession, args: Namespace) -> None:
         closed = tag_counts.start_tag_counts(
             watched, args.output, run, windows, args.drop_resent, args.by_day
         )
-        others = []
-        if args.console:
-            others.append(tag_counts.start_console_counts(events, run.beside("console"), windows))
-        if args.running:
-            running = tag_counts.RunningCounts(spark, args.running, windows)
-            others.append(running.start(events, run.beside("running")))
-        await_all(closed, *others)
+        await_all(closed, *_start_running_counts(events, args))
     batches.late_input(_decoded(_stored_messages(spark, args), args), windows)
 
 
+def _count_bulk(spark: SparkSession, args: Namespace) -> None:
+    """Write the same closed windows as ``count``, with far less work for large batches."""
+    events, run, windows = _events(spark, args), options.stream_run(args), options.windows(args)
+    closed = start_pane_counts(events, args.output, run, windows, args.by_day)
+    await_all(closed, *_start_running_counts(events, args))
+
+
+def _start_running_counts(events: DataFrame, args: Namespace) -> list[StreamingQuery]:
+    run, windows, queries = options.stream_run(args), options.windows(args), []
+    if args.console:
+        queries.append(tag_counts.start_console_counts(events, run.beside("console"), windows))
+    if args.running:
+        running = tag_counts.RunningCounts(events.sparkSession, args.running, windows)
+        queries.append(running.start(events, run.beside("running")))
+    return queries
+
+
 def _count_report(spark: SparkSession, args: Namespace) -> None:
     """Show the delay, the backlog and the late messages of the latest batches of ``count``."""
     batches, messages = BatchLog(spark, options.stream_run(args)), _stored_messages(spark, args)
@@ -108,6 +119,12 @@ def _rankings(spark: SparkSession, args: Namespace) -> None:
     boards.start_ranking_refresh(counts, args.output, run, args.top).awaitTermination()
 
 
+def _add_count_outputs(parser: ArgumentParser) -> None:
+    parser.add_argument("--by-day", action="store_true", help="divide the table by day")
+    parser.add_argument("--console", action="store_true", help="also print the running counts")
+    parser.add_argument("--running", metavar="PATH", help="also keep the running counts in a table")
+
+
 def _add_source(parser: ArgumentParser) -> None:
     options.add_topic(parser)
     parser.add_argument(

@@ -28,7 +28,7 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
         return table.read()
     if backfilled := ReplaceableFolder(spark, path).current_files():
         return spark.read.schema(schemas.TAG_COUNTS).parquet(*backfilled)
-    return read_parquet(spark, path, schemas.TAG_COUNTS)
+    return read_parquet(spark, path, schemas.TAG_COUNTS).drop(schemas.BATCH_COLUMN)
 
 
 def backfill(events: DataFrame, path: str, windows: Windows = Windows()) -> DataFrame:

@@ -18,6 +18,7 @@ from tagtide.sources.datasets import read_parquet, read_table, stream_table
 from tagtide.storage.scratch import scratch_folder
 from tagtide.streaming import activity, boards, first_sightings, monitoring, tag_counts
 from tagtide.streaming.batch_log import BatchLog
+from tagtide.streaming.pane_counts import start_pane_counts
 from tagtide.streaming.sinks import StreamRun, await_all
 
 TEN_MINUTE_WINDOWS = Windows(length=10 * MINUTE, slide=2 * MINUTE, lateness=5 * MINUTE)
@@ -30,7 +31,7 @@ def stream_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream job on all messages at once, and return the closed windows that it wrote."""
     path, run = _new_output(spark)
     events = _spread_events(_all_at_once(spark, data_dir))
-    tag_counts.start_tag_counts(events, path, run).awaitTermination()
+    start_pane_counts(events, path, run).awaitTermination()
     return _closed_windows(spark, path)
 
 
@@ -42,7 +43,7 @@ def stream_tag_counts_restart(
     replay.replay(
         _messages(spark, data_dir),
         (F.col("arrived_at") >= restart_at).cast("int"),
-        lambda stream: tag_counts.start_tag_counts(_spread_events(stream), path, run),
+        lambda stream: start_pane_counts(_spread_events(stream), path, run),
     )
     return _closed_windows(spark, path)
 
@@ -72,7 +73,7 @@ def stream_complete_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _spread_events(_all_at_once(spark, data_dir))
     path, run = _new_output(spark)
     running = tag_counts.RunningCounts(spark, path)
-    await_all(tag_counts.start_tag_counts(events, *_new_output(spark)), running.start(events, run))
+    await_all(start_pane_counts(events, *_new_output(spark)), running.start(events, run))
     return running.read().drop("time_window")
 
 

@@ -30,3 +30,6 @@ TAG_MOODS = "tag string, score int"
 
 WINDOW_KEY = ("window_start", *LOCATION)
 COUNT_KEY = (*WINDOW_KEY, "tag")
+
+# The partition column of a table to which each batch of a stream adds one folder.
+BATCH_COLUMN = "batch"

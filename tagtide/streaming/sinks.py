@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tagtide.schemas import BATCH_COLUMN
 from tagtide.session import UPDATE_DEFAULTS, session_defaults, stream_defaults
 from tagtide.storage import files
 from tagtide.storage.upserts import KeyedTable
@@ -36,13 +37,26 @@ def append_to_parquet(
     as the table already holds, so that is refused.
     """
     spark = rows.sparkSession
-    is_new_stream = not files.exists(spark, posixpath.join(run.checkpoint, "offsets"))
-    if is_new_stream and files.names_in(spark, path, "_spark_metadata/[0-9]*"):
-        raise FileExistsError(f"{path} was written under another checkpoint; use a new table")
+    _refuse_foreign_table(spark, path, run)
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
     return _start(spark, writer.partitionBy(*partition_by), run)
 
 
+def batch_appender(
+    spark: SparkSession, path: str, run: StreamRun, partition_by: Sequence[str] = ()
+) -> Callable[[DataFrame, int], None]:
+    """A function that adds a batch's rows to a Parquet table once, as the partition ``batch=N``."""
+    _refuse_foreign_table(spark, path, run)
+    files.make_folder(spark, path)
+
+    def append(rows: DataFrame, number: int) -> None:
+        name, writer = f"{BATCH_COLUMN}={number}", rows.write.partitionBy(*partition_by)
+        if not files.exists(spark, posixpath.join(path, name)):
+            files.FolderWriter(spark, path).commit(name, writer.parquet)
+
+    return append
+
+
 def print_to_console(rows: DataFrame, run: StreamRun) -> StreamingQuery:
     """Print the whole result after each batch. Meant for watching small streams."""
     writer = rows.writeStream.outputMode("complete").format("console").option("truncate", False)
@@ -74,6 +88,13 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _refuse_foreign_table(spark: SparkSession, path: str, run: StreamRun) -> None:
+    is_new_stream = not files.exists(spark, posixpath.join(run.checkpoint, "offsets"))
+    traces = ("_spark_metadata/[0-9]*", f"{BATCH_COLUMN}=*")
+    if is_new_stream and any(files.names_in(spark, path, trace) for trace in traces):
+        raise FileExistsError(f"{path} was written under another checkpoint; use a new table")
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
     if run.trigger_seconds is None:
         writer = writer.trigger(availableNow=True)

@@ -51,6 +51,14 @@ def test_the_three_jobs_one_by_one(spark, tagtide, tmp_path):
     assert "|0|2|0|" in tagtide(f"count-report {stream}").replace(" ", "")
 
 
+def test_counting_in_bulk_writes_the_same_table(spark, tagtide, tmp_path):
+    tagtide(f"ingest {PAGES} {INGESTION}")
+    for command in ("count", "count-bulk"):
+        tagtide(f"{command} --topic ~/topic --checkpoint ~/at-{command} --output ~/{command}")
+    live, bulk = (read_counts(spark, f"{tmp_path}/{name}") for name in ("count", "count-bulk"))
+    assert bulk.dtypes == live.dtypes and tuples(bulk) == tuples(live) != []
+
+
 def test_a_run_through_the_filter_tells_what_it_sent(tagtide, caplog):
     caplog.set_level("INFO", "tagtide")
     known = "--seen ~/seen_photos.parquet"
