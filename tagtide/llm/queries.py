@@ -43,11 +43,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by URL_LIST, or else by rules mined from that list's verdicts."""
+    """Allow or block each page: by URL_LIST, or else by rules mined from weak labels."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    blocked = (F.col("verdict") == BLOCK).alias("blocked")
-    labelled = url_filter.apply_list(pages, URL_LIST).select("url", blocked)
-    rules = url_filter.mine_block_rules(labelled)
+    rules = url_filter.mine_block_rules(url_filter.weak_labels(pages, URL_LIST))
     return url_filter.filter_urls(pages, URL_LIST, rules).drop("url")
 
 

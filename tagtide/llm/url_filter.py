@@ -23,6 +23,12 @@ RULE_SCHEMA = "tokens array<string>, anchor string, support long, confidence dou
 BASKET_TOKENS = 10
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
+# Words in host names that suggest sexual content, gambling, drug spam, piracy or fraud.
+SUSPECT_WORDS = """
+    adult bet bets betting casino escort gambling malware phishing pills poker porn spam torrent
+    viagra warez xxx
+""".split()
+
 
 @dataclass(frozen=True)
 class ListedRule:
@@ -95,6 +101,21 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
     return with_fields(parts, F.coalesce(*outcomes, unlisted))
 
 
+def weak_labels(
+    pages: DataFrame, listed: Sequence[ListedRule], suspect_words: Sequence[str] = SUSPECT_WORDS
+) -> DataFrame:
+    """Each page's ``url`` with a label ``blocked``, for a crawl that nobody has labelled.
+
+    A listed URL has its rule's verdict. Any other, a null one too, is harmless unless its host has
+    one of ``suspect_words`` as a whole token. Without those harmless examples, a list that names a
+    domain only to block parts of it would teach the mined rules to block all of it.
+    """
+    suspect = F.array(*(F.lit(f"host:{word.lower()}") for word in suspect_words))
+    is_suspect = F.arrays_overlap(url_tokens(F.col("url")), suspect)
+    blocked = F.coalesce(F.col("verdict") == BLOCK, is_suspect)
+    return apply_list(pages.select("url"), listed).select("url", blocked.alias("blocked"))
+
+
 def mine_block_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """Find the token combinations that predict ``blocked`` for a ``url``, as rows of RULE_SCHEMA.
 

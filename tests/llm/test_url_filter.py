@@ -72,6 +72,23 @@ def test_the_list_comes_first_and_mined_rules_judge_the_rest(
     assert judged.columns[:4] == pages.columns
 
 
+def test_blocking_part_of_a_domain_does_not_teach_blocking_all_of_it(spark):
+    listed = [ListedRule(BLOCK, "net", "/es/")]
+    sites = {
+        "news.net/es": BLOCK,
+        "shop.net/es": BLOCK,
+        "news.net/en": ALLOW,
+        "alphabet.net/poker": ALLOW,
+        "lucky-poker.net/en": BLOCK,
+    }
+    expected = {f"http://{site}/{n}": verdict for site, verdict in sites.items() for n in range(8)}
+    expected[None] = ALLOW
+    pages = table(spark, "page_id long, url string", enumerate(expected))
+    judged = filter_urls(pages, listed, mine_block_rules(url_filter.weak_labels(pages, listed)))
+    assert dict(judged.select("url", "verdict").collect()) == expected
+    assert url_filter.weak_labels(pages, [], []).where("blocked").isEmpty()
+
+
 def test_a_common_url_with_many_tokens_does_not_blow_up_the_search(spark):
     path = "/".join(a + b for a, b in itertools.product(SYLLABLES[:7], repeat=2))
     labelled = [(f"http://spam/{path}/{number}", True) for number in range(6)]
