@@ -37,6 +37,11 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     of them. Without a tagger there are only the patterns. Null and empty texts have no spans. Rows
     are read one by one without a shuffle, so repeated rows get equal results.
     """
+    return docs.withColumn("pii_spans", personal_spans(tagger))
+
+
+def personal_spans(tagger: Tagger | None) -> Column:
+    """The spans of the whole ``text``, as ``find_personal_data`` describes them."""
 
     @F.arrow_udf("array<struct<kind string, start int, end int, by_pattern boolean>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -45,29 +50,21 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
             tagged = tagged_spans(tagger, texts) if tagger else [[]] * len(texts)
             yield pa.array(list(map(_with_pattern_spans, texts, tagged)), pa.list_(_SPAN_TYPE))
 
-    return docs.withColumn("pii_spans", find(whole_text()))
+    return find(whole_text())
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with a label such as ``<EMAIL>`` for each span, or group of spans that overlap."""
+    """``text`` with a label such as ``<EMAIL>`` for each span, or group of spans that overlap.
 
-    def cover(done: Column, span: Column) -> Column:
-        before = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        labelled = F.concat(done["text"], before, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.struct(
-            F.when(span["start"] < done["end"], done["text"]).otherwise(labelled).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
+    It takes one pass however many spans there are. A null text stays null; null spans are none.
+    """
 
-    def by_position(span: Column) -> Column:
-        return F.struct(*(span[field].alias(field) for field in ("start", "end", "kind")))
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array(map(_covered, texts.to_pylist(), found.to_pylist()), pa.string())
 
-    return F.aggregate(
-        F.sort_array(F.transform(spans, by_position)),
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        cover,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
+    # Spans count the characters of the mended text, so invalid bytes would shift them.
+    return redact(F.make_valid_utf8(text), spans)
 
 
 def symbols_of(text: str) -> np.ndarray:
@@ -102,6 +99,17 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     return found
 
 
+def _covered(text: str | None, spans: list[dict] | None) -> str | None:
+    if text is None or not spans:
+        return text
+    pieces, position = [], 0
+    for start, end, kind in sorted((span["start"], span["end"], span["kind"]) for span in spans):
+        if start >= position:
+            pieces += [text[position:start], f"<{kind.upper()}>"]
+        position = max(position, end)
+    return "".join([*pieces, text[position:]])
+
+
 def _spans_of(tags: np.ndarray) -> list[Span]:
     kinds = (tags + 1) // 2
     edges = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1) | np.append(tags % 2, 0)).tolist()

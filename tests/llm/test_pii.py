@@ -130,6 +130,15 @@ def test_the_tagger_adds_loose_spellings_and_leaves_other_numbers(spark, tagger)
     assert cleaned[0] == wanted[0]
 
 
+def test_redaction_copes_with_address_lists_nulls_and_invalid_bytes(spark):
+    # The addresses are made up, and each text gets a cut-off UTF-8 sequence in front on purpose.
+    docs = documents(spark, [(1, "jo@example.org " * 50_000), (2, None), (3, "")])
+    docs = docs.withColumn("text", F.concat(F.lit(b"\xf0\x9f ").cast("string"), "text"))
+    found = find_personal_data(docs, None)
+    cleaned = by_id(found.withColumn("text", redacted(F.col("text"), F.col("pii_spans"))), "text")
+    assert cleaned == {1: "\ufffd " + "<EMAIL> " * 50_000, 2: None, 3: "\ufffd "}
+
+
 def test_the_sample_keeps_all_pattern_spans_and_gets_few_others(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(sample_dir, "documents")}
     rows, added = queries.personal_data(spark, sample_dir).collect(), 0
