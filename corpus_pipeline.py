@@ -3,8 +3,12 @@
 Each stage is a function of the session, the documents that the stage before it kept, and the data
 folder. All but the last return the columns that they were given. Empty tables pass through, and
 rows with a null id or text are handled as each operator's docstring says.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous, docs = docs, work.save(stage(spark, docs, sf_dir))
             work.release(previous)
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the stages in a session of their own, and write the token ids as Parquet."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    with SparkSession.builder.appName("corpus pipeline").getOrCreate() as spark:
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

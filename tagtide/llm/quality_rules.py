@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.evaluation import evaluated_once
 from tagtide.llm.columns import let, positions, whole_text, with_fields
 from tagtide.storage.scratch import materialize
 
@@ -70,13 +71,22 @@ class RuleModel:
 def assess_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     """Measure every text once, fit the rules to all documents, and judge them.
 
-    The result has the columns of ``measure_texts`` and ``judge_quality`` without ``text``. To keep
-    the texts, apply those two to ``docs`` with a fitted model, which needs no shuffle.
+    The result has the columns of ``measure_texts`` and ``judge_quality`` without ``text``.
     """
     measured = materialize(measure_texts(docs).drop("text"))
     return judge_quality(measured, fit_rule_model(measured, rules))
 
 
+def remove_poor_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
+    """The rows that ``assess_quality`` keeps, with their own columns only.
+
+    Texts are read twice, to fit the rules and to judge, and are neither shuffled nor saved.
+    """
+    packed = docs.select("text", F.struct("*").alias("row"))
+    measured = with_fields(packed, evaluated_once(_text_counts()))
+    return judge_quality(measured, fit_rule_model(measured, rules)).where("kept").select("row.*")
+
+
 def measure_texts(docs: DataFrame) -> DataFrame:
     """Add the counts that rules vote on. All are 0 for a null or empty text.
 
@@ -86,7 +96,10 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     of them equal an earlier one. ``n_symbols`` counts the characters ``#*$%&|<>``; there are also
     ``n_letters``, ``n_capitals``, ``n_exclamations`` and ``n_sentences``.
     """
+    return with_fields(docs, _text_counts())
+
 
+def _text_counts() -> Column:
     def measure(text: Column, words: Column, lines: Column) -> Column:
         def matches(pattern: str) -> Column:
             return F.regexp_count(text, F.lit(pattern))
@@ -112,7 +125,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
         return let(words, lambda found: let(lines, lambda filled: measure(text, found, filled)))
 
-    return with_fields(docs, let(whole_text(), of_text))
+    return let(whole_text(), of_text)
 
 
 def fit_rule_model(measured: DataFrame, rules: Mapping[str, Rule] = RULES) -> RuleModel:

@@ -1,10 +1,18 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide.llm import queries
-from tagtide.llm.quality_rules import MAX_RULES, Rule, assess_quality, fit_rule_model, measure_texts
-from tests.llm.corpora import by_id, documents, prose, stored, table
+from tagtide.llm.quality_rules import (
+    MAX_RULES,
+    Rule,
+    assess_quality,
+    fit_rule_model,
+    measure_texts,
+    remove_poor_quality,
+)
+from tests.llm.corpora import by_id, documents, odd_rows, prose, stored, table
 
 
 def test_accuracies_are_recovered_from_votes_alone(spark):
@@ -47,3 +55,14 @@ def test_verdicts_agree_with_labels_that_were_never_shown(spark, sample_dir):
     kept = by_id(queries.rule_verdicts(spark, sample_dir).where("n_words >= 50"), "kept")
     labels = [row for row in stored(sample_dir, "labels") if row["doc_id"] in kept]
     assert sum(kept[row["doc_id"]] == row["quality"] for row in labels) >= 0.98 * len(labels)
+
+
+def test_removal_keeps_the_accepted_rows_as_they_are_and_measures_each_once(spark):
+    clashing = dict.fromkeys(["kept", "row", "n_words", "a.b"], F.lit("own"))
+    docs = documents(spark, odd_rows()).withColumns(clashing)
+    cleaned, accepted = remove_poor_quality(docs), assess_quality(docs).where("kept").collect()
+    rows = cleaned.collect()
+    assert sorted(str(row.doc_id) for row in rows) == sorted(str(row.doc_id) for row in accepted)
+    assert cleaned.dtypes == docs.dtypes and {row[2:] for row in rows} == {("own",) * 4}
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("regexp_replace") == 1
+    assert remove_poor_quality(docs.limit(0)).collect() == []
