@@ -161,7 +161,8 @@ def _links(
         once_each = forests.where((F.col("node") != F.col("pivot")) | (F.col("block") == 0))
         crowds, widest = work.save_measured(_crowds(once_each, limit), F.max("open_blocks"))
         if widest > 1:
-            crowds = _crowds(work.save(_without_loners(crowds, sets, similarity)), limit)
+            measured = work.save(_with_common_shingles(crowds, sets))
+            crowds = _crowds(work.save(_without_loners(measured, similarity.percent)), limit)
         forests = forests.union(work.save(_compare(_block_pairs(crowds), sets, similarity)))
     return forests.select(F.col("node").alias("a"), F.col("root").alias("b"))
 
@@ -192,11 +193,15 @@ def _crowds(members: DataFrame, limit: int) -> DataFrame:
     return with_group_totals(large, ["pivot"], counts, F.col("node"), F.col("open_blocks") > 0)
 
 
-def _without_loners(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop the members that have too many shingles of their own to be linked with any other.
+def _is_wide() -> Column:
+    """Whether a neighbourhood's open members fill several blocks, which would all have to meet."""
+    return F.col("open_blocks") > 1
+
+
+def _with_common_shingles(crowds: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give members of wide neighbourhoods their ``size``, and how much of it is ``common``.
 
-    Texts that merely share a long passage crowd into its buckets. Comparing them would take the
-    square of their number, whereas counting their shingles rules them out in one pass.
+    A shingle is common if any other such member has it too.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,21 +213,37 @@ def _without_loners(crowds: DataFrame, sets: DataFrame, similarity: Similarity)
                 shingles, first, uses = found
                 yield pa.record_batch({"shingle": shingles, "node": nodes[first], "uses": uses})
 
-    is_wide = F.col("open_blocks") > 1
-    crowded = sets.join(crowds.where(is_wide), "node", "left_semi").select("node", "shingles")
-    size = F.col("size")
-    loners = (
+    crowded = sets.join(crowds.where(_is_wide()), "node", "left_semi").select("node", "shingles")
+    unshared = (
         crowded.mapInArrow(tally, "shingle long, node long, uses long")
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.sum("uses").alias("uses"))
         .where(F.col("uses") == 1)
         .groupBy("node")
         .agg(F.count("*").alias("own"))
-        .join(sets.select("node", (F.octet_length("shingles") / 8).alias("size")), "node")
-        .where(100 * (size - F.col("own")) < similarity.percent * size)
-        .select(F.col("node").alias("loner"))
     )
-    return crowds.join(loners, is_wide & (F.col("node") == F.col("loner")), "left_anti")
+    sizes = sets.select("node", (F.octet_length("shingles") / 8).cast("long").alias("size"))
+    measured = crowds.join(sizes, "node").join(unshared, "node", "left")
+    return measured.withColumn("common", F.col("size") - F.zeroifnull("own")).drop("own")
+
+
+def _without_loners(crowds: DataFrame, percent: int) -> DataFrame:
+    """Drop the members that have too many shingles of their own to be linked with any other.
+
+    Texts that share a long passage or fill in one form crowd into its buckets. Comparing them would
+    take the square of their number, whereas their counts rule them out in one pass: two texts share
+    at most the common shingles of either. The smaller text of a link could thus be linked with one
+    of its own size, and so every linked text could be with the ``smallest`` of which that holds.
+    """
+    size, common = F.col("size"), F.col("common")
+
+    def could_link(other_size: Column) -> Column:
+        return 100 * common >= percent * (size + other_size - common)
+
+    smallest = F.min(F.when(could_link(size), size)).alias("smallest")
+    has_chance = could_link(F.col("smallest")) & could_link(common)
+    bounded = with_group_totals(crowds, ["pivot"], [smallest], F.col("node"))
+    return bounded.where(~_is_wide() | has_chance).drop("size", "common", "smallest")
 
 
 def _block_pairs(crowds: DataFrame) -> DataFrame:

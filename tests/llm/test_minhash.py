@@ -4,6 +4,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from tagtide.llm import minhash
 from tagtide.llm.components import star_components
 from tagtide.llm.minhash import (
     BLOCK_SHINGLES,
@@ -64,6 +65,26 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, families, block_shingl
     assert by_id(groups, "component_id") == by_all_pairs(families, 85)
 
 
+def test_a_family_just_under_the_threshold_is_not_compared_across_blocks(spark, monkeypatch):
+    # Any two of these filled-in forms are 83% alike. A near copy and a shorter form add two links,
+    # the second at exactly 85%.
+    form = numbered(0, 174)
+    texts = [f"{form} {numbered(1000 * n, 1000 * n + 17)}" for n in range(1, 200)]
+    texts += [f"{texts[0]} more", f"{form} {numbered(300, 316)}", f"{form} {numbered(400, 414)}"]
+    compared, block_pairs = [], minhash._block_pairs
+
+    def counted(crowds):
+        compared.append(crowds.select("node").distinct().count())
+        return block_pairs(crowds)
+
+    monkeypatch.setattr(minhash, "_block_pairs", counted)
+    docs = documents(spark, enumerate(texts))
+    groups = by_id(near_duplicate_groups(docs, Similarity(85), 6 * MIN_WEIGHT), "component_id")
+    assert groups == by_all_pairs(texts, 85)
+    assert len(set(groups.values())) == len(texts) - 2
+    assert compared[0] < len(texts) / 10
+
+
 def test_the_threshold_is_exact_and_short_or_empty_texts_are_defined(spark):
     expected = [
         (numbered(0, 104), 100, 0),
