@@ -5,13 +5,16 @@ single document, so that a bulk upload does not make a theme of its own. The mod
 one row per tag: every tag and every document shapes it, and it never has to fit into one machine.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.evaluation import evaluated_once
 from tagtide.functions.tags import tag_set
 from tagtide.functions.times import utc_day
 from tagtide.operators.events import dated
-from tagtide.operators.joins import join_totals
+from tagtide.operators.joins import BROADCAST_LIMIT_BYTES, ROW_OVERHEAD_BYTES, join_totals
 from tagtide.operators.ranking import top_per_group
 from tagtide.schemas import LOCATION
 from tagtide.storage.scratch import Workspace, materialize
@@ -60,40 +63,52 @@ def _learn(documents: DataFrame, themes: int, steps: int, seed: int, work: Works
         of_tags = F.transform("tags", lambda tag: F.hash(F.lit(seed), F.lit(theme), tag) / 2**31)
         return F.aggregate(of_tags, F.lit(0.0), lambda total, one: total + one) / F.size("tags")
 
-    tag_count = documents.select(F.explode("tags")).distinct().count()
-    first = _normalised([_FIRST_DIFFERENCE * noise(theme) for theme in range(themes)])
-    members, sizes = work.save_measured(documents.withColumn("shares", first), _sizes(themes))
+    vocabulary = documents.select(_each_tag()).distinct()
+    row_bytes = F.octet_length("tag") + 8 * themes + ROW_OVERHEAD_BYTES
+    tag_count, model_bytes = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    step = _step_function(themes, tag_count, model_bytes <= BROADCAST_LIMIT_BYTES)
+    leanings = {f"leaning_{theme}": _FIRST_DIFFERENCE * noise(theme) for theme in range(themes)}
+    shares = F.array(*_normalised([F.col(name) for name in leanings])).alias("shares")
+    first, measure = documents.withColumns(leanings).select("id", "tags", shares), _sizes(themes)
+    members, sizes = work.save_measured(first, measure)
     for _ in range(steps if tag_count else 0):
         before = members
-        members, sizes = work.save_measured(_step(before, sizes, tag_count), _sizes(themes))
+        members, sizes = work.save_measured(step(before, sizes), measure)
         work.release(before)
     return members
 
 
-def _step(members: DataFrame, sizes: list[float], tag_count: int) -> DataFrame:
-    """Judge each document by what all the others say of its tags."""
-    themes = range(len(sizes))
-
-    def log_likelihood(theme: int) -> Column:
-        own = F.col("shares")[theme]
-        uses = F.col("uses")[theme] - own + _SMOOTHING
-        size = F.col("sizes")[theme] - own * F.col("length") + _SMOOTHING * tag_count
-        return F.sum(F.log(uses / size)).alias(f"likelihood_{theme}")
-
-    def blend(new: Column, old: Column) -> Column:
-        return (1 - _INERTIA) * new + _INERTIA * old
-
-    # The sizes come in as data, so that Spark can reuse the code compiled for the last step.
-    model = _tag_uses(members, len(sizes)).withColumn("sizes", F.explode(F.array(F.lit(sizes))))
-    carried = members.select("id", "shares", F.size("tags").alias("length"), _each_tag())
-    posterior = _normalised([F.col(f"likelihood_{theme}") for theme in themes])
-    return (
-        join_totals(carried, model, "tag")
-        .groupBy("id")
-        .agg(*map(log_likelihood, themes))
-        .join(members, "id")
-        .select("id", "tags", F.zip_with(posterior, "shares", blend).alias("shares"))
-    )
+def _step_function(
+    themes: int, tag_count: int, model_fits: bool
+) -> Callable[[DataFrame, list[float]], DataFrame]:
+    """A step judges each document by what all the others say of its tags.
+
+    A model that fits is broadcast, so documents are shuffled once each and not once per tag.
+    """
+    length, evidence, likelihoods = F.size("tags"), [], {}
+    shares = [F.col("shares")[theme] for theme in range(themes)]
+    for theme, own in enumerate(shares):
+        name = f"likelihood_{theme}"
+        size = F.col("sizes")[theme] - own * length + _SMOOTHING * tag_count
+        evidence.append(F.sum(F.log(F.col("uses")[theme] - own + _SMOOTHING)).alias(name))
+        likelihoods[name] = F.col(name) - length * F.log(size)
+    posterior = _normalised([F.col(name) for name in likelihoods])
+    blend = F.array(*((1 - _INERTIA) * new + _INERTIA * old for new, old in zip(posterior, shares)))
+
+    def step(members: DataFrame, sizes: list[float]) -> DataFrame:
+        model, carried = _tag_uses(members, themes), members.select("id", "shares", _each_tag())
+        return (
+            join_totals(carried, F.broadcast(model) if model_fits else model, "tag")
+            .groupBy("id")
+            .agg(*evidence)
+            .join(members.hint("merge"), "id")
+            # The sizes come in as data, so that Spark can reuse the code of the last step.
+            .withColumn("sizes", evaluated_once(F.lit(sizes)))
+            .withColumns(likelihoods)
+            .select("id", "tags", blend.alias("shares"))
+        )
+
+    return step
 
 
 def _names(members: DataFrame, themes: int) -> DataFrame:
@@ -128,14 +143,9 @@ def _sizes(themes: int) -> Column:
     return F.array(*(F.zeroifnull(F.sum(each)) for each in uses))
 
 
-def _normalised(logs: list[Column]) -> Column:
+def _normalised(logs: list[Column]) -> list[Column]:
     """Probabilities in proportion to those of which ``logs`` are the logarithms."""
-
-    def scale(weights: Column) -> Column:
-        total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-        return F.transform(weights, lambda weight: weight / total)
-
-    def from_logs(values: Column) -> Column:
-        return F.transform(values, lambda value: F.exp(value - F.array_max(values)))
-
-    return F.transform(F.transform(F.array(F.array(*logs)), from_logs), scale)[0]
+    highest = F.array_max(F.array(*logs))
+    weights = [F.exp(value - highest) for value in logs]
+    total = sum(weights)
+    return [weight / total for weight in weights]

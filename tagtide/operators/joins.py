@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 64
+ROW_OVERHEAD_BYTES = 64
 _MAX_RANGES = 48
 _PREFIX_LENGTHS = range(1, 21)
 
@@ -65,7 +65,7 @@ def _key_ranges(keys: DataFrame) -> list[tuple]:
     prefix = F.left(key.cast("string"), F.col("length"))
     groups = keys.select(key, length).groupBy("length").agg(F.approx_count_distinct(prefix))
     longest = max((n for n, count in groups.collect() if count <= _MAX_RANGES), default=0)
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES
     grouped = keys.groupBy(F.left(key.cast("string"), F.lit(longest)))
     return [row[1:] for row in grouped.agg(F.min(key), F.max(key), F.sum(row_bytes)).collect()]
 

@@ -131,6 +131,18 @@ def test_a_theme_made_only_of_the_rarest_of_many_tags_is_found(spark):
     assert shares["rare"] > 0.9 and max(shares["city"], shares["farm"]) < 0.1
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_themes(spark, monkeypatch):
+    rows = [event(f"a{n % 5} b{n % 7} c{n % 2}", lat=str(n % 2)) for n in range(70)]
+
+    def shares() -> dict:
+        mix = daily_theme_mix(frame(spark, rows, schemas.EVENT), themes=2, steps=2)
+        return {(row.lat, row.theme_no): row.share for row in mix.collect()}
+
+    with_broadcast = shares()
+    monkeypatch.setattr("tagtide.models.themes.BROADCAST_LIMIT_BYTES", 0)
+    assert len(with_broadcast) == 4 and shares() == pytest.approx(with_broadcast)
+
+
 def test_the_themes_of_a_day_and_location_add_up_to_one(spark, odd_dir):
     mix = predictions.tag_topics(spark, odd_dir)
     totals = tuples(mix.groupBy("taken_day", "lat", "lon").sum("share"))
