@@ -17,6 +17,7 @@ from tagtide.operators.ordering import with_earlier_max, with_row_number
 from tagtide.operators.window_counts import first_window, last_window
 from tagtide.settings import Windows
 from tagtide.storage import files
+from tagtide.storage.scratch import Workspace
 from tagtide.storage.upserts import KeyedTable
 from tagtide.streaming.event_time import true_seconds
 from tagtide.streaming.monitoring import GOAL_SECONDS, first_arrival
@@ -32,6 +33,7 @@ _BATCH_COLUMNS = {
     "watermark": "timestamp",
     "arrived_micros": "bigint",
     "message_id": "bigint",
+    "in_panes": "boolean",
 }
 _LATE_INPUT = "batch_id bigint, messages bigint, partly_dropped bigint, fully_dropped bigint"
 
@@ -68,12 +70,14 @@ class BatchLog:
         """
         batches = self._batches.read()
         # Spark drops input by the watermark of the batch before, which has written those windows.
-        applied = batches.select((F.col("batch_id") + 1).alias("batch_id"), "watermark")
+        before = batches.select(F.col("batch_id") + 1, "watermark").toDF("batch_id", "before")
+        # Panes are written by the batch that closes them, so the present watermark holds for them.
+        applied = F.when(F.col("in_panes"), F.col("watermark")).otherwise(F.col("before"))
         new = (
             batches.where(F.col("messages") > 0)
-            .drop("watermark")
             .join(self._late_input.history(), "batch_id", "left_anti")
-            .join(applied, "batch_id", "left")
+            .join(before, "batch_id", "left")
+            .withColumn("watermark", applied)
         )
         (since,) = new.agg(F.min("arrived_micros")).first()
         if since is not None:
@@ -147,7 +151,7 @@ def _described(batch: StreamingQueryProgress) -> list[Column]:
     times = (datetime.fromisoformat(batch.timestamp).timestamp(), batch.batchDuration / 1000)
     watermark = batch.eventTime.get("watermark")
     values = (batch.batchId, batch.numInputRows, *times, watermark, *first_arrival(batch))
-    typed = zip(values, _BATCH_COLUMNS.items())
+    typed = zip((*values, not batch.stateOperators), _BATCH_COLUMNS.items())
     return [F.lit(value).cast(kind).alias(name) for value, (name, kind) in typed]
 
 
@@ -159,7 +163,10 @@ def _dropped_per_batch(events: DataFrame, batches: DataFrame, windows: Windows)
     timeline = markers.unionByName(
         countable(events).select(arrived, "message_id", "taken"), allowMissingColumns=True
     )
-    marked = with_earlier_max(timeline, ["arrived_micros", "message_id", "taken"], "marker", "last")
+    order = ["arrived_micros", "message_id", "taken"]
+    # Slicing samples its input first, which would decode unsaved messages twice.
+    with Workspace() as work:
+        marked = with_earlier_max(work.save(timeline), order, "marker", "last")
     missed_first, missed_last = (
         window(F.col("taken"), windows) * windows.slide + windows.offset + windows.length
         <= F.col("closed_until")

@@ -15,14 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.operators.count_store import window_day
 from tagtide.operators.events import countable, tag_occurrences
+from tagtide.operators.sizing import tasks_for_rows
 from tagtide.operators.window_counts import as_count_table, first_window, last_window, sum_panes
 from tagtide.schemas import LOCATION
-from tagtide.session import session_defaults
 from tagtide.settings import Windows
 from tagtide.storage import files
 from tagtide.storage.scratch import cached
 from tagtide.storage.tables import Versions
 from tagtide.streaming import sinks
+from tagtide.streaming.event_time import with_clock
 from tagtide.streaming.sinks import StreamRun
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,6 @@ log = logging.getLogger(__name__)
 _PANES = (
     "first bigint, last bigint, lat string, lon string, tag string, tag_count bigint, latest bigint"
 )
-# Panes grow into windows after their last shuffle, so even a small partition is worth a task.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
 
 def start_pane_counts(
@@ -47,6 +46,7 @@ def start_pane_counts(
     state = Versions(events.sparkSession, posixpath.join(run.checkpoint, "panes"))
     # The newest pane is always open, so the state alone says how far windows are closed.
     first_open = first_window(F.max("latest") - windows.lateness, windows)
+    window_rows = F.sum(F.col("last") - F.col("first") + 1)
 
     def count(batch: DataFrame, number: int) -> None:
         if files.exists(batch.sparkSession, state.folder(number)):
@@ -56,18 +56,19 @@ def start_pane_counts(
         was_open = before.agg(first_open).first()[0] if saved else None
         late_uses = F.sum(F.when(F.col("first") < F.lit(was_open), F.col("tag_count")))
         with cached(_with_uses(before, batch, windows)) as panes:
-            still_open, late = panes.agg(first_open, late_uses).first()
+            still_open, late, rows = panes.agg(first_open, late_uses, window_rows).first()
             if still_open != was_open:
-                closed = sum_panes(_clipped(panes, was_open, still_open - 1), windows)
+                tasks = tasks_for_rows(batch.sparkSession, rows)
+                closed = sum_panes(_clipped(panes, was_open, still_open - 1), windows, tasks=tasks)
                 append(as_count_table(closed, windows).withColumns(layout), number)
             state.add(_clipped(panes, still_open, None).write.parquet, number)
         state.retire_old()
         if late:
             log.warning("In batch %d, %d uses of tags came after a window closed.", number, late)
 
-    uses = countable(events).select(*LOCATION, "tags", "taken")
-    with session_defaults(events.sparkSession, _SMALL_TASKS):
-        return sinks.for_each_batch(uses, count, run)
+    # This watermark drops nothing. It tells the batch log how far windows were closed.
+    uses = with_clock(countable(events).select(*LOCATION, "tags", "taken"), windows.lateness)
+    return sinks.for_each_batch(uses, count, run)
 
 
 def _with_uses(panes: DataFrame, events: DataFrame, windows: Windows) -> DataFrame:

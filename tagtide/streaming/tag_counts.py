@@ -15,6 +15,7 @@ from tagtide.settings import Windows
 from tagtide.storage.upserts import KeyedTable
 from tagtide.streaming import sinks
 from tagtide.streaming.event_time import clock_window, true_seconds, with_clock
+from tagtide.streaming.pane_counts import start_pane_counts
 from tagtide.streaming.sinks import StreamRun
 
 _PANES = "first bigint, last bigint, lat string, lon string, tag string, tag_count bigint"
@@ -36,13 +37,20 @@ def start_tag_counts(
     drop_resent: bool = False,
     by_day: bool = False,
     keys: Sequence[str] = LOCATION,
+    in_panes: bool = False,
 ) -> StreamingQuery:
     """Append each window's counts to the table at ``path`` when the window closes.
 
     A closed window leaves the state and ignores later messages. With ``drop_resent``, events that
     are equal in all fields count once; they too are forgotten after the lateness allowance. With
     ``by_day``, the table gets a folder per ``window_day``, so that readers can skip old days.
+
+    For large batches, ``in_panes`` holds each use once in the state instead of once per window.
     """
+    if in_panes:
+        if drop_resent or tuple(keys) != LOCATION:
+            raise ValueError("in_panes goes neither with drop_resent nor with other keys")
+        return start_pane_counts(events, path, run, windows, by_day)
     clocked = with_clock(countable(events), windows.lateness)
     if drop_resent:
         # Unlike dropDuplicates, an aggregate folds a flood of copies before the shuffle.

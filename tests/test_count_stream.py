@@ -23,6 +23,7 @@ from tagtide.streaming.batch_log import BatchLog
 from tagtide.streaming.sinks import StreamRun, await_all, for_each_batch
 from tagtide.streaming.tag_counts import RunningCounts, start_console_counts, start_tag_counts
 from tests.comparison import open_tables
+from tests.event_log import logging_events, rows_shuffled
 from tests.rows import (
     Feed,
     at,
@@ -30,9 +31,11 @@ from tests.rows import (
     event,
     forget_last_commit,
     instant,
+    message,
     plan_text,
     tuples,
     values,
+    write_tables,
 )
 
 COUNTS = ("window_start", "tag", "tag_count")
@@ -243,3 +246,22 @@ def test_latency_runs_from_the_earliest_arrival_of_a_batch(spark, topic, output,
     for batch in report:
         assert 3600 < batch.waiting_seconds < batch.delay_seconds < 3900
         assert not batch.meets_goal
+
+
+def test_late_input_is_reported_for_panes_too(spark, count, run, topic):
+    count(event("a", 505), in_panes=True)
+    edges = [event("fully", 444), event("partly", 445), event("partly", 499), event("timely", 500)]
+    count(*edges, event(None, 0), in_panes=True)
+    assert late_input(spark, run, topic) == [(1, 0, 0), (5, 2, 1)]
+
+
+def rows_shuffled_per_use(spark, query, folder):
+    tags = " ".join(f"tag{number}" for number in range(50))
+    messages = [message(n, event(tags, 60 * n), 60 * n) for n in range(30)]
+    with logging_events(spark, folder) as log:
+        query(spark, write_tables(folder, photo_messages=messages))
+    return rows_shuffled(log) / (50 * 30)
+
+
+def test_a_gradual_topic_is_not_shuffled_once_per_window(spark, tmp_path):
+    assert 0 < rows_shuffled_per_use(spark, streams.stream_late_data_counts, tmp_path) < 3
