@@ -5,27 +5,26 @@ single document, so that a bulk upload does not make a theme of its own. The mod
 one row per tag: every tag and every document shapes it, and it never has to fit into one machine.
 """
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.evaluation import evaluated_once
 from tagtide.functions.tags import tag_set
 from tagtide.functions.times import utc_day
+from tagtide.models.theme_steps import shares_after
 from tagtide.operators.events import dated
-from tagtide.operators.joins import BROADCAST_LIMIT_BYTES, ROW_OVERHEAD_BYTES, join_totals
+from tagtide.operators.joins import BROADCAST_LIMIT_BYTES, ROW_OVERHEAD_BYTES
 from tagtide.operators.ranking import top_per_group
 from tagtide.schemas import LOCATION
 from tagtide.storage.scratch import Workspace, materialize
 
 _TAGS_PER_NAME = 5
-# The uses that every tag is credited with in every theme.
-_SMOOTHING = 0.1
 # Themes start almost alike, so that what many tags have in common pulls them apart, not chance.
 _FIRST_DIFFERENCE = 0.2
-# All documents move at once, so each keeps this part of its last shares lest two swap for ever.
-_INERTIA = 0.25
+# In documents. A larger block repeats more of its tags, and so sends fewer sums per document.
+_SMALL_BLOCK, _LARGE_BLOCK = 50_000, 400_000
+_STEPS_PER_SAVE = 16
 
 
 def daily_theme_mix(
@@ -44,11 +43,10 @@ def daily_theme_mix(
     )
     with Workspace() as work:
         documents = work.save(tag_sets.withColumn("id", F.monotonically_increasing_id()))
-        members = _learn(documents.select("id", "tags"), themes, steps, seed, work)
+        members = _learn(documents, themes, steps, seed, work)
         share = F.sum(F.col("share") * F.col("photos")) / F.sum("photos")
         return materialize(
-            documents.join(members.drop("tags"), "id")
-            .select("*", F.posexplode("shares").alias("theme_no", "share"))
+            members.select("*", F.posexplode("shares").alias("theme_no", "share"))
             .groupBy(*group, "theme_no")
             .agg(share.alias("share"), F.sum("photos").alias("photos"))
             .join(F.broadcast(_names(members, themes)), "theme_no")
@@ -66,49 +64,27 @@ def _learn(documents: DataFrame, themes: int, steps: int, seed: int, work: Works
     vocabulary = documents.select(_each_tag()).distinct()
     row_bytes = F.octet_length("tag") + 8 * themes + ROW_OVERHEAD_BYTES
     tag_count, model_bytes = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
-    step = _step_function(themes, tag_count, model_bytes <= BROADCAST_LIMIT_BYTES)
+    model_fits, blocks = model_bytes <= BROADCAST_LIMIT_BYTES, _block_count(documents)
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return rows.repartition(blocks, "id").sortWithinPartitions("id")
+
     leanings = {f"leaning_{theme}": _FIRST_DIFFERENCE * noise(theme) for theme in range(themes)}
     shares = F.array(*_normalised([F.col(name) for name in leanings])).alias("shares")
-    first, measure = documents.withColumns(leanings).select("id", "tags", shares), _sizes(themes)
-    members, sizes = work.save_measured(first, measure)
-    for _ in range(steps if tag_count else 0):
-        before = members
-        members, sizes = work.save_measured(step(before, sizes), measure)
+    members = in_blocks(documents).withColumns(leanings).select(*documents.columns, shares)
+    for done in range(0, steps if tag_count else 0, _STEPS_PER_SAVE):
+        before, next_steps = members, min(_STEPS_PER_SAVE, steps - done)
+        start = in_blocks(before) if done else before
+        with shares_after(start, next_steps, tag_count, model_fits) as learned:
+            members = work.save(documents.join(learned.hint("merge"), "id"))
         work.release(before)
     return members
 
 
-def _step_function(
-    themes: int, tag_count: int, model_fits: bool
-) -> Callable[[DataFrame, list[float]], DataFrame]:
-    """A step judges each document by what all the others say of its tags.
-
-    A model that fits is broadcast, so documents are shuffled once each and not once per tag.
-    """
-    length, evidence, likelihoods = F.size("tags"), [], {}
-    shares = [F.col("shares")[theme] for theme in range(themes)]
-    for theme, own in enumerate(shares):
-        name = f"likelihood_{theme}"
-        size = F.col("sizes")[theme] - own * length + _SMOOTHING * tag_count
-        evidence.append(F.sum(F.log(F.col("uses")[theme] - own + _SMOOTHING)).alias(name))
-        likelihoods[name] = F.col(name) - length * F.log(size)
-    posterior = _normalised([F.col(name) for name in likelihoods])
-    blend = F.array(*((1 - _INERTIA) * new + _INERTIA * old for new, old in zip(posterior, shares)))
-
-    def step(members: DataFrame, sizes: list[float]) -> DataFrame:
-        model, carried = _tag_uses(members, themes), members.select("id", "shares", _each_tag())
-        return (
-            join_totals(carried, F.broadcast(model) if model_fits else model, "tag")
-            .groupBy("id")
-            .agg(*evidence)
-            .join(members.hint("merge"), "id")
-            # The sizes come in as data, so that Spark can reuse the code of the last step.
-            .withColumn("sizes", evaluated_once(F.lit(sizes)))
-            .withColumns(likelihoods)
-            .select("id", "tags", blend.alias("shares"))
-        )
-
-    return step
+def _block_count(documents: DataFrame) -> int:
+    """A block per core, unless that makes them too small to be worth a task or too large."""
+    count, cores = documents.count(), documents.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(count / _LARGE_BLOCK), min(cores, math.ceil(count / _SMALL_BLOCK)))
 
 
 def _names(members: DataFrame, themes: int) -> DataFrame:

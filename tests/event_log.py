@@ -44,6 +44,17 @@ def rows_shuffled(log: Path) -> int:
     return sum(each["Shuffle Write Metrics"]["Shuffle Records Written"] for each in metrics)
 
 
+def bytes_moved(log: Path) -> int:
+    """The bytes that all tasks shuffled, spilled or wrote to files."""
+    metrics = (event["Task Metrics"] for event in _events(log) if "Task Metrics" in event)
+    return sum(
+        each["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + each["Disk Bytes Spilled"]
+        + each["Output Metrics"]["Bytes Written"]
+        for each in metrics
+    )
+
+
 def _output_rows(log: Path, is_wanted: Callable[[dict], bool]) -> int:
     def counters(node: dict) -> Iterator[int]:
         if is_wanted(node):

@@ -11,6 +11,7 @@ from tagtide.models.tag_classifier import TagClassifier
 from tagtide.models.themes import daily_theme_mix
 from tagtide.plans import predictions
 from tagtide.sources.datasets import table_path
+from tests.event_log import bytes_moved, logging_events
 from tests.rows import event, frame, tuples
 
 
@@ -152,3 +153,28 @@ def test_the_themes_of_a_day_and_location_add_up_to_one(spark, odd_dir):
 @pytest.mark.parametrize("query", [predictions.cluster_locations, predictions.tag_topics])
 def test_no_events_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_further_steps_of_learning_move_no_documents(spark, tmp_path):
+    rows = [event(f"a{n % 19} b{n % 17} c{n % 13}") for n in range(4000)]
+    moved = []
+    for steps in (1, 3):
+        (folder := tmp_path / str(steps)).mkdir()
+        with logging_events(spark, folder) as log:
+            daily_theme_mix(frame(spark, rows, schemas.EVENT), themes=2, steps=steps)
+        moved.append(bytes_moved(log))
+    assert moved[1] - moved[0] < 8 * len(rows)
+
+
+def test_themes_do_not_depend_on_blocks_or_on_saving_in_between(spark, monkeypatch):
+    rows = [event(f"a{n % 5} b{n % 3} c{n % 2}", lat=str(n % 2)) for n in range(5)]
+
+    def shares() -> dict:
+        mix = daily_theme_mix(frame(spark, rows, schemas.EVENT), themes=2, steps=3)
+        return {(row.lat, row.theme_no): row.share for row in mix.collect()}
+
+    in_one_block = shares()
+    monkeypatch.setattr("tagtide.models.themes._LARGE_BLOCK", 1)
+    monkeypatch.setattr("tagtide.models.themes._STEPS_PER_SAVE", 2)
+    monkeypatch.setattr("tagtide.models.themes.BROADCAST_LIMIT_BYTES", 0)
+    assert len(in_one_block) == 4 and shares() == pytest.approx(in_one_block)
