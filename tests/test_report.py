@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 
 from tagtide import schemas
 from tagtide.jobs.count_tables import read_counts
+from tagtide.jobs.end_to_end import recount
 from tagtide.jobs.report import read_report, write_report
 from tagtide.storage import files
-from tests.rows import at, frame, stored_counts, tuples
+from tests.event_log import bytes_moved, logging_events
+from tests.rows import at, event, frame, stored_counts, tuples
 
 AWKWARD_TAGS = ["", '"', '""', ",", "\\", '\\"', "\t", "\n", "\r", "a\r\nb", "#", "null", "\0"]
 
@@ -85,3 +87,12 @@ def test_any_tag_and_location_come_back_from_the_csv(spark, tmp_path_factory, ta
     counts, path = frame(spark, rows, schemas.TAG_COUNTS), str(tmp_path_factory.mktemp("report"))
     write_report(counts, path, show_rows=0)
     assert tuples(read_report(spark, path)) == tuples(counts.drop("window_end", "time_window"))
+
+
+def test_a_recount_moves_fewer_bytes_than_the_text_of_its_report(spark, output, tmp_path):
+    rows = [event(f"sun sea{number % 50} sand{number}", 60 * number) for number in range(1000)]
+    with logging_events(spark, tmp_path) as log:
+        recount(frame(spark, rows, schemas.EVENT), str(tmp_path / "counts"), output)
+    lines = tuples(spark.read.csv(output))
+    assert len(lines) == 1000 * 3 * 12
+    assert bytes_moved(log) < sum(len(",".join(line)) for line in lines)
