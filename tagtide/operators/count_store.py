@@ -9,8 +9,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import HOUR, MINUTE, floor_to, parse_time, time_text, utc_day
+from tagtide.functions.times import (
+    HOUR,
+    MINUTE,
+    floor_to,
+    parse_time,
+    period_number,
+    time_text,
+    utc_day,
+)
 from tagtide.operators.events import dated
+from tagtide.operators.sizing import tasks_for_rows
 from tagtide.operators.window_counts import as_count_table
 from tagtide.schemas import COUNT_KEY, LOCATION
 from tagtide.settings import Windows
@@ -58,20 +67,31 @@ def compacted(stored: DataFrame) -> DataFrame:
 
 
 def add_counts(settled: DataFrame, fresh: DataFrame, windows: Windows) -> DataFrame:
-    """Add ``fresh`` counts by ``start`` to the valid windows of a compacted table.
+    """Add ``fresh`` counts to the valid windows of a compacted table.
 
-    A key has at most one row on either side, so there is nothing to sum before the shuffle. One
-    shuffle by ranges of time therefore serves both the sum and the table's layout by day.
+    A fresh count goes to each window from its ``start`` to its ``last_start``, but is copied into
+    them only after the shuffle. That one shuffle by ranges of hours serves both the sum and the
+    table's layout by day, and has as many tasks as the copies need.
     """
-    key = ["start", *LOCATION, "tag"]
+    group, start = ["hour", *LOCATION, "tag"], F.col("start")
     amounts = ["tag_count", "copies", "added_count"]
-    added = fresh.select(*key, "tag_count", F.col("tag_count").alias("added_count"))
+    hours = F.sequence(period_number(start, HOUR), period_number(F.col("last_start"), HOUR))
+    added = F.col("tag_count").alias("added_count")
+    most_rows = (settled.count() + fresh.count()) * windows.length // windows.slide
     totals = (
         with_start(settled)
-        .unionByName(added, allowMissingColumns=True)
-        .repartitionByRange(*key)
-        .groupBy(*key)
+        .withColumn("last_start", start)
+        .unionByName(
+            fresh.select("start", "last_start", *LOCATION, "tag", "tag_count", added),
+            allowMissingColumns=True,
+        )
+        .withColumn("hour", F.explode(hours))
+        .repartitionByRange(tasks_for_rows(settled.sparkSession, most_rows), *group)
+        .withColumn("start", F.explode(F.sequence(start, "last_start", F.lit(windows.slide))))
+        .where(period_number(start, HOUR) == F.col("hour"))
+        .groupBy("start", *group)
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        .drop("hour")
     )
     by_day = totals.withColumn("window_day", utc_day(F.col("start")))
     return as_count_table(by_day.sortWithinPartitions("window_day", "start"), windows)

@@ -55,6 +55,12 @@ def bytes_moved(log: Path) -> int:
     )
 
 
+def most_rows_written(log: Path) -> int:
+    """The most rows that any one task wrote to files."""
+    metrics = (event["Task Metrics"] for event in _events(log) if "Task Metrics" in event)
+    return max(each["Output Metrics"]["Records Written"] for each in metrics)
+
+
 def _output_rows(log: Path, is_wanted: Callable[[dict], bool]) -> int:
     def counters(node: dict) -> Iterator[int]:
         if is_wanted(node):

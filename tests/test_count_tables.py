@@ -8,7 +8,8 @@ from tagtide import Windows, schemas
 from tagtide.functions.times import DAY, HOUR
 from tagtide.jobs.count_tables import CompactedCounts, backfill, downsample, read_counts
 from tagtide.storage import files
-from tests.rows import at, event, frame, message, stored_counts, tuples, values
+from tests.event_log import logging_events, most_rows_written
+from tests.rows import at, counted_one_by_one, event, frame, message, stored_counts, tuples, values
 
 MINUTES = Windows(slide=60)
 
@@ -90,3 +91,14 @@ def test_downsampling_replaces_its_hours_and_keeps_the_others(spark, output):
         (at(HOUR), "kept", 1, 1, at(HOUR)),
         (at(DAY), "kept", 2, 2, at(DAY)),
     ]
+
+
+def test_a_large_merge_is_cut_into_tasks_of_bounded_size(spark, output, tmp_path, monkeypatch):
+    monkeypatch.setattr("tagtide.operators.sizing.ROWS_PER_TASK", 1000)
+    uses = [(f"sun tag{number}", 17 * number) for number in range(500)]
+    sent = [message(number, event(*use)) for number, use in enumerate(uses)]
+    table = CompactedCounts(spark, output)
+    with logging_events(spark, tmp_path) as log:
+        table.merge(frame(spark, sent, schemas.MESSAGES))
+    assert tuples(table.read(), "window_start", "tag", "tag_count") == counted_one_by_one(uses)
+    assert most_rows_written(log) < 1500
