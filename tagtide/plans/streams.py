@@ -53,7 +53,7 @@ def stream_late_data_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     path, run = _new_output(spark)
     messages, batches = _messages(spark, data_dir), BatchLog(spark, run)
     with batches.recording():
-        _in_arrival_order(messages, lambda stream: _start_watched(stream, path, run, True))
+        _in_arrival_order(messages, lambda stream: _start_watched(stream, path, run))
     batches.late_input(decode_messages(messages))
     return _closed_windows(spark, path)
 
@@ -164,11 +164,9 @@ def stream_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.latency(replay.as_landed(deliveries.read()))
 
 
-def _start_watched(
-    stream: DataFrame, path: str, run: StreamRun, in_panes: bool = False
-) -> StreamingQuery:
+def _start_watched(stream: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     events = _spread_events(monitoring.watch_arrivals(stream))
-    return tag_counts.start_tag_counts(events, path, run, in_panes=in_panes)
+    return tag_counts.start_tag_counts(events, path, run, in_panes=True)
 
 
 def _new_output(spark: SparkSession) -> tuple[str, StreamRun]:

@@ -92,8 +92,9 @@ class BatchLog:
     def latency(self, messages: DataFrame, goal_seconds: int = GOAL_SECONDS) -> DataFrame:
         """For each batch with input: the delay to a visible result, and the backlog at its end.
 
-        The delay runs from the batch's earliest message to the end of the following batch, which
-        writes the windows that these messages closed. ``messages`` is the whole topic.
+        The delay runs from the batch's earliest message until the windows that its messages closed
+        are written: by the same batch for a count in panes, and else by the following one.
+        ``messages`` is the whole topic.
         """
         finished = F.col("started") + F.col("processing_seconds")
         ends = self._batches.read().withColumn("time", finished)
@@ -103,7 +104,8 @@ class BatchLog:
         in_turn = Window.orderBy("batch_id")
         arrived = F.col("place") - F.row_number().over(in_turn)
         earliest = F.col("arrived_micros") / 1e6
-        delay = F.coalesce(F.lead("time").over(in_turn), "time") - earliest
+        next_end = F.coalesce(F.lead("time").over(in_turn), "time")
+        delay = F.when(F.col("in_panes"), F.col("time")).otherwise(next_end) - earliest
         return (
             with_row_number(timeline, [], ["time", "batch_id"], "place")
             .where(F.col("batch_id").isNotNull())

@@ -265,3 +265,21 @@ def rows_shuffled_per_use(spark, query, folder):
 
 def test_a_gradual_topic_is_not_shuffled_once_per_window(spark, tmp_path):
     assert 0 < rows_shuffled_per_use(spark, streams.stream_late_data_counts, tmp_path) < 3
+
+
+def test_a_timed_stream_is_not_shuffled_once_per_window(spark, tmp_path):
+    assert 0 < rows_shuffled_per_use(spark, streams.stream_latency_report, tmp_path) < 3
+
+
+def test_latency_in_panes_ends_with_the_batch_itself(spark, topic, output, run):
+    feed = Feed(spark, FolderTopic(topic.path, {"maxFilesPerTrigger": "1"}))
+    feed.send(event("a", 0), event("b", 500))
+    feed.send(event("c", 900))
+    batches, watched = BatchLog(spark, run), monitoring.watch_arrivals(feed.events)
+    with batches.recording():
+        start_tag_counts(watched, output, run, in_panes=True).awaitTermination()
+    report = sorted(batches.latency(topic.read(spark)).collect())
+    assert [(batch.messages, batch.backlog_messages) for batch in report] == [(2, 1), (1, 0)]
+    for batch in report:
+        own_time = batch.waiting_seconds + batch.processing_seconds
+        assert batch.delay_seconds == pytest.approx(own_time, abs=0.001)
